@@ -1,0 +1,224 @@
+"""Find bots in ad clickstreams: ingest logs, run a detector, look up findings or run a query."""
+
+from __future__ import annotations
+
+import inspect
+import time
+from argparse import SUPPRESS, ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+
+from pyspark.sql import SparkSession
+
+from botsieve.batch.backfill import Backfill
+from botsieve.plans.catalogue import QUERIES
+from botsieve.session import build_session
+from botsieve.settings import DEFAULTS, RuleLimits, Settings
+from botsieve.sinks.console import CONSOLE_ROWS
+from botsieve.sinks.store import OutboxStore, RedisStore, Store
+from botsieve.sources.spool import SpoolFolder
+from botsieve.sources.tables import SCHEMAS
+from botsieve.sources.topics import FolderTopic, KafkaTopic, Topic, group_positions
+from botsieve.streaming.arrival_detector import ArrivalTimeDetector
+from botsieve.streaming.event_detector import EventTimeDetector
+from botsieve.streaming.ingest import start_ingest
+from botsieve.streaming.intake import Archiver
+from botsieve.streaming.runner import BACK_TO_BACK, UNTIL_CAUGHT_UP, Trigger, every
+
+
+def _limit(text: str) -> int | None:
+    return None if text == "off" else int(text)
+
+
+def _settings_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--settings", metavar="FILE", help="TOML file; the options below override it")
+    group = parser.add_argument_group("detector settings", argument_default=SUPPRESS)
+    for option, name in {
+        "--window": "window_seconds",
+        "--watermark": "watermark_seconds",
+        "--batch-interval": "batch_seconds",
+        "--statistics-ttl": "statistics_ttl",
+        "--bot-ttl": "bot_ttl",
+    }.items():
+        default = f"default: {getattr(DEFAULTS, name)}"
+        group.add_argument(option, dest=name, type=int, metavar="SECONDS", help=default)
+    for option, name in {
+        "--event-limit": "events",
+        "--ratio-limit": "ratio",
+        "--category-limit": "categories",
+    }.items():
+        default = f"default: {getattr(DEFAULTS.limits, name)}"
+        group.add_argument(option, dest=name, type=_limit, metavar="N|off", help=default)
+
+
+def _topic_options(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("topic")
+    group.add_argument("--brokers", default=KafkaTopic.servers, help="default: %(default)s")
+    group.add_argument("--topic", default=KafkaTopic.name, help="default: %(default)s")
+    group.add_argument("--group", default="bot-logs-group-1", help="default: %(default)s")
+    group.add_argument("--partitions", type=int, default=1, help="how many the topic has at least")
+    group.add_argument("--kafka-option", nargs=2, action="append", metavar=("KEY", "VALUE"))
+    group.add_argument("--topic-folder", help="use this folder instead of a broker")
+    parser.add_argument("--once", action="store_true", help="stop when the backlog is processed")
+
+
+def _store_options(parser: ArgumentParser) -> None:
+    group = parser.add_mutually_exclusive_group()
+    group.add_argument("--redis", metavar="URL", help="also send findings to this server")
+    group.add_argument("--outbox", metavar="FOLDER", help="collect the store's commands here")
+
+
+def settings_from(options: Namespace) -> Settings:
+    """The defaults, overridden by the settings file, overridden by single options."""
+
+    def given(kind: type) -> dict[str, int | None]:
+        return {item.name: getattr(options, item.name) for item in fields(kind) if item.name in options}
+
+    base = Settings.from_toml(options.settings) if options.settings else DEFAULTS
+    return replace(base, **given(Settings), limits=replace(base.limits, **given(RuleLimits)))
+
+
+def topic_from(options: Namespace, **kafka_defaults: str) -> Topic:
+    if options.topic_folder:
+        return FolderTopic(options.topic_folder)
+    connector = kafka_defaults | dict(options.kafka_option or [])
+    return KafkaTopic(options.brokers, options.topic, options.group, options.partitions, connector)
+
+
+def _store(options: Namespace) -> Store | None:
+    if options.redis:
+        return RedisStore.at(options.redis)
+    return OutboxStore(options.outbox) if options.outbox else None
+
+
+def _trigger(options: Namespace, live: Trigger = BACK_TO_BACK) -> Trigger:
+    return UNTIL_CAUGHT_UP if options.once else live
+
+
+def ingest(spark: SparkSession, options: Namespace) -> None:
+    """Publish the lines of new log files as messages."""
+    spool = SpoolFolder(options.spool)
+    start_ingest(spark, spool, topic_from(options), options.folder, _trigger(options)).wait()
+
+
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Store the topic's messages as typed events."""
+    archiver = Archiver(spark, options.folder, strict=options.strict)
+    archiver.start(topic_from(options).read_stream(spark), _trigger(options)).wait()
+
+
+def detect_by_arrival(spark: SparkSession, options: Namespace) -> None:
+    """Judge windows of arrival time and keep findings in two expiring sets."""
+    settings = settings_from(options)
+    committed = None
+    if options.commits:
+        commits = spark.read.schema(SCHEMAS["offset_commits"]).parquet(options.commits)
+        committed = group_positions(commits, options.group)
+    detector = ArrivalTimeDetector(
+        spark,
+        options.folder,
+        settings,
+        wall_clock=options.wall_clock,
+        strict=options.strict,
+        store=_store(options),
+    )
+    trigger = _trigger(options, every(settings.batch_seconds))
+    detector.start(topic_from(options), trigger, committed).wait()
+
+
+def detect_by_event_time(spark: SparkSession, options: Namespace) -> None:
+    """Judge windows of event time and keep findings as expiring keys."""
+    detector = EventTimeDetector(
+        spark,
+        options.folder,
+        settings_from(options),
+        strict=options.strict,
+        replace_live=options.replace_live,
+        console=options.console,
+        store=_store(options),
+    )
+    if options.spool:
+        # Ingest may publish before detection has asked where the topic ends.
+        topic = topic_from(options, startingOffsets="earliest")
+        job = detector.start_with_ingest(SpoolFolder(options.spool), topic, _trigger(options))
+    else:
+        job = detector.start(topic_from(options).read_stream(spark), _trigger(options))
+    job.wait()
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Reprocess a folder of old log files into a verdict table."""
+    Backfill(spark, options.folder, settings_from(options)).run(SpoolFolder(options.spool))
+
+
+def lookup(spark: SparkSession, options: Namespace) -> None:
+    """Print the event-time detector's live entries under a key prefix."""
+    instant = int(time.time()) if options.at is None else options.at
+    entries = EventTimeDetector(spark, options.folder).registry.lookup(options.prefix, instant)
+    entries.orderBy("reg_key").show(options.rows, truncate=False)
+
+
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query over stored tables."""
+    run = QUERIES[options.name]
+    settings = settings_from(options)
+    if "settings" in inspect.signature(run).parameters:
+        result = run(spark, options.data, settings)
+    elif settings == DEFAULTS:
+        result = run(spark, options.data)
+    else:
+        raise SystemExit(f"{options.name} takes no detector settings")
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="botsieve", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    jobs = [ingest, archive, detect_by_arrival, detect_by_event_time, backfill, lookup]
+    of = {run: command(run) for run in [*jobs, query]}
+    for run in jobs:
+        of[run].add_argument("folder", help="the job's own folder, for checkpoints and tables")
+    for run in (ingest, backfill):
+        of[run].add_argument("--spool", required=True, help="folder of log files")
+    for run in (ingest, archive, detect_by_arrival, detect_by_event_time):
+        _topic_options(of[run])
+    for run in (archive, detect_by_arrival, detect_by_event_time):
+        of[run].add_argument("--strict", action="store_true", help="fail on an invalid message")
+    for run in (detect_by_arrival, detect_by_event_time):
+        _store_options(of[run])
+    for run in (detect_by_arrival, detect_by_event_time, backfill, query):
+        _settings_options(of[run])
+    for run in (lookup, query):
+        of[run].add_argument("--rows", type=int, default=CONSOLE_ROWS, help="how many to print")
+
+    add = of[detect_by_arrival].add_argument
+    add("--wall-clock", action="store_true", help="cut windows by the job's own clock")
+    add("--commits", help="table of committed offsets to resume the group from")
+    add = of[detect_by_event_time].add_argument
+    add("--spool", help="also ingest this folder of log files into the topic")
+    add("--console", action="store_true", help="print closed windows")
+    add("--replace-live", action="store_true", help="let a write replace a live key")
+    add = of[lookup].add_argument
+    add("prefix", help="for example bot_ or stat_10.0.")
+    add("--at", type=int, metavar="EPOCH_SECOND", help="default: now")
+    add = of[query].add_argument
+    add("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    add("data", help="folder of the tables")
+    add("--output", help="write the result to this new folder instead of printing it")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    options.run(build_session(master=options.master), options)

@@ -6,15 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.operators.joins import lookup_side
 from botsieve.operators.stats import window_counts
 from botsieve.settings import DEFAULTS, Settings
-from botsieve.workspace import materialize
 
 BOT_THRESHOLD = 0.5
 
@@ -28,11 +27,11 @@ class BotModel:
 
     FEATURES: ClassVar[Sequence[str]]
 
-    regression: GeneralizedLinearRegressionModel
+    regression: LogisticRegressionModel
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
-        """Fit on rows with ``is_bot`` and ``weight``, by Newton steps of one pass each.
+        """Fit on rows with ``is_bot`` and ``weight``.
 
         A faint prior of one bot and one person keeps the fit defined when a label is missing.
         """
@@ -45,17 +44,17 @@ class BotModel:
             "double(id) AS label",
             f"{_PRIOR_WEIGHT}D AS weight",
         )
-        training = materialize(
-            observed.unionByName(prior).withColumn("features", array_to_vector(F.col("features")))
+        training = observed.unionByName(prior).withColumn(
+            "features", array_to_vector(F.col("features"))
         )
-        learner = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=1e-4, maxIter=15, tol=1e-2
+        learner = LogisticRegression(
+            family="binomial", weightCol="weight", regParam=1e-4, maxIter=40, tol=1e-4
         )
         return cls(learner.fit(training))
 
     @classmethod
     def load(cls, path: str) -> Self:
-        return cls(GeneralizedLinearRegressionModel.load(path))
+        return cls(LogisticRegressionModel.load(path))
 
     def save(self, path: str) -> None:
         """Store the model in a new folder."""

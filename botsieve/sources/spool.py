@@ -37,7 +37,7 @@ class SpoolFolder:
             .write.partitionBy("log")
             .text(path, lineSep="\n")
         )
-        return cls(path, in_parts=True)
+        return cls(path, in_parts=not log_lines.isEmpty())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines of all files in the folder."""

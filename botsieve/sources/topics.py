@@ -21,6 +21,7 @@ from botsieve.sources.tables import SCHEMAS, stream_parquet
 from botsieve.workspace import Folder
 
 RECORD_SCHEMA = SCHEMAS["topic_records"]
+KAFKA_FORMAT = "kafka"
 
 # Kafka's stand-in for the offset at which a partition ends when a query starts.
 _LATEST = -1
@@ -75,7 +76,7 @@ class KafkaTopic:
             options["startingOffsets"] = json.dumps({self.name: offsets}, sort_keys=True)
         if self.group_id:
             options["groupIdPrefix"] = self.group_id
-        records = spark.readStream.format("kafka").options(**self._connect(options)).load()
+        records = spark.readStream.format(KAFKA_FORMAT).options(**self._connect(options)).load()
         return records.selectExpr(
             "bigint(`partition`) AS partition_id",
             "`offset` AS msg_offset",
@@ -90,7 +91,7 @@ class KafkaTopic:
             "array(struct('origin' AS key, binary(origin) AS value)) AS headers",
         )
         options = self._connect({"topic": self.name, "kafka.acks": "1"})
-        records.write.format("kafka").options(**options).mode("append").save()
+        records.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
     def _connect(self, options: dict[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options, **self.options}
