@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.clock import MINUTE, arrival_seconds, floor_to
 from botsieve.operators.events import is_usable, usable_events
 from botsieve.operators.histograms import quantile, with_ranks
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import join_lookup
 from botsieve.operators.sequences import expand_steps
 from botsieve.operators.stats import WINDOW_KEY, count_events, in_windows
 from botsieve.operators.verdicts import mark_cells, window_verdicts
@@ -74,7 +74,7 @@ def watermark_losses(
         for delay in delays
     )
     windows = (
-        batched.join(lookup_side(clocks), "batch")
+        join_lookup(batched, clocks, ["batch"])
         .groupBy(*WINDOW_KEY)
         .agg(F.count("*").alias("events"), *map(F.expr, dropped))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import join_lookup
 from botsieve.operators.parsing import has_message, parse_messages, unframe_lines
 from botsieve.workspace import materialize
 
@@ -65,7 +65,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     fingerprint: the XOR over their lines of 240 bits of the SHA-256 of position and text. Among
     equal files, the original is the first by ``landed_at`` and then by name.
     """
-    suspects = lines.join(lookup_side(_possible_copies(lines)), "file_name", "left_semi")
+    suspects = join_lookup(lines, _possible_copies(lines), ["file_name"], "left_semi")
     lanes = ", ".join(
         f"bit_xor(bigint(conv(substr(digest, {first}, 15), 16, 10)))" for first in (1, 16, 31, 46)
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.operators.stats import collect_categories
+from botsieve.session import shuffle_partitions
 from botsieve.workspace import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -82,7 +83,7 @@ def lookalike_pairs(events: DataFrame, min_categories: int = 20) -> DataFrame:
         .withColumn("set_id", F.expr("unhex(md5(string(categories)))"))
     )
     # Hashing multiplies the rows, so a fixed number of tasks keeps Spark from merging them.
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(events.sparkSession)
     sets = visitors.select("set_id", "categories").distinct().repartition(tasks, "set_id")
     return (
         _similar_sets(sets)

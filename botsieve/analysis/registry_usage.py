@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.clock import MINUTE, ceil_to
 from botsieve.functions.summaries import is_well_formed, summary_fields
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import join_lookup
 from botsieve.operators.keyed_registry import with_prefix
 from botsieve.operators.sequences import expand_steps
 
 
 def _entries_under_asked_prefixes(entries: DataFrame, requests: DataFrame) -> DataFrame:
     """Match keys to prefixes with an equi-join, by cutting each key to every length asked for."""
-    asked = lookup_side(requests.select("key_prefix").distinct())
+    asked = requests.select("key_prefix").distinct()
     lengths = requests.select(F.collect_set(F.length("key_prefix"))).scalar()
     return (
         entries.withColumn("lengths", lengths)
@@ -30,7 +30,7 @@ def _entries_under_asked_prefixes(entries: DataFrame, requests: DataFrame) -> Da
             "expires_at",
             "if(length = length(reg_key), struct(expires_at, summary), NULL) AS exact",
         )
-        .join(asked, "key_prefix", "left_semi")
+        .transform(join_lookup, asked, ["key_prefix"], "left_semi")
     )
 
 

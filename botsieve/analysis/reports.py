@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.addresses import enclosing_subnets
 from botsieve.functions.clock import DAY, HOUR, MINUTE, floor_to
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import join_lookup
 from botsieve.operators.sequences import runs_between_pauses
 from botsieve.operators.stats import WINDOW_KEY, count_events, in_windows, sum_counters
 from botsieve.operators.verdicts import bot_windows, mark_cells, window_verdicts
@@ -146,7 +146,7 @@ def top_offenders(events: DataFrame, count: int = 20, settings: Settings = DEFAU
     )
     return (
         in_windows(events, settings.window_seconds)
-        .join(lookup_side(winning_windows), WINDOW_KEY)
+        .transform(join_lookup, winning_windows, WINDOW_KEY)
         .groupBy(*report, "category_id")
         .count()
         .groupBy(*report)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.messages import is_click
 from botsieve.operators.components import connected_components
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import join_lookup
 from botsieve.workspace import materialize
 
 _SLOT = ["unix_time", "category_id"]
@@ -61,7 +61,7 @@ def links_in_step(events: DataFrame, criteria: RingCriteria = RingCriteria()) ->
         .agg(F.expr(f"{needed} AS needed"), F.expr("count_if(visitors > 1) AS accompanied"))
         .where("accompanied >= needed")
     )
-    suspects = visits.where("visitors > 1").join(lookup_side(sociable), "ip")
+    suspects = join_lookup(visits.where("visitors > 1"), sociable, ["ip"])
     low = suspects.selectExpr(*_SLOT, "ip AS low", "needed AS low_needs")
     high = suspects.selectExpr(*_SLOT, "ip AS high", "needed AS high_needs")
     return (

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.messages import is_click
 from botsieve.functions.rules import any_of, is_bot, named_rules, standard_rules
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import join_lookup
 from botsieve.operators.stats import WINDOW_KEY, count_by, count_events, in_windows, window_counts
-from botsieve.operators.verdicts import apply_rules, window_verdicts
+from botsieve.operators.verdicts import apply_rules, bot_windows
 from botsieve.settings import DEFAULTS, Settings
+from botsieve.workspace import materialize
 
 
 def rule_combinations(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per combination of rules that fire together: its windows, addresses and events."""
     rules = standard_rules(settings.limits)
-    # The share is taken over the combinations, of which there are at most sixteen.
-    share = F.col("window_count") / F.sum("window_count").over(Window.partitionBy())
-    return (
+    combinations = materialize(
         apply_rules(window_counts(events, settings.window_seconds), rules)
         .groupBy(*(f"by_{name}" for name in rules))
         .agg(
@@ -26,8 +25,9 @@ def rule_combinations(events: DataFrame, settings: Settings = DEFAULTS) -> DataF
             F.count_distinct("ip").alias("ip_count"),
             F.sum("event_count").alias("event_count"),
         )
-        .withColumn("window_share", share)
     )
+    all_windows = combinations.select(F.sum("window_count")).scalar()
+    return combinations.withColumn("window_share", F.col("window_count") / all_windows)
 
 
 def backtest_profiles(events: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def backtest_profiles(events: DataFrame, profiles: DataFrame) -> DataFrame:
     counts = count_by(in_windows(by_length, F.col("window_seconds")), "window_seconds", *WINDOW_KEY)
     rules = named_rules(F.col("event_limit"), F.col("ratio_limit"), F.col("category_limit"))
     totals = (
-        counts.join(usable, "window_seconds")
+        join_lookup(counts, usable, ["window_seconds"])
         .withColumn("flagged_ip", F.when(any_of(rules.values()), F.col("ip")))
         .groupBy("profile_name")
         .agg(
@@ -93,17 +93,16 @@ def detection_delays(
     events: DataFrame, labels: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per known bot: when its first flagged window closed, and what it got through until then."""
-    bot_events = events.join(lookup_side(labels.where("is_bot").select("ip")), "ip", "left_semi")
+    bot_events = join_lookup(events, labels.where("is_bot").select("ip"), ["ip"], "left_semi")
     closes_after = settings.window_seconds + settings.watermark_seconds
     detections = (
-        window_verdicts(bot_events, settings)
-        .where("is_bot")
+        bot_windows(bot_events, settings)
         .groupBy("ip")
         .agg(F.expr(f"try_add(min(window_start), {closes_after}) AS detected_at"))
     )
     is_before = F.expr("detected_at IS NULL OR unix_time < detected_at")
     return (
-        bot_events.join(lookup_side(detections), "ip", "left")
+        join_lookup(bot_events, detections, ["ip"], "left")
         .groupBy("ip")
         .agg(
             F.min("unix_time").alias("first_seen"),

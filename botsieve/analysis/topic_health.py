@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import join_lookup
 from botsieve.operators.parsing import has_message, invalid_messages
 from botsieve.sources.topics import committed_positions
 
@@ -101,7 +101,7 @@ def strict_halts(records: DataFrame) -> DataFrame:
     is_parsed = F.expr("has_message AND (halt_offset IS NULL OR msg_offset < halt_offset)")
     return (
         records.select("partition_id", "msg_offset", has_message().alias("has_message"))
-        .join(lookup_side(halts), "partition_id", "left")
+        .transform(join_lookup, halts, ["partition_id"], "left")
         .groupBy("partition_id")
         .agg(
             F.max("halt_offset").alias("halt_offset"),
@@ -118,9 +118,8 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     Offsets have gaps, so the records are counted. A group that never committed on a partition
     starts at its end and has no lag there.
     """
-    positions = lookup_side(committed_positions(commits))
     unread = (
-        records.join(positions, "partition_id")
+        join_lookup(records, committed_positions(commits), ["partition_id"])
         .withColumn("unread_at", F.expr("if(msg_offset >= next_offset, arrived_at, NULL)"))
         .groupBy("group_id", "partition_id", "next_offset")
         .agg(F.count("unread_at").alias("lag_records"), F.min("unread_at").alias("unread_at"))

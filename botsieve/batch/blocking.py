@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.clock import floor_to
-from botsieve.operators.joins import lookup_side
-from botsieve.operators.keyed_registry import first_write_wins
+from botsieve.operators.joins import join_lookup
+from botsieve.operators.keyed_registry import accept_if_absent
 from botsieve.operators.verdicts import bot_windows
 from botsieve.settings import DEFAULTS, Settings
 
@@ -15,13 +15,12 @@ from botsieve.settings import DEFAULTS, Settings
 def blocks(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """When each ``ip`` was blocked: a flagged window starts a block unless one is live."""
     writes = bot_windows(events, settings).selectExpr(
-        "window_start AS write_id",
         "ip AS reg_key",
-        "'' AS summary",
         f"try_add(window_start, {settings.window_seconds}) AS written_at",
-        f"{settings.bot_ttl} AS ttl_seconds",
+        f"try_add(window_start, {settings.window_seconds + settings.bot_ttl}) AS expires_at",
     )
-    return first_write_wins(writes).selectExpr("reg_key AS ip", "written_at AS blocked_since")
+    accepted = accept_if_absent(writes.where("expires_at IS NOT NULL"))
+    return accepted.selectExpr("reg_key AS ip", "written_at AS blocked_since")
 
 
 def mark_blocked(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,17 +30,26 @@ def mark_blocked(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     two blocks of an address, so the range lookup becomes an equi-join on address and stretch.
     """
     lifetime = settings.bot_ttl
-    first = floor_to("blocked_since", lifetime)
-    by_stretch = blocks(events, settings).select(
-        F.col("ip").alias("blocked_ip"),
-        "blocked_since",
-        F.explode(F.array(first, first + lifetime)).alias("stretch"),
+    by_stretch = (
+        blocks(events, settings)
+        .withColumn("first", floor_to("blocked_since", lifetime))
+        .selectExpr(
+            "ip",
+            f"""stack(2, first, blocked_since, NULL, first + {lifetime}, NULL, blocked_since)
+                AS (stretch, begun_here, begun_before)""",
+        )
+        .groupBy("ip", "stretch")
+        .agg(F.max("begun_here").alias("begun_here"), F.max("begun_before").alias("begun_before"))
     )
-    covers = (floor_to("unix_time", lifetime) == F.col("stretch")) & F.expr(
-        f"ip = blocked_ip AND unix_time - blocked_since BETWEEN 0 AND {lifetime - 1}"
+    since = F.expr(
+        f"""CASE WHEN unix_time >= begun_here THEN begun_here
+                 WHEN unix_time < begun_before + {lifetime} THEN begun_before END"""
     )
-    return events.join(lookup_side(by_stretch), covers, "left").select(
-        *events.columns, F.isnotnull("blocked_since").alias("is_blocked"), "blocked_since"
+    return (
+        events.withColumn("stretch", floor_to("unix_time", lifetime))
+        .transform(join_lookup, by_stretch, ["ip", "stretch"], "left")
+        .withColumn("blocked_since", since)
+        .select(*events.columns, F.isnotnull("blocked_since").alias("is_blocked"), "blocked_since")
     )
 
 

@@ -8,8 +8,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.operators.joins import lookup_side
-
 _FEATURES = ("ln(1 + click_count)", "ln(1 + view_count)", "ln(1 + category_count)")
 
 # Added to the variances, so that the covariance matrix can always be inverted.
@@ -52,7 +50,6 @@ def score_anomalies(windows: DataFrame, labels: DataFrame) -> DataFrame:
 
     The windows are read twice, so pass them materialized.
     """
-    people = lookup_side(labels.where("NOT is_bot").select("ip"))
-    baseline = Baseline.fit(windows.join(people, "ip", "left_semi"))
+    baseline = Baseline.fit(windows.join(labels.where("NOT is_bot"), "ip", "left_semi"))
     score = baseline.distance() if baseline else F.lit(None).cast("double")
     return windows.withColumn("anomaly_score", score)

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.clock import HOUR, floor_to
 from botsieve.functions.rules import any_of, named_rules
-from botsieve.operators.joins import lookup_side
 from botsieve.operators.stats import COUNTERS, window_counts
 from botsieve.settings import DEFAULTS, Settings
+from botsieve.workspace import materialize
 
 _LIMITS = ["event_limit", "ratio_limit", "category_limit"]
 
@@ -55,29 +55,30 @@ def search_limits(
         window_counts(events, settings.window_seconds)
         .groupBy("ip", *COUNTERS, "category_count")
         .count()
-        .join(lookup_side(labels), "ip")
+        .repartition("ip")
+        .join(labels, "ip")
     )
     addresses = (
         grid.with_limits(shapes)
         .groupBy("ip", "is_bot", "label_use", *_LIMITS)
         .agg(F.sum(F.when(is_flagged, F.col("count")).otherwise(0)).alias("flagged"))
     )
+    f1 = "try_divide(2 * count_if(accused AND is_bot), count_if(accused) + count_if(is_bot))"
     scores = (
         grid.with_min_windows(addresses)
         .withColumn("accused", F.expr("flagged >= min_windows"))
         .groupBy(*point)
         .pivot("label_use", ["train", "test"])
-        .agg(
-            F.expr("try_divide(2 * count_if(accused AND is_bot), count_if(accused) + count_if(is_bot))")
-        )
+        .agg(F.expr(f1))
     )
     points = grid.with_min_windows(grid.with_limits(events.sparkSession.range(0, 1, 1, 1)))
-    ranking = Window.orderBy(*map(F.desc, ["train_f1", *point]))
-    return (
-        points.join(scores, point, "left")
-        .selectExpr(*point, "coalesce(train, 0) AS train_f1", "coalesce(test, 0) AS test_f1")
-        .withColumn("is_best", F.row_number().over(ranking) == 1)
+    results = materialize(
+        points.join(scores, point, "left").selectExpr(
+            *point, "coalesce(train, 0) AS train_f1", "coalesce(test, 0) AS test_f1"
+        )
     )
+    merit = F.struct("train_f1", *point)
+    return results.withColumn("is_best", merit == results.select(F.max(merit)).scalar())
 
 
 def hourly_event_limits(

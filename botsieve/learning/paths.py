@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.analysis.behaviour import VISIT_PAUSE_SECONDS
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import Lookup, join_lookup
 from botsieve.operators.sequences import neighbours
-from botsieve.workspace import materialize
 
 
 def category_moves(events: DataFrame, pause: int = VISIT_PAUSE_SECONDS) -> DataFrame:
@@ -16,9 +15,8 @@ def category_moves(events: DataFrame, pause: int = VISIT_PAUSE_SECONDS) -> DataF
 
     Copies of an event count once.
     """
-    once = events.select("ip", "unix_time", "event_id", "category_id").distinct()
     return (
-        neighbours(once, "ip", "unix_time", "event_id", "category_id")
+        neighbours(events, "ip", "unix_time", "event_id", "category_id")
         .where(f"try_subtract(later.unix_time, earlier.unix_time) < {pause}")
         .selectExpr("ip", "earlier.category_id AS source", "later.category_id AS target")
     )
@@ -29,18 +27,17 @@ def path_surprise(events: DataFrame, labels: DataFrame) -> DataFrame:
 
     The probabilities are counted on known people, with one added for each possible target.
     """
-    moves = materialize(category_moves(events))
-    people = lookup_side(labels.where("NOT is_bot").select("ip"))
-    by_pair = lookup_side(
-        moves.join(people, "ip", "left_semi")
+    moves = category_moves(events)
+    by_pair = Lookup(
+        join_lookup(moves, labels.where("NOT is_bot").select("ip"), ["ip"], "left_semi")
         .groupBy("source", "target")
         .agg(F.count("*").alias("pair_moves"))
     )
-    by_source = lookup_side(by_pair.groupBy("source").agg(F.sum("pair_moves").alias("source_moves")))
+    by_source = by_pair.rows.groupBy("source").agg(F.sum("pair_moves").alias("source_moves"))
     category_count = events.select(F.count_distinct("category_id")).scalar()
     return (
-        moves.join(by_pair, ["source", "target"], "left")
-        .join(by_source, "source", "left")
+        join_lookup(moves, by_source, ["source"], "left")
+        .transform(by_pair.join, ["source", "target"], "left")
         .fillna(0, ["pair_moves", "source_moves"])
         .withColumn(
             "surprise", F.ln((F.col("source_moves") + category_count) / (F.col("pair_moves") + 1))

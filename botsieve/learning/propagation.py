@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import Lookup
 from botsieve.workspace import materialize
 
 
-def _category_means(tallies: DataFrame) -> DataFrame:
+def _category_means(tallies: DataFrame) -> Lookup:
     mean = F.expr("sum(total) / sum(visitors) AS category_score")
-    return lookup_side(tallies.groupBy("category_id").agg(mean))
+    return Lookup(tallies.groupBy("category_id").agg(mean))
 
 
 def propagate_labels(events: DataFrame, labels: DataFrame, steps: int = 10) -> DataFrame:
@@ -27,7 +27,7 @@ def propagate_labels(events: DataFrame, labels: DataFrame, steps: int = 10) -> D
     """
     if steps < 1:
         raise ValueError("steps must be at least 1")
-    decided = lookup_side(labels.where("is_bot IS NOT NULL").selectExpr("ip", "double(is_bot) label"))
+    decided = labels.selectExpr("ip", "double(is_bot) AS label")
     visits = materialize(events.select("ip", "category_id").distinct().join(decided, "ip", "left"))
     categories = materialize(
         visits.groupBy("category_id").agg(
@@ -43,12 +43,12 @@ def propagate_labels(events: DataFrame, labels: DataFrame, steps: int = 10) -> D
         suspicion = F.avg("category_score").over(Window.partitionBy("ip")).alias("total")
         one = F.lit(1).alias("visitors")
         for _ in range(steps - 1):
-            moving = unsettled.join(scores, "category_id").select("category_id", suspicion, one)
+            moving = scores.join(unsettled, ["category_id"]).select("category_id", suspicion, one)
             scores = _category_means(moving.unionByName(settled))
     finally:
         unsettled.unpersist()
     return (
-        visits.join(scores, "category_id")
+        scores.join(visits, ["category_id"])
         .groupBy("ip")
         .agg(
             F.expr("count(label) > 0 AS is_labelled"),

@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.operators.joins import lookup_side
 from botsieve.operators.stats import window_counts
 from botsieve.settings import DEFAULTS, Settings
+from botsieve.workspace import materialize
 
 BOT_THRESHOLD = 0.5
 
@@ -44,7 +44,8 @@ class BotModel:
             "double(id) AS label",
             f"{_PRIOR_WEIGHT}D AS weight",
         )
-        training = observed.unionByName(prior).withColumn(
+        # The learner passes over the rows dozens of times; keep them in few, even partitions.
+        training = materialize(observed.unionByName(prior).hint("rebalance")).withColumn(
             "features", array_to_vector(F.col("features"))
         )
         learner = LogisticRegression(
@@ -114,7 +115,7 @@ class WindowModel(BotModel):
         """Fit on the windows of the training addresses; equal windows become one weighted row."""
         examples = (
             window_counts(events, settings.window_seconds)
-            .join(lookup_side(labels.where("label_use = 'train'").select("ip", "is_bot")), "ip")
+            .join(labels.where("label_use = 'train'"), "ip")
             .groupBy("event_count", "click_count", "category_count", "is_bot")
             .agg(F.count("*").alias("weight"))
         )

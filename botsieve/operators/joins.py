@@ -1,4 +1,4 @@
-"""Prepare the smaller side of a join whose size depends on the data."""
+"""Join rows that can't be aggregated first, where one key may hold a large share of them."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from botsieve.session import shuffle_partitions
 from botsieve.workspace import materialize
 
 BROADCAST_LIMIT_OPTION = "spark.botsieve.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_COUNTERS_PER_TASK = 20
+
 
 def _row_bytes(schema: StructType) -> str:
     """An upper bound on a row's size in memory, as a SQL expression."""
@@ -23,16 +26,53 @@ def _row_bytes(schema: StructType) -> str:
     return " + ".join(terms)
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, measure them, and mark them for broadcast only if they are small.
+def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    """A shuffle join in which a key with more than a task's share of the facts goes to all tasks.
+
+    A sketch finds these keys in an extra pass, and only their lookup rows are repeated. The salt
+    is the number of the input partition, which a retried task gets again and which also parts
+    rows that are exact copies.
+    """
+    tasks = shuffle_partitions(facts.sparkSession)
+    key = F.xxhash64(*(F.col(name).cast("string") for name in on))
+    leaders, total = (
+        facts.select(key.alias("key"))
+        .selectExpr(f"approx_top_k(key, {tasks}, {tasks * _COUNTERS_PER_TASK})", "count(*)")
+        .first()
+    )
+    is_hot = key.isin([item for item, count in leaders if count * tasks > total])
+    salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    repeated = lookup.withColumn("_salt", every_salt).hint("merge")
+    return facts.withColumn("_salt", salt).join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+class Lookup:
+    """The smaller side of such joins, computed once and measured.
 
-    A broadcast spares the large side its shuffle, and with it any skew. Beyond the limit the rows
-    go into an ordinary shuffle join, where adaptive execution splits the partitions of hot keys.
+    If it is small it is broadcast, which spares the facts their shuffle and with it any skew.
+    Beyond the limit, the join shuffles and salts the hot keys.
     """
-    measured = Observation()
-    size = F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS size")
-    stored = materialize(rows.observe(measured, size))
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(DEFAULT_BROADCAST_LIMIT))
-    if measured.get["size"] <= int(limit):
-        return F.broadcast(stored)
-    return stored.hint("merge")
+
+    def __init__(self, rows: DataFrame) -> None:
+        measured = Observation()
+        size = F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS size")
+        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(DEFAULT_BROADCAST_LIMIT))
+        self.rows = materialize(rows.observe(measured, size))
+        self.is_small = measured.get["size"] <= int(limit)
+
+    def join(self, facts: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+        """An inner, left, left semi or left anti join of the facts with these rows."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), on, how)
+        if facts.isStreaming:
+            # A stream's hot keys aren't known beforehand; adaptive execution splits them.
+            return facts.join(self.rows.hint("merge"), on, how)
+        return _salted_join(facts, self.rows, on, how)
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join through a ``Lookup`` that is needed only once."""
+    return Lookup(lookup).join(facts, on, how)

@@ -3,7 +3,7 @@
 On its own, ``from_json`` forgives too much: it ignores text after the first object and reads a
 number into a string field. Both are caught here by how the text is handed to it. It is also the
 most expensive step of a detector, so text in the plain spelling that nearly all senders use is
-recognised by a pattern and merely split.
+recognised by a pattern and merely cut apart.
 """
 
 from __future__ import annotations
@@ -45,18 +45,22 @@ def _parse_marked(text: Column, fields: Mapping[str, str]) -> Column:
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
-def _typed_values(fields: Mapping[str, str]) -> list[str]:
-    """For each field, its value from the pieces between quotes or else from the parsed object."""
-    values, piece = [], 2
+def _typed_values(column: str, fields: Mapping[str, str]) -> list[str]:
+    """For each field, its value: cut from plain text, or else taken from the parsed object."""
+
+    def after_quote(number: int) -> str:
+        return f"""substring_index(substring_index(string({column}), '"', {number + 1}), '"', -1)"""
+
+    values, quotes = [], 0
     for name, kind in fields.items():
         if kind == INTEGER:
-            plain = f"btrim(_pieces[{piece}], ': ,}}')"
-            values.append(f"try_cast(coalesce({plain}, _object._{name}) AS bigint) AS {name}")
-            piece += 2
+            quotes += 2
+            digits = f"substring_index(btrim({after_quote(quotes)}, ':}}'), ',', 1)"
+            values.append(f"try_cast(if(_plain, {digits}, _object._{name}) AS bigint) AS {name}")
         else:
-            parsed = f"if(startswith(_object._{name}, '_'), substr(_object._{name}, 2), NULL)"
-            values.append(f"coalesce(_pieces[{piece + 1}], {parsed}) AS {name}")
-            piece += 4
+            quotes += 4
+            unmarked = f"if(startswith(_object._{name}, '_'), substr(_object._{name}, 2), NULL)"
+            values.append(f"if(_plain, {after_quote(quotes - 1)}, {unmarked}) AS {name}")
     return values
 
 
@@ -71,12 +75,10 @@ def read_json_fields(rows: DataFrame, column: str, fields: Mapping[str, str]) ->
     * ``reason``: ``not_object``, ``missing_field``, ``wrong_type``, or null if all is well.
     """
     text = F.col(column).cast("string")
+    needs_parser = ~F.col("_plain") & F.is_valid_utf8(text)
     staged = (
-        rows.withColumn("_pieces", F.when(is_plain(text, fields), F.split(text, '"')))
-        .withColumn(
-            "_parsed",
-            F.when(F.isnull("_pieces") & F.is_valid_utf8(text), _parse_marked(text, fields)),
-        )
+        rows.withColumn("_plain", is_plain(text, fields))
+        .withColumn("_parsed", F.when(needs_parser, _parse_marked(text, fields)))
         .selectExpr(
             "*",
             """CASE WHEN _parsed.damage IS NULL AND get(_parsed.items, 1).closing
@@ -85,7 +87,7 @@ def read_json_fields(rows: DataFrame, column: str, fields: Mapping[str, str]) ->
     )
     # Spark can't push a filter through a generator, so a later filter on a field reuses the
     # value instead of parsing the text again.
-    values = ["_pieces IS NOT NULL OR _object IS NOT NULL AS is_object", *_typed_values(fields)]
+    values = ["_plain IS TRUE OR _object IS NOT NULL AS is_object", *_typed_values(column, fields)]
     typed = staged.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
 
     reasons = " ".join(
@@ -97,4 +99,4 @@ def read_json_fields(rows: DataFrame, column: str, fields: Mapping[str, str]) ->
         "*",
         f"CASE WHEN NOT is_object THEN 'not_object' {reasons} END AS reason",
         f"CASE {culprits} END AS bad_field",
-    ).drop("_pieces", "_parsed", "_object")
+    ).drop("_plain", "_parsed", "_object")

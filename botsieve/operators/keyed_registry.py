@@ -31,18 +31,18 @@ from botsieve.functions.summaries import (
 from botsieve.settings import Settings
 
 
-def writes_for_verdicts(verdicts: DataFrame, settings: Settings) -> DataFrame:
-    """What judged windows write when they end: a statistics key, and a bot key if flagged."""
+def entries_for_verdicts(verdicts: DataFrame, settings: Settings) -> DataFrame:
+    """What judged windows ask to store when they end: statistics, and a bot entry if flagged."""
+    end = F.col("window_start") + settings.window_seconds
 
     def target(prefix: str, ttl: int) -> Column:
-        return F.struct(registry_key(prefix).alias("reg_key"), F.lit(ttl).alias("ttl_seconds"))
+        return F.struct(registry_key(prefix).alias("reg_key"), (end + ttl).alias("expires_at"))
 
     statistics = target(STATISTICS_PREFIX, settings.statistics_ttl)
     bot = target(BOT_PREFIX, settings.bot_ttl)
-    return verdicts.select(
-        F.col("window_start").alias("write_id"),
+    return verdicts.where("window_start IS NOT NULL").select(
         window_summary().alias("summary"),
-        (F.col("window_start") + settings.window_seconds).alias("written_at"),
+        end.alias("written_at"),
         F.inline(F.when(F.col("is_bot"), F.array(statistics, bot)).otherwise(F.array(statistics))),
     )
 
@@ -59,7 +59,7 @@ def with_prefix(rows: DataFrame, prefixes: Sequence[str] = KEY_PREFIXES) -> Data
 
 def _one_write_per_second(writes: DataFrame, choose: str) -> DataFrame:
     return (
-        writes.where("ttl_seconds > 0 AND written_at IS NOT NULL")
+        writes.where("ttl_seconds > 0")
         .groupBy("reg_key", "written_at")
         .agg(
             F.expr(f"{choose}(struct(write_id, ttl_seconds, summary), write_id) AS chosen"),
@@ -82,6 +82,14 @@ def first_write_wins(writes: DataFrame, held: DataFrame | None = None) -> DataFr
     A refused write neither changes the value nor extends its life; ``refused_writes`` counts them
     for each entry. ``held`` lists ``reg_key`` and ``expires_at`` of entries that exist beforehand,
     where a null never expires.
+    """
+    return accept_if_absent(_one_write_per_second(writes, "min_by"), held)
+
+
+def accept_if_absent(contenders: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """``first_write_wins`` for would-be entries that are already one per key and second.
+
+    A row stands for as many writes as its ``attempts`` says, or else for one.
 
     Whether a write is accepted depends on the last *accepted* one, which no window function can
     express. The sorted rows are therefore streamed through Arrow, a batch at a time.
@@ -100,14 +108,16 @@ def first_write_wins(writes: DataFrame, held: DataFrame | None = None) -> DataFr
                 if opens_key[place] or start >= ends[winners[-1]]:
                     winners.append(place)
             attempts = np.add.reduceat(rows["attempts"].to_numpy(), winners)
-            accepted = rows.take(np.array(winners)).drop_columns("attempts")
-            accepted = accepted.append_column(rows.field("attempts"), pa.array(attempts))
+            accepted = rows.take(np.array(winners)).set_column(
+                rows.schema.get_field_index("attempts"), rows.field("attempts"), pa.array(attempts)
+            )
             # The last entry may still refuse writes of the next batch.
             unfinished = [accepted[-1:]]
             yield accepted[:-1]
         yield from unfinished
 
-    contenders = _one_write_per_second(writes, "min_by")
+    if "attempts" not in contenders.columns:
+        contenders = contenders.withColumn("attempts", F.lit(1).cast("bigint"))
     if held is not None:
         refused = F.expr("reg_key = held_key AND (held_until IS NULL OR written_at < held_until)")
         holders = held.selectExpr("reg_key AS held_key", "expires_at AS held_until")

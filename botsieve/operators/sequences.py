@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.clock import DAY, HOUR, floor_to
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import join_lookup
+from botsieve.workspace import materialize
 
 SLICE_ROWS = 200_000
 _STEPS_PER_ARRAY = 10_000
@@ -49,15 +50,8 @@ def runs_between_pauses(
     )
 
 
-def neighbours(
-    rows: DataFrame, key: str, time: str, row_id: str, value: str, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
-    """Pair each row with the one before it for its key, in order of ``time`` and ``row_id``.
-
-    Returns the key and the structs ``earlier`` and ``later``. Rows are paired inside slices, and
-    the slices are then stitched together by their first and last rows. A slice is an hour of a
-    key; an hour with more than ``slice_rows`` rows is cut by second and by ranges of ``row_id``.
-    """
+def _in_slices(rows: DataFrame, key: str, time: str, row_id: str, slice_rows: int) -> DataFrame:
+    """The distinct rows with ``slice_start`` and ``slice_part``, which order a key's slices."""
     hourly = rows.withColumn("hour", floor_to(time, HOUR))
     crowded = (
         hourly.groupBy(key, "hour")
@@ -68,24 +62,40 @@ def neighbours(
         )
         .where("cuts > 1")
     )
-    sliced = hourly.join(lookup_side(crowded), [key, "hour"], "left").selectExpr(
-        key,
+    return join_lookup(hourly.distinct(), crowded, [key, "hour"], "left").selectExpr(
+        *rows.columns,
         f"if(cuts IS NULL, hour, {time}) AS slice_start",
         f"width_bucket({row_id}, lowest, highest, cuts) AS slice_part",
-        f"struct({time}, {row_id}, {value}) AS later",
-        time,
-        row_id,
     )
-    inside = Window.partitionBy(key, "slice_start", "slice_part").orderBy(time, row_id)
-    across = Window.partitionBy(key).orderBy("slice_start", "slice_part")
-    paired = sliced.withColumn("earlier", F.lag("later").over(inside))
-    seams = (
-        paired.groupBy(key, "slice_start", "slice_part")
-        .agg(
-            F.expr("first(later) FILTER (WHERE earlier IS NULL) AS later"),
-            F.max("later").alias("last"),
+
+
+def neighbours(
+    rows: DataFrame, key: str, time: str, row_id: str, value: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Pair each row with the one before it for its key, in order of ``time`` and ``row_id``.
+
+    Returns the key and the structs ``earlier`` and ``later`` of time and value; copies of a row
+    count once. Rows are paired inside slices, which are then stitched together by their first and
+    last rows. A slice is an hour of a key; an hour with more than ``slice_rows`` rows is cut by
+    second and by ranges of ``row_id``.
+    """
+    slice_key = [key, "slice_start", "slice_part"]
+    inside = Window.partitionBy(*slice_key).orderBy(time, row_id)
+    across = Window.partitionBy(key).orderBy("slice_start", "slice_part", "ends_slice")
+    sliced = _in_slices(rows.select(key, time, row_id, value), key, time, row_id, slice_rows)
+    paired = materialize(
+        sliced.select(
+            *slice_key,
+            F.lag(F.struct(time, value)).over(inside).alias("earlier"),
+            F.struct(time, value).alias("later"),
+            F.isnull(F.lead(row_id).over(inside)).alias("ends_slice"),
         )
-        .withColumn("earlier", F.lag("last").over(across))
+    )
+    seams = (
+        paired.withColumn("starts_slice", F.isnull("earlier"))
+        .where("starts_slice OR ends_slice")
+        .withColumn("earlier", F.lag("later").over(across))
+        .where("starts_slice")
     )
     columns = [key, "earlier", "later"]
     return paired.select(columns).unionByName(seams.select(columns)).where("earlier IS NOT NULL")

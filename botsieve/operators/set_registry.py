@@ -19,7 +19,7 @@ from botsieve.functions.summaries import (
     registry_key,
     summary_fields,
 )
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import join_lookup
 from botsieve.operators.sequences import runs_between_pauses
 from botsieve.settings import DEFAULTS, Settings
 
@@ -42,7 +42,7 @@ def _members(adds: DataFrame, generations: DataFrame, lifetime: Column) -> DataF
     """There are only a few sets, so the adds are never grouped or ordered by set alone."""
     return (
         adds.withColumn("stretch", floor_to("written_at", lifetime))
-        .join(lookup_side(generations), ["set_name", "stretch"])
+        .transform(join_lookup, generations, ["set_name", "stretch"])
         .groupBy("set_name", "generation_start", "summary")
         .agg(
             F.min("written_at").alias("first_added_at"),

@@ -43,7 +43,7 @@ def mark_cells(cells: DataFrame, window: str, limits: RuleLimits, name: str) ->
     ``window``, perhaps split further. The added struct ``name`` holds ``is_bot`` and ``is_first``,
     which is true for one cell of each window.
     """
-    whole = Window.partitionBy("ip", window)
+    whole = Window.partitionBy(window, "ip")
     by_category = whole.orderBy("category_id")
     totals = cells.select(
         F.struct("*").alias("cell"),

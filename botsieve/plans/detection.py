@@ -22,14 +22,13 @@ from botsieve.plans.sql_parts import (
     SUMMARY,
     VERDICTS,
     accepted_writes,
-    floored,
     json_field,
     verdicts,
 )
 from botsieve.settings import DEFAULTS, RuleLimits, Settings
 from botsieve.sinks.verdict_table import VerdictTable
 from botsieve.sources.spool import SpoolFolder
-from botsieve.sources.tables import read_events, read_table
+from botsieve.sources.tables import read_events, read_for_parsing, read_table
 from botsieve.workspace import new_folder
 
 # Users act a few times a day, so their activity is judged over three days.
@@ -56,7 +55,7 @@ def detect_bots_in_user_events(
     spark: SparkSession, data_dir: str, settings: Settings = USER_ACTIVITY
 ) -> DataFrame:
     """Run the detector on a product's activity log, with users in the place of addresses."""
-    events = from_user_activity(read_table(spark, data_dir, "events"))
+    events = from_user_activity(read_for_parsing(spark, data_dir, "events"))
     return bot_windows(events, settings).withColumnRenamed("ip", "user_id")
 
 

@@ -23,24 +23,20 @@ from botsieve.plans.sql_parts import (
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sources.replay import Replay
 from botsieve.sources.spool import SpoolFolder
-from botsieve.sources.tables import read_table, stream_table, table_path
-from botsieve.sources.topics import FolderTopic, group_positions
+from botsieve.sources.tables import read_table
+from botsieve.sources.topics import FolderTopic, group_positions, stored_topic
 from botsieve.streaming.arrival_detector import ArrivalTimeDetector
 from botsieve.streaming.event_detector import EventTimeDetector
 from botsieve.streaming.runner import UNTIL_CAUGHT_UP
 from botsieve.workspace import new_folder
 
 
-def _stored_topic(data_dir: str) -> FolderTopic:
-    return FolderTopic(table_path(data_dir, "topic_records"))
-
-
 def arrival_time_detector(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Detect bots per arrival window on the topic and return the two sets at the end."""
     detector = ArrivalTimeDetector(spark, new_folder(spark, "arrival-detector"), settings)
-    detector.start(_stored_topic(data_dir), UNTIL_CAUGHT_UP).wait()
+    detector.start(stored_topic(data_dir), UNTIL_CAUGHT_UP).wait()
     return detector.members().select("set_name", "summary", "expires_at")
 
 
@@ -77,7 +73,7 @@ def arrival_detector_resume(
     """Start the arrival-time detector at a consumer group's offsets and judge what is left."""
     committed = group_positions(read_table(spark, data_dir, "offset_commits"), group_id)
     detector = ArrivalTimeDetector(spark, new_folder(spark, "arrival-resume"), settings)
-    detector.start(_stored_topic(data_dir), UNTIL_CAUGHT_UP, committed).wait()
+    detector.start(stored_topic(data_dir), UNTIL_CAUGHT_UP, committed).wait()
     return detector.verdicts.read().select(*WINDOW_COUNTS, "is_bot")
 
 
@@ -102,7 +98,7 @@ def wall_clock_detector(
     """
     folder = new_folder(spark, "wall-clock-detector")
     detector = ArrivalTimeDetector(spark, folder, settings, wall_clock=True)
-    detector.start(_stored_topic(data_dir), UNTIL_CAUGHT_UP).wait()
+    detector.start(stored_topic(data_dir), UNTIL_CAUGHT_UP).wait()
     return detector.verdicts.read().select(*WINDOW_COUNTS, "is_bot")
 
 
@@ -111,7 +107,7 @@ def event_time_detector(
 ) -> DataFrame:
     """Detect bots per event-time window on the topic and return the accepted registry writes."""
     detector = EventTimeDetector(spark, new_folder(spark, "event-detector"), settings)
-    detector.start(stream_table(spark, data_dir, "topic_records"), UNTIL_CAUGHT_UP).wait()
+    detector.start(stored_topic(data_dir).read_stream(spark), UNTIL_CAUGHT_UP).wait()
     return detector.registry.read()
 
 

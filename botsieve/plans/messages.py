@@ -11,8 +11,8 @@ from botsieve.operators.parsing import has_message, invalid_messages, parse_mess
 from botsieve.plans.sql_parts import EVENTS, LOG_MESSAGES, TOPIC_MESSAGES, UNFRAMED_LINE
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.sources.spool import SpoolFolder
-from botsieve.sources.tables import read_events, read_table, stream_table
-from botsieve.sources.topics import FolderTopic
+from botsieve.sources.tables import read_events, read_for_parsing, read_table
+from botsieve.sources.topics import FolderTopic, stored_topic
 from botsieve.streaming.ingest import start_ingest
 from botsieve.streaming.intake import QUARANTINE_SCHEMA, Archiver
 from botsieve.streaming.runner import UNTIL_CAUGHT_UP
@@ -33,7 +33,7 @@ PUBLISHED_LINES_SQL = f"SELECT file_name, {UNFRAMED_LINE} AS message FROM log_li
 
 def audit_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each log file's framing and count its valid, empty and broken lines."""
-    return audit_files(read_table(spark, data_dir, "log_lines"))
+    return audit_files(read_for_parsing(spark, data_dir, "log_lines"))
 
 
 FILE_AUDIT_SQL = f"""
@@ -70,7 +70,7 @@ FROM files QUALIFY file_name <> original_name
 def archive_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table of typed events, quarantining invalid messages."""
     archiver = Archiver(spark, new_folder(spark, "archive"))
-    archiver.start(stream_table(spark, data_dir, "topic_records"), UNTIL_CAUGHT_UP).wait()
+    archiver.start(stored_topic(data_dir).read_stream(spark), UNTIL_CAUGHT_UP).wait()
     return archiver.events.read().drop("unix_time", "arrived_at")
 
 
@@ -86,7 +86,7 @@ FROM usable
 
 def parse_messages_nullable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each non-empty message into four nullable fields, keeping whatever is usable."""
-    messages = read_table(spark, data_dir, "topic_records").where(has_message())
+    messages = read_for_parsing(spark, data_dir, "topic_records").where(has_message())
     return parse_messages(messages).select(
         "partition_id", "msg_offset", "is_object", "unix_time", "category_id", "ip", "event_type"
     )

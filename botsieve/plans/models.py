@@ -15,7 +15,8 @@ from botsieve.learning.scoring import WindowModel, score_addresses, train_addres
 from botsieve.operators.stats import window_counts
 from botsieve.plans.sql_parts import EVENTS, VERDICTS, floored
 from botsieve.settings import DEFAULTS, Settings
-from botsieve.sources.tables import read_events, read_table, stream_table
+from botsieve.sources.tables import read_events, read_table
+from botsieve.sources.topics import stored_topic
 from botsieve.streaming.runner import UNTIL_CAUGHT_UP
 from botsieve.streaming.scores import WindowScorer
 from botsieve.workspace import materialize, new_folder
@@ -45,7 +46,7 @@ def stream_model_scores(
     model = WindowModel.train(read_events(spark, data_dir), _labels(spark, data_dir), settings)
     model.save(f"{folder}/model")
     scorer = WindowScorer(spark, folder, settings)
-    records = stream_table(spark, data_dir, "topic_records")
+    records = stored_topic(data_dir).read_stream(spark)
     scorer.start(records, f"{folder}/model", UNTIL_CAUGHT_UP).wait()
     return scorer.scores.read()
 

@@ -13,11 +13,11 @@ from pyspark.sql import SparkSession
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # One proxy can send a third of all events; split its join partitions even at the price of
-    # another shuffle.
+    # Split the join partitions of a hot key even at the price of another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.checkpoint.compress": "true",
     # Recording the Python call site of each column slows the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +31,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def running_query_id(spark: SparkSession) -> str | None:
+    """Inside a micro-batch, the id of its streaming query, which lasts as long as the checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

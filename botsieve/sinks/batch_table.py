@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from botsieve.session import running_query_id
 from botsieve.workspace import Folder
 
 _BATCH = "batch_id="
@@ -72,10 +73,14 @@ class BatchTable:
 
         ``None`` stands for a batch that is known to be empty and spares the Spark job.
         """
+        query_id = running_query_id(self.spark)
         if stored := self.note(batch_id):
+            if stored["query_id"] != query_id:
+                # A query that lost its checkpoint counts from 0 again, with other rows.
+                raise RuntimeError(f"{self.folder.path} was written under another checkpoint")
             return stored
         draft = f"_drafts/{uuid.uuid4().hex}"
-        note |= {"batch_id": batch_id, "row_count": 0}
+        note |= {"batch_id": batch_id, "query_id": query_id, "row_count": 0}
         if rows is not None:
             note |= self._write(rows, f"{self.folder.path}/{draft}")
         if self._time:

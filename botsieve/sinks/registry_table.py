@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.operators.keyed_registry import (
-    first_write_wins,
+    accept_if_absent,
     last_entries,
     live_at,
     merge_writes,
@@ -26,16 +26,15 @@ class RegistryLog(BatchTable):
         super().__init__(spark, path, schema, time="expires_at")
         self._replace_live = replace_live
 
-    def write(self, batch_id: int, writes: DataFrame, earliest: int) -> None:
-        """Apply writes made at or after ``earliest``, and after those of all earlier batches.
+    def write(self, batch_id: int, entries: DataFrame, earliest: int) -> None:
+        """Offer entries, one per key and second, that are later than those of earlier batches.
 
-        Only entries that are live by then can refuse one, so older batches are not read.
+        Only an entry that is still live at the ``earliest`` of them can refuse one, so older
+        batches are not read.
         """
-        if self._replace_live:
-            entries = writes.withColumn("expires_at", F.expr("written_at + ttl_seconds"))
-        else:
+        if not self._replace_live:
             recent = self.read_batches(self.batches_since(earliest + 1, before=batch_id))
-            entries = first_write_wins(writes, held=recent.where(F.col("expires_at") > earliest))
+            entries = accept_if_absent(entries, held=recent.where(F.col("expires_at") > earliest))
         self.commit(batch_id, entries)
 
     def lookup(self, prefix: str, instant: int) -> DataFrame:

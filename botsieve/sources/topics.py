@@ -15,14 +15,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import join_lookup
 from botsieve.sinks.batch_table import BatchTable
-from botsieve.sources.tables import SCHEMAS, stream_parquet
+from botsieve.sources.tables import SCHEMAS, spread_small_file, stream_parquet, table_path
 from botsieve.workspace import Folder
 
 RECORD_SCHEMA = SCHEMAS["topic_records"]
 KAFKA_FORMAT = "kafka"
 
+_PUBLISHED_SCHEMA = f"{RECORD_SCHEMA}, origin string"
 # Kafka's stand-in for the offset at which a partition ends when a query starts.
 _LATEST = -1
 # A busy partition is read by several tasks.
@@ -68,6 +69,7 @@ class KafkaTopic:
         options = {
             "subscribe": self.name,
             "startingOffsets": "latest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
         }
         if start is not None:
@@ -107,30 +109,29 @@ class FolderTopic:
     path: str
 
     def start_positions(self, committed: DataFrame) -> DataFrame:
-        ends = self.read(committed.sparkSession).groupBy("partition_id").agg(
-            F.expr("max(msg_offset) + 1 AS end_offset")
-        )
+        records = self.read(committed.sparkSession)
+        ends = records.groupBy("partition_id").agg(F.expr("max(msg_offset) + 1 AS end_offset"))
         return ends.join(committed, "partition_id", "full").selectExpr(
             "partition_id", "coalesce(next_offset, end_offset) AS next_offset"
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records so far, with their ``origin``."""
-        reader = spark.read.schema(f"{RECORD_SCHEMA}, origin string")
+        reader = spark.read.schema(_PUBLISHED_SCHEMA)
         return reader.option("recursiveFileLookup", True).parquet(self._existing_path(spark))
 
     def read_stream(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
         records = stream_parquet(spark, self._existing_path(spark), RECORD_SCHEMA)
-        if start is None:
-            return records
-        return (
-            records.join(lookup_side(start), "partition_id", "left")
-            .where("next_offset IS NULL OR msg_offset >= next_offset")
-            .drop("next_offset")
-        )
+        if start is not None:
+            records = (
+                join_lookup(records, start, ["partition_id"], "left")
+                .where("next_offset IS NULL OR msg_offset >= next_offset")
+                .drop("next_offset")
+            )
+        return spread_small_file(records, self.path)
 
     def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
-        table = BatchTable(messages.sparkSession, self.path, f"{RECORD_SCHEMA}, origin string")
+        table = BatchTable(messages.sparkSession, self.path, _PUBLISHED_SCHEMA)
         if sender is not None and table.last_note_with(sender=sender).get("sent", -1) >= batch_id:
             return
         place = table.next_batch_id()
@@ -153,6 +154,11 @@ class FolderTopic:
         return self.path
 
 
+def stored_topic(data_dir: str) -> FolderTopic:
+    """The dump of the log topic among the stored tables."""
+    return FolderTopic(table_path(data_dir, "topic_records"))
+
+
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Each group's position per partition: that of its last commit, even if it moved backwards."""
     return commits.groupBy("group_id", "partition_id").agg(

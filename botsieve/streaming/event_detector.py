@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.operators.keyed_registry import last_entries, writes_for_verdicts
+from botsieve.operators.keyed_registry import entries_for_verdicts, last_entries
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.sinks.registry_table import RegistryLog
@@ -77,8 +77,8 @@ class EventTimeDetector:
         if note["earliest"] is None:
             self.registry.commit(batch_id, None)
             return
-        writes = writes_for_verdicts(self.windows.read_batches([batch_id]), self._settings)
-        self.registry.write(batch_id, writes, note["earliest"])
+        offered = entries_for_verdicts(self.windows.read_batches([batch_id]), self._settings)
+        self.registry.write(batch_id, offered, note["earliest"])
         if self._store:
             entries = last_entries(self.registry.read_batches([batch_id]))
             self._store.send(key_commands(entries, F.expr("expires_at - written_at")))

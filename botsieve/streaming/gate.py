@@ -7,24 +7,18 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.clock import arrival_seconds
 from botsieve.functions.summaries import BOT_PREFIX
-from botsieve.operators.joins import lookup_side
+from botsieve.operators.joins import Lookup
 from botsieve.operators.keyed_registry import with_prefix
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.sources.tables import SCHEMAS
 from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, for_each_batch
 
 
-def route_events(events: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add ``route``: ``blocked`` if the event's address is listed when it arrives, else ``passed``.
-
-    ``listed`` has one row per ``listed_ip``. Blocked events get its ``summary`` and ``expires_at``.
-    """
+def route_events(events: DataFrame, entries: Lookup) -> DataFrame:
+    """Add the address's registry entry and ``route``: ``blocked`` if it is live on arrival."""
     is_live = F.isnull("expires_at") | (F.col("expires_at") > arrival_seconds())
-    return (
-        events.join(listed, F.expr("ip = listed_ip") & is_live, "left")
-        .withColumn("route", F.expr("if(listed_ip IS NULL, 'passed', 'blocked')"))
-        .drop("listed_ip")
-    )
+    route = F.when(F.isnotnull("reg_key") & is_live, "blocked").otherwise("passed")
+    return entries.join(events, ["ip"], "left").withColumn("route", route)
 
 
 class RegistryGate:
@@ -37,11 +31,10 @@ class RegistryGate:
 
     def start(self, events: DataFrame, snapshot: DataFrame, trigger: Trigger = BACK_TO_BACK) -> Job:
         """Gate a stream by a snapshot of the keyed registry, as it is when the job starts."""
-        bots = with_prefix(snapshot, [BOT_PREFIX])
-        listed = lookup_side(bots.selectExpr("ip AS listed_ip", "summary", "expires_at"))
+        bots = Lookup(with_prefix(snapshot, [BOT_PREFIX]).drop("key_prefix"))
 
         def route(batch: DataFrame, batch_id: int) -> None:
-            self.routed.commit(batch_id, route_events(batch, listed))
+            self.routed.commit(batch_id, route_events(batch, bots))
 
         return for_each_batch(events, route, self._checkpoint, trigger)
 

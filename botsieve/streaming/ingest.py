@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.operators.parsing import unframe_lines
+from botsieve.session import running_query_id
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.topics import Topic
 from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, for_each_batch
@@ -22,12 +23,10 @@ def start_ingest(
     The checkpoint in ``folder`` records a file as finished once its lines are published. The
     files themselves are left where they are.
     """
-    checkpoint = f"{folder}/checkpoint"
 
     def publish(messages: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        topic.publish(messages, sender=query_id or checkpoint, batch_id=batch_id)
+        topic.publish(messages, sender=running_query_id(spark), batch_id=batch_id)
 
     lines = unframe_lines(spool.read_stream(spark))
     messages = lines.selectExpr("msg_value", "file_name AS origin")
-    return for_each_batch(messages, publish, checkpoint, trigger)
+    return for_each_batch(messages, publish, f"{folder}/checkpoint", trigger)

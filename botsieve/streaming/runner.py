@@ -25,6 +25,17 @@ _STREAM_OPTIONS = {
     # Merge events into sessions before the shuffle, or a busy address would swamp one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+
+# The following apply only where the session leaves them unset.
+# On a cluster, state may outgrow the executors' heaps.
+_CLUSTER_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Without a class loader of its own, a short run reuses the code that earlier runs compiled.
+_LOCAL_OPTIONS = {"spark.sql.artifact.isolation.enabled": "false"}
 # On a local disk, the default checkpoint manager starts several processes for each file it writes.
 _LOCAL_DISK_OPTIONS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -32,7 +43,7 @@ _LOCAL_DISK_OPTIONS = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _options_lock = threading.Lock()
 
 
@@ -78,10 +89,11 @@ class Job:
 
 
 def _options_for(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    defaults = {}
+    defaults = _CLUSTER_OPTIONS
     if is_local(spark):
         # State keeps its number of partitions for good, and 200 are far too many for one machine.
-        defaults[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = _LOCAL_OPTIONS | {"spark.sql.shuffle.partitions": cores}
         if "://" not in checkpoint:
             defaults |= _LOCAL_DISK_OPTIONS
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

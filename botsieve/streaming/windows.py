@@ -49,7 +49,7 @@ def closed_windows(
     return (
         _with_watermark(events, "unix_time", settings)
         .withColumn("window", window)
-        .groupBy("ip", "window", F.expr(start).alias("window_start"))
+        .groupBy(F.expr(start).alias("window_start"), "ip", "window")
         .agg(*count_events(), collect_categories())
         .withColumns(
             {"window_end": F.col("window_start") + length, "category_count": set_size("categories")}

@@ -4,10 +4,11 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from botsieve.functions.clock import DAY
 from botsieve.operators.components import connected_components
-from botsieve.operators.joins import BROADCAST_LIMIT_OPTION, lookup_side
+from botsieve.operators.joins import BROADCAST_LIMIT_OPTION, Lookup, join_lookup
 from botsieve.operators.sequences import expand_steps, in_time_blocks, neighbours
 from tests.support import frame, physical_plan, rows
 
@@ -26,11 +27,15 @@ def test_rows_near_a_block_end_are_context_for_the_next_block(spark):
 def test_neighbours_do_not_depend_on_how_a_hot_key_is_sliced(spark, slice_rows):
     rng = random.Random(5)
     ids = [-(2**63), 2**63 - 1, *range(2**60, 2**60 + 50), *rng.sample(range(10**9), 500)]
-    data = [(rng.choice("aaab"), rng.choice([7, rng.randrange(-9_000, 9_000)]), id_, 0) for id_ in ids]
-    table = frame(spark, "key string, time bigint, id bigint, value int", data)
+    data = [
+        (rng.choice("aaab"), rng.choice([7, rng.randrange(-9_000, 9_000)]), row_id, row_id)
+        for row_id in ids
+    ]
+    table = frame(spark, "key string, time bigint, id bigint, value bigint", data + data[:99])
     pairs = neighbours(table, "key", "time", "id", "value", slice_rows)
     expected = [(one[2], other[2]) for one, other in pairwise(sorted(data)) if one[0] == other[0]]
-    assert rows(pairs.selectExpr("earlier.id AS one", "later.id AS other")) == sorted(expected)
+    found = pairs.selectExpr("earlier.value AS one", "later.value AS other")
+    assert rows(found) == sorted(expected)
 
 
 def test_long_ranges_are_unrolled_without_gaps_or_overlaps(spark):
@@ -66,11 +71,33 @@ def test_components_equal_those_found_by_merging_sets(spark, shape):
 @pytest.mark.parametrize("width, join", [(10, "BroadcastHashJoin"), (5_000, "SortMergeJoin")])
 def test_a_lookup_side_is_broadcast_only_within_the_byte_limit(spark, configure, width, join):
     configure(BROADCAST_LIMIT_OPTION, 4_000)
-    lookup = lookup_side(frame(spark, "id bigint, text string", [(1, "x" * width), (2, None)]))
-    joined = spark.range(10**7).join(lookup, "id", "left")
-    assert join in physical_plan(joined)
+    lookup = frame(spark, "id bigint, text string", [(1, "x" * width), (2, None)])
+    assert join in physical_plan(join_lookup(spark.range(100), lookup, ["id"], "left"))
+
+
+@pytest.fixture
+def skewed_facts(spark):
+    """Half of the rows are copies with the key 7, and some have no key."""
+    ids = spark.range(0, 64_000, numPartitions=16)
+    return ids.selectExpr("CASE WHEN id % 2 = 0 THEN 7 WHEN id % 99 > 0 THEN id END AS key")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, configure, skewed_facts, how):
+    configure(BROADCAST_LIMIT_OPTION, 0)
+    lookup = frame(spark, "key int, text string", [(7, "a"), (7, "b"), (9, "c"), (None, "d")])
+    salted = join_lookup(skewed_facts, lookup, ["key"], how)
+    assert rows(salted) == rows(skewed_facts.join(lookup, "key", how))
+
+
+def test_a_salted_join_spreads_the_hot_key(spark, configure, skewed_facts):
+    configure(BROADCAST_LIMIT_OPTION, 0)
+    configure("spark.sql.adaptive.enabled", False)
+    joined = join_lookup(skewed_facts, frame(spark, "key bigint", [(7,)]), ["key"])
+    sizes = rows(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) >= 4 and max(sizes) <= (16_000,)
 
 
 def test_a_lookup_side_of_unknown_size_is_refused(spark):
     with pytest.raises(TypeError, match="nested column items"):
-        lookup_side(frame(spark, "items array<int>", [([1],)]))
+        Lookup(frame(spark, "items array<int>", [([1],)]))

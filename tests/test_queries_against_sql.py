@@ -114,6 +114,9 @@ def test_query_matches_its_statement(spark, any_data, query):
         detectors.arrival_detector_resume,
         streams.stream_registry_gate,
         registries.registry_bulk_lookups,
+        messages.find_resent_log_files,
+        tuning.time_to_detection,
+        reports.bot_rings,
         models.score_category_paths,
     ],
     ids=lambda query: query.__name__,

@@ -68,7 +68,8 @@ def test_prefixes_are_literal_and_entries_live_up_to_their_expiry(spark):
 def test_the_stored_log_remembers_earlier_batches(spark, tmp_path, replace_live, accepted, value):
     registry = RegistryLog(spark, str(tmp_path), replace_live=replace_live)
     for batch_id, times in enumerate([(0,), (10,), (590, 600), (610, 1_200)]):
-        registry.write(batch_id, writes_at(spark, *times), earliest=times[0])
+        offered = writes_at(spark, *times).withColumn("expires_at", F.col("written_at") + 600)
+        registry.write(batch_id, offered, earliest=times[0])
     assert rows(registry.read(), "written_at") == [(time,) for time in accepted]
     assert rows(registry.lookup("bot_", 700), "summary") == [(value,)]
     assert rows(registry.lookup("stat_", 700)) == rows(registry.lookup("bot_", 1_800)) == []

@@ -12,7 +12,7 @@ from botsieve.streaming.alerts import EarlyAlerter
 from botsieve.streaming.gate import RegistryGate
 from botsieve.streaming.late_events import LateEventCollector
 from botsieve.streaming.repeats import RepeatFilter
-from botsieve.streaming.runner import UNTIL_CAUGHT_UP
+from botsieve.streaming.runner import UNTIL_CAUGHT_UP, append_to
 from botsieve.streaming.totals import TotalsKeeper
 from botsieve.streaming.windows import SessionRecorder, SlidingDetector, WindowRecorder
 from tests.support import Feed, event, fail_once, frame, instant, rows
@@ -69,6 +69,25 @@ def test_starting_a_job_leaves_the_session_options_as_they_were(spark, folder, r
     assert spark.conf.getAll == before
 
 
+def test_a_job_with_a_new_checkpoint_does_not_mistake_its_batches_for_replays(spark, feed, folder):
+    table = BatchTable(spark, f"{folder}/events", SCHEMAS["ad_events"])
+    feed.add(event(1, 1))
+    append_to(feed.stream, table, f"{folder}/first", UNTIL_CAUGHT_UP).wait()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        append_to(feed.stream, table, f"{folder}/second", UNTIL_CAUGHT_UP).wait()
+
+
+def test_on_a_cluster_state_is_kept_in_rocksdb(spark, feed, folder, monkeypatch):
+    monkeypatch.setattr("botsieve.streaming.runner.is_local", lambda session: False)
+    recorder = WindowRecorder(spark, folder)
+    for time in (1, 2, 30):
+        feed.add(event(time, time))
+        job = recorder.start(feed.stream, UNTIL_CAUGHT_UP)
+        job.wait()
+    assert rows(recorder.windows.read(), "window_start", "event_count") == [(0, 2)]
+    assert "rocksdbPutCount" in job.queries[0].lastProgress.stateOperators[0].customMetrics
+
+
 def test_the_late_events_watermark_survives_restarts_and_never_falls(spark, folder, run):
     collector = LateEventCollector(spark, folder)
     run(collector, event(1, 30), event(2, 0))
