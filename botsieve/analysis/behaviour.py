@@ -69,7 +69,8 @@ def pace_regularity(
             F.max("median_gap").alias("median_gap"),
             F.expr("sum(gap * frequency) / sum(frequency) AS mean_gap"),
             F.expr(
-                "sum(if(abs(gap - median_gap) <= 1, frequency, 0)) / sum(frequency) AS regular_share"
+                """sum(if(abs(gap - median_gap) <= 1, frequency, 0)) / sum(frequency)
+                   AS regular_share"""
             ),
         )
     )

@@ -129,3 +129,27 @@ def arrival_timeline(archive: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .fillna(0)
         .join(medians, "minute_start", "left")
     )
+
+
+def clock_offsets(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The addresses whose clocks hurt the event-time detector. An offset is sent minus arrived.
+
+    A clock that ``runs_ahead`` by more than the watermark delay closes everyone's windows early.
+    One that usually ``lags_behind`` by a window plus the delay has its events dropped as late, so
+    that its address is hardly ever judged.
+    """
+    offset = F.try_subtract("unix_time", arrival_seconds()).alias("offset")
+    histogram = events.groupBy("ip", offset).agg(F.count("*").alias("frequency"))
+    always_late = settings.window_seconds + settings.watermark_seconds
+    return (
+        with_ranks(histogram, "ip", "offset")
+        .groupBy("ip")
+        .agg(
+            F.sum("frequency").alias("event_count"),
+            quantile("offset", 500).alias("median_offset"),
+            F.max("offset").alias("greatest_offset"),
+        )
+        .withColumn("runs_ahead", F.col("greatest_offset") > settings.watermark_seconds)
+        .withColumn("lags_behind", F.col("median_offset") <= -always_late)
+        .where("runs_ahead OR lags_behind")
+    )

@@ -44,7 +44,8 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return (
         left.join(right.hint("merge"), "bucket")
         .where("left_id < right_id")
-        .where(_reaches_similarity("least(left_size, right_size)", "greatest(left_size, right_size)"))
+        .where(_reaches_similarity("left_size", "right_size"))
+        .where(_reaches_similarity("right_size", "left_size"))
         .select("left_id", "right_id")
         .distinct()
     )

@@ -101,7 +101,7 @@ def occupancy(entries: DataFrame) -> DataFrame:
 
 
 def decode_summaries(writes: DataFrame) -> DataFrame:
-    """The statistics in each statistics or bot write, and whether they stand under the right key."""
+    """The counts in each statistics or bot write, and whether they stand under the right key."""
     summary = F.col("summary")
     fields = summary_fields(summary)
     return (

@@ -112,7 +112,8 @@ def bot_clicks_by_category(events: DataFrame, settings: Settings = DEFAULTS) ->
             F.expr("count(DISTINCT if(verdict.is_bot, ip, NULL)) AS bot_ips"),
         )
         .withColumn(
-            "clean_click_rate", F.expr("try_divide(click_count - bot_clicks, view_count - bot_views)")
+            "clean_click_rate",
+            F.expr("try_divide(click_count - bot_clicks, view_count - bot_views)"),
         )
     )
 

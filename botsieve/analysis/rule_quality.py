@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.messages import is_click
 from botsieve.functions.rules import any_of, is_bot, named_rules, standard_rules
+from botsieve.operators.blocks import blocks_from, with_blocked_since
 from botsieve.operators.joins import join_lookup
 from botsieve.operators.stats import WINDOW_KEY, count_by, count_events, in_windows, window_counts
-from botsieve.operators.verdicts import apply_rules, bot_windows
+from botsieve.operators.verdicts import apply_rules, bot_windows, window_verdicts
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.workspace import materialize
 
+LIFETIME_CANDIDATES = (60, 300, 600, 1800, 3600)
+
 
 def rule_combinations(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per combination of rules that fire together: its windows, addresses and events."""
@@ -146,3 +151,35 @@ def windows_inflated_by_repeats(events: DataFrame, settings: Settings = DEFAULTS
             "raw_is_bot != unique_is_bot AS verdict_changed",
         )
     )
+
+
+def blocking_by_lifetime(
+    events: DataFrame,
+    labels: DataFrame,
+    lifetimes: Sequence[int] = LIFETIME_CANDIDATES,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Per lifetime of a bot entry, how much traffic of known bots and of known people it blocks.
+
+    Lifetimes are multiples of the window. A block then covers whole windows, so the events are
+    aggregated once and only their windows are looked up.
+    """
+    if any(lifetime % settings.window_seconds for lifetime in lifetimes):
+        raise ValueError("each lifetime must be a multiple of the window length")
+    labelled = materialize(
+        window_verdicts(events, settings)
+        .selectExpr(*WINDOW_KEY, "event_count", "is_bot AS is_flagged")
+        .join(labels.where("is_bot IS NOT NULL").select("ip", "is_bot"), "ip")
+    )
+    windows = labelled.withColumn("bot_ttl", F.explode(F.lit(list(lifetimes))))
+    blocks = blocks_from(windows.where("is_flagged"), settings.window_seconds)
+    return (
+        with_blocked_since(windows, blocks, "window_start")
+        .groupBy("bot_ttl", "is_bot")
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.expr("sum(if(blocked_since IS NULL, 0, event_count)) AS blocked_events"),
+            F.expr("count(DISTINCT if(blocked_since IS NULL, NULL, ip)) AS blocked_ips"),
+        )
+        .withColumn("blocked_share", F.expr("blocked_events / event_count"))
+    )

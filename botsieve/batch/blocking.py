@@ -5,52 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.functions.clock import floor_to
-from botsieve.operators.joins import join_lookup
-from botsieve.operators.keyed_registry import accept_if_absent
+from botsieve.operators.blocks import blocks_from, with_blocked_since
 from botsieve.operators.verdicts import bot_windows
 from botsieve.settings import DEFAULTS, Settings
 
 
-def blocks(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """When each ``ip`` was blocked: a flagged window starts a block unless one is live."""
-    writes = bot_windows(events, settings).selectExpr(
-        "ip AS reg_key",
-        f"try_add(window_start, {settings.window_seconds}) AS written_at",
-        f"try_add(window_start, {settings.window_seconds + settings.bot_ttl}) AS expires_at",
-    )
-    accepted = accept_if_absent(writes.where("expires_at IS NOT NULL"))
-    return accepted.selectExpr("reg_key AS ip", "written_at AS blocked_since")
-
-
 def mark_blocked(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``is_blocked`` and, for a blocked event, the start of its block as ``blocked_since``.
-
-    Time is cut into stretches of one lifetime. A block touches two stretches and a stretch at most
-    two blocks of an address, so the range lookup becomes an equi-join on address and stretch.
-    """
-    lifetime = settings.bot_ttl
-    by_stretch = (
-        blocks(events, settings)
-        .withColumn("first", floor_to("blocked_since", lifetime))
-        .selectExpr(
-            "ip",
-            f"""stack(2, first, blocked_since, NULL, first + {lifetime}, NULL, blocked_since)
-                AS (stretch, begun_here, begun_before)""",
-        )
-        .groupBy("ip", "stretch")
-        .agg(F.max("begun_here").alias("begun_here"), F.max("begun_before").alias("begun_before"))
-    )
-    since = F.expr(
-        f"""CASE WHEN unix_time >= begun_here THEN begun_here
-                 WHEN unix_time < begun_before + {lifetime} THEN begun_before END"""
-    )
-    return (
-        events.withColumn("stretch", floor_to("unix_time", lifetime))
-        .transform(join_lookup, by_stretch, ["ip", "stretch"], "left")
-        .withColumn("blocked_since", since)
-        .select(*events.columns, F.isnotnull("blocked_since").alias("is_blocked"), "blocked_since")
-    )
+    """Add ``is_blocked`` and ``blocked_since``. Blocked events still count towards verdicts."""
+    lifetime = {"bot_ttl": F.lit(settings.bot_ttl)}
+    flagged = bot_windows(events, settings).withColumns(lifetime)
+    blocks = blocks_from(flagged, settings.window_seconds)
+    marked = with_blocked_since(events.withColumns(lifetime), blocks, "unix_time")
+    return marked.drop("bot_ttl").withColumn("is_blocked", F.isnotnull("blocked_since"))
 
 
 def split_traffic(events: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.messages import encode_message
 from botsieve.operators.keyed_registry import first_write_wins, live_at
-from botsieve.operators.set_registry import current_members
+from botsieve.operators.set_registry import members_at
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.store import Store, key_commands, member_commands
 from botsieve.sources.topics import Topic
@@ -29,7 +29,7 @@ def load_store(
     """
     times = key_writes.select("written_at").unionByName(set_adds.select("written_at"))
     now = F.lit(times.selectExpr("max(written_at)").first()[0]).cast("bigint")
-    seconds_left = F.col("expires_at") - now
+    seconds_left = F.col("seconds_left")
     keys = key_commands(live_at(first_write_wins(key_writes), now), seconds_left)
-    members = member_commands(current_members(set_adds, settings), seconds_left)
-    store.send(keys.unionByName(members.where("ttl_seconds > 0")))
+    members = member_commands(members_at(set_adds, now, settings), seconds_left)
+    store.send(keys.unionByName(members))

@@ -31,7 +31,7 @@ def _limit(text: str) -> int | None:
 
 
 def _settings_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--settings", metavar="FILE", help="TOML file; the options below override it")
+    parser.add_argument("--settings", metavar="FILE", help="TOML file; single options override it")
     group = parser.add_argument_group("detector settings", argument_default=SUPPRESS)
     for option, name in {
         "--window": "window_seconds",
@@ -72,7 +72,8 @@ def settings_from(options: Namespace) -> Settings:
     """The defaults, overridden by the settings file, overridden by single options."""
 
     def given(kind: type) -> dict[str, int | None]:
-        return {item.name: getattr(options, item.name) for item in fields(kind) if item.name in options}
+        names = (item.name for item in fields(kind))
+        return {name: getattr(options, name) for name in names if name in options}
 
     base = Settings.from_toml(options.settings) if options.settings else DEFAULTS
     return replace(base, **given(Settings), limits=replace(base.limits, **given(RuleLimits)))

@@ -26,7 +26,8 @@ _SUMMARY_PATTERN = r"(?s)\A{}\z".format(
 
 def _fill(*columns: str) -> Column:
     """Concatenate labels and values, which spares Spark parsing the format for each row."""
-    return F.concat(*(part for label, name in zip(_LABELS, columns) for part in (F.lit(label), name)))
+    parts = (part for label, name in zip(_LABELS, columns) for part in (F.lit(label), name))
+    return F.concat(*parts)
 
 
 def window_summary() -> Column:

@@ -154,7 +154,7 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
 
 
 def train_address_model(profiles: DataFrame, labels: DataFrame, folder: str) -> AddressModel:
-    """Fit a model, and store it under ``model`` and its quality under ``quality`` in a new folder."""
+    """Fit a model and store it as ``model``, with its ``quality``, in a new folder."""
     model = AddressModel.train(profiles, labels)
     model.save(f"{folder}/model")
     held_out_quality(score_addresses(model, profiles, labels)).write.json(f"{folder}/quality")

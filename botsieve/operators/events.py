@@ -1,4 +1,4 @@
-"""Events: rows with ``unix_time``, ``category_id``, ``ip`` and ``event_type``, none of them null."""
+"""Events: rows with a non-null ``unix_time``, ``category_id``, ``ip`` and ``event_type``."""
 
 from __future__ import annotations
 

@@ -48,7 +48,7 @@ def entries_for_verdicts(verdicts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_prefix(rows: DataFrame, prefixes: Sequence[str] = KEY_PREFIXES) -> DataFrame:
-    """The rows whose ``reg_key`` starts with one of the prefixes, with ``key_prefix`` and ``ip``."""
+    """The rows whose ``reg_key`` starts with a prefix, split into ``key_prefix`` and ``ip``."""
     key = F.col("reg_key")
     return (
         rows.where(any_of(key.startswith(prefix) for prefix in prefixes))

@@ -111,7 +111,8 @@ def expand_steps(rows: DataFrame, first: str, last: str, step: int, name: str) -
         rows.where(f"{first} <= {last}")
         .withColumn("_from", F.expr(f"explode(sequence({first}, {last}, {stride}))"))
         .withColumn(
-            name, F.expr(f"explode(sequence(_from, least(_from + {stride - step}, {last}), {step}))")
+            name,
+            F.expr(f"explode(sequence(_from, least(_from + {stride - step}, {last}), {step}))"),
         )
         .drop("_from")
     )

@@ -66,6 +66,13 @@ def current_members(adds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return _members(adds, generations.where("generation_start = newest").drop("newest"), lifetime)
 
 
+def members_at(adds: DataFrame, instant: int | Column, settings: Settings = DEFAULTS) -> DataFrame:
+    """The members of the sets that are live at an epoch second, with their ``seconds_left``."""
+    members = current_members(adds.where(F.col("written_at") <= instant), settings)
+    timed = members.withColumn("seconds_left", F.col("expires_at") - instant)
+    return timed.where("seconds_left > 0")
+
+
 def as_keyed_entries(adds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the two sets, as of the last add, into one key per set and address.
 

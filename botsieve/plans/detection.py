@@ -32,11 +32,13 @@ from botsieve.sources.tables import read_events, read_for_parsing, read_table
 from botsieve.workspace import new_folder
 
 # Users act a few times a day, so their activity is judged over three days.
-USER_ACTIVITY = Settings(window_seconds=259_200, limits=RuleLimits(events=10, ratio=1, categories=8))
+USER_ACTIVITY = Settings(
+    window_seconds=259_200, limits=RuleLimits(events=10, ratio=1, categories=8)
+)
 
 
 def detect_bots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the addresses that act like bots in each event-time window, with the rules they break."""
+    """List the addresses that act like bots in each event-time window, and the rules they break."""
     rules = standard_rules(settings.limits)
     rules["ratio"] = rules.pop("no_views") | rules["ratio"]
     counts = stats.window_counts(read_events(spark, data_dir), settings.window_seconds)
@@ -266,5 +268,6 @@ writes AS (
     FROM verdicts WHERE is_bot
 ), {accepted_writes("writes")}
 SELECT event_id, ip, unix_time, written_at IS NOT NULL AS is_blocked, written_at AS blocked_since
-FROM usable LEFT JOIN accepted ON reg_key = ip AND unix_time >= written_at AND unix_time < expires_at
+FROM usable
+LEFT JOIN accepted ON reg_key = ip AND unix_time >= written_at AND unix_time < expires_at
 """

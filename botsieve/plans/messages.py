@@ -152,7 +152,8 @@ def audit_topic_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 PARTITION_AUDIT_SQL = """
 WITH steps AS (
     SELECT *, coalesce(octet_length(msg_value), 0) AS size,
-           msg_offset - lag(msg_offset) OVER (PARTITION BY partition_id ORDER BY msg_offset) AS step,
+           msg_offset - lag(msg_offset) OVER (PARTITION BY partition_id ORDER BY msg_offset)
+               AS step,
            epoch_us(arrived_at)
                - lag(epoch_us(arrived_at)) OVER (PARTITION BY partition_id ORDER BY arrived_at)
                AS pause
@@ -199,7 +200,8 @@ def replay_events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived events as wire messages again and read them back from the topic."""
     topic = FolderTopic(new_folder(spark, "replay"))
     republish_events(read_events(spark, data_dir), topic)
-    return topic.read(spark).selectExpr("bigint(origin) AS event_id", "string(msg_value) AS message")
+    published = topic.read(spark)
+    return published.selectExpr("bigint(origin) AS event_id", "string(msg_value) AS message")
 
 
 REPLAYED_MESSAGES_SQL = f"""

@@ -92,7 +92,7 @@ scores AS (
     FROM grid NATURAL LEFT JOIN accusations GROUP BY ALL
 )
 SELECT *, row_number() OVER (
-    ORDER BY train_f1 DESC, event_limit DESC, ratio_limit DESC, category_limit DESC, min_windows DESC
+    ORDER BY (train_f1, event_limit, ratio_limit, category_limit, min_windows) DESC
 ) = 1 AS is_best
 FROM scores
 """
@@ -207,7 +207,8 @@ counted AS (
     FROM moves LEFT JOIN ip_labels USING (ip)
 )
 SELECT ip, count(*) AS move_count, count(*) FILTER (pair_moves = 0) AS unseen_moves,
-       avg(-ln((pair_moves + 1) / (source_moves + (SELECT count(DISTINCT category_id) FROM usable))))
-           AS mean_surprise
+       avg(-ln(
+           (pair_moves + 1) / (source_moves + (SELECT count(DISTINCT category_id) FROM usable))
+       )) AS mean_surprise
 FROM counted GROUP BY ip
 """

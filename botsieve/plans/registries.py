@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from botsieve.analysis.registry_usage import answer_lookups, decode_summaries, occupancy
 from botsieve.batch.publishing import load_store
 from botsieve.operators.keyed_registry import first_write_wins, latest_write_wins, scan_prefixes
-from botsieve.operators.set_registry import as_keyed_entries, members_by_generation
+from botsieve.operators.set_registry import as_keyed_entries, members_at, members_by_generation
 from botsieve.plans.sql_parts import SUMMARY_PATTERN, accepted_writes, floored
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.registry_table import RegistrySnapshots
@@ -172,12 +172,28 @@ generations AS (
                   OVER (PARTITION BY set_name ORDER BY written_at) AS generation_start
     FROM pauses
 )
-SELECT set_name, generation_start, summary, min(written_at) AS first_added_at, count(*) AS add_count,
+SELECT set_name, generation_start, summary,
+       min(written_at) AS first_added_at, count(*) AS add_count,
        max(max(written_at)) OVER (PARTITION BY set_name, generation_start) + 600 AS expires_at
 FROM generations GROUP BY set_name, generation_start, summary
 """
 
 
+def set_registry_scan(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, instant: int = SCAN_INSTANT
+) -> DataFrame:
+    """Read what the sets hold at an epoch second."""
+    members = members_at(read_table(spark, data_dir, "set_writes"), instant, settings)
+    return members.select("set_name", "summary", "first_added_at", "seconds_left")
+
+
+LIVE_MEMBERS_SQL = f"""
+WITH set_writes AS (FROM main.set_writes WHERE written_at <= {SCAN_INSTANT})
+SELECT set_name, summary, first_added_at, expires_at - {SCAN_INSTANT} AS seconds_left
+FROM ({SET_MEMBERS_SQL}) WHERE seconds_left > 0
+"""
+
+
 def migrate_sets_to_keys(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

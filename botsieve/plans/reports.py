@@ -102,7 +102,9 @@ FROM flagged GROUP BY hour_start, ip QUALIFY offender_rank <= 20
 """
 
 
-def traffic_timeline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def traffic_timeline(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Chart traffic, unusable rows, delay and flagged traffic per minute of arrival."""
     return delivery.arrival_timeline(read_table(spark, data_dir, "ad_events"), settings)
 
@@ -123,14 +125,17 @@ judged AS (
 )
 SELECT minute_start, coalesce(max(row_count), 0) - count(ip) AS invalid_rows,
        count(ip) AS event_count, count(DISTINCT ip) AS ip_count,
-       count(*) FILTER (is_bot) AS flagged_events, count(DISTINCT ip) FILTER (is_bot) AS flagged_ips,
+       count(*) FILTER (is_bot) AS flagged_events,
+       count(DISTINCT ip) FILTER (is_bot) AS flagged_ips,
        quantile_disc(delay, 0.5) AS median_delay
 FROM minutes LEFT JOIN arrivals USING (minute_start) LEFT JOIN judged USING (minute_start)
 GROUP BY minute_start
 """
 
 
-def subnet_bot_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def subnet_bot_share(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Sum up verdicts by /16 and /24 subnet, to find ranges worth blocking as a whole."""
     return reports.bot_share_by_subnet(read_events(spark, data_dir), settings)
 
@@ -213,7 +218,8 @@ links AS MATERIALIZED (
 ),
 reachable AS (
     SELECT ip, partner FROM links
-    UNION SELECT reachable.ip, links.partner FROM reachable JOIN links ON links.ip = reachable.partner
+    UNION
+    SELECT reachable.ip, links.partner FROM reachable JOIN links ON links.ip = reachable.partner
 )
 SELECT ip, min(partner) AS ring_ip, count(*) AS ring_size,
        (SELECT count(*) FROM links WHERE links.ip = reachable.ip) AS link_count

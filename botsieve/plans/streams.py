@@ -53,7 +53,9 @@ def stream_late_events(
     """Keep the events that the watermark would drop from hourly batches."""
     collector = LateEventCollector(spark, new_folder(spark, "late-events"), settings)
     _replay_hourly(spark, data_dir, collector.start)
-    return collector.late.read().select("event_id", "ip", "unix_time", "watermark_at", "seconds_late")
+    return collector.late.read().select(
+        "event_id", "ip", "unix_time", "watermark_at", "seconds_late"
+    )
 
 
 LATE_EVENTS_SQL = f"""
@@ -76,7 +78,8 @@ def stream_early_alerts(
 EARLY_ALERTS_SQL = f"""
 WITH {EVENTS},
 first_events AS (
-    SELECT *, row_number() OVER (PARTITION BY ip, window_start ORDER BY arrived_at, event_id) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY ip, window_start ORDER BY arrived_at, event_id) AS place
     FROM usable QUALIFY place <= 11
 )
 SELECT ip, window_start, arg_max(event_id, place) AS event_id,

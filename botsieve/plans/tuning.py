@@ -1,4 +1,4 @@
-"""Queries that help to choose rules, windows and the watermark."""
+"""Queries that help to choose rules, windows, the watermark and lifetimes."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from botsieve.plans.sql_parts import (
     EVENTS,
     JUDGED_EVENTS,
     VERDICTS,
+    accepted_writes,
     floored,
     verdicts,
     watermarks,
@@ -200,3 +201,42 @@ SELECT ip, max(recent) AS peak_events, first(unix_time ORDER BY recent DESC, uni
        max(aligned) AS aligned_peak, aligned_peak <= 10 AS escapes_rule
 FROM rates GROUP BY ip HAVING peak_events > 10
 """
+
+
+def bot_ttl_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Weigh blocked bot traffic against blocked people under each of several bot lifetimes."""
+    events, labels = read_events(spark, data_dir), read_table(spark, data_dir, "ip_labels")
+    return rule_quality.blocking_by_lifetime(events, labels, settings=settings)
+
+
+BLOCKING_BY_LIFETIME_SQL = f"""
+WITH RECURSIVE {VERDICTS},
+lifetimes AS (SELECT unnest([60, 300, 600, 1800, 3600]) AS bot_ttl),
+writes AS (
+    SELECT 0 AS write_id, bot_ttl || ' ' || ip AS reg_key, window_start + 10 AS written_at,
+           bot_ttl AS ttl_seconds
+    FROM verdicts JOIN lifetimes ON is_bot
+), {accepted_writes("writes")}
+SELECT bot_ttl, is_bot, count(*) AS event_count, count(reg_key) AS blocked_events,
+       count(DISTINCT reg_key) AS blocked_ips, blocked_events / event_count AS blocked_share
+FROM usable JOIN ip_labels USING (ip) JOIN lifetimes ON is_bot IS NOT NULL
+LEFT JOIN accepted
+  ON reg_key = bot_ttl || ' ' || ip AND unix_time >= written_at AND unix_time < expires_at
+GROUP BY bot_ttl, is_bot
+"""
+
+
+def wrong_sender_clocks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the addresses whose clocks push the watermark ahead or always stay behind it."""
+    return delivery.clock_offsets(read_events(spark, data_dir), settings)
+
+
+CLOCK_OFFSETS_SQL = f"""
+WITH {EVENTS}
+SELECT ip, count(*) AS event_count, quantile_disc(unix_time - arrival, 0.5) AS median_offset,
+       max(unix_time - arrival) AS greatest_offset,
+       greatest_offset > 10 AS runs_ahead, median_offset <= -20 AS lags_behind
+FROM usable GROUP BY ip HAVING runs_ahead OR lags_behind
+"""

@@ -36,7 +36,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def running_query_id(spark: SparkSession) -> str | None:
-    """Inside a micro-batch, the id of its streaming query, which lasts as long as the checkpoint."""
+    """Inside a micro-batch, its streaming query's id, which lasts as long as the checkpoint."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 

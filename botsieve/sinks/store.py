@@ -13,7 +13,6 @@ from itertools import batched
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from botsieve.sinks.batch_table import BatchTable
 

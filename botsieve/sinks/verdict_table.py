@@ -64,7 +64,7 @@ class VerdictTable(UpsertTable):
         return self.upsert(batch_id, self._merged(self.newest_in(overlapping), additions), **note)
 
     def merge_delivery(self, name: str, events: DataFrame) -> DataFrame:
-        """Merge a named delivery of events, such as a day's late ones, and return the rows it wrote.
+        """Merge a named delivery of events, such as a day's late ones; return the rows it wrote.
 
         A delivery that was merged before is recognised by its name and changes nothing.
         """

@@ -112,9 +112,8 @@ class ArrivalTimeDetector:
     def _adds(self, verdicts: DataFrame) -> DataFrame:
         sets = f"""if(is_bot OR was_bot, array('{STATISTICS_SET}', '{BOT_SET}'),
                       array('{STATISTICS_SET}'))"""
-        return verdicts.withColumn("summary", window_summary()).selectExpr(
-            "*", f"explode({sets}) AS set_name"
-        ).selectExpr(
+        by_set = verdicts.withColumn("set_name", F.explode(F.expr(sets)))
+        return by_set.withColumn("summary", window_summary()).selectExpr(
             "set_name",
             "ip",
             f"window_start + {self._settings.window_seconds} AS written_at",
@@ -130,7 +129,8 @@ class ArrivalTimeDetector:
         if self._store:
             waiting = self.set_adds.batches_since(sent_until + 1, before=batch_id)
             due = self.set_adds.read_batches([batch_id, *waiting]).where(
-                f"written_at <= {over_until} AND (written_at > {sent_until} OR batch_id = {batch_id})"
+                f"""written_at <= {over_until}
+                    AND (written_at > {sent_until} OR batch_id = {batch_id})"""
             )
             adds = self.set_adds.newest(due).where("summary IS NOT NULL")
             self._store.send(member_commands(adds, set_lifetime(self._settings)))

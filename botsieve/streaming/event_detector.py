@@ -53,7 +53,7 @@ class EventTimeDetector:
     def start(
         self, records: DataFrame, trigger: Trigger = BACK_TO_BACK, run_date: date | None = None
     ) -> Job:
-        """Detect on a stream of records. Windows are stamped with ``run_date``, by default today."""
+        """Detect on a stream of records, stamping windows with ``run_date``, by default today."""
         stamp = F.lit((run_date or datetime.now(UTC).date()).isoformat()).cast("date")
 
         def detect(events: DataFrame) -> Job:

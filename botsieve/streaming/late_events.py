@@ -32,6 +32,8 @@ class LateEventCollector:
             in_windows(events, length)
             .where(watermark.has_closed())
             .withColumn("watermark_at", watermark.column())
-            .withColumn("seconds_late", F.expr(f"try_subtract(watermark_at, window_start + {length})"))
+            .withColumn(
+                "seconds_late", F.expr(f"try_subtract(watermark_at, window_start + {length})")
+            )
         )
         self.late.commit(batch_id, late, watermark=watermark.advanced_by(events).seconds)

@@ -14,9 +14,10 @@ MIDNIGHT = 1_741_478_400
 ADDRESSES = [
     *(f"10.{host % 2}.{host % 3}.{host}" for host in range(12)),
     *["", " ", "A", "a", "a ", "10.0.0.01", "10.0.0.256", "10.0.0.1:80", "10.0.0.1\n", "::1"],
-    *["１０.0.0.1", "￿", "😀", "a, event rate: 1", 'quote"\\', "null", "%", "x" * 300],
+    *["１０.0.0.1", "\uffff", "😀", "a, event rate: 1", 'quote"\\', "null", "%", "x" * 300],
 ]
 KINDS = ["view"] * 5 + ["click"] * 5 + ["Click", "click ", "", "表示"]
+LIFETIMES = [-1, 0, 1, 60, 600, 3_600]
 BROKEN_MESSAGES = [
     "",
     " ",
@@ -44,7 +45,8 @@ def _traffic(rng, count):
     while len(made) < count:
         ip = "192.0.2.1" if rng.random() < 0.33 else rng.choice(ADDRESSES)
         arrival = MIDNIGHT + rng.choice([rng.uniform(-30, 30), rng.uniform(-7_000, 7_000)])
-        clock = rng.choices([arrival, arrival - 45, arrival - 4_000, -25, -10**11], [9, 2, 2, 2, 1])[0]
+        clocks = [arrival, arrival - 45, arrival - 4_000, -25, -(10**11)]
+        clock = rng.choices(clocks, [9, 2, 2, 2, 1])[0]
         step, spread = rng.choice([0, 0.4, 1, 7, 60, 61]), rng.choice([1, 3, 40])
         for place in range(rng.choice([1, 1, 2, 5, 11, 12, 30])):
             category = rng.randrange(spread) * 2**31 - 1
@@ -63,12 +65,13 @@ def _ad_events(rng):
             traffic += [(time, 910 + link, f"chain-{link + end}", "click", time) for end in (0, 1)]
     for crawler in range(5):
         visited = range(1_000, 1_024 + 3 * (crawler // 2))
-        traffic += [(MIDNIGHT + page, page, f"crawler-{crawler}", "view", MIDNIGHT) for page in visited]
+        ip = f"crawler-{crawler}"
+        traffic += [(MIDNIGHT + page, page, ip, "view", MIDNIGHT) for page in visited]
     for gap in (599, 600, 601):
         for place, kind in enumerate(["view", "click", "click"]):
             traffic.append((MIDNIGHT - 300 + place * gap, 5, f"gap-{gap}", kind, MIDNIGHT))
     made = []
-    for event_id, (*fields, arrival) in zip(rng.sample(range(-10**12, 10**12), 9_999), traffic):
+    for event_id, (*fields, arrival) in zip(rng.sample(range(-(10**12), 10**12), 9_999), traffic):
         fields = [None if rng.random() < 0.005 else value for value in fields]
         made += [(event_id, *fields, instant(arrival))] * rng.choices([1, 2, 12], [95, 4, 1])[0]
     return rng.sample(made, len(made))
@@ -76,7 +79,9 @@ def _ad_events(rng):
 
 def _messages(rng, count):
     for time, category, ip, kind, arrival in _traffic(rng, count):
-        text = rng.choice(BROKEN_MESSAGES) if rng.random() < 0.08 else message(time, ip, kind, category)
+        text = message(time, ip, kind, category)
+        if rng.random() < 0.08:
+            text = rng.choice(BROKEN_MESSAGES)
         yield text, arrival
 
 
@@ -94,7 +99,13 @@ def _topic_records(rng):
 
 
 def _log_lines(rng):
-    files = {"empty": ["[]"], "": ["[]"], "_hidden": ["[", "]"], "blank": [""], "a/b=c%20+": ["[[{}]]"]}
+    files = {
+        "empty": ["[]"],
+        "": ["[]"],
+        "_hidden": ["[", "]"],
+        "blank": [""],
+        "a/b=c%20+": ["[[{}]]"],
+    }
     for name in ["web", ".dot", "größe 😀", "7"]:
         texts = [text for text, _ in _messages(rng, 200)]
         files[name] = ["[" + texts[0] + ",", *(text + rng.choice(",,,, ") for text in texts[1:])]
@@ -115,7 +126,8 @@ def _log_lines(rng):
 
 
 def _summary(rng):
-    text = summary(rng.choice(ADDRESSES), rng.randrange(3), 0, rng.choice([1, 10**17, 10**18]), "007")
+    ip, events = rng.choice(ADDRESSES), rng.randrange(3)
+    text = summary(ip, events, 0, rng.choice([1, 10**17, 10**18]), "007")
     return rng.choices([text, "", text[:-4], text + "\n", " " + text], [16, 1, 1, 1, 1])[0]
 
 
@@ -132,14 +144,17 @@ def _partial_stats(rng):
     for partial_id in rng.sample(range(10**6), 900):
         categories = [rng.choice([None, *range(25)]) for _ in range(rng.choice([0, 1, 4, 9, 25]))]
         counts = [rng.randrange(-1, 9) for _ in range(3)]
-        yield partial_id, rng.choice([None, *ADDRESSES]), 10 * rng.randrange(-3, 4), *counts, categories
+        ip = rng.choice([None, *ADDRESSES])
+        yield partial_id, ip, 10 * rng.randrange(-3, 4), *counts, categories
 
 
 def _user_activity(rng):
-    props = ['{"k": %d}', '{"k":%d}', '{"j": 0, "k": -%d}', '{"k": "%d"}', '{"k": %d.5}', "[%d]", "{%d"]
+    usable = ['{"k": %d}', '{"k":%d}', '{"j": 0, "k": -%d}']
+    props = [*usable, '{"k": "%d"}', '{"k": %d.5}', "[%d]", "{%d"]
     for event_id in range(600):
         text = rng.choices(props, [9, 3, 3, 1, 1, 1, 1])[0] % rng.randrange(1, 12)
-        fields = [instant(rng.uniform(-600_000, 600_000)), rng.randrange(12), rng.choice(KINDS), text]
+        time = instant(rng.uniform(-600_000, 600_000))
+        fields = [time, rng.randrange(12), rng.choice(KINDS), text]
         yield event_id // 2, *(None if rng.random() < 0.02 else value for value in fields)
 
 
@@ -159,7 +174,7 @@ def awkward_tables(seed=7):
         "offset_commits": [*commits, (99, "gone", 55, 0, instant(0))],
         "partial_stats": list(_partial_stats(rng)),
         "key_writes": [
-            (write_id, _key(rng), _summary(rng), _moment(rng), rng.choice([-1, 0, 1, 60, 600, 3_600]))
+            (write_id, _key(rng), _summary(rng), _moment(rng), rng.choice(LIFETIMES))
             for write_id in rng.sample(range(10**6), 1_200)
         ],
         "set_writes": [

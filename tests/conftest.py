@@ -55,7 +55,8 @@ def awkward_data(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), rule_profiles=[("default", 10, 10, 3, 10)])
+    profiles = [("default", 10, 10, 3, 10)]
+    return write_tables(tmp_path_factory.mktemp("empty"), rule_profiles=profiles)
 
 
 @pytest.fixture(scope="session")

@@ -39,7 +39,8 @@ def summary(ip, events, clicks, views, categories):
 
 def event(event_id, unix_time, ip="a", kind="view", category=1, arrival=None):
     """A row of the event archive."""
-    return event_id, unix_time, category, ip, kind, instant(unix_time if arrival is None else arrival)
+    arrived_at = instant(unix_time if arrival is None else arrival)
+    return event_id, unix_time, category, ip, kind, arrived_at
 
 
 def log_text(messages):
@@ -66,7 +67,7 @@ def write_tables(folder, **tables):
 
 def _sorted_rows(table):
     def order(row):
-        return [(cell is None, 0 if cell is None or isinstance(cell, float) else cell) for cell in row]
+        return [(cell is None, 0 if isinstance(cell, float | None) else cell) for cell in row]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 

@@ -77,7 +77,8 @@ def test_it_takes_over_from_a_consumer_group(spark, feed, detector):
     feed.send(message(0, "after the end"), partition=1)
     feed.send(message(0, "new partition"), partition=2)
     catch_up(detector, feed, committed)
-    assert rows(detector.verdicts.read(), "ip") == [("after the end",), ("new partition",), ("unread",)]
+    judged = rows(detector.verdicts.read(), "ip")
+    assert judged == [("after the end",), ("new partition",), ("unread",)]
     assert rows(detector.positions()) == [(0, 2), (1, 4), (2, 5)]
 
 
@@ -98,7 +99,7 @@ def test_the_position_moves_only_after_the_outputs(feed, detector, monkeypatch,
 
 def test_by_the_wall_clock_each_batch_is_judged_and_sent_at_once(spark, tmp_path, feed, outbox):
     settings = Settings(window_seconds=1, batch_seconds=1)
-    live = ArrivalTimeDetector(spark, str(tmp_path / "job"), settings, wall_clock=True, store=outbox)
+    live = ArrivalTimeDetector(spark, f"{tmp_path}/job", settings, wall_clock=True, store=outbox)
     started = time.time()
     with live.start(FolderTopic(feed.path)) as job:
         for sent in (1, 2):

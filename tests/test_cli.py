@@ -40,13 +40,16 @@ def test_the_example_settings_are_the_defaults():
 
 
 def test_options_override_the_settings_file(tmp_path):
-    (tmp_path / "s.toml").write_text("bot_ttl = 5\nwindow_seconds = 7\n[limits]\nratio = false\nevents = 0")
-    options = parse(f"detect-by-arrival job --settings {tmp_path}/s.toml --window 3 --category-limit off")
+    file = tmp_path / "settings.toml"
+    file.write_text("bot_ttl = 5\nwindow_seconds = 7\n[limits]\nratio = false\nevents = 0")
+    options = parse(f"detect-by-arrival job --settings {file} --window 3 --category-limit off")
     expected = Settings(window_seconds=3, bot_ttl=5, limits=RuleLimits(0, None, None))
     assert settings_from(options) == expected
 
 
-@pytest.mark.parametrize("setting", [{"window_seconds": 0}, {"bot_ttl": -1}, {"watermark_seconds": -1}])
+@pytest.mark.parametrize(
+    "setting", [{"window_seconds": 0}, {"bot_ttl": -1}, {"watermark_seconds": -1}]
+)
 def test_senseless_settings_are_refused(setting):
     with pytest.raises(ValueError):
         Settings(**setting)
@@ -59,7 +62,8 @@ def test_kafka_options():
 
 def test_from_log_files_to_a_lookup(command, tmp_path, spool, capsys):
     topic = f"--topic-folder {tmp_path}/topic --once"
-    command(f"detect-by-event-time {tmp_path}/job --spool {spool} {topic} --event-limit 2 --window 5")
+    settings = "--event-limit 2 --window 5"
+    command(f"detect-by-event-time {tmp_path}/job --spool {spool} {topic} {settings}")
     command(f"lookup {tmp_path}/job bot_ --at 5")
     assert f"bot_a  |5         |{summary('a', 3, 0, 3, 1)}" in capsys.readouterr().out
 

@@ -53,9 +53,15 @@ def test_messages_are_published_to_kafka_without_keys(spark, tmp_path, kafka_con
 
 
 def test_live_entries_reach_redis_in_pipelines_with_their_remaining_lifetime(spark, tmp_path):
-    writes = [(1, "bot_a", "first", 500, 600), (2, "bot_a", "refused", 900, 600), (3, "old", "", 0, 60)]
-    adds = [(0, "bots", "expired", 0), *((n, "statistics", str(n % 9), 1_000) for n in range(1, 20))]
-    store = RedisStore(partial(stand_ins.RedisClient, str(tmp_path)), connections=2, pipeline_size=3)
+    writes = [
+        (1, "bot_a", "first", 500, 600),
+        (2, "bot_a", "refused", 900, 600),
+        (3, "old", "", 0, 60),
+    ]
+    adds = [(0, "bots", "expired", 0)]
+    adds += [(number, "statistics", str(number % 9), 1_000) for number in range(1, 20)]
+    connect = partial(stand_ins.RedisClient, str(tmp_path))
+    store = RedisStore(connect, connections=2, pipeline_size=3)
     load_store(frame(spark, "key_writes", writes), frame(spark, "set_writes", adds), store)
 
     pipelines = stand_ins.logged(tmp_path)

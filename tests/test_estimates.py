@@ -84,7 +84,8 @@ def test_bot_membership(spark, any_data):
 def test_the_stored_filter_is_compact_and_never_misses(spark, tmp_path, listed):
     values = spark.range(listed + 50_000).selectExpr("string(id) AS ip", f"id < {listed} AS listed")
     write_filter(values.where("listed"), "ip", str(tmp_path / "filter"))
-    assert sum(file.stat().st_size for file in (tmp_path / "filter").iterdir()) <= 2.1 * listed + 4_096
+    stored_bytes = sum(file.stat().st_size for file in (tmp_path / "filter").iterdir())
+    assert stored_bytes <= 2.1 * listed + 4_096
 
     probed = probe_filter(values, "ip", str(tmp_path / "filter"), "maybe")
     counts = {row[:2]: row[2] for row in rows(probed.groupBy("listed", "maybe").count())}
@@ -97,14 +98,16 @@ def assert_lookalikes(found, visited):
     exact = {
         (one, other, shared, shared / united)
         for one, other in combinations(sorted(sets), 2)
-        if 5 * (shared := len(sets[one] & sets[other])) >= 4 * (united := len(sets[one] | sets[other]))
+        for shared, united in [(len(sets[one] & sets[other]), len(sets[one] | sets[other]))]
+        if 5 * shared >= 4 * united
     }
     assert len(set(found)) == len(found) and set(found) <= exact
     assert len(exact) - len(found) <= math.ceil(0.05 * len(exact))
 
 
 def test_lookalike_addresses(spark, any_data):
-    visited = sql_rows(any_data, f"WITH {EVENTS} SELECT ip, list(category_id) FROM usable GROUP BY ip")
+    statement = f"WITH {EVENTS} SELECT ip, list(category_id) FROM usable GROUP BY ip"
+    visited = sql_rows(any_data, statement)
     assert_lookalikes(rows(reports.approx_lookalike_ips(spark, any_data)), visited)
 
 

@@ -77,7 +77,8 @@ def test_a_crash_between_the_outputs_changes_nothing(spark, feed, run, monkeypat
 
     feed.send(message(21), message(700), message(800))
     detector = run()
-    assert rows(detector.windows.read(), "window_start", "event_count") == [(0, 1), (20, 2), (700, 1)]
+    closed = rows(detector.windows.read(), "window_start", "event_count")
+    assert closed == [(0, 1), (20, 2), (700, 1)]
     written = rows(detector.registry.read(), "reg_key", "written_at")
     assert written == [("bot_a", 10), ("stat_a", 10), ("stat_a", 710)]
 

@@ -17,7 +17,7 @@ from botsieve.operators.events import classify
 from botsieve.operators.verdicts import apply_rules
 from tests.support import frame, rows
 
-STATS = "ip string, event_count bigint, click_count bigint, view_count bigint, category_count bigint"
+STATS = "ip string, event_count long, click_count long, view_count long, category_count long"
 
 
 def evaluate(spark, kind, values, function):
@@ -69,7 +69,8 @@ def test_each_rule_holds_just_past_its_limit(spark):
 def test_a_lower_category_limit_flags_exactly_the_bots(spark):
     bots = [("b1", 1, 1, 0, 1), ("b2", 2, 1, 1, 2), ("b3", 11, 5, 5, 1), ("b4", 5, 4, 1, 1)]
     people = [(f"p{number}", 1, 1, 1, 1) for number in range(3)]
-    judged = apply_rules(frame(spark, STATS, bots + people), standard_rules(RuleLimits(categories=1)))
+    rules = standard_rules(RuleLimits(categories=1))
+    judged = apply_rules(frame(spark, STATS, bots + people), rules)
     assert rows(judged.where("is_bot"), "ip") == [bot[:1] for bot in bots]
 
 
@@ -78,7 +79,8 @@ def test_rules_can_be_switched_off_or_replaced(spark):
     assert rows(apply_rules(stats, {}), "is_bot") == [(False,)]
     all_off = apply_rules(stats, standard_rules(RuleLimits(None, None, None)))
     assert rows(all_off)[0][5:] == (False,) * 5
-    assert rows(apply_rules(stats, {"name": F.col("ip") == "a"}), "by_name", "is_bot") == [(True, True)]
+    own_rule = apply_rules(stats, {"name": F.col("ip") == "a"})
+    assert rows(own_rule, "by_name", "is_bot") == [(True, True)]
 
 
 @pytest.mark.parametrize("events, categories", [(3, 3), (3, 2), (2, 3), (None, 3), (3, None)])
@@ -109,7 +111,12 @@ def test_summaries_decode_to_what_they_were_made_of(spark):
 
 @pytest.mark.parametrize(
     "left, right, merged",
-    [([2], [1], [1, 2]), ([1, 2, 3], [4], [1, 2, 3]), ([4], [1, 2], [1, 2]), ([5, 6], [1, 2], [5, 6])],
+    [
+        ([2], [1], [1, 2]),
+        ([1, 2, 3], [4], [1, 2, 3]),
+        ([4], [1, 2], [1, 2]),
+        ([5, 6], [1, 2], [5, 6]),
+    ],
 )
 def test_bounded_union_keeps_a_set_that_is_past_the_limit(spark, left, right, merged):
     assert spark.range(1).select(bounded_union(F.lit(left), F.lit(right), 1)).first()[0] == merged
@@ -141,6 +148,6 @@ def test_dates_are_utc_and_end_with_the_calendar(spark):
 
 
 def test_only_plain_ipv4_addresses_have_subnets(spark):
-    others = ["10.2.7", "10.2.7.1.1", "10.2.07.1", "10.2.256.1", "10.2.7.1\n", "1.2.3.4:80", "１.2.3.4"]
+    others = ["1.2.7", "1.2.7.1.1", "1.2.07.1", "1.2.256.1", "1.2.7.1\n", "1.2.3.4:80", "１.2.3.4"]
     expected = {"255.0.7.199": ["255.0.0.0/16", "255.0.7.0/24"], **dict.fromkeys(others)}
     assert evaluate(spark, "string", expected, enclosing_subnets) == expected

@@ -53,14 +53,17 @@ def test_every_address_gets_a_score(spark, any_data):
 
 def test_the_address_model_ranks_held_out_bots_first(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    assert area_under_roc(with_test_labels(models.learn_bot_classifier(spark, data_dir), data_dir)) > 0.9
+    scored = models.learn_bot_classifier(spark, data_dir)
+    assert area_under_roc(with_test_labels(scored, data_dir)) > 0.9
 
 
 def test_a_saved_model_scores_alike_and_its_quality_is_reported(spark, tmp_path, profiles, labels):
     model = train_address_model(profiles, labels, str(tmp_path))
-    assert rows(AddressModel.load(f"{tmp_path}/model").score(profiles)) == rows(model.score(profiles))
+    loaded = AddressModel.load(f"{tmp_path}/model")
+    assert rows(loaded.score(profiles)) == rows(model.score(profiles))
 
-    tested = score_addresses(model, profiles, labels).where("label_use = 'test'").toArrow().to_pandas()
+    scored = score_addresses(model, profiles, labels)
+    tested = scored.where("label_use = 'test'").toArrow().to_pandas()
     quality = spark.read.json(f"{tmp_path}/quality").first()
     assert quality.area_under_roc == pytest.approx(area_under_roc(tested), abs=1e-3)
     assert quality.precision_rate == pytest.approx(tested[tested.predicted_bot].is_bot.mean())
@@ -76,7 +79,9 @@ def test_test_labels_have_no_influence(profiles, labels):
     assert after == pytest.approx(before, abs=1e-9)
 
 
-@pytest.mark.parametrize("kept, low, high", [("is_bot", 0.5, 1), ("NOT is_bot", 0, 0.5), ("false", 0.5, 0.5)])
+@pytest.mark.parametrize(
+    "kept, low, high", [("is_bot", 0.5, 1), ("NOT is_bot", 0, 0.5), ("false", 0.5, 0.5)]
+)
 def test_a_model_exists_even_if_a_label_is_missing(profiles, labels, kept, low, high):
     scores = rows(AddressModel.train(profiles, labels.where(kept)).score(profiles), "bot_score")
     assert all(low <= score <= high for (score,) in scores)
@@ -94,7 +99,8 @@ def test_each_closed_window_gets_a_score_that_follows_from_its_counts(spark, any
 
 def test_the_window_model_ranks_windows_of_held_out_bots_higher(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    assert area_under_roc(with_test_labels(models.stream_model_scores(spark, data_dir), data_dir)) > 0.65
+    scored = models.stream_model_scores(spark, data_dir)
+    assert area_under_roc(with_test_labels(scored, data_dir)) > 0.65
 
 
 def test_clusters_are_tight_and_settled(spark, any_data):
@@ -123,7 +129,8 @@ def test_clusters_are_tight_and_settled(spark, any_data):
 
 @pytest.mark.parametrize("kinds", [["view"], ["view", "view"], ["view", "click", "view", "click"]])
 def test_fewer_kinds_of_behaviour_than_clusters(spark, kinds):
-    events = frame(spark, "ad_events", [event(0, 0, str(ip), kind) for ip, kind in enumerate(kinds)])
+    data = [event(0, 0, str(ip), kind) for ip, kind in enumerate(kinds)]
+    events = frame(spark, "ad_events", data)
     pairs = set(rows(cluster_addresses(address_profiles(events)), "click_count", "cluster_id"))
     assert len(pairs) == len({cluster for _, cluster in pairs}) == len(set(kinds))
 

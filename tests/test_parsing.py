@@ -16,10 +16,12 @@ VALID = message(1_700_000_000, "10.0.0.1", "click", 3_000_000_000)
 TRICKY = [
     *BROKEN_MESSAGES,
     *(message(time) for time in (0, -1, 10**18 - 1, 10**18, 2**63 - 1, -(2**63), -(2**63) - 1)),
-    *(message(1, ip) for ip in [*ADDRESSES, "_", "_7", "\x00", "\x7f", "a:", True, {"a": "b"}, ["a"]]),
-    *(VALID.replace("1700000000", text) for text in ("01", "+1", "1.0", "1e3", "1e999", "-0", "NaN")),
-    *(VALID + tail for tail in (" \r\n", ",", "]", "}", ",{}", "\x00", '],"x":[1', ',{"closing":true}]}')),
-    *(head + VALID for head in ("\t ", "﻿", "[", ",", "/* note */")),
+    *(message(1, ip) for ip in [*ADDRESSES, "_", "_7", "\x00", "\x7f", "a:"]),
+    *(message(1, ip) for ip in (True, {"a": "b"}, ["a"])),
+    *(VALID.replace("1700000000", text) for text in "01 +1 1.0 1e3 1e999 -0 NaN".split()),
+    *(VALID + tail for tail in (" \r\n", ",", "]", "}", ",{}", "\x00")),
+    *(VALID + tail for tail in ('],"x":[1', ',{"closing":true}]}')),
+    *(head + VALID for head in ("\t ", "\ufeff", "[", ",", "/* note */")),
     *(
         VALID[:-1] + extra + "}"
         for extra in (
@@ -76,7 +78,8 @@ def assert_parses_like_python(spark, values):
 
 
 def test_tricky_messages(spark):
-    not_utf8 = [VALID.encode().replace(b"click", text) for text in (b"\xff", b"\xc3(", b"\xed\xa0\x80")]
+    bad_bytes = (b"\xff", b"\xc3(", b"\xed\xa0\x80")
+    not_utf8 = [VALID.encode().replace(b"click", damage) for damage in bad_bytes]
     assert_parses_like_python(spark, [text.encode() for text in TRICKY] + not_utf8)
 
 
@@ -111,8 +114,9 @@ def test_strict_mode_fails_on_invalid_but_not_on_empty_messages(spark):
 
 
 def test_encoded_events_parse_back_unchanged(spark):
-    events = [(-(2**63), 2**63 - 1, ip, ip[::-1]) for ip in [*ADDRESSES, "\x00\t "]]
+    events = [(-(2**63), 2**63 - 1, ip, ip[::-1]) for ip in [*ADDRESSES, "\x00\t\u2028"]]
     schema = "unix_time bigint, category_id bigint, ip string, event_type string"
     encoded = frame(spark, schema, events).select(encode_message().alias("msg_value"))
     assert rows(valid_events(encoded)) == sorted(events)
-    assert all(list(json.loads(text)) == list(TYPES) and "\n" not in text for (text,) in rows(encoded))
+    for (text,) in rows(encoded):
+        assert list(json.loads(text)) == list(TYPES) and "\n" not in text

@@ -58,6 +58,7 @@ STATEMENTS = {
     registries.registry_occupancy: registries.OCCUPANCY_SQL,
     registries.decode_registry_summaries: registries.DECODED_SUMMARIES_SQL,
     registries.set_registry_members: registries.SET_MEMBERS_SQL,
+    registries.set_registry_scan: registries.LIVE_MEMBERS_SQL,
     registries.migrate_sets_to_keys: registries.MIGRATED_KEYS_SQL,
     registries.deliver_registries_to_store: registries.STORE_COMMANDS_SQL,
     tuning.rule_overlap: tuning.RULE_COMBINATIONS_SQL,
@@ -68,6 +69,8 @@ STATEMENTS = {
     tuning.compare_time_modes: tuning.TIME_MODES_SQL,
     tuning.watermark_loss_sweep: tuning.WATERMARK_LOSSES_SQL,
     tuning.bursts_across_window_edges: tuning.PEAK_RATES_SQL,
+    tuning.bot_ttl_sweep: tuning.BLOCKING_BY_LIFETIME_SQL,
+    tuning.wrong_sender_clocks: tuning.CLOCK_OFFSETS_SQL,
     reports.rollup_ip_stats: reports.ROLLUP_SQL,
     reports.bot_episodes: reports.EPISODES_SQL,
     reports.category_bot_clicks: reports.CATEGORY_BOT_CLICKS_SQL,
@@ -121,7 +124,7 @@ def test_query_matches_its_statement(spark, any_data, query):
     ],
     ids=lambda query: query.__name__,
 )
-def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_data, configure, query):
+def test_results_hold_when_nothing_can_be_broadcast(spark, awkward_data, configure, query):
     configure("spark.botsieve.broadcastLimitBytes", "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(query(spark, awkward_data), awkward_data, STATEMENTS[query])

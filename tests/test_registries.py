@@ -57,7 +57,9 @@ def test_a_write_at_the_expiry_is_no_overwrite(spark):
 
 def test_prefixes_are_literal_and_entries_live_up_to_their_expiry(spark):
     writes = writes_at(spark, 0).unionByName(writes_at(spark, 0, key="botxa"))
-    left = {now: rows(scan_prefixes(writes, now), "ip", "seconds_left") for now in (-1, 0, 599, 600)}
+    left = {
+        now: rows(scan_prefixes(writes, now), "ip", "seconds_left") for now in (-1, 0, 599, 600)
+    }
     assert left == {-1: [], 0: [("a", 600)], 599: [("a", 1)], 600: []}
 
 
@@ -77,10 +79,12 @@ def test_the_stored_log_remembers_earlier_batches(spark, tmp_path, replace_live,
 
 def test_merging_into_a_snapshot_is_repeatable_and_survives_a_failure(spark, tmp_path):
     registry = RegistrySnapshots(spark, str(tmp_path))
-    before = [("expired", "old", 100, None), ("live", "old", 101, None), ("pinned", "old", None, None)]
+    kept = [("live", "old", 101, None), ("pinned", "old", None, None)]
+    before = [("expired", "old", 100, None), *kept]
     registry.replace(spark.createDataFrame(before, registry.schema))
     keys = ["absent", "expired", "live", "pinned"]
-    writes = frame(spark, "key_writes", [(place, key, "new", 100, 5) for place, key in enumerate(keys)])
+    data = [(write_id, key, "new", 100, 5) for write_id, key in enumerate(keys)]
+    writes = frame(spark, "key_writes", data)
 
     with pytest.raises(PySparkException, match="staged"):
         registry.merge(writes.withColumn("summary", F.raise_error("staged").cast("string")))
@@ -88,11 +92,13 @@ def test_merging_into_a_snapshot_is_repeatable_and_survives_a_failure(spark, tmp
 
     for _ in range(2):
         registry.merge(writes)
-        assert rows(registry.read()) == [("absent", "new", 105, 0), ("expired", "new", 105, 1), *before[1:]]
+        written = [("absent", "new", 105, 0), ("expired", "new", 105, 1)]
+        assert rows(registry.read()) == written + kept
 
 
 def test_each_add_renews_the_whole_set(spark):
-    adds = [(1, "bots", "a", 0), (2, "bots", "b", 500), (3, "bots", "a", 500), (4, "bots", "c", 1_100)]
+    timed = [("a", 0), ("b", 500), ("a", 500), ("c", 1_100)]
+    adds = [(write_id, "bots", *add) for write_id, add in enumerate(timed)]
     assert rows(members_by_generation(frame(spark, "set_writes", adds))) == [
         ("bots", 0, "a", 0, 2, 1_100),
         ("bots", 0, "b", 500, 1, 1_100),
@@ -102,7 +108,8 @@ def test_each_add_renews_the_whole_set(spark):
 
 def test_the_two_sets_have_their_own_lifetimes(spark):
     adds = [(0, name, f"at {time}", time) for name in ("bots", "statistics") for time in (0, 50)]
-    members = current_members(frame(spark, "set_writes", adds), Settings(statistics_ttl=50, bot_ttl=51))
+    settings = Settings(statistics_ttl=50, bot_ttl=51)
+    members = current_members(frame(spark, "set_writes", adds), settings)
     assert rows(members, "set_name", "summary", "expires_at") == [
         ("bots", "at 0", 101),
         ("bots", "at 50", 101),

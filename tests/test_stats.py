@@ -29,7 +29,8 @@ def events(spark, awkward_data):
 
 
 def test_a_window_includes_its_start_and_excludes_its_end(spark):
-    data = [event(1, 0, category=9), event(2, 9, kind="click"), event(2, 9, kind="click"), event(3, 10)]
+    click = event(2, 9, kind="click")
+    data = [event(1, 0, category=9), click, click, event(3, 10)]
     assert rows(window_stats(frame(spark, "ad_events", data), 10)) == [
         ("a", 0, 3, 2, 1, [1, 9], 2),
         ("a", 10, 1, 0, 1, [1], 1),
@@ -52,7 +53,11 @@ def test_the_cap_shortens_the_list_and_nothing_else(events, limit):
 
 
 def test_merging_adds_counters_and_unites_categories(spark):
-    partials = [(1, "a", 0, 1, 1, 0, [2]), (2, "a", 0, 1, 0, 1, [1, 2, None]), (3, "a", 0, 0, 0, 0, [])]
+    partials = [
+        (1, "a", 0, 1, 1, 0, [2]),
+        (2, "a", 0, 1, 0, 1, [1, 2, None]),
+        (3, "a", 0, 0, 0, 0, []),
+    ]
     merged = merge_stats(frame(spark, "partial_stats", partials))
     assert rows(merged) == [("a", 0, 3, 2, 1, 1, [1, 2], 2)]
 
@@ -66,9 +71,9 @@ def test_merged_partials_equal_the_statistics_of_all_events(events):
 
 @pytest.mark.parametrize("limit", [1, 3])
 def test_capped_merge_equals_a_fold_in_id_order(spark, limit):
-    rng = random.Random(limit)
+    rng, choices = random.Random(limit), [None, *range(7)]
     partials = [
-        (number, "a", rng.randrange(400), 1, 0, 1, rng.choices([None, *range(7)], k=rng.randrange(7)))
+        (number, "a", rng.randrange(400), 1, 0, 1, rng.choices(choices, k=rng.randrange(7)))
         for number in range(1_500)
     ]
     folded = defaultdict(set)
@@ -83,7 +88,8 @@ def test_capped_merge_equals_a_fold_in_id_order(spark, limit):
 
 def test_cells_learn_the_verdict_of_their_whole_window(events):
     settings = Settings(limits=RuleLimits(events=25, ratio=2, categories=2))
-    cells = in_windows(events, 10).groupBy(*WINDOW_KEY, "category_id", "unix_time").agg(*count_events())
+    by_second = in_windows(events, 10).groupBy(*WINDOW_KEY, "category_id", "unix_time")
+    cells = by_second.agg(*count_events())
     marked = mark_cells(cells, "window_start", settings.limits, "verdict")
     expected = rows(window_verdicts(events, settings), *WINDOW_KEY, "is_bot")
     assert rows(marked.where("verdict.is_first"), *WINDOW_KEY, "verdict.is_bot") == expected

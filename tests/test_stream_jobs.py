@@ -55,7 +55,8 @@ def test_events_are_dropped_from_the_batch_after_their_window_closes(spark, feed
     recorder = WindowRecorder(spark, f"{folder}/windows")
     job = recorder.start(file_by_file, UNTIL_CAUGHT_UP)
     job.wait()
-    assert rows(recorder.windows.read(), "window_start", "event_count") == [(0, 2), (10, 2), (20, 1)]
+    closed = rows(recorder.windows.read(), "window_start", "event_count")
+    assert closed == [(0, 2), (10, 2), (20, 1)]
     assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
 
     collector = LateEventCollector(spark, f"{folder}/late")
@@ -143,7 +144,7 @@ def test_the_gate_sends_each_event_to_exactly_one_output(spark, folder, run):
     entries = [("bot_a", "timed", 10), ("bot_b", "pinned", None), ("stat_c", "", None)]
     snapshot = frame(spark, "registry_snapshot", entries)
     blocked = [event(1, 99, arrival=9.999), event(2, 10**6, ip="b"), event(2, 10**6, ip="b")]
-    passed = [event(3, 0, arrival=10), event(4, 0, ip="A"), event(5, 0, ip="c"), event(6, 0, ip=None)]
+    passed = [event(3, 0, arrival=10), event(4, 0, "A"), event(5, 0, "c"), event(6, 0, None)]
     gate = RegistryGate(spark, folder)
     run(gate, *blocked[:2], *passed[:2], snapshot=snapshot)
     run(gate, *blocked[2:], *passed[2:], snapshot=snapshot, crash=True)

@@ -41,7 +41,7 @@ def test_recent_batches_are_found_without_opening_old_ones(spark, tmp_path, monk
     assert table.batches_since(30, before=5) == [4, 2]
 
     opened, read_note = [], table.note
-    monkeypatch.setattr(table, "note", lambda batch_id: opened.append(batch_id) or read_note(batch_id))
+    monkeypatch.setattr(table, "note", lambda number: opened.append(number) or read_note(number))
     assert table.batches_since(50, before=6) == [5, 2]
     assert 0 not in opened
 
@@ -50,7 +50,8 @@ def test_recent_batches_are_found_without_opening_old_ones(spark, tmp_path, monk
 def test_an_upsert_replaces_only_its_keys(spark, tmp_path, compact_every):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=compact_every)
     expected = {}
-    for batch_id, change in enumerate([{"a": 1, "b": 1}, {"b": None}, {"c": 3}, {}, {"a": 5}, {"c": 6}]):
+    changes = [{"a": 1, "b": 1}, {"b": None}, {"c": 3}, {}, {"a": 5}, {"c": 6}]
+    for batch_id, change in enumerate(changes):
         table.upsert(batch_id, frame(spark, PAIRS, change.items()))
         expected |= change
         assert dict(rows(table.read())) == expected
@@ -94,4 +95,5 @@ def test_clean_and_blocked_events_go_to_separate_folders_with_all_columns(spark,
     events = frame(spark, "ad_events", clean + blocked)
     split_traffic(events, str(tmp_path / "out"))
     for route, expected in {"clean": clean, "blocked": blocked}.items():
-        assert rows(spark.read.parquet(f"{tmp_path}/out/route={route}"), *events.columns) == expected
+        stored = spark.read.parquet(f"{tmp_path}/out/route={route}")
+        assert rows(stored, *events.columns) == expected
