@@ -1,4 +1,4 @@
-from botsieve.cli import main
+from botsieve.cli.commands import main
 
 if __name__ == "__main__":
     main()

@@ -96,12 +96,10 @@ def arrival_timeline(archive: DataFrame, settings: Settings = DEFAULTS) -> DataF
     counts towards the minute in which it starts.
     """
     timed = archive.withColumn("minute_start", floor_to(arrival_seconds(), MINUTE))
-    events = usable_events(timed)
-    rows = timed.groupBy("minute_start").agg(F.count_if(~is_usable()).alias("invalid_rows"))
     span = timed.selectExpr("min(minute_start) AS first_minute", "max(minute_start) AS last_minute")
     minutes = expand_steps(span, "first_minute", "last_minute", MINUTE, "minute_start")
     traffic = (
-        window_verdicts(events, settings, arrival_seconds())
+        window_verdicts(usable_events(archive), settings, arrival_seconds())
         .groupBy(floor_to("window_start", MINUTE).alias("minute_start"), "ip")
         .agg(
             F.sum("event_count").alias("events"),
@@ -115,19 +113,21 @@ def arrival_timeline(archive: DataFrame, settings: Settings = DEFAULTS) -> DataF
             F.expr("count_if(flagged > 0) AS flagged_ips"),
         )
     )
-    delay = F.try_subtract(arrival_seconds(), "unix_time").alias("delay")
-    histogram = events.groupBy("minute_start", delay).agg(F.count("*").alias("frequency"))
-    medians = (
+    delay = F.when(is_usable(), F.try_subtract(arrival_seconds(), "unix_time"))
+    histogram = timed.groupBy("minute_start", delay.alias("delay")).agg(
+        F.count_if(is_usable()).alias("frequency"), F.count_if(~is_usable()).alias("invalid")
+    )
+    quality = (
         with_ranks(histogram, "minute_start", "delay")
         .groupBy("minute_start")
-        .agg(quantile("delay", 500).alias("median_delay"))
+        .agg(F.sum("invalid").alias("invalid_rows"), quantile("delay", 500).alias("median_delay"))
     )
+    counts = ["invalid_rows", "event_count", "ip_count", "flagged_events", "flagged_ips"]
     return (
-        minutes.select("minute_start")
-        .join(rows, "minute_start", "left")
+        minutes.join(quality, "minute_start", "left")
         .join(traffic, "minute_start", "left")
-        .fillna(0)
-        .join(medians, "minute_start", "left")
+        .fillna(0, counts)
+        .select("minute_start", *counts, "median_delay")
     )
 
 

@@ -3,6 +3,10 @@
 Candidates come from MinHash signatures in bands (Broder, "On the Resemblance and Containment of
 Documents", 1997) and are then checked exactly, so a reported pair is never wrong. At a similarity
 of 0.8 a pair is missed about once in 1,500 times, and more rarely above.
+
+Sets that merely share the popular categories can crowd a bucket. Such a bucket is split by prefix
+filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): similar
+sets must have one of their rarest categories in common, so the split loses no pair.
 """
 
 from __future__ import annotations
@@ -12,67 +16,102 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.operators.joins import Lookup, join_lookup
 from botsieve.operators.stats import collect_categories
 from botsieve.session import shuffle_partitions
 from botsieve.workspace import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)
+CROWD_SIZE = 32
 
-# Long bands keep apart the many people who share little more than the popular categories.
 _BANDS = 40
 _HASHES_PER_BAND = 8
 
 
-def _reaches_similarity(part: str, whole: str) -> str:
-    return f"{MIN_SIMILARITY.denominator}L * ({part}) >= {MIN_SIMILARITY.numerator}L * ({whole})"
+def _share_of(count: str, share: Fraction) -> str:
+    """SQL for the least integer that is at least this share of a count."""
+    return f"(({share.numerator}L * ({count}) + {share.denominator - 1}) div {share.denominator})"
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """The pairs of sets that agree in a whole band and whose sizes allow for the similarity."""
+def _buckets(sets: DataFrame) -> DataFrame:
+    """Each set's ``bucket`` in each band."""
     minima = ", ".join(
         f"min(xxhash64(category_id, band * {_HASHES_PER_BAND} + {row}))"
         for row in range(_HASHES_PER_BAND)
     )
-    buckets = (
-        sets.selectExpr("*", "size(categories) AS size", f"explode(sequence(1, {_BANDS})) AS band")
-        .selectExpr("set_id", "size", "band", "explode(categories) AS category_id")
+    return (
+        # Hashing multiplies the rows, so a fixed number of tasks keeps Spark from merging them.
+        sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
+        .withColumn("band", F.expr(f"explode(sequence(1, {_BANDS}))"))
+        .withColumn("category_id", F.explode("categories"))
         .groupBy("set_id", "size", "band")
         .agg(F.expr(f"xxhash64({minima}) AS bucket"))
+        .drop("band")
+    )
+
+
+def _rarest_categories(sets: DataFrame) -> DataFrame:
+    """The categories through which a set must meet any similar set, as ``rare_id``.
+
+    Against a set that is at least as large, the first of them are enough: ``meets_larger``.
+    """
+    members = sets.selectExpr("set_id", "size", "explode(categories) AS rare_id")
+    rarest_first = "row_number() OVER (PARTITION BY set_id ORDER BY count, rare_id)"
+    shared_with_larger = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
+    return (
+        join_lookup(members, members.groupBy("rare_id").count(), ["rare_id"])
+        .withColumn("remaining", F.expr(f"size + 1 - {rarest_first}"))
+        .where(f"remaining >= {_share_of('size', MIN_SIMILARITY)}")
+        .selectExpr(
+            "set_id",
+            "rare_id",
+            f"remaining >= {_share_of('size', shared_with_larger)} AS meets_larger",
+        )
+    )
+
+
+def candidate_pairs(sets: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """The pairs of sets that share a bucket, or a part of a crowded one, and are close in size."""
+    buckets = materialize(_buckets(sets))
+    crowds = Lookup(buckets.groupBy("bucket").count().where(F.col("count") > crowd_size))
+    whole = crowds.join(buckets, ["bucket"], "left_anti").withColumn("meets_larger", F.lit(True))
+    split = (
+        crowds.join(buckets, ["bucket"], "left_semi")
+        .join(_rarest_categories(sets), "set_id")
+        .withColumn("bucket", F.xxhash64("bucket", "rare_id"))
     )
-    left = buckets.selectExpr("bucket", "set_id AS left_id", "size AS left_size")
-    right = buckets.selectExpr("bucket", "set_id AS right_id", "size AS right_size")
+    placed = whole.unionByName(split.drop("rare_id"))
+    smaller = placed.where("meets_larger").selectExpr("bucket", "struct(size, set_id) AS smaller")
+    larger = placed.selectExpr("bucket", "struct(size, set_id) AS larger")
     return (
-        left.join(right.hint("merge"), "bucket")
-        .where("left_id < right_id")
-        .where(_reaches_similarity("left_size", "right_size"))
-        .where(_reaches_similarity("right_size", "left_size"))
-        .select("left_id", "right_id")
+        smaller.join(larger.hint("merge"), "bucket")
+        .where(f"smaller < larger AND smaller.size >= {_share_of('larger.size', MIN_SIMILARITY)}")
+        .selectExpr("smaller.set_id AS left_id", "larger.set_id AS right_id")
         .distinct()
     )
 
 
-def _similar_sets(sets: DataFrame) -> DataFrame:
+def _similar_sets(sets: DataFrame, crowd_size: int) -> DataFrame:
     """The similar pairs of sets, each set with itself included."""
     checked = (
-        _candidates(sets)
+        candidate_pairs(sets, crowd_size)
         .join(sets.selectExpr("set_id AS left_id", "categories AS left_set"), "left_id")
         .join(sets.selectExpr("set_id AS right_id", "categories AS right_set"), "right_id")
         .withColumn("shared", F.expr("size(array_intersect(left_set, right_set))"))
         .selectExpr(
             "left_id", "right_id", "shared", "size(left_set) + size(right_set) - shared AS united"
         )
-        .where(_reaches_similarity("shared", "united"))
+        .where(f"shared >= {_share_of('united', MIN_SIMILARITY)}")
     )
     identical = sets.selectExpr(
-        "set_id AS left_id",
-        "set_id AS right_id",
-        "size(categories) AS shared",
-        "size(categories) AS united",
+        "set_id AS left_id", "set_id AS right_id", "size AS shared", "size AS united"
     )
     return checked.unionByName(identical)
 
 
-def lookalike_pairs(events: DataFrame, min_categories: int = 20) -> DataFrame:
+def lookalike_pairs(
+    events: DataFrame, min_categories: int = 20, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """The pairs ``ip_a`` < ``ip_b`` whose category sets have a Jaccard similarity of 0.8 or more.
 
     Addresses with the same set are searched as one, and only come apart again in the result.
@@ -80,14 +119,12 @@ def lookalike_pairs(events: DataFrame, min_categories: int = 20) -> DataFrame:
     visitors = materialize(
         events.groupBy("ip")
         .agg(collect_categories())
-        .where(F.size("categories") >= min_categories)
+        .withColumn("size", F.size("categories"))
+        .where(F.col("size") >= min_categories)
         .withColumn("set_id", F.expr("unhex(md5(string(categories)))"))
     )
-    # Hashing multiplies the rows, so a fixed number of tasks keeps Spark from merging them.
-    tasks = shuffle_partitions(events.sparkSession)
-    sets = visitors.select("set_id", "categories").distinct().repartition(tasks, "set_id")
     return (
-        _similar_sets(sets)
+        _similar_sets(visitors.drop("ip").distinct(), crowd_size)
         .join(visitors.selectExpr("set_id AS left_id", "ip AS left_ip"), "left_id")
         .join(visitors.selectExpr("set_id AS right_id", "ip AS right_ip"), "right_id")
         .where("left_id != right_id OR left_ip < right_ip")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.batch.backfill import Backfill
@@ -181,12 +183,20 @@ SELECT *, len(categories) AS category_count FROM merged
 
 
 def rule_verdicts_on_stored_stats(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    rules: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Apply each rule to ready-made statistics, taking their counts as given."""
+    """Apply each rule to ready-made statistics, taking their counts as given.
+
+    ``rules`` replaces the standard ones; an empty mapping flags nothing.
+    """
+    if rules is None:
+        rules = standard_rules(settings.limits)
     partials = read_table(spark, data_dir, "partial_stats")
     counted = partials.withColumn("category_count", set_size(as_set("categories")))
-    return apply_rules(counted, standard_rules(settings.limits)).drop(
+    return apply_rules(counted, rules).drop(
         "window_start", *COUNTERS, "categories", "category_count"
     )
 

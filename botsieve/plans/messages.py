@@ -101,7 +101,10 @@ FROM parsed WHERE octet_length(msg_value) > 0
 
 
 def parse_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report where a job in strict mode would halt in each partition."""
+    """Report where a job in strict mode would halt in each partition.
+
+    To fail there instead, use ``valid_events`` with ``fail_on_invalid``, or a ``strict`` job.
+    """
     return strict_halts(read_table(spark, data_dir, "topic_records"))
 
 

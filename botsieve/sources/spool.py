@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 _LINES_PER_PART = 250_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -17,9 +18,10 @@ class SpoolFolder:
     """A folder of UTF-8 log files, read as ``file_name`` and ``line_text``.
 
     Files must appear whole, by a rename; names that start with ``.`` or ``_`` are not read. They
-    are read by line and not as JSON documents, so Spark can split a large one among tasks.
+    are read by line and not as JSON documents, so Spark can split a large one among tasks. Only
+    a line feed ends a line, and a byte order mark that opens a file isn't part of its text.
 
-    With ``in_parts``, each log is a subfolder of part files, as ``restore`` writes them.
+    With ``in_parts``, the logs are laid out as ``restore`` writes them.
     """
 
     path: str
@@ -28,13 +30,19 @@ class SpoolFolder:
 
     @classmethod
     def restore(cls, log_lines: DataFrame, path: str) -> SpoolFolder:
-        """Write archived log lines back to text files in a new folder, a long log in parts."""
+        """Write archived log lines back to text files in a new folder.
+
+        A long log is written by several tasks, each part to ``part=<number>-<URL-encoded name>``.
+        """
+        part = F.expr(f"concat(abs(line_no div {_LINES_PER_PART}), '-', url_encode(file_name))")
+        line = F.col("line_text")
+        opens_file = F.row_number().over(Window.partitionBy("part").orderBy("line_no")) == 1
+        # A mark that belongs to the text gets another before it, for the reader to drop.
+        mark = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
         (
-            log_lines.repartition("file_name", F.expr(f"line_no div {_LINES_PER_PART}"))
-            .withColumn("log", F.expr("concat('-', url_encode(file_name))"))
-            .sortWithinPartitions("log", "line_no")
-            .select("log", "line_text")
-            .write.partitionBy("log")
+            log_lines.withColumn("part", part)
+            .select("part", F.concat_ws("", mark, line))
+            .write.partitionBy("part")
             .text(path, lineSep="\n")
         )
         return cls(path, in_parts=not log_lines.isEmpty())
@@ -54,8 +62,10 @@ class SpoolFolder:
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.in_parts:
-            schema, name = "value string, log string", "url_decode(substr(log, 2))"
+            schema = "value string, part string"
+            name = "url_decode(substr(part, instr(part, '-') + 1))"
         else:
-            schema, name = "value string", "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+            schema = "value string"
+            name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
         lines = reader.schema(schema).text(self.path, lineSep="\n")
         return lines.selectExpr(f"{name} AS file_name", "value AS line_text")

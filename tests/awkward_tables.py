@@ -104,6 +104,7 @@ def _log_lines(rng):
         "": ["[]"],
         "_hidden": ["[", "]"],
         "blank": [""],
+        "windows": ["\ufeff[" + message(5) + ",", "\ufeff", message(6) + "]\r"],
         "a/b=c%20+": ["[[{}]]"],
     }
     for name in ["web", ".dot", "größe 😀", "7"]:

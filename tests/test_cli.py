@@ -7,9 +7,9 @@ import pytest
 
 from botsieve import DEFAULTS, RuleLimits, Settings
 from botsieve.batch.backfill import Backfill
-from botsieve.cli import build_parser, settings_from, topic_from
+from botsieve.cli.commands import build_parser
+from botsieve.cli.options import settings_from, topic_from
 from botsieve.sources.topics import KafkaTopic
-from botsieve.streaming.arrival_detector import ArrivalTimeDetector
 from botsieve.workspace import new_folder, shared_root
 from tests.support import log_text, message, rows, summary
 
@@ -74,7 +74,8 @@ def test_separate_jobs_share_a_topic(spark, command, tmp_path, spool):
     command(f"archive {tmp_path}/archive {topic}")
     command(f"detect-by-arrival {tmp_path}/job {topic} --event-limit 2")
     assert spark.read.parquet(f"{tmp_path}/archive/events").count() == 4
-    bots = ArrivalTimeDetector(spark, f"{tmp_path}/job").members().where("set_name = 'bots'")
+    command(f"members {tmp_path}/job --output {tmp_path}/members")
+    bots = spark.read.parquet(f"{tmp_path}/members").where("set_name = 'bots'")
     assert rows(bots, "summary") == [(summary("a", 3, 0, 3, 1),)]
 
 
@@ -84,6 +85,32 @@ def test_backfill(spark, command, tmp_path, spool):
     assert rows(verdicts, "ip", "window_start", "is_bot") == [("a", 0, True), ("b", 60, False)]
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [("alerts", "alerts"), ("totals", "totals"), ("drop-repeats", "events"), ("gate", "routed")],
+)
+def test_following_the_archive(spark, command, tmp_path, awkward_data, job, table):
+    command(f"follow {job} {tmp_path} {awkward_data} --once")
+    assert not spark.read.parquet(f"{tmp_path}/{table}").isEmpty()
+
+
+def test_saved_models_score_addresses_and_republished_events(spark, command, tmp_path, data_root):
+    data, topic = f"{data_root}/sf0.001", f"--topic-folder {tmp_path}/topic"
+    command(f"train {tmp_path}/models {data}")
+    command(f"score-addresses {tmp_path}/models {data} --output {tmp_path}/addresses")
+    command(f"republish {data} {topic}")
+    command(f"score-windows {tmp_path}/models {tmp_path}/job {topic} --once")
+    for output in ("addresses", "job/scores"):
+        scores = rows(spark.read.parquet(f"{tmp_path}/{output}"), "bot_score")
+        assert (0,) <= min(scores) < (0.5,) < max(scores) <= (1,)
+
+
+def test_loading_a_store(spark, command, tmp_path, sample_data):
+    command(f"load-store {sample_data} --outbox {tmp_path}/outbox")
+    sent = spark.read.parquet(f"{tmp_path}/outbox").select("command").distinct()
+    assert rows(sent) == [("SADD",), ("SET",)]
+
+
 def test_queries_take_settings_or_refuse_them(spark, command, tmp_path, sample_data):
     command(f"query detect_bots {sample_data} --ratio-limit off --output {tmp_path}/bots")
     assert rows(spark.read.parquet(f"{tmp_path}/bots").select("by_ratio").distinct()) == [(False,)]

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from botsieve.analysis.lookalikes import lookalike_pairs
+from botsieve.analysis.lookalikes import candidate_pairs, lookalike_pairs
 from botsieve.analysis.sketches import address_sketches, distinct_addresses, heavy_addresses
 from botsieve.operators.bloom import probe_filter, write_filter
 from botsieve.plans import reports
@@ -111,7 +111,7 @@ def test_lookalike_addresses(spark, any_data):
     assert_lookalikes(rows(reports.approx_lookalike_ips(spark, any_data)), visited)
 
 
-def test_lookalikes_right_at_the_threshold(spark):
+def test_lookalikes_at_the_threshold_are_found_also_in_split_buckets(spark):
     rng = random.Random(2)
     visited = []
     for family in range(150):
@@ -121,6 +121,17 @@ def test_lookalikes_right_at_the_threshold(spark):
             (f"{family} copy", categories),
             (f"{family} four fifths", categories[:20]),
             (f"{family} just under", [*categories[5:], -1]),
+            (f"{family} own tail", [*categories[:24], *rng.sample(range(10**6, 10**9), 3)]),
+            (f"{family} other tail", [*categories[:24], *rng.sample(range(10**6, 10**9), 3)]),
         ]
     events = [event(0, 0, ip, category=category) for ip, listed in visited for category in listed]
-    assert_lookalikes(rows(lookalike_pairs(frame(spark, "ad_events", events))), visited)
+    found = rows(lookalike_pairs(frame(spark, "ad_events", events)))
+    assert_lookalikes(found, visited)
+    assert rows(lookalike_pairs(frame(spark, "ad_events", events), crowd_size=1)) == found
+
+
+def test_sets_with_a_common_core_are_not_all_paired(spark):
+    rng = random.Random(4)
+    sets = [(number, 36, [*range(30), *rng.sample(range(99, 4_000), 6)]) for number in range(3_000)]
+    table = frame(spark, "set_id bigint, size int, categories array<bigint>", sets)
+    assert candidate_pairs(table).count() < 0.02 * math.comb(len(sets), 2)
