@@ -11,7 +11,13 @@ from botsieve.functions.addresses import enclosing_subnets
 from botsieve.functions.clock import DAY, HOUR, MINUTE, floor_to
 from botsieve.operators.joins import join_lookup
 from botsieve.operators.sequences import runs_between_pauses
-from botsieve.operators.stats import WINDOW_KEY, count_events, in_windows, sum_counters
+from botsieve.operators.stats import (
+    WINDOW_KEY,
+    count_categories,
+    count_events,
+    in_windows,
+    sum_counters,
+)
 from botsieve.operators.verdicts import bot_windows, mark_cells, window_verdicts
 from botsieve.settings import DEFAULTS, Settings
 
@@ -42,7 +48,7 @@ def roll_up(
     spread = (
         in_periods(events, "unix_time")
         .groupBy(*key)
-        .agg(F.count_distinct("category_id").alias("category_count"))
+        .agg(count_categories())
     )
     return totals.join(spread, key).select(
         *key,
@@ -81,7 +87,7 @@ def episodes(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         in_windows(events, settings.window_seconds)
         .join(flagged, WINDOW_KEY)
         .groupBy(*key)
-        .agg(F.count_distinct("category_id").alias("category_count"))
+        .agg(count_categories())
     )
     return totals.join(spread, key).select(
         *key,

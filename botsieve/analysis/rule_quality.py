@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.messages import is_click
 from botsieve.functions.rules import any_of, is_bot, named_rules, standard_rules
 from botsieve.operators.blocks import blocks_from, with_blocked_since
 from botsieve.operators.joins import join_lookup
-from botsieve.operators.stats import WINDOW_KEY, count_by, count_events, in_windows, window_counts
-from botsieve.operators.verdicts import apply_rules, bot_windows, window_verdicts
+from botsieve.operators.stats import (
+    WINDOW_KEY,
+    count_by,
+    count_categories,
+    count_events,
+    in_windows,
+    window_counts,
+)
+from botsieve.operators.verdicts import apply_rules, window_verdicts
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.workspace import materialize
 
@@ -97,24 +104,44 @@ def rule_accuracy(events: DataFrame, labels: DataFrame, settings: Settings = DEF
 def detection_delays(
     events: DataFrame, labels: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per known bot: when its first flagged window closed, and what it got through until then."""
-    bot_events = join_lookup(events, labels.where("is_bot").select("ip"), ["ip"], "left_semi")
-    closes_after = settings.window_seconds + settings.watermark_seconds
-    detections = (
-        bot_windows(bot_events, settings)
-        .groupBy("ip")
-        .agg(F.expr(f"try_add(min(window_start), {closes_after}) AS detected_at"))
+    """Per known bot: when its first flagged window closed, and what it got through until then.
+
+    Windows always close equally far into a later window. Each window also counts its events up to
+    that point, so the events needn't be read again once the moment is known.
+    """
+    length, delay = settings.window_seconds, settings.watermark_seconds
+    is_early = F.expr(f"unix_time - window_start < {delay % length}")
+    windows = (
+        in_windows(events, length)
+        .groupBy(*WINDOW_KEY)
+        .agg(
+            *count_events(),
+            count_categories(),
+            F.min("unix_time").alias("first_at"),
+            F.count_if(is_early).alias("early_events"),
+            F.count_if(is_early & is_click()).alias("early_clicks"),
+        )
     )
-    is_before = F.expr("detected_at IS NULL OR unix_time < detected_at")
+
+    def before_detection(whole: str, early: str) -> Column:
+        return F.expr(
+            f"""sum(CASE WHEN window_start >= detected_at THEN 0
+                         WHEN window_start > detected_at - {length} THEN {early}
+                         ELSE {whole} END)"""
+        )
+
+    first_flagged = F.min(F.when(is_bot(settings.limits), F.col("window_start")))
+    detected_at = F.try_add(first_flagged.over(Window.partitionBy("ip")), F.lit(length + delay))
     return (
-        join_lookup(bot_events, detections, ["ip"], "left")
+        windows.join(labels.where("is_bot"), "ip", "left_semi")
+        .withColumn("detected_at", detected_at)
         .groupBy("ip")
         .agg(
-            F.min("unix_time").alias("first_seen"),
+            F.min("first_at").alias("first_seen"),
             F.max("detected_at").alias("detected_at"),
-            F.expr("try_subtract(max(detected_at), min(unix_time)) AS seconds_to_detect"),
-            F.count_if(is_before).alias("events_before"),
-            F.count_if(is_before & is_click()).alias("clicks_before"),
+            F.expr("try_subtract(max(detected_at), min(first_at)) AS seconds_to_detect"),
+            before_detection("event_count", "early_events").alias("events_before"),
+            before_detection("click_count", "early_clicks").alias("clicks_before"),
         )
     )
 
@@ -134,7 +161,7 @@ def windows_inflated_by_repeats(events: DataFrame, settings: Settings = DEFAULTS
         .groupBy(*WINDOW_KEY)
         .agg(
             *count_events(),
-            F.count_distinct("category_id").alias("category_count"),
+            count_categories(),
             F.sum("copies").alias("raw_events"),
             F.sum(is_click().cast("int") * F.col("copies")).alias("raw_clicks"),
         )

@@ -255,10 +255,10 @@ def score_windows(spark: SparkSession, options: Namespace) -> None:
 )
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over the stored tables."""
-    run, settings = QUERIES[options.name], settings_from(options)
-    if "settings" in inspect.signature(run).parameters:
-        run = partial(run, settings=settings)
-    elif settings != DEFAULTS:
+    run = QUERIES[options.name]
+    if parameter := inspect.signature(run).parameters.get("settings"):
+        run = partial(run, settings=settings_from(options, parameter.default))
+    elif settings_from(options) != DEFAULTS:
         raise SystemExit(f"{options.name} takes no detector settings")
     _present(run(spark, options.data), options)
 

@@ -60,14 +60,14 @@ def settings_options(parser: ArgumentParser) -> None:
         group.add_argument(flag, dest=name, type=_limit, metavar="N|off", help=default)
 
 
-def settings_from(options: Namespace) -> Settings:
-    """The defaults, overridden by the settings file, overridden by single options."""
+def settings_from(options: Namespace, defaults: Settings = DEFAULTS) -> Settings:
+    """The settings file, or else the defaults, overridden by single options."""
 
     def given(kind: type) -> dict[str, int | None]:
         names = (item.name for item in fields(kind))
         return {name: getattr(options, name) for name in names if name in options}
 
-    base = Settings.from_toml(options.settings) if options.settings else DEFAULTS
+    base = Settings.from_toml(options.settings) if options.settings else defaults
     return replace(base, **given(Settings), limits=replace(base.limits, **given(RuleLimits)))
 
 

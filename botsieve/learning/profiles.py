@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.operators.stats import count_categories
 from botsieve.operators.verdicts import window_verdicts
 from botsieve.settings import DEFAULTS, Settings
 
@@ -22,5 +23,5 @@ def address_profiles(events: DataFrame, settings: Settings = DEFAULTS) -> DataFr
             F.count_if("is_bot").alias("flagged_windows"),
         )
     )
-    spread = events.groupBy("ip").agg(F.count_distinct("category_id").alias("category_count"))
+    spread = events.groupBy("ip").agg(count_categories())
     return activity.join(spread, "ip")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.operators.joins import Lookup
+from botsieve.session import shuffle_partitions
 from botsieve.workspace import materialize
 
 
@@ -37,7 +38,12 @@ def propagate_labels(events: DataFrame, labels: DataFrame, steps: int = 10) -> D
         )
     )
     settled = categories.selectExpr("category_id", "total", "labelled AS visitors")
-    unsettled = visits.where("label IS NULL").repartition("ip").sortWithinPartitions("ip").persist()
+    unsettled = (
+        visits.where("label IS NULL")
+        .repartition(shuffle_partitions(events.sparkSession), "ip")
+        .sortWithinPartitions("ip")
+        .persist()
+    )
     try:
         scores = _category_means(categories)
         suspicion = F.avg("category_score").over(Window.partitionBy("ip")).alias("total")

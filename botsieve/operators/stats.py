@@ -33,6 +33,11 @@ def sum_counters() -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in COUNTERS]
 
 
+def count_categories() -> Column:
+    """The aggregate that counts distinct categories exactly, without building a list."""
+    return F.expr("count(DISTINCT category_id) AS category_count")
+
+
 def collect_categories() -> Column:
     """The aggregate that lists the distinct categories in ascending order."""
     return F.expr("sort_array(collect_set(category_id)) AS categories")
@@ -46,9 +51,8 @@ def in_windows(
 
 
 def count_by(events: DataFrame, *keys: str) -> DataFrame:
-    """The three counters and the exact number of categories per group; no list is built."""
-    categories = F.expr("count(DISTINCT category_id) AS category_count")
-    return events.groupBy(*keys).agg(*count_events(), categories)
+    """The three counters and the number of categories per group."""
+    return events.groupBy(*keys).agg(*count_events(), count_categories())
 
 
 def window_counts(

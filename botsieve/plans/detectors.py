@@ -36,7 +36,7 @@ def arrival_time_detector(
 ) -> DataFrame:
     """Detect bots per arrival window on the topic and return the two sets at the end."""
     detector = ArrivalTimeDetector(spark, new_folder(spark, "arrival-detector"), settings)
-    detector.start(stored_topic(data_dir), UNTIL_CAUGHT_UP).wait()
+    detector.start(stored_topic(spark, data_dir), UNTIL_CAUGHT_UP).wait()
     return detector.members().select("set_name", "summary", "expires_at")
 
 
@@ -73,7 +73,7 @@ def arrival_detector_resume(
     """Start the arrival-time detector at a consumer group's offsets and judge what is left."""
     committed = group_positions(read_table(spark, data_dir, "offset_commits"), group_id)
     detector = ArrivalTimeDetector(spark, new_folder(spark, "arrival-resume"), settings)
-    detector.start(stored_topic(data_dir), UNTIL_CAUGHT_UP, committed).wait()
+    detector.start(stored_topic(spark, data_dir), UNTIL_CAUGHT_UP, committed).wait()
     return detector.verdicts.read().select(*WINDOW_COUNTS, "is_bot")
 
 
@@ -98,7 +98,7 @@ def wall_clock_detector(
     """
     folder = new_folder(spark, "wall-clock-detector")
     detector = ArrivalTimeDetector(spark, folder, settings, wall_clock=True)
-    detector.start(stored_topic(data_dir), UNTIL_CAUGHT_UP).wait()
+    detector.start(stored_topic(spark, data_dir), UNTIL_CAUGHT_UP).wait()
     return detector.verdicts.read().select(*WINDOW_COUNTS, "is_bot")
 
 
@@ -107,7 +107,7 @@ def event_time_detector(
 ) -> DataFrame:
     """Detect bots per event-time window on the topic and return the accepted registry writes."""
     detector = EventTimeDetector(spark, new_folder(spark, "event-detector"), settings)
-    detector.start(stored_topic(data_dir).read_stream(spark), UNTIL_CAUGHT_UP).wait()
+    detector.start(stored_topic(spark, data_dir).read_stream(spark), UNTIL_CAUGHT_UP).wait()
     return detector.registry.read()
 
 

@@ -70,7 +70,7 @@ FROM files QUALIFY file_name <> original_name
 def archive_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table of typed events, quarantining invalid messages."""
     archiver = Archiver(spark, new_folder(spark, "archive"))
-    archiver.start(stored_topic(data_dir).read_stream(spark), UNTIL_CAUGHT_UP).wait()
+    archiver.start(stored_topic(spark, data_dir).read_stream(spark), UNTIL_CAUGHT_UP).wait()
     return archiver.events.read().drop("unix_time", "arrived_at")
 
 

@@ -46,7 +46,7 @@ def stream_model_scores(
     model = WindowModel.train(read_events(spark, data_dir), _labels(spark, data_dir), settings)
     model.save(f"{folder}/model")
     scorer = WindowScorer(spark, folder, settings)
-    records = stored_topic(data_dir).read_stream(spark)
+    records = stored_topic(spark, data_dir).read_stream(spark)
     scorer.start(records, f"{folder}/model", UNTIL_CAUGHT_UP).wait()
     return scorer.scores.read()
 

@@ -39,8 +39,11 @@ class RegistryLog(BatchTable):
 
     def lookup(self, prefix: str, instant: int) -> DataFrame:
         """The entries that are live at an epoch second and whose key starts with ``prefix``."""
+        end = self.next_batch_id()
+        first_unexpired = min(self.batches_since(instant + 1, before=end), default=end)
+        recent = self.read_batches(range(first_unexpired, end)).drop("batch_id")
         written = F.col("reg_key").startswith(prefix) & (F.col("written_at") <= instant)
-        return live_at(last_entries(self.read().where(written)), instant)
+        return live_at(last_entries(recent.where(written)), instant)
 
 
 class RegistrySnapshots(SnapshotTable):

@@ -51,17 +51,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def existing_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A stream would take a missing table for an empty one, so it is looked for first."""
+    path = table_path(data_dir, name)
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(path)
+    return path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream, read in place: first its backlog in one batch, then any new files."""
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+    return stream_parquet(spark, existing_table_path(spark, data_dir, name), SCHEMAS[name])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The file source insists on a folder or a pattern, so the path is given as a pattern."""
+    """A Parquet file or folder, which needn't exist yet, as a stream.
+
+    The file source insists on an existing folder or a pattern, so the path is given as a pattern.
+    """
     parent, _, name = path.rstrip("/").rpartition("/")
     pattern = f"{parent or '.'}/{{{name}}}"
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(pattern)

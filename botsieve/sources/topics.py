@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from botsieve.operators.joins import join_lookup
 from botsieve.sinks.batch_table import BatchTable
-from botsieve.sources.tables import SCHEMAS, spread_small_file, stream_parquet, table_path
+from botsieve.sources.tables import SCHEMAS, existing_table_path, spread_small_file, stream_parquet
 from botsieve.workspace import Folder
 
 RECORD_SCHEMA = SCHEMAS["topic_records"]
@@ -117,11 +117,13 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records so far, with their ``origin``."""
+        if not Folder(spark, self.path).exists():
+            return spark.createDataFrame([], _PUBLISHED_SCHEMA)
         reader = spark.read.schema(_PUBLISHED_SCHEMA)
-        return reader.option("recursiveFileLookup", True).parquet(self._existing_path(spark))
+        return reader.option("recursiveFileLookup", True).parquet(self.path)
 
     def read_stream(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
-        records = stream_parquet(spark, self._existing_path(spark), RECORD_SCHEMA)
+        records = stream_parquet(spark, self.path, RECORD_SCHEMA)
         if start is not None:
             records = (
                 join_lookup(records, start, ["partition_id"], "left")
@@ -146,17 +148,10 @@ class FolderTopic:
         )
         table.commit(place, records, sender=sender, sent=batch_id)
 
-    def _existing_path(self, spark: SparkSession) -> str:
-        """A reader may be there before the first sender."""
-        folder = Folder(spark, self.path)
-        if not folder.exists():
-            folder.make()
-        return self.path
 
-
-def stored_topic(data_dir: str) -> FolderTopic:
+def stored_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The dump of the log topic among the stored tables."""
-    return FolderTopic(table_path(data_dir, "topic_records"))
+    return FolderTopic(existing_table_path(spark, data_dir, "topic_records"))
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from botsieve.session import is_local
+from botsieve.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
 from botsieve.sinks.batch_table import BatchTable
 
 Trigger = Mapping[str, Any]
@@ -91,9 +91,7 @@ class Job:
 def _options_for(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     defaults = _CLUSTER_OPTIONS
     if is_local(spark):
-        # State keeps its number of partitions for good, and 200 are far too many for one machine.
-        cores = str(spark.sparkContext.defaultParallelism)
-        defaults = _LOCAL_OPTIONS | {"spark.sql.shuffle.partitions": cores}
+        defaults = _LOCAL_OPTIONS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
         if "://" not in checkpoint:
             defaults |= _LOCAL_DISK_OPTIONS
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -51,6 +51,8 @@ class Folder:
 
     def file_size(self) -> int | None:
         """The size in bytes if the path is a single file after all, else ``None``."""
+        if not self.exists():
+            return None
         status = self._files.getFileStatus(self._locate(""))
         return status.getLen() if status.isFile() else None
 

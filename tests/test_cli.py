@@ -9,9 +9,10 @@ from botsieve import DEFAULTS, RuleLimits, Settings
 from botsieve.batch.backfill import Backfill
 from botsieve.cli.commands import build_parser
 from botsieve.cli.options import settings_from, topic_from
+from botsieve.plans.detection import BOT_USERS_SQL
 from botsieve.sources.topics import KafkaTopic
 from botsieve.workspace import new_folder, shared_root
-from tests.support import log_text, message, rows, summary
+from tests.support import assert_matches_sql, log_text, message, rows, summary
 
 
 def parse(line):
@@ -118,6 +119,17 @@ def test_queries_take_settings_or_refuse_them(spark, command, tmp_path, sample_d
         command(f"query audit_log_files {sample_data} --window 5")
 
 
+def test_a_query_keeps_its_own_default_settings(spark, command, tmp_path, sample_data):
+    command(f"query detect_bots_in_user_events {sample_data} --output {tmp_path}/bots")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/bots"), sample_data, BOT_USERS_SQL)
+
+
+@pytest.mark.parametrize("name", ["event_time_detector", "stream_drop_repeats"])
+def test_a_missing_table_is_not_streamed_as_an_empty_one(command, tmp_path, name):
+    with pytest.raises(FileNotFoundError):
+        command(f"query {name} {tmp_path}")
+
+
 def cluster_session(options):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(sparkContext=context, conf=options)

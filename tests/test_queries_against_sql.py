@@ -1,7 +1,10 @@
 """Each ready-made query against its DuckDB statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from botsieve import RuleLimits, Settings
 from botsieve.plans import (
     detection,
     detectors,
@@ -13,6 +16,7 @@ from botsieve.plans import (
     tuning,
 )
 from botsieve.plans.catalogue import QUERIES
+from botsieve.plans.sql_parts import IS_BOT
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -105,9 +109,29 @@ def test_no_query_goes_untested():
     assert set(QUERIES.values()) == set(STATEMENTS) | WITHOUT_STATEMENT
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected comparisons several at a time; one alone leaves most cores idle."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+    selected = [
+        (item.callspec.params["query"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_statement
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (query, data): pool.submit(compare, query, request.getfixturevalue(data))
+            for query, data in selected
+        }
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, any_data, query):
-    assert_matches_sql(query(spark, any_data), any_data, STATEMENTS[query])
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
+def test_query_matches_its_statement(comparisons, data, query):
+    comparisons[query, data].result()
 
 
 @pytest.mark.parametrize(
@@ -128,3 +152,32 @@ def test_results_hold_when_nothing_can_be_broadcast(spark, awkward_data, configu
     configure("spark.botsieve.broadcastLimitBytes", "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(query(spark, awkward_data), awkward_data, STATEMENTS[query])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        detection.late_event_corrections,
+        detection.filter_blocked_traffic,
+        detectors.event_time_detector,
+        tuning.time_to_detection,
+        tuning.verdicts_changed_by_repeats,
+        tuning.compare_time_modes,
+        reports.bot_episodes,
+        reports.category_bot_clicks,
+        reports.top_offenders_hourly,
+        reports.traffic_timeline,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_results_follow_limits_under_which_the_category_rule_decides(spark, awkward_data, query):
+    settings = Settings(limits=RuleLimits(events=25, ratio=2, categories=2))
+    verdict = "(event_count > 25 OR category_count > 2 OR click_count >= 3 * view_count)"
+    statement = STATEMENTS[query].replace(IS_BOT, verdict)
+    assert_matches_sql(query(spark, awkward_data, settings), awkward_data, statement)
+
+
+def test_detection_in_the_middle_of_a_window(spark, awkward_data):
+    delays = tuning.time_to_detection(spark, awkward_data, Settings(watermark_seconds=13))
+    statement = tuning.DETECTION_DELAYS_SQL.replace("+ 20 AS detected_at", "+ 23 AS detected_at")
+    assert_matches_sql(delays, awkward_data, statement)
