@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from botsieve.batch import publishing
 from botsieve.batch.backfill import Backfill
 from botsieve.cli.options import (
+    CONSOLE,
     DATA,
     JOB_FOLDER,
     ONCE,
@@ -37,6 +38,7 @@ from botsieve.operators.events import usable_events
 from botsieve.plans.catalogue import QUERIES
 from botsieve.session import build_session
 from botsieve.settings import DEFAULTS
+from botsieve.sinks.console import CONSOLE_ROWS
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.tables import SCHEMAS, read_events, read_table, stream_table
 from botsieve.sources.topics import group_positions
@@ -50,15 +52,16 @@ from botsieve.streaming.late_events import LateEventCollector
 from botsieve.streaming.repeats import RepeatFilter
 from botsieve.streaming.runner import every
 from botsieve.streaming.scores import WindowScorer
+from botsieve.streaming.sessions import SessionRecorder
 from botsieve.streaming.totals import TotalsKeeper
-from botsieve.streaming.windows import SessionRecorder, SlidingDetector, WindowRecorder
+from botsieve.streaming.windows import SlidingDetector, WindowRecorder
 from botsieve.workspace import materialize
 
 Command = Callable[[SparkSession, Namespace], None]
 
 _COMMANDS: dict[Command, Sequence[Option]] = {}
 _WINDOWED_JOBS = {
-    "windows": partial(WindowRecorder, console=True),
+    "windows": partial(WindowRecorder, console_rows=CONSOLE_ROWS),
     "sliding": SlidingDetector,
     "sessions": SessionRecorder,
     "late-events": LateEventCollector,
@@ -129,7 +132,7 @@ def detect_by_arrival(spark: SparkSession, options: Namespace) -> None:
     ONCE,
     STRICT,
     option("--spool", help="also ingest this folder of log files into the topic"),
-    switch("--console", "print closed windows"),
+    CONSOLE,
     switch("--replace-live", "let a write replace a live key"),
     store_options,
     topic_options,
@@ -143,7 +146,7 @@ def detect_by_event_time(spark: SparkSession, options: Namespace) -> None:
         settings_from(options),
         strict=options.strict,
         replace_live=options.replace_live,
-        console=options.console,
+        console_rows=options.console,
         store=store_from(options),
     )
     if options.spool:

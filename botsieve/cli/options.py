@@ -38,6 +38,15 @@ DATA = option("data", help="folder of the stored tables")
 SPOOL = option("--spool", required=True, help="folder of log files")
 ONCE = switch("--once", "stop when the backlog is processed")
 STRICT = switch("--strict", "fail on an invalid message instead of setting it aside")
+CONSOLE = option(
+    "--console",
+    nargs="?",
+    type=int,
+    const=CONSOLE_ROWS,
+    default=0,
+    metavar="ROWS",
+    help="print each batch of closed windows, by default up to %(const)s rows",
+)
 
 
 def result_options(parser: ArgumentParser) -> None:

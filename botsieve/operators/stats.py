@@ -87,11 +87,18 @@ def capped_window_stats(
         .groupBy(*WINDOW_KEY, "category_id")
         .agg(*count_events())
     )
-    place = F.row_number().over(Window.partitionBy(*WINDOW_KEY).orderBy("category_id"))
+    whole = Window.partitionBy("window_start", "ip")
+    smallest = F.expr(f"collect_list(if(place <= {category_limit + 1}, category_id, NULL))")
     return (
-        cells.withColumn("category_id", F.when(place <= category_limit + 1, F.col("category_id")))
-        .groupBy(*WINDOW_KEY)
-        .agg(*sum_counters(), collect_categories())
+        cells.withColumn("place", F.row_number().over(whole.orderBy("category_id")))
+        .select(
+            *WINDOW_KEY,
+            *(F.sum(name).over(whole).alias(name) for name in COUNTERS),
+            F.sort_array(smallest.over(whole)).alias("categories"),
+            "place",
+        )
+        .where("place = 1")
+        .drop("place")
         .withColumn("category_count", set_size("categories"))
     )
 

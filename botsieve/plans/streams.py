@@ -17,8 +17,9 @@ from botsieve.streaming.gate import RegistryGate
 from botsieve.streaming.late_events import LateEventCollector
 from botsieve.streaming.repeats import RepeatFilter
 from botsieve.streaming.runner import UNTIL_CAUGHT_UP, Job
+from botsieve.streaming.sessions import SessionRecorder
 from botsieve.streaming.totals import TotalsKeeper
-from botsieve.streaming.windows import SessionRecorder, SlidingDetector, WindowRecorder
+from botsieve.streaming.windows import SlidingDetector, WindowRecorder
 from botsieve.workspace import new_folder
 
 

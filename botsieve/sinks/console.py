@@ -1,12 +1,17 @@
-"""Print results for someone watching a job. Values are never truncated; long batches are."""
+"""Print results for someone watching a job."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from botsieve.sinks.batch_table import BatchTable
 
 CONSOLE_ROWS = 20
 
 
-def show_batch(title: str, batch_id: int, rows: DataFrame, row_count: int) -> None:
-    print(f"{title}, batch {batch_id}: {row_count} rows")
-    rows.show(CONSOLE_ROWS, truncate=False)
+def show_batch(table: BatchTable, batch_id: int, max_rows: int) -> None:
+    """Print up to ``max_rows`` rows of a stored batch, with no value truncated.
+
+    Reading them back spares the job a second streaming query with its own copy of the state.
+    """
+    if max_rows and (row_count := table.note(batch_id)["row_count"]):
+        print(f"Batch {batch_id} of {table.folder.path}: {row_count} rows")
+        table.read_batches([batch_id]).drop("batch_id").show(max_rows, truncate=False)

@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 from botsieve.operators.keyed_registry import entries_for_verdicts, last_entries
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable
+from botsieve.sinks.console import show_batch
 from botsieve.sinks.registry_table import RegistryLog
 from botsieve.sinks.store import Store, key_commands
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.topics import Topic
 from botsieve.streaming.ingest import start_ingest
 from botsieve.streaming.intake import Intake
-from botsieve.streaming.runner import BACK_TO_BACK, UNTIL_CAUGHT_UP, Job, Trigger, for_each_batch
-from botsieve.streaming.windows import WINDOW_SCHEMA, closed_windows, store_closed_windows
+from botsieve.streaming.runner import BACK_TO_BACK, UNTIL_CAUGHT_UP, Job, Trigger, store_batch
+from botsieve.streaming.windows import LISTED_WINDOW_SCHEMA, WINDOW_SCHEMA, for_closed_windows
 
 
 class EventTimeDetector:
     """Judges each address's window once, when the watermark closes it.
 
     One aggregation feeds all outputs. A closed window is appended to ``windows``; at its end it
-    writes ``stat_<ip>`` and, if flagged, ``bot_<ip>`` to ``registry``. The windows can also be
-    printed, and the accepted entries sent on to a ``store``.
+    writes ``stat_<ip>`` and, if flagged, ``bot_<ip>`` to ``registry``. The accepted entries can
+    be sent on to a ``store``. With ``console_rows``, windows are also printed, and list their
+    categories.
     """
 
     def __init__(
@@ -36,18 +38,19 @@ class EventTimeDetector:
         *,
         strict: bool = False,
         replace_live: bool = False,
-        console: bool = False,
+        console_rows: int = 0,
         store: Store | None = None,
     ) -> None:
+        schema = LISTED_WINDOW_SCHEMA if console_rows else WINDOW_SCHEMA
         self.intake = Intake(spark, folder, strict=strict)
         self.windows = BatchTable(
-            spark, f"{folder}/windows", f"{WINDOW_SCHEMA}, run_date date", time="window_end"
+            spark, f"{folder}/windows", f"{schema}, run_date date", time="window_end"
         )
         self.registry = RegistryLog(spark, f"{folder}/registry", replace_live=replace_live)
         self._spark = spark
         self._folder = folder
         self._settings = settings
-        self._console = console
+        self._console_rows = console_rows
         self._store = store
 
     def start(
@@ -56,9 +59,12 @@ class EventTimeDetector:
         """Detect on a stream of records, stamping windows with ``run_date``, by default today."""
         stamp = F.lit((run_date or datetime.now(UTC).date()).isoformat()).cast("date")
 
+        def publish(closed: DataFrame, batch_id: int) -> None:
+            self._publish(closed.withColumn("run_date", stamp), batch_id)
+
         def detect(events: DataFrame) -> Job:
-            closed = closed_windows(events, self._settings).withColumn("run_date", stamp)
-            return for_each_batch(closed, self._publish, f"{self._folder}/checkpoint", trigger)
+            checkpoint = f"{self._folder}/checkpoint"
+            return for_closed_windows(events, self._settings, publish, checkpoint, trigger)
 
         return self.intake.start(records, trigger, detect)
 
@@ -73,7 +79,8 @@ class EventTimeDetector:
         return ingest.along_with(lambda: self.start(topic.read_stream(self._spark), trigger))
 
     def _publish(self, closed: DataFrame, batch_id: int) -> None:
-        note = store_closed_windows(closed, batch_id, self.windows, self._console)
+        note = store_batch(self.windows, closed, batch_id)
+        show_batch(self.windows, batch_id, self._console_rows)
         if note["earliest"] is None:
             self.registry.commit(batch_id, None)
             return

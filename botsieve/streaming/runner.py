@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,11 +140,12 @@ def consume_if_stored(batch: DataFrame, batch_id: int, table: BatchTable) -> Non
         batch.write.format("noop").mode("append").save()
 
 
-def append_to(stream: DataFrame, table: BatchTable, checkpoint: str, trigger: Trigger) -> Job:
-    """Append a stream's rows to a table, each exactly once."""
+def store_batch(table: BatchTable, batch: DataFrame, batch_id: int) -> dict[str, Any]:
+    """Append a micro-batch to a table unless it is a replay, and return the batch's note."""
+    consume_if_stored(batch, batch_id, table)
+    return table.commit(batch_id, batch)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        consume_if_stored(batch, batch_id, table)
-        table.commit(batch_id, batch)
 
-    return for_each_batch(stream, store, checkpoint, trigger)
+def append_to(stream: DataFrame, table: BatchTable, checkpoint: str, trigger: Trigger) -> Job:
+    """Append a stream's rows to a table, each exactly once."""
+    return for_each_batch(stream, partial(store_batch, table), checkpoint, trigger)

@@ -8,8 +8,8 @@ from botsieve.learning.scoring import WindowModel
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.streaming.intake import Intake
-from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, append_to
-from botsieve.streaming.windows import closed_windows
+from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, store_batch
+from botsieve.streaming.windows import for_closed_windows
 
 _SCHEMA = """ip string, window_start bigint, event_count bigint, click_count bigint,
     category_count bigint, bot_score double"""
@@ -30,8 +30,10 @@ class WindowScorer:
     def start(self, records: DataFrame, model_path: str, trigger: Trigger = BACK_TO_BACK) -> Job:
         model = WindowModel.load(model_path)
 
+        def store(closed: DataFrame, batch_id: int) -> None:
+            store_batch(self.scores, model.score(closed), batch_id)
+
         def score(events: DataFrame) -> Job:
-            scored = model.score(closed_windows(events, self._settings))
-            return append_to(scored, self.scores, self._checkpoint, trigger)
+            return for_closed_windows(events, self._settings, store, self._checkpoint, trigger)
 
         return self.intake.start(records, trigger, score)

@@ -1,96 +1,84 @@
-"""Event-time aggregations over a stream of events, emitted once when the watermark passes.
+"""Event-time windows over a stream of events, each emitted once when the watermark passes.
 
-The watermark is the greatest event time so far minus ``watermark_seconds``. A window or session
-that ends at or before it is closed: it is emitted, its state is dropped, and so is any event that
-still comes for it.
+The watermark is the greatest event time so far minus ``watermark_seconds``. A window that ends at
+or before it is closed: it is emitted, its state is dropped, and so is any event that still comes
+for it.
+
+The state is one row of counters per address, window and category, called a *cell*. No row grows
+with the traffic, and the cells of a busy address spread over all partitions. A window's cells
+close in the same batch and are added up there.
 """
 
 from __future__ import annotations
 
-from typing import Any
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.categories import set_size
-from botsieve.functions.clock import CALENDAR_START, watermark_clock
+from botsieve.functions.clock import watermark_clock
 from botsieve.functions.rules import is_bot
-from botsieve.operators.stats import collect_categories, count_events
+from botsieve.operators.stats import collect_categories, count_events, sum_counters
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.sinks.console import show_batch
-from botsieve.streaming.runner import (
-    BACK_TO_BACK,
-    Job,
-    Trigger,
-    append_to,
-    consume_if_stored,
-    for_each_batch,
-)
+from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, for_each_batch, store_batch
 
-_COUNTS = "event_count bigint, click_count bigint, view_count bigint, category_count bigint"
-WINDOW_SCHEMA = f"""ip string, window_start bigint, window_end bigint, {_COUNTS},
-    categories array<bigint>, is_bot boolean"""
+COUNTS_SCHEMA = "event_count bigint, click_count bigint, view_count bigint, category_count bigint"
+WINDOW_SCHEMA = f"""ip string, window_start bigint, window_end bigint, {COUNTS_SCHEMA},
+    is_bot boolean"""
+LISTED_WINDOW_SCHEMA = f"{WINDOW_SCHEMA}, categories array<bigint>"
 
 
-def _with_watermark(events: DataFrame, seconds: Column | str, settings: Settings) -> DataFrame:
+def with_watermark(events: DataFrame, seconds: Column | str, settings: Settings) -> DataFrame:
+    """Add the timestamp ``clock`` and have the watermark follow it."""
     delay = f"{settings.watermark_seconds} seconds"
     return events.withColumn("clock", watermark_clock(seconds)).withWatermark("clock", delay)
 
 
-def closed_windows(
-    events: DataFrame, settings: Settings = DEFAULTS, slide_seconds: int | None = None
-) -> DataFrame:
-    """Statistics and verdict per address and window; windows tumble unless a slide is given."""
+def _closed_cells(events: DataFrame, settings: Settings, slide_seconds: int) -> DataFrame:
     length = settings.window_seconds
-    window = F.window("clock", f"{length} seconds", f"{slide_seconds or length} seconds")
     # Equal to the start of Spark's window, except for the times that the clock had to hold back.
     start = f"try_subtract(unix_time, pmod(unix_time - unix_seconds(window.start), {length}))"
     return (
-        _with_watermark(events, "unix_time", settings)
-        .withColumn("window", window)
-        .groupBy(F.expr(start).alias("window_start"), "ip", "window")
-        .agg(*count_events(), collect_categories())
-        .withColumns(
-            {"window_end": F.col("window_start") + length, "category_count": set_size("categories")}
-        )
-        .withColumn("is_bot", is_bot(settings.limits))
-        .drop("window")
+        with_watermark(events, "unix_time", settings)
+        .withColumn("window", F.window("clock", f"{length} seconds", f"{slide_seconds} seconds"))
+        .groupBy(F.expr(start).alias("window_start"), "window", "ip", "category_id")
+        .agg(*count_events())
     )
 
 
-def closed_sessions(
-    events: DataFrame, pause_seconds: int, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Statistics per address and visit. A pause longer than ``pause_seconds`` ends a visit."""
-    # Sessions go by distances alone. Counting from the year 1 keeps those before 1970 intact.
-    seconds = F.expr(f"coalesce(try_add(unix_time, {-CALENDAR_START}), unix_time)")
+def _judged_windows(cells: DataFrame, settings: Settings) -> DataFrame:
     return (
-        _with_watermark(events, seconds, settings)
-        .groupBy("ip", F.session_window("clock", f"{pause_seconds} seconds"))
-        .agg(
-            F.min("unix_time").alias("first_time"),
-            F.max("unix_time").alias("last_time"),
-            *count_events(),
-            set_size(F.collect_set("category_id")).alias("category_count"),
-        )
-        .drop("session_window")
+        cells.groupBy("window_start", "ip")
+        .agg(*sum_counters(), F.count("*").alias("category_count"), collect_categories())
+        .withColumn("window_end", F.col("window_start") + settings.window_seconds)
+        .withColumn("is_bot", is_bot(settings.limits))
     )
 
 
-def store_closed_windows(
-    closed: DataFrame, batch_id: int, table: BatchTable, console: bool
-) -> dict[str, Any]:
-    """Append a batch of closed windows, print it if asked to, and return the batch's note."""
-    consume_if_stored(closed, batch_id, table)
-    note = table.commit(batch_id, closed)
-    if console and note["row_count"]:
-        show_batch("Closed windows", batch_id, table.read_batches([batch_id]), note["row_count"])
-    return note
+def for_closed_windows(
+    events: DataFrame,
+    settings: Settings,
+    handle: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    trigger: Trigger,
+    slide_seconds: int | None = None,
+) -> Job:
+    """Run ``handle`` on the judged windows that each batch closes; without a slide they tumble.
+
+    The list of ``categories`` is built only if the handler uses it.
+    """
+
+    def judge(cells: DataFrame, batch_id: int) -> None:
+        handle(_judged_windows(cells, settings), batch_id)
+
+    closed = _closed_cells(events, settings, slide_seconds or settings.window_seconds)
+    return for_each_batch(closed, judge, checkpoint, trigger)
 
 
 class WindowRecorder:
-    """Appends each address's tumbling window to ``windows`` when it closes."""
+    """Appends each address's tumbling window, with its categories, to ``windows``."""
 
     def __init__(
         self,
@@ -98,19 +86,19 @@ class WindowRecorder:
         folder: str,
         settings: Settings = DEFAULTS,
         *,
-        console: bool = False,
+        console_rows: int = 0,
     ) -> None:
-        self.windows = BatchTable(spark, f"{folder}/windows", WINDOW_SCHEMA)
+        self.windows = BatchTable(spark, f"{folder}/windows", LISTED_WINDOW_SCHEMA)
         self._checkpoint = f"{folder}/checkpoint"
         self._settings = settings
-        self._console = console
+        self._console_rows = console_rows
 
     def start(self, events: DataFrame, trigger: Trigger = BACK_TO_BACK) -> Job:
-        closed = closed_windows(events, self._settings)
-        return for_each_batch(closed, self._store, self._checkpoint, trigger)
+        return for_closed_windows(events, self._settings, self._store, self._checkpoint, trigger)
 
     def _store(self, closed: DataFrame, batch_id: int) -> None:
-        store_closed_windows(closed, batch_id, self.windows, self._console)
+        store_batch(self.windows, closed, batch_id)
+        show_batch(self.windows, batch_id, self._console_rows)
 
 
 class SlidingDetector:
@@ -123,33 +111,16 @@ class SlidingDetector:
         settings: Settings = DEFAULTS,
         slide_seconds: int = 5,
     ) -> None:
-        schema = f"ip string, window_start bigint, {_COUNTS}"
+        schema = f"ip string, window_start bigint, {COUNTS_SCHEMA}"
         self.bots = BatchTable(spark, f"{folder}/bots", schema)
         self._checkpoint = f"{folder}/checkpoint"
         self._settings = settings
         self._slide_seconds = slide_seconds
 
     def start(self, events: DataFrame, trigger: Trigger = BACK_TO_BACK) -> Job:
-        flagged = closed_windows(events, self._settings, self._slide_seconds).where("is_bot")
-        return append_to(flagged, self.bots, self._checkpoint, trigger)
-
-
-class SessionRecorder:
-    """Appends each address's visit to ``sessions`` when it has ended."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        settings: Settings = DEFAULTS,
-        pause_seconds: int = 60,
-    ) -> None:
-        schema = f"ip string, first_time bigint, last_time bigint, {_COUNTS}"
-        self.sessions = BatchTable(spark, f"{folder}/sessions", schema)
-        self._checkpoint = f"{folder}/checkpoint"
-        self._settings = settings
-        self._pause_seconds = pause_seconds
+        return for_closed_windows(
+            events, self._settings, self._store, self._checkpoint, trigger, self._slide_seconds
+        )
 
-    def start(self, events: DataFrame, trigger: Trigger = BACK_TO_BACK) -> Job:
-        sessions = closed_sessions(events, self._pause_seconds, self._settings)
-        return append_to(sessions, self.sessions, self._checkpoint, trigger)
+    def _store(self, closed: DataFrame, batch_id: int) -> None:
+        store_batch(self.bots, closed.where("is_bot"), batch_id)

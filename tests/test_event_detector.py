@@ -92,9 +92,10 @@ def test_no_message_stops_the_detector(feed, run):
 
 
 def test_closed_windows_are_printed_untruncated(feed, run, capsys):
-    feed.send(message(1, ip="x" * 200), message(20))
-    run(console=True)
-    assert "x" * 200 in capsys.readouterr().out
+    feed.send(message(1, ip="x" * 200, category=777), message(20))
+    run(console_rows=5)
+    printed = capsys.readouterr().out
+    assert "x" * 200 in printed and "[777]" in printed
 
 
 def test_the_running_chain_takes_new_files_and_resumes(spark, tmp_path):
