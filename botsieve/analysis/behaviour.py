@@ -12,9 +12,7 @@ from botsieve.functions.clock import floor_to
 from botsieve.operators.histograms import quantile, with_ranks
 from botsieve.operators.sequences import in_time_blocks
 from botsieve.operators.stats import WINDOW_KEY, count_events, in_windows
-from botsieve.settings import DEFAULTS, Settings
-
-VISIT_PAUSE_SECONDS = 600
+from botsieve.settings import DEFAULTS, VISIT_PAUSE_SECONDS, Settings
 
 
 def peak_rates(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.analysis.behaviour import VISIT_PAUSE_SECONDS
 from botsieve.operators.joins import Lookup, join_lookup
 from botsieve.operators.sequences import neighbours
+from botsieve.settings import VISIT_PAUSE_SECONDS
 
 
 def category_moves(events: DataFrame, pause: int = VISIT_PAUSE_SECONDS) -> DataFrame:

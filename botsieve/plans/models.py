@@ -29,7 +29,7 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_bot_classifier(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train and save a model of bot behaviour, report its quality, and score every address."""
+    """Train a model of bot behaviour, save it with its held-out quality, score all addresses."""
     profiles = materialize(address_profiles(read_events(spark, data_dir), settings))
     labels = _labels(spark, data_dir)
     model = train_address_model(profiles, labels, new_folder(spark, "address-model"))

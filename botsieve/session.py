@@ -18,18 +18,23 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.checkpoint.compress": "true",
     # Recording the Python call site of each column slows the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(
     name: str = "botsieve", master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**SESSION_OPTIONS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
+        # Spark lists many files with one task each, which only pays off across machines.
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tomllib
 from dataclasses import dataclass
 
+# In the analyses of behaviour, events further apart than this have nothing to do with each other.
+VISIT_PAUSE_SECONDS = 600
+
 
 @dataclass(frozen=True)
 class RuleLimits:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.session import is_local
 
+_log = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -25,8 +28,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/botsieve/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It is logged, so that its contents can be found."""
+    path = f"{shared_root(spark)}/botsieve/{purpose}-{uuid.uuid4().hex}"
+    _log.info("writing to %s", path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
