@@ -94,7 +94,8 @@ def wall_clock_detector(
 ) -> DataFrame:
     """Run the arrival-time detector by the job's own clock.
 
-    A backlog is received all at once, so it falls into a single window just before now.
+    A backlog is received all at once, so it falls into a single window just before now. The
+    command ``detect-by-arrival --wall-clock`` runs the same job live on a broker.
     """
     folder = new_folder(spark, "wall-clock-detector")
     detector = ArrivalTimeDetector(spark, folder, settings, wall_clock=True)

@@ -12,7 +12,7 @@ from botsieve.operators.set_registry import as_keyed_entries, members_at, member
 from botsieve.plans.sql_parts import SUMMARY_PATTERN, accepted_writes, floored
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.registry_table import RegistrySnapshots
-from botsieve.sinks.store import OutboxStore
+from botsieve.sinks.store import OutboxStore, Store
 from botsieve.sources.tables import read_table
 from botsieve.workspace import new_folder
 
@@ -215,13 +215,20 @@ QUALIFY row_number() OVER (PARTITION BY reg_key ORDER BY written_at DESC, write_
 
 
 def deliver_registries_to_store(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store: Store | None = None
 ) -> DataFrame:
-    """Send what both registries hold to an outbox for the lookup store and return the commands."""
+    """Turn what both registries hold into commands for the lookup store, with lifetimes.
+
+    They are recorded in an outbox and returned. Given a ``store``, such as a ``RedisStore``, the
+    executors also send them there.
+    """
     outbox = OutboxStore(new_folder(spark, "outbox"))
     key_writes = read_table(spark, data_dir, "key_writes")
     load_store(key_writes, read_table(spark, data_dir, "set_writes"), outbox, settings)
-    return outbox.read(spark)
+    commands = outbox.read(spark)
+    if store:
+        store.send(commands)
+    return commands
 
 
 STORE_COMMANDS_SQL = f"""

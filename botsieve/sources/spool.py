@@ -10,6 +10,8 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 _LINES_PER_PART = 250_000
+# Even if Spark escapes every one of them, this many characters fit a folder name.
+_LABEL_PIECE_LENGTH = 80
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -21,31 +23,34 @@ class SpoolFolder:
     are read by line and not as JSON documents, so Spark can split a large one among tasks. Only
     a line feed ends a line, and a byte order mark that opens a file isn't part of its text.
 
-    With ``in_parts``, the logs are laid out as ``restore`` writes them.
+    ``label_levels`` is set by ``restore``, whose files carry their names in subfolders.
     """
 
     path: str
-    in_parts: bool = False
     max_files_per_batch: int | None = None
+    label_levels: tuple[str, ...] = ()
 
     @classmethod
     def restore(cls, log_lines: DataFrame, path: str) -> SpoolFolder:
         """Write archived log lines back to text files in a new folder.
 
-        A long log is written by several tasks, each part to ``part=<number>-<URL-encoded name>``.
+        A long log is written in parts by several tasks. Spark chooses the files' names, so each
+        goes to a subfolder labelled ``<part>-<URL-encoded name>``, nested if the label is long.
         """
-        part = F.expr(f"concat(abs(line_no div {_LINES_PER_PART}), '-', url_encode(file_name))")
+        label = F.expr(f"concat(abs(line_no div {_LINES_PER_PART}), '-', url_encode(file_name))")
+        logs = log_lines.groupBy("file_name").agg(F.expr("max(abs(line_no)) AS line_no"))
+        longest = logs.select(F.max(F.length(label))).first()[0] or 0
+        pieces = {
+            f"label_{start}": F.substring(label, start + 1, _LABEL_PIECE_LENGTH)
+            for start in range(0, longest, _LABEL_PIECE_LENGTH)
+        }
         line = F.col("line_text")
-        opens_file = F.row_number().over(Window.partitionBy("part").orderBy("line_no")) == 1
+        opens_file = F.row_number().over(Window.partitionBy(*pieces).orderBy("line_no")) == 1
         # A mark that belongs to the text gets another before it, for the reader to drop.
         mark = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-        (
-            log_lines.withColumn("part", part)
-            .select("part", F.concat_ws("", mark, line))
-            .write.partitionBy("part")
-            .text(path, lineSep="\n")
-        )
-        return cls(path, in_parts=not log_lines.isEmpty())
+        texts = log_lines.withColumns(pieces).select(*pieces, F.concat_ws("", mark, line))
+        texts.write.partitionBy(*pieces).text(path, lineSep="\n")
+        return cls(path, label_levels=tuple(pieces))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines of all files in the folder."""
@@ -61,11 +66,11 @@ class SpoolFolder:
         return self._lines(reader.option("maxFileAge", "36500d"))
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        if self.in_parts:
-            schema = "value string, part string"
-            name = "url_decode(substr(part, instr(part, '-') + 1))"
+        if self.label_levels:
+            label = f"concat_ws('', {', '.join(self.label_levels)})"
+            name = f"substr({label}, instr({label}, '-') + 1)"
         else:
-            schema = "value string"
-            name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+            name = "replace(_metadata.file_name, '+', '%2B')"
+        schema = ", ".join(f"{column} string" for column in ("value", *self.label_levels))
         lines = reader.schema(schema).text(self.path, lineSep="\n")
-        return lines.selectExpr(f"{name} AS file_name", "value AS line_text")
+        return lines.selectExpr(f"url_decode({name}) AS file_name", "value AS line_text")

@@ -70,7 +70,7 @@ class ArrivalTimeDetector:
         ``committed`` holds the positions of a consumer group to take over from. They count only
         on the first start; afterwards the job goes on from its own.
         """
-        if committed is not None:
+        if committed is not None and not self.verdicts.has(0):
             self._start.commit(0, topic.start_positions(committed))
         start = self._start.read() if self._start.has(0) else None
         records = topic.read_stream(self._spark, start).select(

@@ -104,6 +104,7 @@ def _log_lines(rng):
         "": ["[]"],
         "_hidden": ["[", "]"],
         "blank": [""],
+        "記録" * 42: ["[" + message(5) + "]"],
         "windows": ["\ufeff[" + message(5) + ",", "\ufeff", message(6) + "]\r"],
         "a/b=c%20+": ["[[{}]]"],
     }

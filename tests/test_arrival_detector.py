@@ -82,6 +82,14 @@ def test_it_takes_over_from_a_consumer_group(spark, feed, detector):
     assert rows(detector.positions()) == [(0, 2), (1, 4), (2, 5)]
 
 
+def test_commits_do_not_move_a_job_that_has_its_own_position(spark, feed, detector):
+    feed.send(message(0, "first"))
+    catch_up(detector, feed)
+    feed.send(message(0, "second"))
+    catch_up(detector, feed, frame(spark, "partition_id bigint, next_offset bigint", [(0, 99)]))
+    assert rows(detector.verdicts.read(), "ip") == [("first",), ("second",)]
+
+
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_the_position_moves_only_after_the_outputs(feed, detector, monkeypatch, after_writing):
     # The broken message is made up for the test.

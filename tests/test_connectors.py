@@ -8,6 +8,7 @@ import pytest
 from pyspark import cloudpickle
 
 from botsieve.batch.publishing import load_store, republish_events
+from botsieve.plans.registries import deliver_registries_to_store
 from botsieve.sinks.store import RedisStore
 from botsieve.sources.topics import KafkaTopic
 from botsieve.streaming.arrival_detector import ArrivalTimeDetector
@@ -73,3 +74,10 @@ def test_live_entries_reach_redis_in_pipelines_with_their_remaining_lifetime(spa
     for pipeline in pipelines:
         assert len(pipeline) <= 4
         assert pipeline[-1] == renewal or all(command[0] == "SET" for command in pipeline)
+
+
+def test_every_recorded_command_reaches_the_store_once(spark, tmp_path, awkward_data):
+    store = RedisStore(partial(stand_ins.RedisClient, str(tmp_path)), connections=3)
+    recorded = deliver_registries_to_store(spark, awkward_data, store=store)
+    sent = [tuple(sent[:3]) for sent in chain(*stand_ins.logged(tmp_path)) if sent[0] != "EXPIRE"]
+    assert sorted(sent) == rows(recorded, "command", "store_key", "value") != []

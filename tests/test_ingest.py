@@ -10,7 +10,7 @@ from botsieve.sources.topics import FolderTopic
 from botsieve.streaming.ingest import start_ingest
 from botsieve.streaming.intake import Archiver
 from botsieve.streaming.runner import UNTIL_CAUGHT_UP
-from tests.support import Feed, fail_once, instant, message, rows
+from tests.support import Feed, fail_once, frame, instant, message, rows
 
 
 @pytest.fixture
@@ -62,6 +62,14 @@ def test_a_second_job_is_not_mistaken_for_a_replay_of_the_first(spool, ingest):
     assert ingest("second") == [("a", "1"), ("a", "1")]
 
 
+def test_a_restored_log_keeps_its_order_and_a_long_one_comes_in_parts(spark, tmp_path):
+    numbers = [3, 10**6, 1, 10**6 + 1, 2]
+    lines = [("a", number, str(number), instant(0)) for number in numbers]
+    SpoolFolder.restore(frame(spark, "log_lines", lines), str(tmp_path / "logs"))
+    parts = [file.read_text() for file in sorted(tmp_path.glob("logs/*/*.txt"))]
+    assert parts == ["1\n2\n3\n", "1000000\n1000001\n"]
+
+
 def test_the_archiver_resumes_and_sets_invalid_messages_aside(spark, tmp_path):
     feed = Feed(spark, tmp_path / "topic", "topic_records")
     for texts in ([message(5), "", "{broken"], [message(10**15), "{}"]):
