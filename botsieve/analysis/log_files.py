@@ -36,11 +36,10 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def _possible_copies(lines: DataFrame) -> DataFrame:
     """The files that share their length and an order-blind checksum with another file."""
-    outlines = lines.groupBy("file_name").agg(
-        F.expr("xxhash64(count(*), bit_xor(xxhash64(line_text))) AS outline")
-    )
+    outline = F.expr("xxhash64(count(*), bit_xor(xxhash64(line_text))) AS outline")
+    outlines = materialize(lines.groupBy("file_name").agg(outline))
     shared = outlines.groupBy("outline").count().where("count > 1")
-    return outlines.join(shared, "outline", "left_semi").select("file_name")
+    return join_lookup(outlines, shared, ["outline"], "left_semi").select("file_name")
 
 
 def _with_positions(lines: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
         .withColumn("digest", F.expr("sha2(concat(position, ':', line_text), 256)"))
         .groupBy("file_name")
         .agg(
-            F.expr(f"array({lanes}) AS fingerprint"),
+            F.expr(f"concat_ws('-', {lanes}) AS fingerprint"),
             F.count("*").alias("line_count"),
             F.min("landed_at").alias("landed_at"),
         )
@@ -83,7 +82,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
         F.expr("min(struct(landed_at, file_name)).file_name AS original_name")
     )
     return (
-        files.join(originals, "fingerprint")
+        join_lookup(files, originals, ["fingerprint"])
         .where("file_name != original_name")
         .select("file_name", "original_name", "line_count")
     )

@@ -63,11 +63,15 @@ def answer_lookups(entries: DataFrame, requests: DataFrame) -> DataFrame:
             }
         )
         .where("is_asked")
+        .selectExpr(
+            "key_prefix",
+            "asked_at",
+            "live_keys",
+            "if(exact.expires_at > asked_at, exact.summary, NULL) AS summary",
+        )
     )
-    return requests.join(answers, ["key_prefix", "asked_at"], "left").selectExpr(
-        "request_id",
-        "coalesce(live_keys, 0) AS live_keys",
-        "if(exact.expires_at > asked_at, exact.summary, NULL) AS summary",
+    return join_lookup(requests, answers, ["key_prefix", "asked_at"], "left").selectExpr(
+        "request_id", "coalesce(live_keys, 0) AS live_keys", "summary"
     )
 
 

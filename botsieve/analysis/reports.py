@@ -20,6 +20,7 @@ from botsieve.operators.stats import (
 )
 from botsieve.operators.verdicts import bot_windows, mark_cells, window_verdicts
 from botsieve.settings import DEFAULTS, Settings
+from botsieve.workspace import materialize
 
 
 def roll_up(
@@ -65,7 +66,7 @@ def roll_up(
 def episodes(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per attack: an address's flagged windows, split where a bot entry would lapse."""
     key = ["ip", "episode_start"]
-    stretches = runs_between_pauses(
+    runs = runs_between_pauses(
         bot_windows(events, settings),
         "ip",
         "window_start",
@@ -74,7 +75,9 @@ def episodes(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         F.sum("event_count").alias("event_count"),
         F.sum("click_count").alias("click_count"),
         F.max("event_count").alias("peak_events"),
-    ).withColumnRenamed("run_first", "episode_start")
+    )
+    # A stretch is one lifetime long, which bounds its list of windows.
+    stretches = materialize(runs.withColumnRenamed("run_first", "episode_start"))
     totals = stretches.groupBy(*key).agg(
         F.expr(f"try_add(max(run_last), {settings.window_seconds}) AS episode_end"),
         F.expr("sum(size(windows)) AS flagged_windows"),
@@ -85,7 +88,7 @@ def episodes(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     flagged = stretches.select(*key, F.explode("windows").alias("window_start"))
     spread = (
         in_windows(events, settings.window_seconds)
-        .join(flagged, WINDOW_KEY)
+        .transform(join_lookup, flagged, WINDOW_KEY)
         .groupBy(*key)
         .agg(count_categories())
     )

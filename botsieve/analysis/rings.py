@@ -85,7 +85,7 @@ def find_rings(events: DataFrame, criteria: RingCriteria = RingCriteria()) -> Da
         .agg(F.count("*").alias("link_count"))
     )
     return (
-        members.join(rings.where(F.col("ring_size") >= criteria.min_ring_size), "ring_ip")
+        join_lookup(members, rings.where(F.col("ring_size") >= criteria.min_ring_size), ["ring_ip"])
         .join(degrees, "ip")
         .select("ip", "ring_ip", "ring_size", "link_count")
     )

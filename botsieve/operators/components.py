@@ -7,27 +7,34 @@ the number of links never grows.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.workspace import materialize
+from botsieve.operators.joins import join_lookup
+from botsieve.workspace import new_folder, write_and_reload
+
 
+def _with_smallest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``smallest`` neighbour below one end of each link, if it has any.
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
+    The centre of a large component is an end of most of its links, hence the skew-safe join.
+    """
+    smallest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("smallest"))
+    return join_lookup(links, smallest, [end], "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its smallest neighbour."""
-    return links.join(_smallest_neighbours(links), F.expr("low = node"), "left").selectExpr(
-        "coalesce(smallest, low) AS low", "high"
-    )
+    relinked = _with_smallest_neighbour(links, "low")
+    return relinked.selectExpr("coalesce(smallest, low) AS low", "high")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     return (
-        links.join(_smallest_neighbours(links), F.expr("high = node"))
+        _with_smallest_neighbour(links, "high")
         .selectExpr("smallest AS low", "if(low = smallest, high, low) AS high")
         .distinct()
     )
@@ -45,8 +52,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The links are read several times, so pass them materialized.
     """
+    folder = new_folder(links.sparkSession, "components")
     stars = links.select("low", "high")
-    while True:
-        stars = materialize(_small_star(_large_star(stars)))
+    for step in count():
+        stars = write_and_reload(_small_star(_large_star(stars)), f"{folder}/{step}")
         if _are_stars(stars):
-            return stars.selectExpr("explode(array(low, high)) AS node", "low AS root").distinct()
+            break
+    return stars.selectExpr("explode(array(low, high)) AS node", "low AS root").distinct()

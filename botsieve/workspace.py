@@ -40,6 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reload(rows: DataFrame, path: str) -> DataFrame:
+    """Cut the lineage with a table in a new folder, which also resets Spark's size estimate.
+
+    A checkpoint keeps the estimate. In a loop of self-joins, that number grows so fast that
+    computing it soon takes longer than the joins.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Folder:
     """A folder on any file system that Spark can write to. Nothing here deletes or overwrites."""
 

@@ -68,6 +68,11 @@ def test_components_equal_those_found_by_merging_sets(spark, shape):
     assert rows(found) == sorted((node, min(members)) for node, members in component.items())
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(10_000).selectExpr("id AS low", "id + 1 AS high")
+    assert rows(connected_components(chain).groupBy("root").count()) == [(0, 10_001)]
+
+
 @pytest.mark.parametrize("width, join", [(10, "BroadcastHashJoin"), (5_000, "SortMergeJoin")])
 def test_a_lookup_side_is_broadcast_only_within_the_byte_limit(spark, configure, width, join):
     configure(BROADCAST_LIMIT_OPTION, 4_000)
