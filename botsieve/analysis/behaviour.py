@@ -23,7 +23,8 @@ def peak_rates(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """
     length, limit = settings.window_seconds, F.lit(settings.limits.events)
     seconds = events.groupBy("ip", "unix_time").agg(F.count("*").alias("events"))
-    trailing = Window.partitionBy("ip", "block").orderBy("unix_time").rangeBetween(1 - length, 0)
+    into_block = F.try_subtract("unix_time", "block")
+    trailing = Window.partitionBy("ip", "block").orderBy(into_block).rangeBetween(1 - length, 0)
     aligned = Window.partitionBy("ip", "block", floor_to("unix_time", length))
     return (
         in_time_blocks(seconds, "unix_time", lookback=length - 1)

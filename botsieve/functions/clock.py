@@ -18,7 +18,7 @@ CALENDAR_START = -62_135_596_800
 CALENDAR_END = 253_402_300_799
 
 # A Spark timestamp holds a little more than this, which leaves room for the end of a window.
-_CLOCK_END = 9_000_000_000_000
+CLOCK_END = 9_000_000_000_000
 
 
 def floor_to(seconds: Column | str, step: int | Column) -> Column:
@@ -53,4 +53,4 @@ def watermark_clock(seconds: Column | str) -> Column:
     Spark's watermark starts at the epoch and would drop earlier events as late, so they are held
     at the epoch. Times too great for a timestamp are held at the other end.
     """
-    return F.timestamp_seconds(F.least(F.greatest(seconds, F.lit(0)), F.lit(_CLOCK_END)))
+    return F.timestamp_seconds(F.least(F.greatest(seconds, F.lit(0)), F.lit(CLOCK_END)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.categories import set_size
-from botsieve.functions.clock import CALENDAR_START
+from botsieve.functions.clock import CLOCK_END
 from botsieve.operators.stats import count_events
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable
@@ -22,8 +22,8 @@ def closed_sessions(
     Only a pause longer than ``pause_seconds`` ends a visit. Each task merges its events into
     visits before the shuffle, and an open visit keeps just its counters and distinct categories.
     """
-    # Sessions go by distances alone. Counting from the year 1 keeps those before 1970 intact.
-    seconds = F.expr(f"coalesce(try_add(unix_time, {-CALENDAR_START}), unix_time)")
+    # Sessions go by distances alone. With 1970 in the middle of the clock, earlier ones stay apart.
+    seconds = F.expr(f"coalesce(try_add(unix_time, {CLOCK_END // 2}), unix_time)")
     return (
         with_watermark(events, seconds, settings)
         .groupBy("ip", F.session_window("clock", f"{pause_seconds} seconds"))

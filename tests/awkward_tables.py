@@ -70,6 +70,7 @@ def _ad_events(rng):
     for gap in (599, 600, 601):
         for place, kind in enumerate(["view", "click", "click"]):
             traffic.append((MIDNIGHT - 300 + place * gap, 5, f"gap-{gap}", kind, MIDNIGHT))
+    traffic += [(-(10**11) + 61 * place, 5, "ancient", "view", MIDNIGHT) for place in range(3)]
     made = []
     for event_id, (*fields, arrival) in zip(rng.sample(range(-(10**12), 10**12), 9_999), traffic):
         fields = [None if rng.random() < 0.005 else value for value in fields]

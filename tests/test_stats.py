@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsieve import RuleLimits, Settings
+from botsieve.analysis.behaviour import peak_rates
 from botsieve.operators.stats import (
     WINDOW_COUNTS,
     WINDOW_KEY,
@@ -37,6 +38,14 @@ def test_a_window_includes_its_start_and_excludes_its_end(spark):
     ]
 
 
+def test_the_ends_of_the_64_bit_range_overflow_nothing(spark):
+    times = [-(2**63), 5, 2**63 - 1]
+    data = [event(0, time, str(time), arrival=0) for time in times]
+    events = frame(spark, "ad_events", data * 11)
+    assert rows(window_stats(events, 10), "event_count") == [(11,)] * 3
+    assert rows(peak_rates(events), "peak_at", "peak_events") == [(time, 11) for time in times]
+
+
 def test_counting_agrees_with_listing_under_any_partitioning(events):
     listed = rows(window_stats(events, 10), *WINDOW_COUNTS)
     assert rows(window_counts(events.repartition(13), 10)) == listed
