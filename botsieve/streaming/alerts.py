@@ -22,9 +22,9 @@ _OPEN_SCHEMA = """ip string, window_start bigint, event_id bigint, arrived_at ti
 class EarlyAlerter:
     """Appends one row to ``alerts`` for the event that takes a window past the event limit.
 
-    The state is the first ``limit + 1`` events of each open window. Spark cuts a window down to
-    these in every task before the shuffle, so a flood costs little more than a normal visit. A
-    window that has them all has raised its alert, and closed windows take no more events.
+    The state is the first ``limit + 1`` events of each open window. A window that has them all has
+    raised its alert, and closed windows take no more events. Every task cuts a flood down to these
+    few before the shuffle, provided they are within Spark's ``windowGroupLimitThreshold`` (1,000).
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
