@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, LongType, StringType, StructType
 
 from botsieve.session import shuffle_partitions
 from botsieve.workspace import materialize
@@ -21,12 +21,14 @@ def _row_bytes(schema: StructType) -> str:
     for field in schema:
         if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0) + 8L")
+        elif isinstance(field.dataType, ArrayType) and field.dataType.elementType == LongType():
+            terms.append(f"9L * coalesce(array_size(`{field.name}`), 0) + 16L")
         elif not isinstance(field.dataType, AtomicType):
             raise TypeError(f"can't bound the size of nested column {field.name}")
     return " + ".join(terms)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """A shuffle join in which a key with more than a task's share of the facts goes to all tasks.
 
     A sketch finds these keys in an extra pass, and only their lookup rows are repeated. The salt
@@ -68,7 +70,7 @@ class Lookup:
         if facts.isStreaming:
             # A stream's hot keys aren't known beforehand; adaptive execution splits them.
             return facts.join(self.rows.hint("merge"), on, how)
-        return _salted_join(facts, self.rows, on, how)
+        return salted_join(facts, self.rows, on, how)
 
 
 def join_lookup(
