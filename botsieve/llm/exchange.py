@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.llm.kernels.hashing import group_hashes
 from botsieve.llm.kernels.ragged import pack_lists, unpack_lists
 from botsieve.llm.runtime import prepare_workers
 from botsieve.session import shuffle_partitions
@@ -67,14 +68,15 @@ class FingerprintCounts(CorpusLookup):
         return hashes, pa.table(questions)
 
     def answer(self, questions: pa.Table) -> pa.Table:
-        _, key_of = np.unique(questions["key"].to_numpy(), return_inverse=True)
+        keys = questions["key"].to_numpy()
+        _, key_of = group_hashes(keys.astype(np.uint64) << (64 - 8 * keys.itemsize))
         totals = np.bincount(key_of, questions["count"].to_numpy())
         return pa.table({"total": totals.clip(max=2**31 - 1).astype(np.int32).take(key_of)})
 
     @staticmethod
     def totals(fingerprints: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The corpus-wide count of each of a block's fingerprints."""
-        _, question_of = np.unique(fingerprints, return_inverse=True)
+        _, question_of = group_hashes(fingerprints)
         return answers["total"].to_numpy().take(question_of)
 
 

@@ -52,6 +52,28 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return hashes
 
 
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash first occurs, in ascending order of hash, and each hash's rank.
+
+    NumPy sorts plain values many times faster than indices, so the indices ride in the low bits.
+    """
+    index_bits = len(hashes).bit_length()
+    packed = hashes >> index_bits << index_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << index_bits) - 1
+    order = packed.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered = hashes.take(order)
+    is_new = np.ones(len(hashes), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    ranks = np.empty(len(hashes), np.int32)
+    ranks[order] = is_new.cumsum(dtype=np.int32) - 1
+    return order.compress(is_new), ranks
+
+
 class PairTable:
     """An open-addressing map from pairs of non-negative 32-bit integers, probed by whole arrays."""
 

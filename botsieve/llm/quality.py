@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.llm.kernels.hashing import combine
+from botsieve.llm.kernels.hashing import combine, group_hashes
 from botsieve.llm.kernels.ragged import row_sums
 from botsieve.llm.kernels.words import Words
 from botsieve.llm.runtime import model_function, prepare_workers
@@ -44,10 +44,8 @@ def _features(words: Words, n_buckets: int) -> list[tuple[np.ndarray, np.ndarray
 def _repeat_words(words: Words) -> np.ndarray:
     """Per text, the words in windows that occur in it more than once."""
     firsts, hashes = words.windows(_REPEAT_WINDOW)
-    keys = combine(hashes, words.text_of[firsts].astype(np.uint64))
-    order = np.argsort(keys)
-    twins = np.flatnonzero(np.diff(keys.take(order)) == 0)
-    repeated = firsts[order[np.concatenate([twins, twins + 1])]]
+    _, ranks = group_hashes(combine(hashes, words.text_of[firsts].astype(np.uint64)))
+    repeated = firsts[np.bincount(ranks).take(ranks) > 1]
     covered = np.zeros(len(words.starts), bool)
     for shift in range(_REPEAT_WINDOW):
         covered[repeated + shift] = True
@@ -61,9 +59,13 @@ def _duplicate_lines(text: bytes) -> int:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """For each bucket of hashed words and word pairs, ln(trusted share / raw share)."""
+    """For each bucket of hashed words and word pairs, ln(trusted share / raw share).
+
+    A text passes if the mean over its words and word pairs is at least the ``threshold``.
+    """
 
     log_ratios: np.ndarray
+    threshold: float
 
     def measure(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
@@ -86,6 +88,7 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame,
     trusted_ids: DataFrame,
+    tolerance: float = 0.1,
     n_buckets: int = 2**16,
     max_trusted: int = 500_000,
     prior_per_bucket: float = 4.0,
@@ -96,6 +99,10 @@ def fit_quality_model(
     The trusted distribution starts from ``prior_per_bucket`` n-grams per bucket that are spread
     like the raw ones. Few trusted documents thus move the ratios little, and none leave them at 0.
     Repeated documents count again; repeated, null and unknown ids change nothing.
+
+    Text like the bulk of the corpus scores near 0, and the threshold is ``tolerance`` below that. A
+    small sample fits its own documents better than others as good, so the threshold is lowered
+    further if trusted n-grams score below 0 when each is left out of the sample.
     """
 
     def count_features(batches):
@@ -126,26 +133,30 @@ def fit_quality_model(
         .agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
         .toArrow()
     )
-    buckets, raw, trusted = (column.to_numpy() for column in counts.columns)
+    buckets, raw, trusted = (column.to_numpy() for column in counts.sort_by("bucket").columns)
     prior = prior_per_bucket * n_buckets
-    raw_shares = raw / raw.sum()
+
+    def ratios(trusted_counts: np.ndarray) -> np.ndarray:
+        return np.log((trusted_counts * (raw.sum() / raw) + prior) / (trusted.sum() + prior))
+
     log_ratios = np.zeros(n_buckets)
-    log_ratios[buckets] = np.log((trusted / raw_shares + prior) / (trusted.sum() + prior))
-    return QualityModel(log_ratios)
+    log_ratios[buckets] = ratios(trusted)
+    left_out = ratios(np.maximum(trusted - 1, 0)) @ trusted / max(trusted.sum(), 1)
+    return QualityModel(log_ratios, min(float(left_out), 0.0) - tolerance)
 
 
-def _verdict_columns(docs: DataFrame, model: QualityModel, threshold: float) -> dict:
+def _verdict_columns(docs: DataFrame, model: QualityModel) -> dict:
     schema = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
     measure = model_function(docs.sparkSession, model, QualityModel.measure, schema)
     measured = measure(F.col("text").cast("string"))
     base_failed = (measured["n_words"] < MIN_WORDS) | (
         100 * measured["n_repeat_words"] > MAX_REPEAT_PERCENT * measured["n_words"]
     )
-    kept = ~base_failed & (measured["log_ratio"] >= threshold)
+    kept = ~base_failed & (measured["log_ratio"] >= model.threshold)
     return {name: measured[name] for name in _MEASURES} | {"base_failed": base_failed, "kept": kept}
 
 
-def judge_quality(docs: DataFrame, model: QualityModel, threshold: float = -0.1) -> DataFrame:
+def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add these measures and verdicts for each whole ``text``, replacing columns of their names.
 
     - ``n_words``, and ``word_chars``: the code points in them.
@@ -154,14 +165,13 @@ def judge_quality(docs: DataFrame, model: QualityModel, threshold: float = -0.1)
     - ``n_repeat_words``: words in three-word windows that the text has more than once.
     - ``log_ratio``: the mean of the model's ratios over words and word pairs; 0 without words.
     - ``base_failed``: fewer than 50 words, as in a null text, or over half of them repeats.
-    - ``kept``: not failed, and ``log_ratio`` is at least the threshold; a tie stays.
+    - ``kept``: not failed, and ``log_ratio`` is at least the model's threshold; a tie stays.
 
-    Text like the bulk of the corpus scores near 0, so the default rejects only what is clearly
-    unlike trusted text. Each row is judged by itself, without a shuffle.
+    Each row is judged by itself, without a shuffle.
     """
-    return docs.withColumns(_verdict_columns(docs, model, threshold))
+    return docs.withColumns(_verdict_columns(docs, model))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = -0.1) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns and no others."""
-    return docs.where(_verdict_columns(docs, model, threshold)["kept"])
+    return docs.where(_verdict_columns(docs, model)["kept"])
