@@ -18,7 +18,7 @@ from botsieve.llm.kernels.ragged import (
     unpack_bytes,
     unpack_lists,
 )
-from botsieve.llm.kernels.words import WordMemo, is_whitespace
+from botsieve.llm.kernels.words import WordMemo, dictionary_of, is_whitespace
 
 # The pattern that GPT-2-style rank files were made for. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,7 +43,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     cut[1:-1] = ends_visible[:-1] & blank[1:]
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
-    return pack_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+    return dictionary_of(data, cuts), np.searchsorted(cuts, offsets)
 
 
 class BytePairCodec:

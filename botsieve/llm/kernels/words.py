@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from botsieve.llm.kernels.hashing import combine, hash_spans
+from botsieve.llm.kernels.hashing import combine, group_hashes, hash_spans
 from botsieve.llm.kernels.ragged import offsets_of, pack_bytes, row_of_each, unpack_bytes
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
@@ -20,6 +20,16 @@ def is_whitespace(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
 
 
+def dictionary_of(data: np.ndarray, offsets: np.ndarray) -> pa.DictionaryArray:
+    """Byte strings as indices into the distinct ones. Hashes group them, and the bytes confirm it."""
+    strings = pack_bytes(data, offsets)
+    firsts, ranks = group_hashes(hash_spans(data, offsets[:-1], np.diff(offsets)))
+    distinct = strings.take(firsts)
+    if distinct.take(ranks).equals(strings):
+        return pa.DictionaryArray.from_arrays(ranks, distinct, safe=False)
+    return strings.dictionary_encode()
+
+
 class Words:
     """All words of the texts in one sequence.
 
@@ -58,7 +68,7 @@ class Words:
     def encoded(self) -> pa.DictionaryArray:
         """The words as indices into the distinct ones, which are compared byte by byte."""
         letters = np.frombuffer(self.data.tobytes().translate(None, WHITESPACE), np.uint8)
-        return pack_bytes(letters, offsets_of(self.ends - self.starts)).dictionary_encode()
+        return dictionary_of(letters, offsets_of(self.ends - self.starts))
 
 
 class WordMemo:

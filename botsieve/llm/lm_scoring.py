@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from botsieve.llm.exchange import CorpusLookup, consult_corpus
 from botsieve.llm.kernels.hashing import hash_spans
 from botsieve.llm.kernels.lattice import PieceTrie
-from botsieve.llm.kernels.ragged import row_sums, unpack_bytes, whole
-from botsieve.llm.kernels.words import Words
+from botsieve.llm.kernels.ragged import row_sums, unpack_bytes
+from botsieve.llm.kernels.words import Words, dictionary_of
 from botsieve.llm.runtime import prepare_workers, settle
 
 
@@ -126,7 +126,7 @@ class _WordScores(CorpusLookup):
         return hashes, pa.table({"word": distinct, "count": counts.astype(np.int32)})
 
     def answer(self, questions: pa.Table) -> pa.Table:
-        words = whole(questions["word"]).dictionary_encode()
+        words = dictionary_of(*unpack_bytes(questions["word"]))
         places = words.indices.to_numpy()
         totals = np.bincount(places, questions["count"].to_numpy()).astype(np.int64)
         scores = self._model.value.log10_words(words.dictionary)

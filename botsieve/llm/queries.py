@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from botsieve.llm.byte_bpe import decode_documents, encode_documents, little_endian
 from botsieve.llm.exact_dedup import find_exact_copies
 from botsieve.llm.jaccard_join import JaccardJoin
+from botsieve.llm.kernels.text_encoder import WordEncoder
 from botsieve.llm.line_dedup import drop_site_boilerplate, markup_lines
 from botsieve.llm.lm_scoring import score_documents
 from botsieve.llm.mixing import mix_sources, word_tokens
@@ -19,7 +20,7 @@ from botsieve.llm.quality import fit_quality_model, judge_quality
 from botsieve.llm.substring_dedup import remove_repeated_passages
 from botsieve.llm.tables import read_documents, read_pages, read_trusted_ids
 from botsieve.llm.token_counts import count_tokens
-from botsieve.llm.token_shards import TextEncoder, write_token_shards
+from botsieve.llm.token_shards import write_token_shards
 from botsieve.llm.vocabularies import read_pieces, tokenizer_file
 from botsieve.workspace import materialize, new_folder
 
@@ -136,7 +137,7 @@ def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus's token ids as shards, and describe each document as read back from them."""
-    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER_FILE), by_word=True)
+    encoder = WordEncoder(tokenizer_file(WORD_TOKENIZER_FILE))
     docs, folder = read_documents(spark, data_dir), new_folder(spark, "token-shards")
     shards = write_token_shards(docs, folder, encoder, END_OF_DOCUMENT_ID)
     return shards.documents(packed=True).select(

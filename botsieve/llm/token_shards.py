@@ -8,11 +8,8 @@ ids that one task wrote, and of ``part_start``, the tokens before the shard in t
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
 from itertools import batched, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from botsieve.llm.kernels.ragged import offsets_of, pack_bytes, pack_lists, unpack_bytes
+from botsieve.llm.kernels.ragged import offsets_of, pack_bytes, pack_lists
+from botsieve.llm.kernels.text_encoder import TextEncoder
 from botsieve.llm.kernels.wavelet import WaveletMatrix
-from botsieve.llm.kernels.words import WordMemo, Words
 from botsieve.llm.runtime import prepare_workers
 
 _SHARD = pa.schema(
@@ -37,48 +33,9 @@ _SHARD = pa.schema(
         "planes": pa.list_(pa.binary()),
     }
 )
-_STRINGS_PER_CALL = 256
 _TOKENS_PER_BATCH = 1 << 20
 
 
-class TextEncoder:
-    """A file of the tokenizers library, applied to whole texts without adding special tokens.
-
-    Set ``by_word`` if the tokenizer drops white space and treats each word alone. The ids are the
-    same then, but frequent words are encoded only once.
-    """
-
-    def __init__(self, tokenizer_path: str, by_word: bool = False) -> None:
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._by_word = by_word
-        self._memo = WordMemo()
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _packed_ids(self, strings: list[bytes]) -> list[bytes]:
-        decoded = (string.decode(errors="replace") for string in strings)
-        return [
-            array("i", encoding.ids).tobytes()
-            for some in batched(decoded, _STRINGS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        if self._by_word:
-            words = Words(texts)
-            units, offsets = words.encoded(), words.offsets
-        else:
-            units = pack_bytes(*unpack_bytes(texts)).dictionary_encode()
-            offsets = np.arange(len(texts) + 1)
-        ids, offsets = self._memo.token_ids(units, offsets, self._packed_ids)
-        return [ids[start:end] for start, end in pairwise(offsets)]
-
-
 def _fill_shards(documents: Iterable[tuple], shard_tokens: int) -> Iterator[list[tuple]]:
     """Runs of (id, tokens) that end with the document which brings them to the size."""
     shard, size = [], 0
