@@ -17,13 +17,13 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]
 
 # HTML elements that show no text, and those that begin a new line.
 _HIDDEN_ELEMENTS = "script|style|noscript|template"
-_BLOCK_ELEMENTS = (
+BLOCK_ELEMENTS = (
     "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|header"
     "|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 )
 _INLINE_MARKUP = (
     rf"(?is)<(?:!--.*?(?:-->|\z)|({_HIDDEN_ELEMENTS})\b.*?(?:</\1\s*>|\z)"
-    rf"|(?!/?(?:{_BLOCK_ELEMENTS})\b)[a-z/!?][^<>]*>)"
+    rf"|(?!/?(?:{BLOCK_ELEMENTS})\b)[a-z/!?][^<>]*>)"
 )
 _ANY_TAG = r"</?[A-Za-z][^<>]*>"
 

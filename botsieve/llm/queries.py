@@ -13,7 +13,7 @@ from botsieve.llm.byte_bpe import decode_documents, encode_documents, little_end
 from botsieve.llm.exact_dedup import find_exact_copies
 from botsieve.llm.jaccard_join import JaccardJoin
 from botsieve.llm.kernels.text_encoder import WordEncoder
-from botsieve.llm.line_dedup import drop_site_boilerplate, markup_lines
+from botsieve.llm.line_dedup import BLOCK_ELEMENTS, drop_site_boilerplate, markup_lines
 from botsieve.llm.lm_scoring import score_documents
 from botsieve.llm.mixing import mix_sources, word_tokens
 from botsieve.llm.quality import fit_quality_model, judge_quality
@@ -151,6 +151,29 @@ def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_site_boilerplate(pages).drop("url")
 
 
+SITE_CONTENT_SQL = rf"""
+    WITH visible AS (
+        SELECT page_id, lower(regexp_extract(url, '//([^/?#:]+)', 1)) AS host, coalesce(html, '')
+            .regexp_replace('(?is)<!--.*?-->|<script.*?</script>|<style.*?</style>', '', 'g')
+            .regexp_replace('(?i)</?({BLOCK_ELEMENTS})\b[^<>]*>', chr(10), 'g')
+            .regexp_replace('(?i)<[a-z/!?][^<>]*>', '', 'g')
+            .regexp_extract_all('\S([^\n]*\S)?') AS lines
+        FROM pages),
+    seen AS (
+        SELECT host, count(*) OVER (PARTITION BY host) AS total, unnest(list_distinct(lines)) AS line
+        FROM visible WHERE host <> ''),
+    frequent AS (
+        SELECT host, line FROM seen GROUP BY host, line, total
+        HAVING count(*) >= 3 AND 100 * count(*) > total),
+    judged AS (
+        SELECT *, list_filter(lines, lambda l: list_contains(common, l) IS NOT TRUE) AS kept
+        FROM visible
+        LEFT JOIN (SELECT host, list(line) AS common FROM frequent GROUP BY host) USING (host))
+    SELECT page_id, nullif(host, '') AS host, len(lines) AS n_lines,
+        len(lines) - len(kept) AS n_dropped, array_to_string(kept, chr(10)) AS text
+    FROM judged"""
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the draws of a mix that is as large as the corpus but more even among its sources."""
     sizes = read_documents(spark, data_dir).select(
