@@ -24,6 +24,7 @@ from botsieve.workspace import materialize
 MIN_SIMILARITY = Fraction(4, 5)
 CROWD_SIZE = 32
 
+_ADDRESSES_PER_BLOCK = 64
 _BANDS = 40
 _HASHES_PER_BAND = 8
 
@@ -109,6 +110,34 @@ def _similar_sets(sets: DataFrame, crowd_size: int) -> DataFrame:
     return checked.unionByName(identical)
 
 
+def _address_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Expand pairs of sets into ``left_ip`` and ``right_ip``.
+
+    A set's addresses are cut into blocks, and the pairs of blocks are dealt out before they are
+    expanded, so that all tasks share the pairs of a large family.
+    """
+    n_blocks = F.ceil(F.count("*") / _ADDRESSES_PER_BLOCK).alias("n_blocks")
+    families = Lookup(members.groupBy("set_id").agg(n_blocks))
+    blocks = (
+        families.join(members, ["set_id"])
+        .groupBy("set_id", F.pmod(F.xxhash64("ip"), "n_blocks"))
+        .agg(F.collect_list("ip"))
+    )
+    pairs, keys = set_pairs, []
+    for side in ("left", "right"):
+        pairs = pairs.join(families.rows.toDF(f"{side}_id", f"{side}_blocks"), f"{side}_id")
+    for side in ("left", "right"):
+        key = [f"{side}_id", f"{side}_block"]
+        keys += key
+        pairs = pairs.withColumn(key[1], F.expr(f"explode(sequence(0L, {side}_blocks - 1))"))
+        pairs = pairs.join(blocks.toDF(*key, f"{side}_ips"), key)
+    return (
+        pairs.repartition(shuffle_partitions(pairs.sparkSession), *keys)
+        .withColumn("left_ip", F.explode("left_ips"))
+        .withColumn("right_ip", F.explode("right_ips"))
+    )
+
+
 def lookalike_pairs(
     events: DataFrame, min_categories: int = 20, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
@@ -125,8 +154,7 @@ def lookalike_pairs(
     )
     return (
         _similar_sets(visitors.drop("ip").distinct(), crowd_size)
-        .join(visitors.selectExpr("set_id AS left_id", "ip AS left_ip"), "left_id")
-        .join(visitors.selectExpr("set_id AS right_id", "ip AS right_ip"), "right_id")
+        .transform(_address_pairs, visitors.select("set_id", "ip"))
         .where("left_id != right_id OR left_ip < right_ip")
         .selectExpr(
             "least(left_ip, right_ip) AS ip_a",

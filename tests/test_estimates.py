@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from botsieve.analysis.lookalikes import candidate_pairs, lookalike_pairs
 from botsieve.analysis.sketches import address_sketches, distinct_addresses, heavy_addresses
@@ -135,3 +136,12 @@ def test_sets_with_a_common_core_are_not_all_paired(spark):
     sets = [(number, 36, [*range(30), *rng.sample(range(99, 4_000), 6)]) for number in range(3_000)]
     table = frame(spark, "set_id bigint, size int, categories array<bigint>", sets)
     assert candidate_pairs(table).count() < 0.02 * math.comb(len(sets), 2)
+
+
+def test_all_tasks_share_the_pairs_of_a_large_family(spark, configure):
+    configure("spark.botsieve.broadcastLimitBytes", "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    visits = spark.range(2_000 * 20).selectExpr("string(id div 20) AS ip", "id % 20 AS category_id")
+    by_task = lookalike_pairs(visits).select(F.spark_partition_id().alias("task")).groupBy("task")
+    written = [count for _, count in by_task.count().collect()]
+    assert sum(written) == 1_999_000 and max(written) < 1.5 * 1_999_000 / 8
