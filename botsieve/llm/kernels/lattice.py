@@ -20,7 +20,7 @@ _PAST_THE_END = 256
 
 
 class PieceTrie:
-    """The pieces of a vocabulary, which must have every single byte so that all words have a path."""
+    """The pieces of a vocabulary, with every single byte among them to give each word a path."""
 
     def __init__(self, pieces: Sequence[bytes]) -> None:
         edges: dict[tuple[int, int], int] = {}

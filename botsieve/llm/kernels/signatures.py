@@ -25,7 +25,7 @@ _SIGNATURE_MASK = 2**63 - 1
 
 @dataclass(frozen=True)
 class PrefixScheme:
-    """Tokens in up to ``class_limits[0]`` sets stand alone, in up to the next in pairs, and so on."""
+    """Tokens in up to ``class_limits[0]`` sets stand alone, up to the next in pairs, and so on."""
 
     threshold: Fraction
     class_limits: tuple[int, ...]

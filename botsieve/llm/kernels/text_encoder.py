@@ -66,7 +66,8 @@ class WordEncoder(TextEncoder):
             for letter, spelling in zip(map(chr, range(_END_OF_LATIN)), spellings, strict=True)
             if letter.isalpha() and self._prepared(f"a{letter}a") == [f"a{spelling}a"]
         )
-        marks = ["", *(mark for mark in _SENTENCE_MARKS if self._prepared(f"a{mark}") == ["a", mark])]
+        parted = (mark for mark in _SENTENCE_MARKS if self._prepared(f"a{mark}") == ["a", mark])
+        marks = ["", *parted]
         pattern = f"([{letters}]+)({'|'.join(map(re.escape, marks))})"
         if not letters or any(set(token) <= {*letters, *marks} for token in added):
             # An added token could lie inside a plain word, so nothing counts as one.
@@ -79,7 +80,8 @@ class WordEncoder(TextEncoder):
         for word in b" ".join(words).decode(errors="replace").split(" "):
             if plain := pattern.fullmatch(word):
                 letters, mark = plain.groups()
-                ids = [token.id for token in tokenize(letters.translate(spellings))] + mark_ids[mark]
+                ids = [token.id for token in tokenize(letters.translate(spellings))]
+                ids += mark_ids[mark]
             else:
                 ids = self._ids(word)
             packed.append(array("i", ids).tobytes())

@@ -1,7 +1,7 @@
 """A sequence of integers as bit planes that answer access, rank and select.
 
-See Claude, Navarro and Ordóñez, "The Wavelet Matrix" (Information Systems, 2015). Plane 0 holds each
-value's highest bit. Each further plane holds the next bit, after the values have been stably
+See Claude, Navarro and Ordóñez, "The Wavelet Matrix" (Information Systems, 2015). Plane 0 holds
+each value's highest bit. Each further plane holds the next bit, after the values have been stably
 partitioned by the bit before.
 """
 

@@ -21,7 +21,7 @@ def is_whitespace(data: np.ndarray) -> np.ndarray:
 
 
 def dictionary_of(data: np.ndarray, offsets: np.ndarray) -> pa.DictionaryArray:
-    """Byte strings as indices into the distinct ones. Hashes group them, and the bytes confirm it."""
+    """Byte strings as indices into the distinct ones. Hashes group them and bytes confirm it."""
     strings = pack_bytes(data, offsets)
     firsts, ranks = group_hashes(hash_spans(data, offsets[:-1], np.diff(offsets)))
     distinct = strings.take(firsts)
@@ -33,8 +33,8 @@ def dictionary_of(data: np.ndarray, offsets: np.ndarray) -> pa.DictionaryArray:
 class Words:
     """All words of the texts in one sequence.
 
-    Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``offsets[t]`` up to
-    ``offsets[t + 1]``. ``lower`` folds A-Z only.
+    Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``offsets[t]`` up
+    to ``offsets[t + 1]``. ``lower`` folds A-Z only.
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> None:

@@ -42,9 +42,8 @@ def _split_pages(pages: DataFrame) -> DataFrame:
     """``host``, the trimmed ``lines`` that aren't blank, and the rest of the ``row``."""
     lines = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n")
     trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_WHITESPACE)))
-    others = [pages[place] for place, name in enumerate(pages.columns) if name.lower() != "text"]
     return pages.select(
-        F.struct(*others).alias("row"),
+        F.struct("*").dropFields("text").alias("row"),
         host_of("url").alias("host"),
         F.array_remove(trimmed, "").alias("lines"),
     )
@@ -53,13 +52,14 @@ def _split_pages(pages: DataFrame) -> DataFrame:
 def _boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
     """Per host, the hashes of its ``boilerplate`` lines.
 
-    A host has fewer of them than its mean number of lines per page divided by ``max_share``, however
-    many pages it has. Counts are summed within each task before they are shuffled.
+    A host has fewer of them than its mean number of lines per page divided by ``max_share``,
+    however many pages it has. Counts are summed within each task before they are shuffled.
     """
     hosted = pages.where("host IS NOT NULL")
     totals = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
+    hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     repeated = (
-        hosted.selectExpr("host", "explode(array_distinct(transform(lines, l -> xxhash64(l)))) line")
+        hosted.select("host", F.explode(hashes).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("line_pages"))
         .where(F.col("line_pages") >= min_pages)
@@ -75,7 +75,7 @@ def _boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFram
 def drop_site_boilerplate(
     pages: DataFrame, max_share: float = 0.01, min_pages: int = 3
 ) -> DataFrame:
-    """Remove from ``text`` each line that over ``max_share`` of the pages of the ``url``'s host have.
+    """Drop each line of ``text`` that over ``max_share`` of the ``url``'s host's pages have.
 
     A line also needs ``min_pages`` pages, or a small site would lose everything. A share of exactly
     the limit stays. Lines are compared by a 64-bit hash after trimming and count once per page;

@@ -155,12 +155,12 @@ def mix_sources(
 ) -> DataFrame:
     """Each document once for each ``epoch`` (from 0) in which the mix draws it from its ``source``.
 
-    Sorting by ``mix_position``, which is between 0 and 1, gives a training order whose every stretch
-    has about the target weights. Columns of these two names are replaced.
+    Sorting by ``mix_position``, which is between 0 and 1, gives a training order whose every
+    stretch has about the target weights. Columns of these two names are replaced.
 
-    Documents are taken whole, so a source falls short of its quota by less than one of them, however
-    long that is. Null is a source of its own, and a size that is null or below 1 counts as 1.
-    Repeated rows are separate documents; rows with the same ``doc_id``, null included, are drawn
+    Documents are taken whole, so a source falls short of its quota by less than one of them,
+    however long that is. Null is a source of its own, and a size that is null or below 1 counts as
+    1. Repeated rows are separate documents; rows with the same ``doc_id``, null included, are drawn
     in the order of their sizes and texts. The same rows and seed always give the same mix.
     """
     row = F.col("row").withField("epoch", F.col("epoch"))

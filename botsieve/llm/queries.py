@@ -160,7 +160,8 @@ SITE_CONTENT_SQL = rf"""
             .regexp_extract_all('\S([^\n]*\S)?') AS lines
         FROM pages),
     seen AS (
-        SELECT host, count(*) OVER (PARTITION BY host) AS total, unnest(list_distinct(lines)) AS line
+        SELECT host, count(*) OVER (PARTITION BY host) AS total,
+            unnest(list_distinct(lines)) AS line
         FROM visible WHERE host <> ''),
     frequent AS (
         SELECT host, line FROM seen GROUP BY host, line, total

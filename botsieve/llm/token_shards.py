@@ -1,9 +1,9 @@
 """Store a corpus's token ids as wavelet matrices, which can be searched without being unpacked.
 
 A shard is one zstd-compressed Parquet file with one row: the ids and lengths of its documents and
-the bit planes of their tokens. Spark writes the files, so they can lie on any file system and a lost
-task leaves no half shard. The corpus is the shards in the order of ``part``, the range of document
-ids that one task wrote, and of ``part_start``, the tokens before the shard in that part.
+the bit planes of their tokens. Spark writes the files, so they can lie on any file system and a
+lost task leaves no half shard. The corpus is the shards in the order of ``part``, the range of
+document ids that one task wrote, and of ``part_start``, the tokens before the shard in that part.
 """
 
 from __future__ import annotations
@@ -118,7 +118,9 @@ class TokenShards:
         self._shards = located.withColumn("start", F.expr("before + part_start"))
 
     @staticmethod
-    def _scan(shards: DataFrame, read: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
+    def _scan(
+        shards: DataFrame, read: Callable[[_Shard], Iterator[dict]], schema: str
+    ) -> DataFrame:
         def read_shards(batches):
             for batch in batches:
                 for row in batch.to_pylist():
@@ -173,7 +175,7 @@ class TokenShards:
         return partial.groupBy("token_id").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token_id: int) -> DataFrame:
-        """``position``, ``doc_id`` and ``doc_position`` of each occurrence of a token, by select."""
+        """``position``, ``doc_id`` and ``doc_position`` of a token's occurrences, by select."""
 
         def read(shard: _Shard) -> Iterator[dict]:
             for places in shard.matrix.positions(token_id):

@@ -7,7 +7,8 @@ from tests.support import frame, rows
 def test_the_longest_text_stays_and_then_the_smallest_id(spark):
     long = prose(40_000, 1)
     data = [(1, "a b"), (2, "a\t\nb"), (3, " ab "), (None, "a  b"), (4, "a b"), (5, "AB")]
-    data += [(6, None), (7, ""), (8, "\x0b"), (9, "x"), (9, "x"), (10, long + "a"), (11, long + "b")]
+    data += [(6, None), (7, ""), (8, "\x0b"), (9, "x"), (9, "x")]
+    data += [(10, long + "a"), (11, long + "b")]
     assert rows(find_exact_copies(documents(spark, data))) == [
         (1, 2, 4, False, sha256("ab")),
         (2, 2, 4, True, sha256("ab")),

@@ -37,7 +37,8 @@ def test_removals_equal_those_of_counting_all_windows(spark, window):
 def test_layout_and_clashing_columns_are_kept(spark, configure):
     configure("spark.botsieve.broadcastLimitBytes", "0")
     schema = "doc_id bigint, text string, spans string, n_words string"
-    data = [(1, "  One\ta b c\nTwo\n\nEnd", "x", "old"), (2, "a  b c", None, ""), (3, " y ", "", "")]
+    data = [(1, "  One\ta b c\nTwo\n\nEnd", "x", "old")]
+    data += [(2, "a  b c", None, ""), (3, " y ", "", "")]
     cleaned = remove_repeated_passages(frame(spark, schema, data), window=3)
     assert rows(cleaned, "doc_id", "spans", "kept_text", "n_words", "n_removed") == [
         (1, "x", "  One\tTwo\n\nEnd", 6, 3),

@@ -34,7 +34,7 @@ def test_encoders_give_the_ids_of_the_library(kind, tokenizer_path, expected_ids
     assert [ids.tolist() for ids in found] == list(map(expected_ids, texts))
 
 
-def test_shards_give_back_and_search_what_was_written(spark, tmp_path, tokenizer_path, expected_ids):
+def test_shards_are_read_back_and_searched(spark, tmp_path, tokenizer_path, expected_ids):
     texts = [*ODD_TEXTS, prose(20_000, 0), *(prose(60, seed) for seed in range(1, 30))]
     data = [(None, "no id"), *enumerate(texts), (99, "twice"), (99, "twice")]
     docs = frame(spark, "doc_id bigint, text string, part int", [(*row, 7) for row in data[::-1]])
