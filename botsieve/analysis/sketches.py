@@ -19,6 +19,7 @@ ADDRESS_SKETCH_SCHEMA = "category_id bigint, hour_start bigint, event_count bigi
 _REGISTER_BITS = 14
 # With this many counters, a frequent-items sketch is off by less than 0.05% of its input.
 _TRACKED_ADDRESSES = 6_000
+_MERGE_GROUPS = 256
 
 
 def address_sketches(events: DataFrame) -> DataFrame:
@@ -80,13 +81,21 @@ def rule_measure_quantiles(
 def heavy_addresses(archive: DataFrame, one_in: int = 250) -> DataFrame:
     """The addresses estimated to send at least one in ``one_in`` of an hour's arriving rows.
 
-    Each task keeps a fixed number of counters per hour, and only these are shuffled.
+    Each task keeps a fixed number of counters per hour, and only these are shuffled. They are
+    merged in two levels, so that no task gets those of all others.
     """
-    leaders = f"approx_top_k(ip, {2 * one_in}, {max(_TRACKED_ADDRESSES, 24 * one_in)})"
+    counters = max(_TRACKED_ADDRESSES, 24 * one_in)
     return (
         archive.where("ip IS NOT NULL")
-        .groupBy(floor_to(arrival_seconds(), HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("hour_events"), F.expr(f"{leaders} AS leaders"))
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(floor_to(arrival_seconds(), HOUR).alias("hour_start"), "merge_group")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(ip, {counters}) AS sketch"))
+        .groupBy("hour_start")
+        .agg(
+            F.sum("n").alias("hour_events"),
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        )
+        .withColumn("leaders", F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})"))
         .selectExpr("hour_start", "hour_events", "inline(leaders) AS (ip, approx_events)")
         .where(f"approx_events * {one_in} >= hour_events")
         .select("hour_start", "ip", "hour_events", "approx_events")
