@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.clock import to_utc_date
+from botsieve.operators.joins import join_lookup
 from botsieve.operators.parsing import invalid_messages, unframe_lines, valid_events
 from botsieve.operators.verdicts import window_verdicts
 from botsieve.settings import DEFAULTS, Settings
@@ -17,25 +18,41 @@ _VERDICT_SCHEMA = """ip string, window_start bigint, event_date date, event_coun
 _QUARANTINE_SCHEMA = "file_name string, line_text string, reason string, bad_field string"
 
 
+class FileQuarantine(BatchTable):
+    """The invalid lines of each log file, as of the last run that read the file."""
+
+    def replace_files(self, messages: DataFrame) -> None:
+        # A row without a reason records that a file was read, even if all of it is valid by now.
+        files = messages.select("file_name").distinct()
+        rows = invalid_messages(messages).unionByName(files, allowMissingColumns=True)
+        # Few lines are invalid; without this, each input task would write a tiny file of them.
+        self.commit(self.next_batch_id(), rows.hint("rebalance"))
+
+    def read(self) -> DataFrame:
+        runs = self.read_batches(self.batch_ids())
+        read_files = runs.where("reason IS NULL").groupBy("file_name")
+        newest = read_files.agg(F.max("batch_id").alias("batch_id"))
+        lines = runs.where("reason IS NOT NULL")
+        return join_lookup(lines, newest, ["file_name", "batch_id"], "left_semi").drop("batch_id")
+
+
 class Backfill:
     """Judges whole folders of logs at once, so no event is late.
 
     ``verdicts`` is partitioned by the UTC date of the window. A run replaces the dates it has
-    events for, all together, and leaves the others alone. Its invalid lines become one batch of
-    ``quarantine``.
+    events for, all together, and leaves the others alone. In ``quarantine``, it replaces the
+    invalid lines of the files that it reads.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.verdicts = PartitionTable(spark, f"{folder}/verdicts", _VERDICT_SCHEMA, "event_date")
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
+        self.quarantine = FileQuarantine(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
         self._spark = spark
         self._settings = settings
 
     def run(self, logs: SpoolFolder) -> None:
         messages = unframe_lines(logs.read(self._spark))
-        # Few lines are invalid; without this, each input task would write a tiny file of them.
-        rejected = invalid_messages(messages).hint("rebalance")
-        self.quarantine.commit(self.quarantine.next_batch_id(), rejected)
+        self.quarantine.replace_files(messages)
         verdicts = window_verdicts(valid_events(messages), self._settings)
         self.verdicts.replace_partitions(
             verdicts.withColumn("event_date", to_utc_date(F.col("window_start")))

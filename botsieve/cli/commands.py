@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import inspect
 import logging
-import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -13,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.batch import publishing
 from botsieve.batch.backfill import Backfill
+from botsieve.batch.redrive import Redrive
 from botsieve.cli.options import (
+    AT,
     CONSOLE,
     DATA,
     JOB_FOLDER,
     ONCE,
+    SETTINGS_FILE,
     SPOOL,
     STRICT,
     Option,
+    endpoints_from,
+    instant_from,
     option,
     result_options,
     settings_from,
@@ -42,13 +46,12 @@ from botsieve.settings import DEFAULTS
 from botsieve.sinks.console import CONSOLE_ROWS
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.tables import SCHEMAS, read_events, read_table, stream_table
-from botsieve.sources.topics import group_positions
 from botsieve.streaming.alerts import EarlyAlerter
 from botsieve.streaming.arrival_detector import ArrivalTimeDetector
 from botsieve.streaming.event_detector import EventTimeDetector
 from botsieve.streaming.gate import RegistryGate
 from botsieve.streaming.ingest import start_ingest
-from botsieve.streaming.intake import Archiver
+from botsieve.streaming.intake import Intake
 from botsieve.streaming.late_events import LateEventCollector
 from botsieve.streaming.repeats import RepeatFilter
 from botsieve.streaming.runner import every
@@ -85,18 +88,18 @@ def _present(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-@_command(JOB_FOLDER, SPOOL, ONCE, topic_options)
+@_command(JOB_FOLDER, SPOOL, ONCE, topic_options, SETTINGS_FILE)
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Publish the lines of new log files as messages."""
     spool = SpoolFolder(options.spool)
     start_ingest(spark, spool, topic_from(options), options.folder, trigger_from(options)).wait()
 
 
-@_command(JOB_FOLDER, ONCE, STRICT, topic_options)
+@_command(JOB_FOLDER, ONCE, STRICT, topic_options, SETTINGS_FILE)
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Store the topic's messages as typed events."""
-    archiver = Archiver(spark, options.folder, strict=options.strict)
-    archiver.start(topic_from(options).read_stream(spark), trigger_from(options)).wait()
+    intake = Intake(spark, options.folder, strict=options.strict)
+    intake.start(topic_from(options).read_stream(spark), trigger_from(options)).wait()
 
 
 @_command(
@@ -104,7 +107,7 @@ def archive(spark: SparkSession, options: Namespace) -> None:
     ONCE,
     STRICT,
     switch("--wall-clock", "cut windows by the job's own clock"),
-    option("--commits", help="table of committed offsets to resume the group from"),
+    option("--commits", help="offset commits to resume the group from, such as <job>/commits"),
     store_options,
     topic_options,
     settings_options,
@@ -112,20 +115,20 @@ def archive(spark: SparkSession, options: Namespace) -> None:
 def detect_by_arrival(spark: SparkSession, options: Namespace) -> None:
     """Judge windows of arrival time and keep findings in two expiring sets."""
     settings = settings_from(options)
-    committed = None
+    commits = None
     if options.commits:
         commits = spark.read.schema(SCHEMAS["offset_commits"]).parquet(options.commits)
-        committed = group_positions(commits, options.group)
     detector = ArrivalTimeDetector(
         spark,
         options.folder,
         settings,
+        group_id=endpoints_from(options).group,
         wall_clock=options.wall_clock,
         strict=options.strict,
         store=store_from(options),
     )
     trigger = trigger_from(options, every(settings.batch_seconds))
-    detector.start(topic_from(options), trigger, committed).wait()
+    detector.start(topic_from(options), trigger, commits).wait()
 
 
 @_command(
@@ -159,24 +162,19 @@ def detect_by_event_time(spark: SparkSession, options: Namespace) -> None:
     job.wait()
 
 
-@_command(
-    JOB_FOLDER,
-    option("prefix", help="for example bot_ or stat_10.0."),
-    option("--at", type=int, metavar="EPOCH_SECOND", help="default: now"),
-    result_options,
-)
+@_command(JOB_FOLDER, option("prefix", help="for example bot_ or stat_10.0."), AT, result_options)
 def lookup(spark: SparkSession, options: Namespace) -> None:
     """Show the event-time detector's live entries under a key prefix."""
-    instant = int(time.time()) if options.at is None else options.at
+    instant = instant_from(options)
     entries = EventTimeDetector(spark, options.folder).registry.lookup(options.prefix, instant)
     _present(entries.orderBy("reg_key"), options)
 
 
-@_command(JOB_FOLDER, result_options, settings_options)
+@_command(JOB_FOLDER, AT, result_options, settings_options)
 def members(spark: SparkSession, options: Namespace) -> None:
     """Show what the arrival-time detector's two sets hold."""
-    held = ArrivalTimeDetector(spark, options.folder, settings_from(options)).members()
-    _present(held.orderBy("set_name", "summary"), options)
+    detector = ArrivalTimeDetector(spark, options.folder, settings_from(options))
+    _present(detector.members(instant_from(options)).orderBy("set_name", "summary"), options)
 
 
 @_command(
@@ -209,17 +207,27 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     Backfill(spark, options.folder, settings_from(options)).run(SpoolFolder(options.spool))
 
 
-@_command(DATA, topic_options)
+@_command(JOB_FOLDER, topic_options, SETTINGS_FILE)
+def redrive(spark: SparkSession, options: Namespace) -> None:
+    """Publish the messages in a job's quarantine that can be mended."""
+    quarantine = Intake(spark, options.folder).quarantine
+    Redrive(spark, f"{options.folder}/redrive", quarantine).run(topic_from(options))
+
+
+@_command(DATA, topic_options, SETTINGS_FILE)
 def republish(spark: SparkSession, options: Namespace) -> None:
     """Publish the archived events as messages again."""
     publishing.republish_events(read_events(spark, options.data), topic_from(options))
 
 
-@_command(DATA, partial(store_options, required=True), settings_options)
+@_command(DATA, store_options, settings_options)
 def load_store(spark: SparkSession, options: Namespace) -> None:
     """Fill an empty lookup store from the stored key writes and set adds."""
+    store = store_from(options)
+    if store is None:
+        raise SystemExit("name a store with --redis, --outbox or the settings file")
     keys, sets = (read_table(spark, options.data, name) for name in ("key_writes", "set_writes"))
-    publishing.load_store(keys, sets, store_from(options), settings_from(options))
+    publishing.load_store(keys, sets, store, settings_from(options))
 
 
 @_command(option("models", help="new folder for the models"), DATA, settings_options)
@@ -254,13 +262,19 @@ def score_windows(spark: SparkSession, options: Namespace) -> None:
 @_command(
     option("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s"),
     DATA,
+    option("--at", type=int, metavar="EPOCH_SECOND", help="the instant of a registry scan"),
     result_options,
     settings_options,
 )
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over the stored tables."""
     run = QUERIES[options.name]
-    if parameter := inspect.signature(run).parameters.get("settings"):
+    parameters = inspect.signature(run).parameters
+    if options.at is not None:
+        if "instant" not in parameters:
+            raise SystemExit(f"{options.name} takes no instant")
+        run = partial(run, instant=options.at)
+    if parameter := parameters.get("settings"):
         run = partial(run, settings=settings_from(options, parameter.default))
     elif settings_from(options) != DEFAULTS:
         raise SystemExit(f"{options.name} takes no detector settings")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import time
 from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable
 from dataclasses import fields, replace
 from typing import Any
 
-from botsieve.settings import DEFAULTS, RuleLimits, Settings
+from botsieve.settings import DEFAULTS, Endpoints, RuleLimits, Settings
 from botsieve.sinks.console import CONSOLE_ROWS
 from botsieve.sinks.store import OutboxStore, RedisStore, Store
 from botsieve.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -36,6 +37,8 @@ def switch(name: str, purpose: str) -> Option:
 JOB_FOLDER = option("folder", help="the job's own folder, for its checkpoints and outputs")
 DATA = option("data", help="folder of the stored tables")
 SPOOL = option("--spool", required=True, help="folder of log files")
+SETTINGS_FILE = option("--settings", metavar="FILE", help="TOML file; single options override it")
+AT = option("--at", type=int, metavar="EPOCH_SECOND", help="default: now")
 ONCE = switch("--once", "stop when the backlog is processed")
 STRICT = switch("--strict", "fail on an invalid message instead of setting it aside")
 CONSOLE = option(
@@ -59,7 +62,7 @@ def _limit(text: str) -> int | None:
 
 
 def settings_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--settings", metavar="FILE", help="TOML file; single options override it")
+    SETTINGS_FILE(parser)
     group = parser.add_argument_group("detector settings", argument_default=SUPPRESS)
     for flag, name in _DURATIONS.items():
         default = f"default: {getattr(DEFAULTS, name)}"
@@ -69,22 +72,33 @@ def settings_options(parser: ArgumentParser) -> None:
         group.add_argument(flag, dest=name, type=_limit, metavar="N|off", help=default)
 
 
+def _given(options: Namespace, kind: type) -> dict[str, Any]:
+    names = (item.name for item in fields(kind))
+    return {name: getattr(options, name) for name in names if name in options}
+
+
 def settings_from(options: Namespace, defaults: Settings = DEFAULTS) -> Settings:
     """The settings file, or else the defaults, overridden by single options."""
+    base = Settings.from_toml(options.settings) if options.settings else defaults
+    limits = replace(base.limits, **_given(options, RuleLimits))
+    return replace(base, **_given(options, Settings), limits=limits)
 
-    def given(kind: type) -> dict[str, int | None]:
-        names = (item.name for item in fields(kind))
-        return {name: getattr(options, name) for name in names if name in options}
 
-    base = Settings.from_toml(options.settings) if options.settings else defaults
-    return replace(base, **given(Settings), limits=replace(base.limits, **given(RuleLimits)))
+def endpoints_from(options: Namespace) -> Endpoints:
+    """The settings file's endpoints, or else the defaults, overridden by single options."""
+    base = Endpoints.from_toml(options.settings) if options.settings else Endpoints()
+    return replace(base, **_given(options, Endpoints))
+
+
+def instant_from(options: Namespace) -> int:
+    return int(time.time()) if options.at is None else options.at
 
 
 def topic_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("topic")
-    group.add_argument("--brokers", default=KafkaTopic.servers, help="default: %(default)s")
-    group.add_argument("--topic", default=KafkaTopic.name, help="default: %(default)s")
-    group.add_argument("--group", default="bot-logs-group-1", help="default: %(default)s")
+    for name in ("brokers", "topic", "group"):
+        default = f"default: {getattr(Endpoints, name)}"
+        group.add_argument(f"--{name}", default=SUPPRESS, help=default)
     group.add_argument("--partitions", type=int, default=1, help="how many the topic has at least")
     group.add_argument("--kafka-option", nargs=2, action="append", metavar=("KEY", "VALUE"))
     group.add_argument("--topic-folder", help="use this folder instead of a broker")
@@ -93,20 +107,21 @@ def topic_options(parser: ArgumentParser) -> None:
 def topic_from(options: Namespace, **kafka_defaults: str) -> Topic:
     if options.topic_folder:
         return FolderTopic(options.topic_folder)
-    connector = kafka_defaults | dict(options.kafka_option or [])
-    return KafkaTopic(options.brokers, options.topic, options.group, options.partitions, connector)
+    at, connector = endpoints_from(options), kafka_defaults | dict(options.kafka_option or [])
+    return KafkaTopic(at.brokers, at.topic, at.group, options.partitions, connector)
 
 
-def store_options(parser: ArgumentParser, required: bool = False) -> None:
-    group = parser.add_mutually_exclusive_group(required=required)
-    group.add_argument("--redis", metavar="URL", help="send the findings to this server")
+def store_options(parser: ArgumentParser) -> None:
+    group = parser.add_mutually_exclusive_group()
+    group.add_argument("--redis", metavar="URL", default=SUPPRESS, help="send the findings here")
     group.add_argument("--outbox", metavar="FOLDER", help="collect the store's commands here")
 
 
 def store_from(options: Namespace) -> Store | None:
-    if options.redis:
-        return RedisStore.at(options.redis)
-    return OutboxStore(options.outbox) if options.outbox else None
+    if options.outbox:
+        return OutboxStore(options.outbox)
+    url = endpoints_from(options).redis
+    return RedisStore.at(url) if url else None
 
 
 def trigger_from(options: Namespace, live: Trigger = BACK_TO_BACK) -> Trigger:

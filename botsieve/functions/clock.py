@@ -17,8 +17,7 @@ DAY = 86_400
 CALENDAR_START = -62_135_596_800
 CALENDAR_END = 253_402_300_799
 
-# A Spark timestamp holds a little more than this, which leaves room for the end of a window.
-CLOCK_END = 9_000_000_000_000
+LAST_SECOND = 2**63 - 1
 
 
 def floor_to(seconds: Column | str, step: int | Column) -> Column:
@@ -47,10 +46,6 @@ def to_utc_date(seconds: Column) -> Column:
     return F.when(seconds.between(CALENDAR_START, CALENDAR_END), F.date_from_unix_date(days))
 
 
-def watermark_clock(seconds: Column | str) -> Column:
-    """Epoch seconds as a timestamp that a watermark can follow.
-
-    Spark's watermark starts at the epoch and would drop earlier events as late, so they are held
-    at the epoch. Times too great for a timestamp are held at the other end.
-    """
-    return F.timestamp_seconds(F.least(F.greatest(seconds, F.lit(0)), F.lit(CLOCK_END)))
+def seconds_after(seconds: Column, duration: int | Column) -> Column:
+    """When a lifetime ends, or the last 64-bit second if it would outlast that."""
+    return F.coalesce(F.try_add(seconds, F.lit(duration)), F.lit(LAST_SECOND))

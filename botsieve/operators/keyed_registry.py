@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from botsieve.functions.clock import seconds_after
 from botsieve.functions.rules import any_of
 from botsieve.functions.summaries import (
     BOT_PREFIX,
@@ -36,7 +37,8 @@ def entries_for_verdicts(verdicts: DataFrame, settings: Settings) -> DataFrame:
     end = F.col("window_start") + settings.window_seconds
 
     def target(prefix: str, ttl: int) -> Column:
-        return F.struct(registry_key(prefix).alias("reg_key"), (end + ttl).alias("expires_at"))
+        expires_at = seconds_after(end, ttl).alias("expires_at")
+        return F.struct(registry_key(prefix).alias("reg_key"), expires_at)
 
     statistics = target(STATISTICS_PREFIX, settings.statistics_ttl)
     bot = target(BOT_PREFIX, settings.bot_ttl)
@@ -92,7 +94,8 @@ def accept_if_absent(contenders: DataFrame, held: DataFrame | None = None) -> Da
     A row stands for as many writes as its ``attempts`` says, or else for one.
 
     Whether a write is accepted depends on the last *accepted* one, which no window function can
-    express. The sorted rows are therefore streamed through Arrow, a batch at a time.
+    express. The sorted rows are therefore streamed through Arrow, a batch at a time, and the scan
+    leaps from each accepted write to the next.
     """
 
     def keep_accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,13 +103,16 @@ def accept_if_absent(contenders: DataFrame, held: DataFrame | None = None) -> Da
         for batch in batches:
             rows = pa.concat_batches([*unfinished, batch])
             keys = rows["reg_key"]
-            opens_key = [True, *pc.not_equal(keys[1:], keys[:-1]).to_numpy(False).tolist()]
-            starts = rows["written_at"].to_numpy().tolist()
-            ends = rows["expires_at"].to_numpy().tolist()
-            winners = []
-            for place, start in enumerate(starts):
-                if opens_key[place] or start >= ends[winners[-1]]:
-                    winners.append(place)
+            opens_key = np.append(True, pc.not_equal(keys[1:], keys[:-1]).to_numpy(False))
+            starts, ends = rows["written_at"].to_numpy(), rows["expires_at"].to_numpy()
+            # Ranking the times lets one sorted array hold the key and the time of every row.
+            times, key_base = np.unique(starts), opens_key.cumsum() * (len(rows) + 1)
+            places, expiries = (key_base + np.searchsorted(times, at) for at in (starts, ends))
+            first_after_expiry = np.searchsorted(places, expiries)
+            winners, place = [], 0
+            while place < len(rows):
+                winners.append(place)
+                place = max(first_after_expiry.item(place), place + 1)
             attempts = np.add.reduceat(rows["attempts"].to_numpy(), winners)
             accepted = rows.take(np.array(winners)).set_column(
                 rows.schema.get_field_index("attempts"), rows.field("attempts"), pa.array(attempts)

@@ -32,22 +32,38 @@ def parse_messages(records: DataFrame) -> DataFrame:
     return parsed.withColumnRenamed("type", "event_type")
 
 
+def _is_event(fail_on_invalid: bool) -> Column:
+    accepted = F.isnull("reason")
+    if not fail_on_invalid:
+        return accepted
+    complaint = F.expr(
+        "concat_ws(' ', 'invalid message:', reason, bad_field, try_validate_utf8(msg_value))"
+    )
+    return F.when(has_message() & ~accepted, F.raise_error(complaint)).otherwise(accepted)
+
+
 def valid_events(records: DataFrame, *, fail_on_invalid: bool = False) -> DataFrame:
     """The events of the valid messages, with the records' other columns.
 
     Empty messages are always skipped. Invalid ones are skipped too, for ``invalid_messages`` to
     pick up, unless ``fail_on_invalid`` asks for the job to stop at the first.
     """
-    accepted = F.isnull("reason")
-    if fail_on_invalid:
-        complaint = F.expr(
-            "concat_ws(' ', 'invalid message:', reason, bad_field, try_validate_utf8(msg_value))"
-        )
-        accepted = F.when(has_message() & ~accepted, F.raise_error(complaint)).otherwise(accepted)
-    events = parse_messages(records).where(accepted)
+    events = parse_messages(records).where(_is_event(fail_on_invalid))
     return events.drop("msg_value", "is_object", "reason", "bad_field")
 
 
+def checked_messages(records: DataFrame, *, fail_on_invalid: bool = False) -> DataFrame:
+    """All records, parsed, for jobs that want both the events and the invalid messages.
+
+    These are marked ``is_event`` and ``is_invalid``; an empty message is neither. Only an invalid
+    one keeps its ``msg_value``, so that the rows are cheap to cache.
+    """
+    is_invalid = has_message() & F.isnotnull("reason")
+    marks = {"is_event": _is_event(fail_on_invalid), "is_invalid": is_invalid}
+    checked = parse_messages(records).drop("is_object")
+    return checked.withColumns(marks | {"msg_value": F.when(is_invalid, F.col("msg_value"))})
+
+
 def invalid_messages(records: DataFrame) -> DataFrame:
     """The records whose message is neither empty nor valid, with ``reason`` and ``bad_field``."""
     plain = is_plain(F.col("msg_value").cast("string"), MESSAGE_FIELDS)

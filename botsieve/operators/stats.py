@@ -28,6 +28,12 @@ def count_events() -> list[Column]:
     ]
 
 
+def one_event() -> dict[str, Column]:
+    """The three counters of the event in the current row."""
+    counted = (F.lit(True), is_click(), ~is_click())
+    return {name: flag.cast("bigint") for name, flag in zip(COUNTERS, counted, strict=True)}
+
+
 def sum_counters() -> list[Column]:
     """The aggregates that add up rows which already carry the three counters."""
     return [F.expr(f"sum({name}) AS {name}") for name in COUNTERS]
@@ -75,13 +81,18 @@ def window_stats(
 
 
 def capped_window_stats(
-    events: DataFrame, window_seconds: int, category_limit: int, time: Column | str = "unix_time"
+    events: DataFrame,
+    window_seconds: int,
+    category_limit: int | None,
+    time: Column | str = "unix_time",
 ) -> DataFrame:
     """Like ``window_stats``, keeping only the ``category_limit + 1`` smallest categories.
 
     That is enough to decide the category rule, and the full set is never held in memory. The
-    counters stay exact.
+    counters stay exact, and without a limit so do the categories.
     """
+    if category_limit is None:
+        return window_stats(events, window_seconds, time)
     cells = (
         in_windows(events, window_seconds, time)
         .groupBy(*WINDOW_KEY, "category_id")
@@ -124,13 +135,16 @@ def merge_stats(partials: DataFrame) -> DataFrame:
     )
 
 
-def merge_stats_capped(partials: DataFrame, category_limit: int) -> DataFrame:
+def merge_stats_capped(partials: DataFrame, category_limit: int | None) -> DataFrame:
     """Merge like folding ``bounded_union`` over the partials in ``partial_id`` order.
 
     No fold is run. The set stops changing at the partial that takes the running union past the
     limit. If that partial is past the limit by itself, the result is its set; otherwise it is all
     categories seen up to there. Both follow from the first partial that names each category.
+    Without a limit, the set never stops growing.
     """
+    if category_limit is None:
+        return merge_stats(partials).drop("partial_count")
     marked = partials.withColumn("categories", as_set("categories")).withColumn(
         "oversized_id", F.expr(f"if(size(categories) > {category_limit}, partial_id, NULL)")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.clock import DAY
 from botsieve.functions.summaries import BOT_PREFIX, registry_key
+from botsieve.operators.keyed_registry import merge_writes
 from botsieve.operators.stats import WINDOW_COUNTS
 from botsieve.plans.sql_parts import (
     ARRIVAL_WINDOW,
@@ -21,12 +22,14 @@ from botsieve.plans.sql_parts import (
     watermarks,
 )
 from botsieve.settings import DEFAULTS, Settings
+from botsieve.sinks.store import StorePreview
 from botsieve.sources.replay import Replay
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.tables import read_table
-from botsieve.sources.topics import FolderTopic, group_positions, stored_topic
+from botsieve.sources.topics import FolderTopic, stored_topic
 from botsieve.streaming.arrival_detector import ArrivalTimeDetector
 from botsieve.streaming.event_detector import EventTimeDetector
+from botsieve.streaming.intake import Intake
 from botsieve.streaming.runner import UNTIL_CAUGHT_UP
 from botsieve.workspace import new_folder
 
@@ -67,13 +70,21 @@ FROM adds JOIN lives USING (set_name) WHERE written_at >= emptied_at
 """
 
 
+def _resumed_detector(
+    spark: SparkSession, data_dir: str, settings: Settings, group_id: str
+) -> ArrivalTimeDetector:
+    folder = new_folder(spark, "arrival-resume")
+    detector = ArrivalTimeDetector(spark, folder, settings, group_id=group_id)
+    commits = read_table(spark, data_dir, "offset_commits")
+    detector.start(stored_topic(spark, data_dir), UNTIL_CAUGHT_UP, commits).wait()
+    return detector
+
+
 def arrival_detector_resume(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, group_id: str = "detector"
 ) -> DataFrame:
     """Start the arrival-time detector at a consumer group's offsets and judge what is left."""
-    committed = group_positions(read_table(spark, data_dir, "offset_commits"), group_id)
-    detector = ArrivalTimeDetector(spark, new_folder(spark, "arrival-resume"), settings)
-    detector.start(stored_topic(spark, data_dir), UNTIL_CAUGHT_UP, committed).wait()
+    detector = _resumed_detector(spark, data_dir, settings, group_id)
     return detector.verdicts.read().select(*WINDOW_COUNTS, "is_bot")
 
 
@@ -89,6 +100,41 @@ SELECT * FROM capped
 """
 
 
+def commit_detector_offsets(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, group_id: str = "detector"
+) -> DataFrame:
+    """Resume the arrival-time detector and show how far its commits moved the group."""
+    detector = _resumed_detector(spark, data_dir, settings, group_id)
+    started = detector.start_positions.read().withColumnRenamed("next_offset", "start_offset")
+    partitions = read_table(spark, data_dir, "topic_records").select("partition_id").distinct()
+    return (
+        detector.commits.read()
+        .where(F.col("group_id") == group_id)
+        .groupBy("group_id", "partition_id")
+        .agg(
+            F.sum("records_read").alias("records_read"),
+            F.max_by("next_offset", "commit_id").alias("next_offset"),
+        )
+        .join(started, "partition_id")
+        .join(partitions, "partition_id")
+        .select("group_id", "partition_id", "start_offset", "records_read", "next_offset")
+    )
+
+
+COMMITTED_PROGRESS_SQL = """
+WITH committed AS (
+    SELECT partition_id, arg_max(next_offset, commit_id) AS next_offset
+    FROM offset_commits WHERE group_id = 'detector' GROUP BY partition_id
+)
+SELECT 'detector' AS group_id, partition_id,
+       coalesce(committed.next_offset, max(msg_offset) + 1) AS start_offset,
+       count(*) FILTER (msg_offset >= committed.next_offset) AS records_read,
+       greatest(committed.next_offset, max(msg_offset) + 1) AS next_offset
+FROM topic_records LEFT JOIN committed USING (partition_id)
+GROUP BY partition_id, committed.next_offset
+"""
+
+
 def wall_clock_detector(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -125,6 +171,66 @@ SELECT reg_key, written_at, summary, expires_at FROM accepted
 """
 
 
+def event_detector_latest_write(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the event-time detector so that each window replaces its keys, and list their values."""
+    folder = new_folder(spark, "latest-write-detector")
+    detector = EventTimeDetector(spark, folder, settings, replace_live=True)
+    detector.start(stored_topic(spark, data_dir).read_stream(spark), UNTIL_CAUGHT_UP).wait()
+    return detector.registry.history().drop("expires_at")
+
+
+REPLACED_VALUES_SQL = f"""
+WITH RECURSIVE {TOPIC_MESSAGES}, {_REGISTRY_OF_CLOSED_WINDOWS}
+SELECT reg_key, written_at, summary,
+       least(written_at + 600, lead(written_at) OVER (PARTITION BY reg_key ORDER BY written_at))
+           AS valid_to
+FROM writes
+"""
+
+
+def detect_into_shared_store(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Send the event-time detector's keys to a store that others use too, and show what it serves.
+
+    The store is taken as of the last event: the registry dump, with the key writes up to then.
+    """
+    folder = new_folder(spark, "shared-store")
+    records = stored_topic(spark, data_dir).read_stream(spark)
+    # The detector finds these events in its folder and doesn't parse the topic again.
+    intake = Intake(spark, folder)
+    intake.start(records, UNTIL_CAUGHT_UP).wait()
+    now = intake.events.read().selectExpr("max(unix_time)").first()[0]
+
+    writes = read_table(spark, data_dir, "key_writes").where(F.col("written_at") <= F.lit(now))
+    shared = merge_writes(read_table(spark, data_dir, "registry_snapshot"), writes)
+    origin = F.expr("if(write_id IS NULL, 'snapshot', 'key_writes')")
+    store = StorePreview(spark, f"{folder}/store", now, origin="detector")
+    store.entries.replace(shared.withColumn("origin", origin))
+
+    EventTimeDetector(spark, folder, settings, store=store).start(records, UNTIL_CAUGHT_UP).wait()
+    return store.live().select("reg_key", "origin", "seconds_left")
+
+
+SERVED_KEYS_SQL = f"""
+WITH {TOPIC_MESSAGES}, clock AS MATERIALIZED (SELECT max(unix_time) AS now FROM usable),
+unheld AS MATERIALIZED (
+    SELECT key_writes.* FROM key_writes LEFT JOIN registry_snapshot AS dump USING (reg_key)
+    WHERE written_at <= (FROM clock) AND (dump.reg_key IS NULL OR written_at >= dump.expires_at)
+),
+foreign_keys AS (WITH RECURSIVE {accepted_writes("unheld")} FROM accepted),
+offers AS (
+    SELECT reg_key, 'snapshot' AS origin, expires_at, 1 AS turn FROM registry_snapshot
+    UNION ALL SELECT reg_key, 'key_writes', expires_at, 2 FROM foreign_keys
+    UNION ALL SELECT reg_key, 'detector', expires_at, 3 FROM ({DETECTED_KEYS_SQL})
+)
+SELECT DISTINCT ON (reg_key) reg_key, origin, expires_at - (FROM clock) AS seconds_left
+FROM offers WHERE expires_at IS NULL OR expires_at > (FROM clock) ORDER BY reg_key, turn
+"""
+
+
 def log_files_to_bot_registry(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from botsieve.analysis.log_files import audit_files, resent_files
 from botsieve.analysis.topic_health import audit_partitions, consumer_lag, strict_halts
 from botsieve.batch.publishing import republish_events
+from botsieve.batch.redrive import Redrive
 from botsieve.operators.parsing import has_message, invalid_messages, parse_messages
 from botsieve.plans.sql_parts import EVENTS, LOG_MESSAGES, TOPIC_MESSAGES, UNFRAMED_LINE
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.sources.spool import SpoolFolder
-from botsieve.sources.tables import read_events, read_for_parsing, read_table
+from botsieve.sources.tables import read_events, read_table
 from botsieve.sources.topics import FolderTopic, stored_topic
 from botsieve.streaming.ingest import start_ingest
-from botsieve.streaming.intake import QUARANTINE_SCHEMA, Archiver
+from botsieve.streaming.intake import QUARANTINE_SCHEMA, Intake
 from botsieve.streaming.runner import UNTIL_CAUGHT_UP
 from botsieve.workspace import new_folder
 
@@ -33,7 +34,7 @@ PUBLISHED_LINES_SQL = f"SELECT file_name, {UNFRAMED_LINE} AS message FROM log_li
 
 def audit_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each log file's framing and count its valid, empty and broken lines."""
-    return audit_files(read_for_parsing(spark, data_dir, "log_lines"))
+    return audit_files(read_table(spark, data_dir, "log_lines"))
 
 
 FILE_AUDIT_SQL = f"""
@@ -69,9 +70,9 @@ FROM files QUALIFY file_name <> original_name
 
 def archive_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table of typed events, quarantining invalid messages."""
-    archiver = Archiver(spark, new_folder(spark, "archive"))
-    archiver.start(stored_topic(spark, data_dir).read_stream(spark), UNTIL_CAUGHT_UP).wait()
-    return archiver.events.read().drop("unix_time", "arrived_at")
+    intake = Intake(spark, new_folder(spark, "archive"))
+    intake.start(stored_topic(spark, data_dir).read_stream(spark), UNTIL_CAUGHT_UP).wait()
+    return intake.events.read().drop("unix_time", "arrived_at")
 
 
 ARCHIVED_EVENTS_SQL = f"""
@@ -86,7 +87,7 @@ FROM usable
 
 def parse_messages_nullable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each non-empty message into four nullable fields, keeping whatever is usable."""
-    messages = read_for_parsing(spark, data_dir, "topic_records").where(has_message())
+    messages = read_table(spark, data_dir, "topic_records").where(has_message())
     return parse_messages(messages).select(
         "partition_id", "msg_offset", "is_object", "unix_time", "category_id", "ip", "event_type"
     )
@@ -123,11 +124,15 @@ FROM halted GROUP BY ALL
 """
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the topic's invalid messages with their position, the reason and their bytes."""
+def _filled_quarantine(spark: SparkSession, data_dir: str) -> BatchTable:
     quarantine = BatchTable(spark, new_folder(spark, "quarantine"), QUARANTINE_SCHEMA)
     quarantine.commit(0, invalid_messages(read_table(spark, data_dir, "topic_records")))
-    return quarantine.read()
+    return quarantine
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the topic's invalid messages with their position, the reason and their bytes."""
+    return _filled_quarantine(spark, data_dir).read()
 
 
 QUARANTINED_MESSAGES_SQL = f"""
@@ -214,3 +219,11 @@ SELECT event_id,
                    'type', event_type)::VARCHAR AS message
 FROM usable
 """
+
+
+def redrive_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the invalid messages that still hold a whole event, publish them and list the events."""
+    folder = new_folder(spark, "redrive")
+    redrive = Redrive(spark, folder, _filled_quarantine(spark, data_dir))
+    redrive.run(FolderTopic(f"{folder}/topic"))
+    return redrive.recovered.read()

@@ -138,7 +138,7 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each event of an at-least-once stream exactly once."""
     repeat_filter = RepeatFilter(spark, new_folder(spark, "repeats"))
     repeat_filter.start(stream_table(spark, data_dir, "ad_events"), UNTIL_CAUGHT_UP).wait()
-    return repeat_filter.events.read()
+    return repeat_filter.events()
 
 
 DISTINCT_EVENTS_SQL = "SELECT DISTINCT ON (event_id) * FROM ad_events"

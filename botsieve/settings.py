@@ -1,4 +1,4 @@
-"""The knobs of the detector: windows, limits and lifetimes, all in seconds."""
+"""The knobs of the detector: windows, limits and lifetimes, all in seconds, and its endpoints."""
 
 from __future__ import annotations
 
@@ -9,6 +9,26 @@ from dataclasses import dataclass
 VISIT_PAUSE_SECONDS = 600
 
 
+def _read_toml(path: str) -> dict:
+    with open(path, "rb") as source:
+        return tomllib.load(source)
+
+
+@dataclass(frozen=True)
+class Endpoints:
+    """Where messages come from, and the URL of the store that findings go to, if any."""
+
+    brokers: str = "localhost:9092"
+    topic: str = "bot-logs"
+    group: str = "bot-logs-group-1"
+    redis: str | None = None
+
+    @classmethod
+    def from_toml(cls, path: str) -> Endpoints:
+        """Load the ``[endpoints]`` of a settings file."""
+        return cls(**_read_toml(path).get("endpoints", {}))
+
+
 @dataclass(frozen=True)
 class RuleLimits:
     """The greatest values per address and window that still pass as human.
@@ -28,9 +48,9 @@ class RuleLimits:
         return self.events is None or self.categories < self.events
 
     @property
-    def category_cap(self) -> int:
-        """The size past which a category set has nothing more to tell the rules."""
-        return max(self.categories or 0, 0)
+    def category_cap(self) -> int | None:
+        """The size past which a category set has decided its rule; none if the rule is off."""
+        return None if self.categories is None else max(self.categories, 0)
 
 
 @dataclass(frozen=True)
@@ -54,8 +74,8 @@ class Settings:
     @classmethod
     def from_toml(cls, path: str) -> Settings:
         """Load settings named like the fields; ``false`` under ``[limits]`` turns a rule off."""
-        with open(path, "rb") as source:
-            values = tomllib.load(source)
+        values = _read_toml(path)
+        values.pop("endpoints", None)
         limits = {
             rule: None if limit is False else limit
             for rule, limit in values.pop("limits", {}).items()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -68,6 +68,10 @@ class BatchTable:
         notes = (self.note(batch_id) for batch_id in reversed(self.batch_ids()))
         return next((note for note in notes if wanted.items() <= note.items()), {})
 
+    def has_received(self, sender: str | None, batch_id: int) -> bool:
+        """Whether a note says that this ``sender`` has ``sent`` this batch or a later one."""
+        return sender is not None and self.last_note_with(sender=sender).get("sent", -1) >= batch_id
+
     def commit(self, batch_id: int, rows: DataFrame | None, **note: Any) -> dict[str, Any]:
         """Store the rows as this batch unless it is stored already, and return its note.
 
@@ -110,6 +114,34 @@ class BatchTable:
                 found.append(batch_id)
         return found
 
+    def runs(self, pause: int, until: int | None = None) -> Iterator[list[int]]:
+        """The batches between pauses of at least this length in ``time``, from the newest back.
+
+        Batches without a row, or without one up to ``until``, are left out.
+        """
+        run, start = [], None
+        for batch_id in reversed(self.batch_ids()):
+            note = self.note(batch_id)
+            earliest = note.get("earliest")
+            if earliest is None or until is not None and earliest > until:
+                continue
+            if run and note["reach"] <= start - pause:
+                yield run
+                run = []
+            start = min(start, earliest) if run else earliest
+            run.append(batch_id)
+        if run:
+            yield run
+
+    def partitions(self, batch_id: int) -> list[str]:
+        """The partitions that a batch has rows for, as ``name=value``."""
+        return [name for name in self.folder.names(f"{_BATCH}{batch_id}") if "=" in name]
+
+    def read_partitions(self, wanted: Iterable[tuple[int, str]]) -> DataFrame:
+        """The rows that these batches stored in these partitions."""
+        names = [f"{_BATCH}{batch_id}/{partition}" for batch_id, partition in wanted]
+        return self._load(names).drop("batch_id")
+
     def read(self) -> DataFrame:
         """The table as it is now."""
         return self._load([""] if self.folder.exists() else []).drop("batch_id")
@@ -147,13 +179,8 @@ class PartitionTable(BatchTable):
         self.commit(self.next_batch_id(), rows)
 
     def read(self) -> DataFrame:
-        newest = {
-            partition: f"{_BATCH}{batch_id}/{partition}"
-            for batch_id in self.batch_ids()
-            for partition in self.folder.names(f"{_BATCH}{batch_id}")
-            if "=" in partition
-        }
-        return self._load(list(newest.values())).drop("batch_id")
+        newest = {name: number for number in self.batch_ids() for name in self.partitions(number)}
+        return self.read_partitions((number, name) for name, number in newest.items())
 
 
 class UpsertTable(BatchTable):

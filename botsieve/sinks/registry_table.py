@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.operators.keyed_registry import (
@@ -37,6 +37,11 @@ class RegistryLog(BatchTable):
             entries = accept_if_absent(entries, held=recent.where(F.col("expires_at") > earliest))
         self.commit(batch_id, entries)
 
+    def history(self) -> DataFrame:
+        """Each entry with ``valid_to``: its expiry, or its key's next entry if that came first."""
+        replaced_at = F.lead("written_at").over(Window.partitionBy("reg_key").orderBy("written_at"))
+        return self.read().withColumn("valid_to", F.least("expires_at", replaced_at))
+
     def lookup(self, prefix: str, instant: int) -> DataFrame:
         """The entries that are live at an epoch second and whose key starts with ``prefix``."""
         end = self.next_batch_id()

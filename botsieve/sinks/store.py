@@ -1,8 +1,9 @@
 """Deliver the registries to the key-value store that serves lookups.
 
 The tables are the source of truth, and the store receives what they decided. A *command* is a row
-of ``command`` (``SET`` or ``SADD``), ``store_key``, ``value`` and ``ttl_seconds``. Sending one
-twice does no harm, so tasks and batches may be retried.
+of ``command``, ``store_key``, ``value`` and ``ttl_seconds``. ``SETNX`` sets a key unless it is
+live, ``SET`` sets it anyway, ``SADD`` adds a member and renews its set, and ``SREM`` removes a
+member.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from itertools import batched
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from botsieve.sinks.batch_table import BatchTable
+from botsieve.sinks.batch_table import BatchTable, SnapshotTable
 
 COMMAND_SCHEMA = "command string, store_key string, value string, ttl_seconds bigint"
+# The Redis hash that holds the number of each sender's last batch.
+SENT_BATCHES_KEY = "botsieve:sent"
 
 
 def _commands(rows: DataFrame, command: str, key: str, ttl: Column) -> DataFrame:
@@ -25,9 +29,12 @@ def _commands(rows: DataFrame, command: str, key: str, ttl: Column) -> DataFrame
     )
 
 
-def key_commands(entries: DataFrame, ttl: Column) -> DataFrame:
-    """Commands that set each ``reg_key`` to its ``summary``; pass one entry per key."""
-    return _commands(entries, "SET", "reg_key", ttl)
+def key_commands(entries: DataFrame, ttl: Column, *, replace_live: bool = False) -> DataFrame:
+    """Commands that set each absent ``reg_key`` to its ``summary``; pass one entry per key.
+
+    Pinned entries and other detectors' live keys stay as they are, unless ``replace_live``.
+    """
+    return _commands(entries, "SET" if replace_live else "SETNX", "reg_key", ttl)
 
 
 def member_commands(members: DataFrame, ttl: Column) -> DataFrame:
@@ -35,9 +42,18 @@ def member_commands(members: DataFrame, ttl: Column) -> DataFrame:
     return _commands(members, "SADD", "set_name", ttl)
 
 
+def withdrawal_commands(members: DataFrame) -> DataFrame:
+    """Commands that remove each ``summary`` from its set."""
+    return _commands(members, "SREM", "set_name", F.lit(None))
+
+
 class Store(Protocol):
-    def send(self, commands: DataFrame) -> None:
-        """Carry out the commands, from the executors."""
+    def send(self, commands: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
+        """Carry out the commands, from the executors.
+
+        A streaming sender names itself and numbers its batches. One that was carried out before is
+        skipped, so that a replay restarts no lifetime.
+        """
 
 
 @dataclass(frozen=True)
@@ -64,7 +80,17 @@ class RedisStore:
 
         return cls(connect)
 
-    def send(self, commands: DataFrame) -> None:
+    def send(self, commands: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
+        if sender is None:
+            self._send_pipelined(commands)
+            return
+        with self.connect() as client:
+            last = client.hget(SENT_BATCHES_KEY, sender)
+            if last is None or int(last) < batch_id:
+                self._send_pipelined(commands)
+                client.hset(SENT_BATCHES_KEY, sender, batch_id)
+
+    def _send_pipelined(self, commands: DataFrame) -> None:
         connect, pipeline_size = self.connect, self.pipeline_size
 
         def send_partition(rows: Iterator[Row]) -> None:
@@ -73,11 +99,13 @@ class RedisStore:
                     pipeline = client.pipeline(transaction=False)
                     renewals = {}
                     for command, key, value, ttl in chunk:
-                        if command == "SET":
-                            pipeline.set(key, value, ex=ttl)
-                        else:
+                        if command == "SADD":
                             pipeline.sadd(key, value)
                             renewals[key] = ttl
+                        elif command == "SREM":
+                            pipeline.srem(key, value)
+                        else:
+                            pipeline.set(key, value, ex=ttl, nx=command == "SETNX")
                     for key, ttl in renewals.items():
                         pipeline.expire(key, ttl)
                     pipeline.execute()
@@ -93,9 +121,45 @@ class OutboxStore:
 
     path: str
 
-    def send(self, commands: DataFrame) -> None:
+    def send(self, commands: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
         table = BatchTable(commands.sparkSession, self.path, COMMAND_SCHEMA)
-        table.commit(table.next_batch_id(), commands)
+        if not table.has_received(sender, batch_id):
+            table.commit(table.next_batch_id(), commands, sender=sender, sent=batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return BatchTable(spark, self.path, COMMAND_SCHEMA).read()
+
+
+class StorePreview:
+    """A copy of a shared store's keys at the epoch second ``now``, to try a detector on.
+
+    It shows what the store would serve. Each entry has an ``origin``, and those that come by
+    ``send`` get the one given here. Sets are not kept.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, now: int | None, origin: str) -> None:
+        schema = "reg_key string, summary string, expires_at bigint, origin string"
+        self.entries = SnapshotTable(spark, path, schema)
+        self._now = F.lit(now).cast("bigint")
+        self._origin = origin
+
+    def live(self) -> DataFrame:
+        """The entries that are served, with their ``seconds_left``; pinned ones have null."""
+        live = self.entries.read().where(F.isnull("expires_at") | (F.col("expires_at") > self._now))
+        return live.withColumn("seconds_left", F.try_subtract("expires_at", self._now))
+
+    def send(self, commands: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
+        if self.entries.has_received(sender, batch_id):
+            return
+        offered = commands.where("command IN ('SET', 'SETNX')").select(
+            F.col("store_key").alias("reg_key"),
+            F.col("value").alias("summary"),
+            (self._now + F.col("ttl_seconds")).alias("expires_at"),
+            F.lit(self._origin).alias("origin"),
+            F.expr("if(command = 'SET', 1, -1) AS precedence"),
+        )
+        held = self.live().drop("seconds_left").withColumn("precedence", F.lit(0))
+        winner = F.max_by(F.struct("summary", "expires_at", "origin"), "precedence").alias("entry")
+        by_key = held.unionByName(offered).groupBy("reg_key")
+        merged = by_key.agg(winner).select("reg_key", "entry.*")
+        self.entries.commit(self.entries.next_batch_id(), merged, sender=sender, sent=batch_id)

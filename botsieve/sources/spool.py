@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from botsieve.sources.tables import FILES_OF_ANY_AGE
+
 _LINES_PER_PART = 250_000
 # Even if Spark escapes every one of them, this many characters fit a folder name.
 _LABEL_PIECE_LENGTH = 80
@@ -61,9 +63,7 @@ class SpoolFolder:
         reader = spark.readStream
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        # A file keeps its modification time when it is moved in; by default, Spark would skip
-        # one that is a week older than the newest.
-        return self._lines(reader.option("maxFileAge", "36500d"))
+        return self._lines(reader.options(**FILES_OF_ANY_AGE))
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.label_levels:

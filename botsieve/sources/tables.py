@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from botsieve.operators.events import usable_events
 from botsieve.workspace import Folder
 
-_SMALL_FILE_BYTES = 16 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 384 * 1024
+# A file keeps its modification time when it is moved in. By default, a stream would skip one that
+# is a week older than the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 SCHEMAS = {
     # Parsed but unvalidated events. Rows with the same event_id are copies.
@@ -75,24 +76,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     parent, _, name = path.rstrip("/").rpartition("/")
     pattern = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(pattern)
-
-
-def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a lone small file, which Spark would leave to one or two tasks.
-
-    The shuffle pays off only before costly work such as parsing. Larger inputs are left alone.
-    """
-    size = Folder(rows.sparkSession, path).file_size()
-    if size is None or size > _SMALL_FILE_BYTES:
-        return rows
-    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 else rows
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose every row is about to be parsed."""
-    return spread_small_file(read_table(spark, data_dir, name), table_path(data_dir, name))
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
+    return reader.parquet(pattern)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.operators.joins import join_lookup
+from botsieve.settings import Endpoints
 from botsieve.sinks.batch_table import BatchTable
-from botsieve.sources.tables import SCHEMAS, existing_table_path, spread_small_file, stream_parquet
+from botsieve.sources.tables import SCHEMAS, existing_table_path, stream_parquet
 from botsieve.workspace import Folder
 
 RECORD_SCHEMA = SCHEMAS["topic_records"]
@@ -34,7 +35,10 @@ _OFFSETS_PER_BATCH = 1 << 33
 
 class Topic(Protocol):
     def start_positions(self, committed: DataFrame) -> DataFrame:
-        """Complete a group's committed positions: any other partition starts at its end."""
+        """Complete a group's committed positions: any other partition starts at its end.
+
+        The offset is null where that end is known only once reading begins.
+        """
 
     def read_stream(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
         """The records, from the ``start`` positions on. A checkpoint takes precedence."""
@@ -52,8 +56,8 @@ class KafkaTopic:
     ``options`` go to the connector as they are, for security settings or rate limits.
     """
 
-    servers: str = "localhost:9092"
-    name: str = "bot-logs"
+    servers: str = Endpoints.brokers
+    name: str = Endpoints.topic
     group_id: str | None = None
     partition_count: int = 1
     options: dict[str, str] = field(default_factory=dict)
@@ -63,7 +67,7 @@ class KafkaTopic:
         partitions = committed.selectExpr(f"{highest} AS highest").selectExpr(
             "explode(sequence(0L, highest)) AS partition_id"
         )
-        return partitions.join(committed, "partition_id", "left").fillna(_LATEST, "next_offset")
+        return partitions.join(committed, "partition_id", "left")
 
     def read_stream(self, spark: SparkSession, start: DataFrame | None = None) -> DataFrame:
         options = {
@@ -74,7 +78,8 @@ class KafkaTopic:
         }
         if start is not None:
             # The connector takes its positions as an option: one number per partition.
-            offsets = {str(row.partition_id): row.next_offset for row in start.collect()}
+            positions = start.fillna(_LATEST, "next_offset").collect()
+            offsets = {str(row.partition_id): row.next_offset for row in positions}
             options["startingOffsets"] = json.dumps({self.name: offsets}, sort_keys=True)
         if self.group_id:
             options["groupIdPrefix"] = self.group_id
@@ -130,11 +135,11 @@ class FolderTopic:
                 .where("next_offset IS NULL OR msg_offset >= next_offset")
                 .drop("next_offset")
             )
-        return spread_small_file(records, self.path)
+        return records
 
     def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
         table = BatchTable(messages.sparkSession, self.path, _PUBLISHED_SCHEMA)
-        if sender is not None and table.last_note_with(sender=sender).get("sent", -1) >= batch_id:
+        if table.has_received(sender, batch_id):
             return
         place = table.next_batch_id()
         row_in_task = f"monotonically_increasing_id() % {_OFFSETS_PER_BATCH}"

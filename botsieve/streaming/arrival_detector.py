@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.clock import arrival_seconds, floor_to
 from botsieve.functions.summaries import BOT_SET, STATISTICS_SET, window_summary
-from botsieve.operators.parsing import invalid_messages, valid_events
-from botsieve.operators.set_registry import current_members, set_lifetime
-from botsieve.settings import DEFAULTS, Settings
-from botsieve.sinks.batch_table import BatchTable, UpsertTable
-from botsieve.sinks.store import Store, member_commands
+from botsieve.operators.parsing import checked_messages
+from botsieve.operators.set_registry import current_members, members_at
+from botsieve.settings import DEFAULTS, Endpoints, Settings
+from botsieve.sinks.batch_table import BatchTable
+from botsieve.sinks.offset_log import OffsetLog
+from botsieve.sinks.set_table import SetDelivery, SetLog
+from botsieve.sinks.store import Store
 from botsieve.sinks.verdict_table import VerdictTable
-from botsieve.sources.topics import Topic
+from botsieve.sources.topics import Topic, group_positions
 from botsieve.streaming.intake import QUARANTINE_SCHEMA
-from botsieve.streaming.runner import Job, Trigger, every, for_each_batch
-
-_POSITION_SCHEMA = "partition_id bigint, next_offset bigint"
+from botsieve.streaming.runner import Job, Trigger, cached, every, for_each_batch
 
 
 class ArrivalTimeDetector:
@@ -25,9 +27,12 @@ class ArrivalTimeDetector:
 
     Arrival is the broker's timestamp, or with ``wall_clock`` the batch interval in which the job
     itself received the message. The job keeps no state beside its tables: if a window spans
-    batches, each one merges its events into ``verdicts`` and replaces the window's ``set_adds``.
-    The result is the same wherever the batches are cut. A ``store`` is sent a window's summary
-    once the window is over.
+    batches, each one merges its events into ``verdicts`` and replaces the window's adds to
+    ``statistics`` and ``bots``. The result is the same wherever the batches are cut. After that,
+    the batch's positions are appended to ``commits`` under the ``group_id``.
+
+    A ``store`` is sent a window's summary when a later record arrives, when the job is idle and the
+    clock has passed the window's end, or when a run over a backlog ends.
     """
 
     def __init__(
@@ -36,102 +41,96 @@ class ArrivalTimeDetector:
         folder: str,
         settings: Settings = DEFAULTS,
         *,
+        group_id: str = Endpoints.group,
         wall_clock: bool = False,
         strict: bool = False,
         store: Store | None = None,
     ) -> None:
+        if wall_clock and settings.window_seconds % settings.batch_seconds:
+            raise ValueError("by the wall clock, the batch interval must divide the window")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.verdicts = VerdictTable(spark, f"{folder}/verdicts", settings, capped=True)
-        # A null summary withdraws a window's add after further events cleared the address.
-        self.set_adds = UpsertTable(
-            spark,
-            f"{folder}/sets",
-            "set_name string, ip string, written_at bigint, summary string",
-            ["set_name", "ip", "written_at"],
-            partition_by=["set_name"],
-            time="written_at",
-        )
-        self._start = BatchTable(spark, f"{folder}/start-positions", _POSITION_SCHEMA)
-        self._progress = UpsertTable(
-            spark, f"{folder}/positions", _POSITION_SCHEMA, ["partition_id"], compact_every=100
+        self.statistics = SetLog(spark, f"{folder}/sets", STATISTICS_SET, settings.statistics_ttl)
+        self.bots = SetLog(spark, f"{folder}/sets", BOT_SET, settings.bot_ttl)
+        self.commits = OffsetLog(spark, f"{folder}/commits", group_id)
+        self.start_positions = BatchTable(
+            spark, f"{folder}/start-positions", "partition_id bigint, next_offset bigint"
         )
         self._spark = spark
-        self._checkpoint = f"{folder}/checkpoint"
+        self._folder = folder
         self._settings = settings
         self._wall_clock = wall_clock
         self._strict = strict
         self._store = store
+        self._delivery: SetDelivery | None = None
+        self._last_batch = -1
 
     def start(
-        self, topic: Topic, trigger: Trigger | None = None, committed: DataFrame | None = None
+        self, topic: Topic, trigger: Trigger | None = None, commits: DataFrame | None = None
     ) -> Job:
         """Detect on a topic, by default once per batch interval.
 
-        ``committed`` holds the positions of a consumer group to take over from. They count only
-        on the first start; afterwards the job goes on from its own.
+        ``commits`` are offset commits from which to take over the group's positions. They count
+        only on the first start; afterwards the job goes on from its own.
         """
-        if committed is not None and not self.verdicts.has(0):
-            self._start.commit(0, topic.start_positions(committed))
-        start = self._start.read() if self._start.has(0) else None
-        records = topic.read_stream(self._spark, start).select(
-            "partition_id", "msg_offset", "msg_value", self._arrival().alias("arrival")
-        )
+        if commits is not None and not self.verdicts.has(0):
+            committed = group_positions(commits, self.commits.group_id)
+            self.start_positions.commit(0, topic.start_positions(committed))
+            self.commits.begin(commits, self.start_positions.read())
+        start = self.start_positions.read() if self.start_positions.has(0) else None
+        # A batch fires when an interval ends. Spark logs its time, so a replay has the same tick.
+        tick = floor_to(F.unix_seconds(F.current_timestamp()), self._settings.batch_seconds)
+        records = topic.read_stream(self._spark, start).drop("msg_key").withColumn("tick", tick)
+        checked = checked_messages(records, fail_on_invalid=self._strict)
+        if self._store:
+            sets, path = (self.statistics, self.bots), f"{self._folder}/deliveries"
+            self._delivery = SetDelivery(sets, path, self._store, self._settings)
+            self._last_batch = self.bots.next_batch_id() - 1
         trigger = trigger or every(self._settings.batch_seconds)
-        return for_each_batch(records, self._process, self._checkpoint, trigger)
-
-    def members(self) -> DataFrame:
-        """What the two sets hold just after their last add, and when each expires."""
-        return current_members(self.set_adds.read().where("summary IS NOT NULL"), self._settings)
+        job = for_each_batch(checked, cached(self._process), f"{self._folder}/checkpoint", trigger)
+        return Job(*job.queries, when_idle=self._flush) if self._store else job
 
-    def positions(self) -> DataFrame:
-        """Per partition, the first offset whose results aren't written yet."""
-        known = self._start.read().unionByName(self._progress.read())
-        return known.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset"))
+    def members(self, instant: int | None = None) -> DataFrame:
+        """What the two sets hold at an epoch second, or else just after their last add."""
+        adds = self.statistics.last_adds(instant).unionByName(self.bots.last_adds(instant))
+        if instant is None:
+            return current_members(adds, self._settings)
+        return members_at(adds, instant, self._settings)
 
-    def _arrival(self) -> Column:
+    def _arrival(self, last_tick: int | None) -> Column:
         if not self._wall_clock:
             return arrival_seconds()
-        # A batch fires when an interval ends and holds what came during it. Spark logs the
-        # batch's time, so a replay puts the messages into the same window.
-        return floor_to(F.unix_seconds(F.current_timestamp()), self._settings.batch_seconds) - 1
+        received = F.col("tick") - 1
+        if last_tick is None:
+            return received
+        # An overdue batch covers several intervals, and only the broker knows which brought what.
+        is_recent = arrival_seconds() >= last_tick - self._settings.batch_seconds
+        return F.least(F.when(is_recent, F.greatest(arrival_seconds(), F.lit(last_tick))), received)
 
     def _process(self, records: DataFrame, batch_id: int) -> None:
-        records.persist()
-        try:
-            earliest, latest = records.selectExpr("min(arrival)", "max(arrival)").first()
-            events = valid_events(records, fail_on_invalid=self._strict)
-            self.verdicts.merge_events(batch_id, events, "arrival", earliest)
-            self.quarantine.commit(batch_id, invalid_messages(records))
-            self.set_adds.upsert(batch_id, self._adds(self.verdicts.newest_in([batch_id])))
-            over_until = self._deliver(batch_id, latest)
-            read = records.groupBy("partition_id").agg(F.expr("max(msg_offset) + 1 AS next_offset"))
-            self._progress.upsert(batch_id, read, over_until=over_until)
-        finally:
-            records.unpersist()
-
-    def _adds(self, verdicts: DataFrame) -> DataFrame:
-        sets = f"""if(is_bot OR was_bot, array('{STATISTICS_SET}', '{BOT_SET}'),
-                      array('{STATISTICS_SET}'))"""
-        by_set = verdicts.withColumn("set_name", F.explode(F.expr(sets)))
-        return by_set.withColumn("summary", window_summary()).selectExpr(
-            "set_name",
-            "ip",
-            f"window_start + {self._settings.window_seconds} AS written_at",
-            f"if(is_bot OR set_name = '{STATISTICS_SET}', summary, NULL) AS summary",
-        )
-
-    def _deliver(self, batch_id: int, latest: int | None) -> int:
-        """Send the adds of the windows that are over, and return up to when they are."""
-        sent_until = self._progress.note(batch_id - 1).get("over_until", 0)
-        if latest is None:
-            return sent_until
-        over_until = max(sent_until, latest + 1 if self._wall_clock else latest)
-        if self._store:
-            waiting = self.set_adds.batches_since(sent_until + 1, before=batch_id)
-            due = self.set_adds.read_batches([batch_id, *waiting]).where(
-                f"""written_at <= {over_until}
-                    AND (written_at > {sent_until} OR batch_id = {batch_id})"""
-            )
-            adds = self.set_adds.newest(due).where("summary IS NOT NULL")
-            self._store.send(member_commands(adds, set_lifetime(self._settings)))
-        return over_until
+        last_tick = self.verdicts.note(batch_id - 1).get("tick")
+        timed = records.withColumn("arrival", self._arrival(last_tick))
+        span = timed.selectExpr("min(arrival)", "max(arrival)", "max(tick)")
+        earliest, latest, tick = span.first()
+        events = timed.where("is_event")
+        self.verdicts.merge_events(batch_id, events, "arrival", earliest, tick=tick or last_tick)
+        self.quarantine.commit(batch_id, records.where("is_invalid"))
+        self._add_to_sets(batch_id)
+        self._last_batch = batch_id
+        if self._delivery and latest is not None:
+            self._delivery.deliver(batch_id, tick if self._wall_clock else latest)
+        self.commits.advance(batch_id, records)
+
+    def _add_to_sets(self, batch_id: int) -> None:
+        end = F.col("window_start") + self._settings.window_seconds
+        judged = self.verdicts.newest_in([batch_id])
+        adds = judged.withColumns({"written_at": end, "summary": window_summary()})
+        self.statistics.add(batch_id, adds)
+        flagged = adds.where("is_bot OR was_bot")
+        self.bots.add(batch_id, flagged.withColumn("summary", F.expr("if(is_bot, summary, NULL)")))
+
+    def _flush(self, has_ended: bool) -> None:
+        batch_id = self._last_batch
+        last_end = self.statistics.note(batch_id).get("reach")
+        if last_end is not None and (has_ended or last_end <= time.time()):
+            self._delivery.deliver(batch_id, last_end)

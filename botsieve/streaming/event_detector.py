@@ -7,7 +7,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.operators.keyed_registry import entries_for_verdicts, last_entries
+from botsieve.operators.keyed_registry import entries_for_verdicts, last_entries, live_at
+from botsieve.session import running_query_id
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.sinks.console import show_batch
@@ -17,17 +18,19 @@ from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.topics import Topic
 from botsieve.streaming.ingest import start_ingest
 from botsieve.streaming.intake import Intake
-from botsieve.streaming.runner import BACK_TO_BACK, UNTIL_CAUGHT_UP, Job, Trigger, store_batch
-from botsieve.streaming.windows import LISTED_WINDOW_SCHEMA, WINDOW_SCHEMA, for_closed_windows
+from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger
+from botsieve.streaming.windows import LISTED_WINDOW_SCHEMA, WINDOW_SCHEMA
 
 
 class EventTimeDetector:
     """Judges each address's window once, when the watermark closes it.
 
     One aggregation feeds all outputs. A closed window is appended to ``windows``; at its end it
-    writes ``stat_<ip>`` and, if flagged, ``bot_<ip>`` to ``registry``. The accepted entries can
-    be sent on to a ``store``. With ``console_rows``, windows are also printed, and list their
-    categories.
+    writes ``stat_<ip>`` and, if flagged, ``bot_<ip>`` to ``registry``. With ``console_rows``,
+    windows are also printed, and list their categories.
+
+    A ``store`` is sent the accepted entries that are still live at the greatest event time so far,
+    with the lifetime they have left. Keys that are live there stay, unless ``replace_live``.
     """
 
     def __init__(
@@ -51,6 +54,7 @@ class EventTimeDetector:
         self._folder = folder
         self._settings = settings
         self._console_rows = console_rows
+        self._replace_live = replace_live
         self._store = store
 
     def start(
@@ -59,27 +63,22 @@ class EventTimeDetector:
         """Detect on a stream of records, stamping windows with ``run_date``, by default today."""
         stamp = F.lit((run_date or datetime.now(UTC).date()).isoformat()).cast("date")
 
-        def publish(closed: DataFrame, batch_id: int) -> None:
-            self._publish(closed.withColumn("run_date", stamp), batch_id)
-
-        def detect(events: DataFrame) -> Job:
-            checkpoint = f"{self._folder}/checkpoint"
-            return for_closed_windows(events, self._settings, publish, checkpoint, trigger)
+        def publish(closed: DataFrame, batch_id: int, now: int | None) -> None:
+            self._publish(closed.withColumn("run_date", stamp), batch_id, now)
 
-        return self.intake.start(records, trigger, detect)
+        return self.intake.start_with_windows(records, self._settings, publish, trigger)
 
     def start_with_ingest(
         self, spool: SpoolFolder, topic: Topic, trigger: Trigger = BACK_TO_BACK
     ) -> Job:
         """Run the whole chain: ingest a spool folder into a topic, and detect on that topic."""
         ingest = start_ingest(self._spark, spool, topic, f"{self._folder}/ingest", trigger)
-        if trigger == UNTIL_CAUGHT_UP:
-            # Detection takes what the topic holds when it starts, so ingest has to finish first.
-            ingest.wait()
-        return ingest.along_with(lambda: self.start(topic.read_stream(self._spark), trigger))
+        return ingest.followed_by(
+            lambda: self.start(topic.read_stream(self._spark), trigger), trigger
+        )
 
-    def _publish(self, closed: DataFrame, batch_id: int) -> None:
-        note = store_batch(self.windows, closed, batch_id)
+    def _publish(self, closed: DataFrame, batch_id: int, now: int | None) -> None:
+        note = self.windows.commit(batch_id, closed)
         show_batch(self.windows, batch_id, self._console_rows)
         if note["earliest"] is None:
             self.registry.commit(batch_id, None)
@@ -87,5 +86,6 @@ class EventTimeDetector:
         offered = entries_for_verdicts(self.windows.read_batches([batch_id]), self._settings)
         self.registry.write(batch_id, offered, note["earliest"])
         if self._store:
-            entries = last_entries(self.registry.read_batches([batch_id]))
-            self._store.send(key_commands(entries, F.expr("expires_at - written_at")))
+            live = live_at(last_entries(self.registry.read_batches([batch_id])), now)
+            commands = key_commands(live, F.col("seconds_left"), replace_live=self._replace_live)
+            self._store.send(commands, running_query_id(self._spark), batch_id)

@@ -1,57 +1,74 @@
-"""The front of every job on the topic: events go on, invalid messages go to quarantine."""
+"""The front of the jobs on the topic: events are stored, and invalid messages go to quarantine."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.clock import to_instant
-from botsieve.operators.parsing import invalid_messages, valid_events
+from botsieve.operators.parsing import checked_messages
+from botsieve.settings import Settings
 from botsieve.sinks.batch_table import BatchTable
-from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, append_to
+from botsieve.sources.tables import stream_parquet
+from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, cached, for_each_batch
+from botsieve.streaming.strays import ClosedHandler
+from botsieve.streaming.windows import for_closed_windows
+from botsieve.workspace import Folder
 
 QUARANTINE_SCHEMA = """partition_id bigint, msg_offset bigint, reason string, bad_field string,
     msg_value binary"""
+_EVENT_SCHEMA = """partition_id bigint, msg_offset bigint, event_time timestamp, unix_time bigint,
+    category_id bigint, ip string, event_type string, arrived_at timestamp"""
 
 
 class Intake:
-    """Keeps one bad message from stopping a stream, unless it is ``strict`` and meant to.
+    """Appends the topic's valid messages to ``events``, typed and with their position.
 
     Empty messages are dropped. Invalid ones are stored in ``quarantine`` with their position, the
-    reason and their bytes, by a query of their own that never holds up the events.
+    reason and their bytes, unless the intake is ``strict`` and meant to stop at them. Each message
+    is fetched and parsed once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, strict: bool = False) -> None:
+        self.events = BatchTable(spark, f"{folder}/events", _EVENT_SCHEMA)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-        self._checkpoint = f"{folder}/quarantine-checkpoint"
+        self._folder = Folder(spark, folder)
+        self._checkpoint = f"{folder}/intake-checkpoint"
         self._strict = strict
 
-    def start(self, records: DataFrame, trigger: Trigger, use: Callable[[DataFrame], Job]) -> Job:
-        """Start the job that ``use`` builds on the valid events, and the quarantine beside it."""
-        job = use(valid_events(records, fail_on_invalid=self._strict))
-        if self._strict:
-            return job
-        rejected = invalid_messages(records)
-        return job.along_with(
-            lambda: append_to(rejected, self.quarantine, self._checkpoint, trigger)
-        )
+    def start(self, records: DataFrame, trigger: Trigger = BACK_TO_BACK) -> Job:
+        checked = checked_messages(records.drop("msg_key"), fail_on_invalid=self._strict)
+        return for_each_batch(checked, cached(self._store), self._checkpoint, trigger)
 
+    def start_with_windows(
+        self, records: DataFrame, settings: Settings, handle: ClosedHandler, trigger: Trigger
+    ) -> Job:
+        """Start the intake, and behind it a query that runs ``handle`` on the closed windows.
 
-class Archiver:
-    """Appends the topic's valid messages to ``events``, typed and with their position."""
+        That query lists ``events`` before each batch, so what it is done with moves on to
+        ``judged-events``: whatever was there during one batch is read by the next, and that one is
+        committed when a third runs. The newest stays, for the intake to recognise its replay.
+        """
+        listings: deque[set[int]] = deque(maxlen=3)
 
-    def __init__(self, spark: SparkSession, folder: str, *, strict: bool = False) -> None:
-        schema = """partition_id bigint, msg_offset bigint, event_time timestamp, unix_time bigint,
-            category_id bigint, ip string, event_type string, arrived_at timestamp"""
-        self.intake = Intake(spark, folder, strict=strict)
-        self.events = BatchTable(spark, f"{folder}/events", schema)
-        self._checkpoint = f"{folder}/checkpoint"
+        def handle_and_retire(closed: DataFrame, batch_id: int, now: int | None) -> None:
+            handle(closed, batch_id, now)
+            listings.append(set(self.events.batch_ids()[:-1]))
+            if len(listings) == listings.maxlen:
+                for name in (f"batch_id={done}" for done in listings[0] & listings[-1]):
+                    self._folder.rename(f"events/{name}", f"judged-events/{name}")
 
-    def start(self, records: DataFrame, trigger: Trigger = BACK_TO_BACK) -> Job:
-        def archive(events: DataFrame) -> Job:
-            timed = events.withColumn("event_time", to_instant(F.col("unix_time")))
-            return append_to(timed, self.events, self._checkpoint, trigger)
+        def start_windows() -> Job:
+            events = stream_parquet(records.sparkSession, self.events.folder.path, _EVENT_SCHEMA)
+            checkpoint = f"{self._folder.path}/checkpoint"
+            return for_closed_windows(events, settings, handle_and_retire, checkpoint, trigger)
+
+        self._folder.make("judged-events")
+        return self.start(records, trigger).followed_by(start_windows, trigger)
 
-        return self.intake.start(records, trigger, archive)
+    def _store(self, checked: DataFrame, batch_id: int) -> None:
+        events = checked.where("is_event").withColumn("event_time", to_instant(F.col("unix_time")))
+        self.events.commit(batch_id, events)
+        self.quarantine.commit(batch_id, checked.where("is_invalid"))

@@ -5,35 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsieve.functions.clock import HOUR, floor_to
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.sources.tables import SCHEMAS
 from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, for_each_batch
+from botsieve.workspace import Folder
 
 _ARRIVAL = "unix_seconds(arrived_at)"
 
 
 class RepeatFilter:
-    """Appends each ``event_id`` to ``events`` once. Copies must be equal in all columns.
+    """Stores each ``event_id`` once. Copies must be equal in all columns.
 
-    A copy keeps its ``arrived_at``, so a batch is compared only with the stored events of its own
-    span of arrival time. That bounds the work on an endless stream without a watermark, which
-    would drop a straggler even if it was new. Copies within a batch collapse before the shuffle.
+    A copy keeps its ``arrived_at``, so the table is partitioned by hour of arrival and a batch is
+    compared only with the hours that it holds. That bounds the work on an endless stream without a
+    watermark, which would drop a straggler even if it was new. Copies within a batch collapse
+    before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.events = BatchTable(spark, f"{folder}/events", SCHEMAS["ad_events"], time=_ARRIVAL)
+        schema = f"{SCHEMAS['ad_events']}, hour bigint"
+        self.table = BatchTable(
+            spark, f"{folder}/events", schema, partition_by=["hour"], time=_ARRIVAL
+        )
+        # Lists the batches of each hour as "hour=<start>/<batch id>_<its last arrival>".
+        self._index = Folder(spark, f"{folder}/batches-by-hour")
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(self, events: DataFrame, trigger: Trigger = BACK_TO_BACK) -> Job:
-        return for_each_batch(events, self._append_new, self._checkpoint, trigger)
+        hourly = events.withColumn("hour", floor_to(F.expr(_ARRIVAL), HOUR))
+        return for_each_batch(hourly, self._append_new, self._checkpoint, trigger)
+
+    def events(self) -> DataFrame:
+        return self.table.read().drop("hour")
 
     def _append_new(self, events: DataFrame, batch_id: int) -> None:
         new = events.distinct()
         if batch_id > 0:
-            new = new.join(self._stored_alongside(events, batch_id), "event_id", "left_anti")
-        self.events.commit(batch_id, new)
-
-    def _stored_alongside(self, events: DataFrame, batch_id: int) -> DataFrame:
-        first, last = events.selectExpr(f"min({_ARRIVAL})", f"max({_ARRIVAL})").first()
-        overlapping = [] if first is None else self.events.batches_since(first, before=batch_id)
-        return self.events.read_batches(overlapping).where(F.expr(_ARRIVAL).between(first, last))
+            new = new.join(self._stored_alongside(events), "event_id", "left_anti")
+        note = self.table.commit(batch_id, new)
+        for partition in self.table.partitions(batch_id):
+            self._index.make(f"{partition}/{batch_id}_{note['latest']}")
+
+    def _stored_alongside(self, events: DataFrame) -> DataFrame:
+        overlapping = []
+        for hour, first in events.groupBy("hour").agg(F.expr(f"min({_ARRIVAL})")).collect():
+            for entry in self._index.names(f"hour={hour}"):
+                batch_id, latest = map(int, entry.split("_"))
+                if latest >= first:
+                    overlapping.append((batch_id, f"hour={hour}"))
+        return self.table.read_partitions(overlapping)

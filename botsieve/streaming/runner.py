@@ -5,7 +5,6 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,14 +51,29 @@ def every(seconds: int) -> Trigger:
     return {"processingTime": f"{seconds} seconds"}
 
 
+def _found_no_input(query: StreamingQuery) -> bool:
+    status = query.status
+    return not (status["isDataAvailable"] or status["isTriggerActive"])
+
+
 class Job:
-    """Streaming queries that run, fail and stop together. As a context manager it stops on exit."""
+    """Streaming queries that run, fail and stop together. As a context manager it stops on exit.
+
+    Spark runs no batch while there is no input. What is due all the same belongs in ``when_idle``,
+    which ``catch_up`` and ``wait`` call with whether the job has ended.
+    """
 
-    def __init__(self, *queries: StreamingQuery) -> None:
+    def __init__(
+        self, *queries: StreamingQuery, when_idle: Callable[[bool], None] | None = None
+    ) -> None:
         self.queries = queries
+        self._when_idle = when_idle
 
-    def along_with(self, start: Callable[[], Job]) -> Job:
-        """Start further queries and join them to these; if they can't start, stop these."""
+    def followed_by(self, start: Callable[[], Job], trigger: Trigger) -> Job:
+        """Start queries that read what these write; if they can't start, stop these."""
+        if trigger == UNTIL_CAUGHT_UP:
+            # They take what is there when they start, so these have to finish first.
+            self.wait()
         try:
             return Job(*self.queries, *start().queries)
         except BaseException:
@@ -70,6 +84,8 @@ class Job:
         """Block until all input that is there now has been processed; the job keeps running."""
         for query in self.queries:
             query.processAllAvailable()
+        if self._when_idle:
+            self._when_idle(False)
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise."""
@@ -77,6 +93,8 @@ class Job:
             running = list(self.queries)
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+                if self._when_idle and all(map(_found_no_input, running)):
+                    self._when_idle(not running)
 
     def stop(self) -> None:
         for query in self.queries:
@@ -140,12 +158,14 @@ def consume_if_stored(batch: DataFrame, batch_id: int, table: BatchTable) -> Non
         batch.write.format("noop").mode("append").save()
 
 
-def store_batch(table: BatchTable, batch: DataFrame, batch_id: int) -> dict[str, Any]:
-    """Append a micro-batch to a table unless it is a replay, and return the batch's note."""
-    consume_if_stored(batch, batch_id, table)
-    return table.commit(batch_id, batch)
+def cached(handle: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    """Compute each micro-batch once for a handler that reads it several times."""
 
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-def append_to(stream: DataFrame, table: BatchTable, checkpoint: str, trigger: Trigger) -> Job:
-    """Append a stream's rows to a table, each exactly once."""
-    return for_each_batch(stream, partial(store_batch, table), checkpoint, trigger)
+    return handle_cached

@@ -8,8 +8,7 @@ from botsieve.learning.scoring import WindowModel
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.streaming.intake import Intake
-from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, store_batch
-from botsieve.streaming.windows import for_closed_windows
+from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger
 
 _SCHEMA = """ip string, window_start bigint, event_count bigint, click_count bigint,
     category_count bigint, bot_score double"""
@@ -24,16 +23,12 @@ class WindowScorer:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.intake = Intake(spark, folder)
         self.scores = BatchTable(spark, f"{folder}/scores", _SCHEMA)
-        self._checkpoint = f"{folder}/checkpoint"
         self._settings = settings
 
     def start(self, records: DataFrame, model_path: str, trigger: Trigger = BACK_TO_BACK) -> Job:
         model = WindowModel.load(model_path)
 
-        def store(closed: DataFrame, batch_id: int) -> None:
-            store_batch(self.scores, model.score(closed), batch_id)
+        def store(closed: DataFrame, batch_id: int, now: int | None) -> None:
+            self.scores.commit(batch_id, model.score(closed))
 
-        def score(events: DataFrame) -> Job:
-            return for_closed_windows(events, self._settings, store, self._checkpoint, trigger)
-
-        return self.intake.start(records, trigger, score)
+        return self.intake.start_with_windows(records, self._settings, store, trigger)

@@ -1,44 +1,95 @@
-"""The detector's statistics over whole visits instead of fixed windows."""
+"""The detector's statistics over whole visits instead of fixed windows.
+
+Each task merges its events into visits before the shuffle, and an open visit keeps just its
+counters and distinct categories.
+
+A visit may cross the edge of the ordinary times (see ``strays``). Each ordinary event near the edge
+therefore leaves an ``awaited`` of 1 among the strays, and the part that Spark emits cancels these.
+Until then, the stray part of the visit stays open.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.categories import set_size
-from botsieve.functions.clock import CLOCK_END
-from botsieve.operators.stats import count_events
+from botsieve.functions.clock import floor_to
+from botsieve.operators.stats import COUNTERS, count_events, one_event
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable
-from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, append_to
-from botsieve.streaming.windows import COUNTS_SCHEMA, with_watermark
+from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger
+from botsieve.streaming.strays import clock_seconds, for_closed_rows, is_ordinary, with_watermark
+from botsieve.streaming.windows import COUNTS_SCHEMA
 
 
-def closed_sessions(
-    events: DataFrame, pause_seconds: int, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Statistics per address and visit, once the watermark has passed the pause that ends it.
-
-    Only a pause longer than ``pause_seconds`` ends a visit. Each task merges its events into
-    visits before the shuffle, and an open visit keeps just its counters and distinct categories.
-    """
-    # Sessions go by distances alone. With 1970 in the middle of the clock, earlier ones stay apart.
-    seconds = F.expr(f"coalesce(try_add(unix_time, {CLOCK_END // 2}), unix_time)")
+def _ordinary_visits(events: DataFrame, pause: int, settings: Settings) -> DataFrame:
     return (
-        with_watermark(events, seconds, settings)
-        .groupBy("ip", F.session_window("clock", f"{pause_seconds} seconds"))
+        with_watermark(events, settings)
+        .where(is_ordinary(clock_seconds("clock")))
+        .groupBy("ip", F.session_window("clock", f"{pause} seconds"))
         .agg(
             F.min("unix_time").alias("first_time"),
             F.max("unix_time").alias("last_time"),
             *count_events(),
-            set_size(F.collect_set("category_id")).alias("category_count"),
+            F.collect_set("category_id").alias("categories"),
+            (-F.count_if(~is_ordinary(F.col("unix_time"), pause))).alias("awaited"),
         )
+        .withColumn("is_stray", F.col("awaited") != 0)
         .drop("session_window")
     )
 
 
+def _stray_events(events: DataFrame, pause: int) -> DataFrame:
+    time = F.col("unix_time")
+    is_own = ~is_ordinary(time)
+    return events.where(~is_ordinary(time, pause)).select(
+        "ip",
+        time,
+        time.alias("first_time"),
+        time.alias("last_time"),
+        *(F.when(is_own, count).alias(name) for name, count in one_event().items()),
+        F.when(is_own, F.array("category_id")).alias("categories"),
+        (~is_own).cast("bigint").alias("awaited"),
+        F.try_add(time, F.lit(pause)).alias("closes_at"),
+    )
+
+
+def _united(parts: DataFrame) -> DataFrame:
+    """One row for the parts of each ``ip`` and ``run``."""
+    sums = (f"sum(if(place > 0, 0, {name})) AS {name}" for name in (*COUNTERS, "awaited"))
+    return (
+        parts.selectExpr("*", "posexplode_outer(categories) AS (place, category_id)")
+        .groupBy("ip", "run")
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            *map(F.expr, sums),
+            F.collect_set("category_id").alias("categories"),
+        )
+        .drop("run")
+    )
+
+
+def _stray_visits(parts: DataFrame, pause: int) -> DataFrame:
+    """Parts that begin within one aligned pause belong together, so only such runs are ordered."""
+    runs = _united(parts.withColumn("run", floor_to("first_time", pause)))
+    in_order = Window.partitionBy("ip").orderBy("first_time")
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.try_subtract("first_time", reached) <= pause
+    marked = runs.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_time")))
+    visits = _united(marked.withColumn("run", F.max("opens_at").over(in_order)))
+    closes_at = F.when(F.col("awaited") == 0, F.try_add("last_time", F.lit(pause)))
+    return visits.withColumn("closes_at", closes_at)
+
+
 class SessionRecorder:
-    """Appends each address's visit to ``sessions`` when it has ended."""
+    """Appends each visit to ``sessions`` once the watermark has passed the pause after it.
+
+    Only a pause longer than ``pause_seconds`` ends a visit.
+    """
 
     def __init__(
         self,
@@ -51,8 +102,18 @@ class SessionRecorder:
         self.sessions = BatchTable(spark, f"{folder}/sessions", schema)
         self._checkpoint = f"{folder}/checkpoint"
         self._settings = settings
-        self._pause_seconds = pause_seconds
+        self._pause = pause_seconds
 
     def start(self, events: DataFrame, trigger: Trigger = BACK_TO_BACK) -> Job:
-        sessions = closed_sessions(events, self._pause_seconds, self._settings)
-        return append_to(sessions, self.sessions, self._checkpoint, trigger)
+        return for_closed_rows(
+            _ordinary_visits(events, self._pause, self._settings),
+            _stray_events(events, self._pause),
+            partial(_stray_visits, pause=self._pause),
+            self._store,
+            self._settings,
+            self._checkpoint,
+            trigger,
+        )
+
+    def _store(self, visits: DataFrame, batch_id: int, now: int | None) -> None:
+        self.sessions.commit(batch_id, visits.withColumn("category_count", set_size("categories")))

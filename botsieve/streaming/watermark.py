@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.functions.clock import LAST_SECOND
 from botsieve.settings import Settings
 from botsieve.sinks.batch_table import BatchTable
 
@@ -26,6 +27,12 @@ class Watermark:
     def before(cls, batch_id: int, table: BatchTable, settings: Settings) -> Watermark:
         return cls(table.note(batch_id - 1).get("watermark"), settings)
 
+    @classmethod
+    def at(cls, latest_time: int | None, settings: Settings) -> Watermark:
+        """The watermark once an event time has been seen."""
+        seconds = None if latest_time is None else latest_time - settings.watermark_seconds
+        return cls(None if seconds is None or seconds < -LAST_SECOND else seconds, settings)
+
     def advanced_by(self, events: DataFrame) -> Watermark:
         reached = F.try_subtract(F.max("unix_time"), F.lit(self.settings.watermark_seconds))
         seconds = events.select(F.greatest(reached, self.column())).first()[0]
@@ -34,6 +41,10 @@ class Watermark:
     def column(self) -> Column:
         return F.lit(self.seconds).cast("bigint")
 
+    def has_passed(self, seconds: str) -> Column:
+        """Whether a time is at or before the watermark; a null never is."""
+        return F.coalesce(F.col(seconds) <= self.column(), F.lit(False))
+
     def has_closed(self) -> Column:
         """Whether the window at ``window_start`` ends at or before the watermark."""
         if self.seconds is None:

@@ -6,23 +6,28 @@ for it.
 
 The state is one row of counters per address, window and category, called a *cell*. No row grows
 with the traffic, and the cells of a busy address spread over all partitions. A window's cells
-close in the same batch and are added up there.
+close in the same batch and are added up there. Any 64-bit time works; see ``strays``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.clock import watermark_clock
 from botsieve.functions.rules import is_bot
-from botsieve.operators.stats import collect_categories, count_events, sum_counters
+from botsieve.operators.stats import collect_categories, count_events, one_event, sum_counters
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.sinks.console import show_batch
-from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger, for_each_batch, store_batch
+from botsieve.streaming.runner import BACK_TO_BACK, Job, Trigger
+from botsieve.streaming.strays import (
+    CLOCK_SHIFT,
+    ClosedHandler,
+    clock_seconds,
+    for_closed_rows,
+    is_ordinary,
+    with_watermark,
+)
 
 COUNTS_SCHEMA = "event_count bigint, click_count bigint, view_count bigint, category_count bigint"
 WINDOW_SCHEMA = f"""ip string, window_start bigint, window_end bigint, {COUNTS_SCHEMA},
@@ -30,24 +35,43 @@ WINDOW_SCHEMA = f"""ip string, window_start bigint, window_end bigint, {COUNTS_S
 LISTED_WINDOW_SCHEMA = f"{WINDOW_SCHEMA}, categories array<bigint>"
 
 
-def with_watermark(events: DataFrame, seconds: Column | str, settings: Settings) -> DataFrame:
-    """Add the timestamp ``clock`` and have the watermark follow it."""
-    delay = f"{settings.watermark_seconds} seconds"
-    return events.withColumn("clock", watermark_clock(seconds)).withWatermark("clock", delay)
+def _ordinary_cells(events: DataFrame, settings: Settings, slide: int) -> DataFrame:
+    durations = (settings.window_seconds, slide, CLOCK_SHIFT % slide)
+    start = clock_seconds("window.start")
+    return (
+        with_watermark(events, settings)
+        .withColumn("window", F.window("clock", *(f"{seconds} seconds" for seconds in durations)))
+        .where(is_ordinary(start))
+        .groupBy("window", "ip", "category_id")
+        .agg(*count_events())
+        .withColumns({"window_start": start, "is_stray": F.lit(False)})
+        .drop("window")
+    )
 
 
-def _closed_cells(events: DataFrame, settings: Settings, slide_seconds: int) -> DataFrame:
-    length = settings.window_seconds
-    # Equal to the start of Spark's window, except for the times that the clock had to hold back.
-    start = f"try_subtract(unix_time, pmod(unix_time - unix_seconds(window.start), {length}))"
+def _stray_cells(events: DataFrame, length: int, slide: int) -> DataFrame:
+    """A cell for each event and window. A start below the 64-bit range is null."""
+    depth = f"pmod(unix_time, {slide})"
+    depths = f"filter(sequence({depth}, {depth} + {length}, {slide}), depth -> depth < {length})"
     return (
-        with_watermark(events, "unix_time", settings)
-        .withColumn("window", F.window("clock", f"{length} seconds", f"{slide_seconds} seconds"))
-        .groupBy(F.expr(start).alias("window_start"), "window", "ip", "category_id")
-        .agg(*count_events())
+        events.where(~is_ordinary(F.col("unix_time"), length))
+        .withColumn("depth", F.explode(F.expr(depths)))
+        .select(
+            F.expr("try_subtract(unix_time, depth) AS window_start"),
+            F.expr(f"try_add(unix_time, {length} - depth) AS closes_at"),
+            "unix_time",
+            "ip",
+            "category_id",
+            *(count.alias(name) for name, count in one_event().items()),
+        )
+        .where(F.isnull("window_start") | ~is_ordinary(F.col("window_start")))
     )
 
 
+def _summed_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("window_start", "closes_at", "ip", "category_id").agg(*sum_counters())
+
+
 def _judged_windows(cells: DataFrame, settings: Settings) -> DataFrame:
     return (
         cells.groupBy("window_start", "ip")
@@ -60,7 +84,7 @@ def _judged_windows(cells: DataFrame, settings: Settings) -> DataFrame:
 def for_closed_windows(
     events: DataFrame,
     settings: Settings,
-    handle: Callable[[DataFrame, int], object],
+    handle: ClosedHandler,
     checkpoint: str,
     trigger: Trigger,
     slide_seconds: int | None = None,
@@ -70,11 +94,13 @@ def for_closed_windows(
     The list of ``categories`` is built only if the handler uses it.
     """
 
-    def judge(cells: DataFrame, batch_id: int) -> None:
-        handle(_judged_windows(cells, settings), batch_id)
+    def judge(cells: DataFrame, batch_id: int, now: int | None) -> None:
+        handle(_judged_windows(cells, settings), batch_id, now)
 
-    closed = _closed_cells(events, settings, slide_seconds or settings.window_seconds)
-    return for_each_batch(closed, judge, checkpoint, trigger)
+    slide = slide_seconds or settings.window_seconds
+    ordinary = _ordinary_cells(events, settings, slide)
+    strays = _stray_cells(events, settings.window_seconds, slide)
+    return for_closed_rows(ordinary, strays, _summed_cells, judge, settings, checkpoint, trigger)
 
 
 class WindowRecorder:
@@ -96,8 +122,8 @@ class WindowRecorder:
     def start(self, events: DataFrame, trigger: Trigger = BACK_TO_BACK) -> Job:
         return for_closed_windows(events, self._settings, self._store, self._checkpoint, trigger)
 
-    def _store(self, closed: DataFrame, batch_id: int) -> None:
-        store_batch(self.windows, closed, batch_id)
+    def _store(self, closed: DataFrame, batch_id: int, now: int | None) -> None:
+        self.windows.commit(batch_id, closed)
         show_batch(self.windows, batch_id, self._console_rows)
 
 
@@ -122,5 +148,5 @@ class SlidingDetector:
             events, self._settings, self._store, self._checkpoint, trigger, self._slide_seconds
         )
 
-    def _store(self, closed: DataFrame, batch_id: int) -> None:
-        store_batch(self.bots, closed.where("is_bot"), batch_id)
+    def _store(self, closed: DataFrame, batch_id: int, now: int | None) -> None:
+        self.bots.commit(batch_id, closed.where("is_bot"))

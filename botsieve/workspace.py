@@ -64,13 +64,6 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
-    def file_size(self) -> int | None:
-        """The size in bytes if the path is a single file after all, else ``None``."""
-        if not self.exists():
-            return None
-        status = self._files.getFileStatus(self._locate(""))
-        return status.getLen() if status.isFile() else None
-
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._locate(name))
 

@@ -1,13 +1,19 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
+from pyspark import cloudpickle
 
 from botsieve.session import build_session
+from botsieve.sinks.store import RedisStore
+from tests import stand_ins
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+cloudpickle.register_pickle_by_value(stand_ins)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,6 +34,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -67,3 +75,9 @@ def sample_data(data_root):
 @pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
 def any_data(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def redis(tmp_path):
+    """A store whose client logs to ``tmp_path``, for ``stand_ins.served`` to read."""
+    return RedisStore(partial(stand_ins.RedisClient, str(tmp_path)), connections=2)

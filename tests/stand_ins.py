@@ -1,6 +1,7 @@
 """Stand-ins for the Kafka connector and the Redis client. They log to files and open no port."""
 
 import json
+import time
 import uuid
 from datetime import UTC, datetime
 from pathlib import Path
@@ -14,12 +15,28 @@ from pyspark.sql.datasource import (
 
 
 def _log(folder, entries):
-    Path(folder, f"{uuid.uuid4().hex}.log").write_text(json.dumps(entries))
+    Path(folder, f"{time.time_ns()}-{uuid.uuid4().hex}.log").write_text(json.dumps(entries))
 
 
 def logged(folder):
     """What the stand-ins logged to a folder, one list per call."""
-    return [json.loads(path.read_text()) for path in Path(folder).glob("*.log")]
+    return [json.loads(path.read_text()) for path in sorted(Path(folder).glob("*.log"))]
+
+
+def served(folder, **held):
+    """Each key's value and lifetime after the logged Redis commands, with the clock stopped."""
+    for command, key, *details in (command for call in logged(folder) for command in call):
+        value, ttl = held.get(key, (set(), None))
+        match command, details:
+            case "SET", [new, new_ttl, only_if_absent] if not (only_if_absent and key in held):
+                held[key] = new, new_ttl
+            case "SADD", [member]:
+                held[key] = value | {member}, ttl
+            case "SREM", [member]:
+                held[key] = value - {member}, ttl
+            case "EXPIRE", [new_ttl]:
+                held[key] = value, new_ttl
+    return {key: entry for key, entry in held.items() if entry[0] != set()}
 
 
 class KafkaConnector(DataSource):
@@ -89,8 +106,20 @@ class RedisClient:
     def pipeline(self, transaction):
         return self
 
-    def set(self, name, value, ex):
-        self.queued.append(["SET", name, value, ex])
+    def _field(self, name, key):
+        return Path(self.folder, uuid.uuid5(uuid.NAMESPACE_URL, f"{name} {key}").hex)
+
+    def hget(self, name, key):
+        return self._field(name, key).read_bytes() if self._field(name, key).exists() else None
+
+    def hset(self, name, key, value):
+        self._field(name, key).write_text(str(value))
+
+    def set(self, name, value, ex, nx):
+        self.queued.append(["SET", name, value, ex, nx])
+
+    def srem(self, name, value):
+        self.queued.append(["SREM", name, value])
 
     def sadd(self, name, value):
         self.queued.append(["SADD", name, value])

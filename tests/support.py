@@ -146,3 +146,9 @@ def fail_once(monkeypatch, owner, method, *, after):
         raise RuntimeError("crash staged by the test")
 
     monkeypatch.setattr(owner, method, crash)
+
+
+def commits(spark, group_id, *positions):
+    """Offset commits of one group for pairs of partition and next offset."""
+    data = [(at, group_id, *position, EPOCH) for at, position in enumerate(positions, start=7)]
+    return frame(spark, "offset_commits", data)

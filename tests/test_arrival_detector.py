@@ -6,14 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from botsieve import Settings
+from botsieve import RuleLimits, Settings
+from botsieve.analysis.topic_health import consumer_lag
 from botsieve.plans.detectors import FINAL_SETS_SQL, wall_clock_detector
 from botsieve.plans.sql_parts import COUNTS, IS_BOT, TOPIC_MESSAGES
-from botsieve.sinks.store import OutboxStore
+from botsieve.sinks.store import OutboxStore, RedisStore
+from botsieve.sources.tables import SCHEMAS
 from botsieve.sources.topics import FolderTopic
 from botsieve.streaming.arrival_detector import ArrivalTimeDetector
-from botsieve.streaming.runner import UNTIL_CAUGHT_UP
-from tests.support import Feed, assert_matches_sql, fail_once, frame, message, rows, summary
+from botsieve.streaming.runner import BACK_TO_BACK, UNTIL_CAUGHT_UP
+from tests.stand_ins import logged, served
+from tests.support import Feed, assert_matches_sql, commits, fail_once, message, rows, summary
 
 
 @pytest.fixture
@@ -28,7 +31,7 @@ def outbox(tmp_path):
 
 @pytest.fixture
 def detector(spark, tmp_path, outbox):
-    return ArrivalTimeDetector(spark, str(tmp_path / "job"), store=outbox)
+    return ArrivalTimeDetector(spark, str(tmp_path / "job"), group_id="g", store=outbox)
 
 
 def catch_up(detector, feed, committed=None):
@@ -37,23 +40,81 @@ def catch_up(detector, feed, committed=None):
     return sum(progress.numInputRows for progress in job.queries[0].recentProgress)
 
 
-def test_a_window_that_spans_batches_is_judged_again(spark, feed, detector, outbox):
+def test_a_window_that_spans_runs_is_judged_again_in_tables_and_store(spark, tmp_path, feed, redis):
     def members():
         return rows(detector.members(), "set_name", "summary", "expires_at")
 
+    detector = ArrivalTimeDetector(spark, str(tmp_path / "job"), store=redis)
     lone_click, cleared = summary("a", 1, 1, 0, 1), summary("a", 2, 1, 1, 2)
     feed.send(message(0, kind="click"), arrival=101)
     catch_up(detector, feed)
     assert members() == [("bots", lone_click, 710), ("statistics", lone_click, 710)]
+    assert served(tmp_path) == {"bots": ({lone_click}, 600), "statistics": ({lone_click}, 600)}
 
     feed.send(message(99_999, category=2), arrival=109.9)
     catch_up(detector, feed)
     assert members() == [("statistics", cleared, 710)]
-    assert rows(outbox.read(spark)) == []
+    assert served(tmp_path) == {"statistics": ({cleared}, 600)}
 
-    feed.send(message(0, ip="b"), arrival=110)
+
+def test_live_members_are_sent_once_despite_a_crash(spark, tmp_path, feed, redis, monkeypatch):
+    detector = ArrivalTimeDetector(spark, str(tmp_path / "job"), store=redis)
+    feed.send(message(0, "expired", "click"), arrival=0)
+    feed.send(message(0, "bot", "click"), arrival=600)
+    feed.send(message(0, "last"), arrival=700)
+    fail_once(monkeypatch, RedisStore, "send", after=True)
+    with pytest.raises(StreamingQueryException):
+        catch_up(detector, feed)
+    catch_up(detector, feed)
+    bot, last = summary("bot", 1, 1, 0, 1), summary("last", 1, 0, 1, 1)
+    assert served(tmp_path) == {"bots": ({bot}, 510), "statistics": ({bot, last}, 600)}
+    assert sum(command[0] == "SADD" for call in logged(tmp_path) for command in call) == 3
+
+
+def test_an_idle_job_sends_a_window_once_the_clock_has_passed_it(spark, feed, detector, outbox):
+    with detector.start(FolderTopic(feed.path), BACK_TO_BACK) as job:
+        for ip, arrival in (("over", time.time() - 20), ("still open", time.time() + 500)):
+            feed.send(message(0, ip), arrival=arrival)
+            job.catch_up()
+            assert rows(outbox.read(spark), "value") == [(summary("over", 1, 0, 1, 1),)]
+
+
+def test_members_open_no_batch_of_an_expired_generation(spark, tmp_path, feed):
+    detector = ArrivalTimeDetector(spark, str(tmp_path / "job"), Settings(bot_ttl=100))
+    for arrival in (0, 600, 700):
+        feed.send(message(0, str(arrival), "click"), arrival=arrival)
+        catch_up(detector, feed)
+    earlier = rows(detector.members(109), "set_name", "seconds_left")
+    assert earlier == [("bots", 1), ("statistics", 501)]
+    for expired in ("statistics/batch_id=0", "bots/batch_id=0", "bots/batch_id=1"):
+        for file in (tmp_path / "job" / "sets" / expired).glob("*.parquet"):
+            file.write_text("corrupted by the test")
+    assert rows(detector.members(), "set_name", "summary") == [
+        ("bots", summary("700", 1, 1, 0, 1)),
+        ("statistics", summary("600", 1, 1, 0, 1)),
+        ("statistics", summary("700", 1, 1, 0, 1)),
+    ]
+
+
+def test_without_the_category_rule_categories_are_counted_exactly(spark, tmp_path, feed):
+    settings = Settings(limits=RuleLimits(categories=None))
+    detector = ArrivalTimeDetector(spark, str(tmp_path / "job"), settings)
+    feed.send(*(message(0, category=category) for category in range(17)))
     catch_up(detector, feed)
-    assert rows(outbox.read(spark)) == [("SADD", "statistics", cleared, 600)]
+    assert rows(detector.verdicts.read(), "category_count") == [(17,)]
+
+
+def test_its_commits_leave_no_lag_and_resume_a_job_in_a_new_folder(spark, tmp_path, feed):
+    first, second = (ArrivalTimeDetector(spark, f"{tmp_path}/{n}", group_id="g") for n in "12")
+    feed.send(message(0, "done"), message(0, "first"), "")
+    catch_up(first, feed, commits(spark, "g", (0, 1)))
+    stored = spark.read.schema(SCHEMAS["offset_commits"]).parquet(f"{tmp_path}/1/commits")
+    assert rows(stored, "commit_id", "next_offset") == [(7, 1), (8, 1), (9, 3)]
+    assert rows(consumer_lag(FolderTopic(feed.path).read(spark), stored), "lag_records") == [(0,)]
+
+    feed.send(message(0, "second"))
+    catch_up(second, feed, stored)
+    assert rows(second.verdicts.read(), "ip") == [("second",)]
 
 
 def test_batches_in_any_order_give_the_same_sets(feed, detector, awkward_data):
@@ -66,12 +127,12 @@ def test_batches_in_any_order_give_the_same_sets(feed, detector, awkward_data):
 
 
 def test_it_takes_over_from_a_consumer_group(spark, feed, detector):
-    committed = frame(spark, "partition_id bigint, next_offset bigint", [(0, 1)])
+    committed = commits(spark, "g", (0, 1))
     feed.send(message(0, "done"), message(0, "unread"), partition=0)
     feed.send(message(0, "before the end"), partition=1)
     catch_up(detector, feed, committed)
     assert rows(detector.verdicts.read(), "ip") == [("unread",)]
-    assert rows(detector.positions()) == [(0, 2), (1, 3)]
+    assert rows(detector.commits.positions()) == [(0, 2), (1, 3)]
     assert catch_up(detector, feed, committed) == 0
 
     feed.send(message(0, "after the end"), partition=1)
@@ -79,14 +140,14 @@ def test_it_takes_over_from_a_consumer_group(spark, feed, detector):
     catch_up(detector, feed, committed)
     judged = rows(detector.verdicts.read(), "ip")
     assert judged == [("after the end",), ("new partition",), ("unread",)]
-    assert rows(detector.positions()) == [(0, 2), (1, 4), (2, 5)]
+    assert rows(detector.commits.positions()) == [(0, 2), (1, 4), (2, 5)]
 
 
 def test_commits_do_not_move_a_job_that_has_its_own_position(spark, feed, detector):
     feed.send(message(0, "first"))
     catch_up(detector, feed)
     feed.send(message(0, "second"))
-    catch_up(detector, feed, frame(spark, "partition_id bigint, next_offset bigint", [(0, 99)]))
+    catch_up(detector, feed, commits(spark, "g", (0, 99)))
     assert rows(detector.verdicts.read(), "ip") == [("first",), ("second",)]
 
 
@@ -94,13 +155,13 @@ def test_commits_do_not_move_a_job_that_has_its_own_position(spark, feed, detect
 def test_the_position_moves_only_after_the_outputs(feed, detector, monkeypatch, after_writing):
     # The broken message is made up for the test.
     feed.send(message(0), "{broken")
-    fail_once(monkeypatch, detector.set_adds, "upsert", after=after_writing)
+    fail_once(monkeypatch, detector.bots, "upsert", after=after_writing)
     with pytest.raises(StreamingQueryException):
         catch_up(detector, feed)
-    assert rows(detector.positions()) == []
+    assert rows(detector.commits.positions()) == []
 
     catch_up(detector, feed)
-    assert rows(detector.positions()) == [(0, 2)]
+    assert rows(detector.commits.positions()) == [(0, 2)]
     assert rows(detector.members(), "summary") == [(summary("a", 1, 0, 1, 1),)]
     assert rows(detector.quarantine.read(), "msg_offset") == [(1,)]
 
@@ -126,3 +187,21 @@ def test_by_the_wall_clock_a_backlog_is_one_window(spark, any_data):
         FROM (SELECT ip, {COUNTS} FROM usable GROUP BY ip)"""
     assert_matches_sql(verdicts.drop("window_start"), any_data, per_address)
     assert verdicts.select("window_start").distinct().count() <= 1
+
+
+def test_by_the_wall_clock_a_stalled_batch_does_not_flag_a_steady_sender(spark, tmp_path, feed):
+    settings = Settings(window_seconds=1, batch_seconds=1, limits=RuleLimits(events=2))
+    detector = ArrivalTimeDetector(spark, f"{tmp_path}/job", settings, wall_clock=True)
+    feed.send(message(0, "before the stall"))
+    catch_up(detector, feed)
+    for _ in range(3):
+        feed.send(message(0), message(0), arrival=time.time())
+        time.sleep(1)
+    catch_up(detector, feed)
+    steady = detector.verdicts.read().where("ip = 'a'")
+    assert rows(steady, "event_count", "is_bot") == [(2, False)] * 3
+
+
+def test_by_the_wall_clock_a_batch_may_not_outlast_a_window(spark, tmp_path):
+    with pytest.raises(ValueError):
+        ArrivalTimeDetector(spark, str(tmp_path), Settings(batch_seconds=30), wall_clock=True)

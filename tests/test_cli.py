@@ -1,6 +1,8 @@
 """The command line, settings and the shared folder."""
 
+import tomllib
 from pathlib import Path
+from pkgutil import resolve_name
 from types import SimpleNamespace
 
 import pytest
@@ -8,11 +10,11 @@ import pytest
 from botsieve import DEFAULTS, RuleLimits, Settings
 from botsieve.batch.backfill import Backfill
 from botsieve.cli.commands import build_parser
-from botsieve.cli.options import settings_from, topic_from
+from botsieve.cli.options import endpoints_from, settings_from, topic_from
 from botsieve.plans.detection import BOT_USERS_SQL
 from botsieve.sources.topics import KafkaTopic
 from botsieve.workspace import new_folder, shared_root
-from tests.support import assert_matches_sql, log_text, message, rows, summary
+from tests.support import assert_matches_sql, event, log_text, message, rows, summary, write_tables
 
 
 def parse(line):
@@ -61,6 +63,38 @@ def test_kafka_options():
     assert topic_from(options) == KafkaTopic("b:1", "t", "g", options={"minPartitions": "9"})
 
 
+def test_endpoints_come_from_the_settings_file_unless_an_option_names_them(tmp_path):
+    file = tmp_path / "settings.toml"
+    file.write_text('[endpoints]\nbrokers = "b:1"\ntopic = "t"\ngroup = "g"\nredis = "redis://r"')
+    options = parse(f"detect-by-arrival job --settings {file} --topic other")
+    assert topic_from(options) == KafkaTopic("b:1", "other", "g")
+    assert endpoints_from(options).redis == "redis://r" and settings_from(options) == DEFAULTS
+
+
+def test_the_installed_command_starts(capsys):
+    project = tomllib.loads((Path(__file__).parents[1] / "pyproject.toml").read_text())["project"]
+    with pytest.raises(SystemExit):
+        resolve_name(project["scripts"]["botsieve"])(["--help"])
+    assert "detect-by-arrival" in capsys.readouterr().out
+
+
+def test_a_scan_takes_an_instant(spark, command, tmp_path):
+    data = write_tables(tmp_path / "data", key_writes=[(1, "bot_a", "x", 0, 600)])
+    command(f"query registry_prefix_scan {data} --at 599 --output {tmp_path}/live")
+    assert rows(spark.read.parquet(f"{tmp_path}/live"), "reg_key", "seconds_left") == [("bot_a", 1)]
+    with pytest.raises(SystemExit, match="takes no instant"):
+        command(f"query detect_bots {data} --at 599")
+
+
+@pytest.mark.parametrize("name", ["arrival_window_stats_capped", "merge_partial_stats_capped"])
+def test_without_the_category_rule_no_set_is_capped(spark, command, tmp_path, name):
+    events = [event(number, 0, category=number) for number in range(17)]
+    partials = [(number, "a", 0, 1, 0, 1, [number]) for number in range(17)]
+    data = write_tables(tmp_path / "data", ad_events=events, partial_stats=partials)
+    command(f"query {name} {data} --category-limit off --output {tmp_path}/stats")
+    assert rows(spark.read.parquet(f"{tmp_path}/stats"), "categories") == [(list(range(17)),)]
+
+
 def test_from_log_files_to_a_lookup(command, tmp_path, spool, capsys):
     topic = f"--topic-folder {tmp_path}/topic --once"
     settings = "--event-limit 2 --window 5"
@@ -75,7 +109,10 @@ def test_separate_jobs_share_a_topic(spark, command, tmp_path, spool):
     command(f"archive {tmp_path}/archive {topic}")
     command(f"detect-by-arrival {tmp_path}/job {topic} --event-limit 2")
     assert spark.read.parquet(f"{tmp_path}/archive/events").count() == 4
-    command(f"members {tmp_path}/job --output {tmp_path}/members")
+    [(ended,)] = rows(spark.read.parquet(f"{tmp_path}/job/sets/bots"), "written_at")
+    command(f"members {tmp_path}/job --at {ended + 600} --output {tmp_path}/expired")
+    assert spark.read.parquet(f"{tmp_path}/expired").isEmpty()
+    command(f"members {tmp_path}/job --at {ended + 599} --output {tmp_path}/members")
     bots = spark.read.parquet(f"{tmp_path}/members").where("set_name = 'bots'")
     assert rows(bots, "summary") == [(summary("a", 3, 0, 3, 1),)]
 

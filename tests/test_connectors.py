@@ -5,7 +5,6 @@ from functools import partial
 from itertools import chain
 
 import pytest
-from pyspark import cloudpickle
 
 from botsieve.batch.publishing import load_store, republish_events
 from botsieve.plans.registries import deliver_registries_to_store
@@ -14,9 +13,7 @@ from botsieve.sources.topics import KafkaTopic
 from botsieve.streaming.arrival_detector import ArrivalTimeDetector
 from botsieve.streaming.runner import BACK_TO_BACK
 from tests import stand_ins
-from tests.support import event, frame, message, rows
-
-cloudpickle.register_pickle_by_value(stand_ins)
+from tests.support import commits, event, frame, message, rows
 
 
 @pytest.fixture
@@ -27,12 +24,12 @@ def kafka_connector(spark, monkeypatch):
 
 def test_a_detector_reads_kafka_from_the_committed_offsets(spark, tmp_path, kafka_connector):
     topic = KafkaTopic(str(tmp_path), "logs", "detector", 3, {"only.message": message(7)})
-    committed = frame(spark, "partition_id bigint, next_offset bigint", [(1, 40)])
-    detector = ArrivalTimeDetector(spark, str(tmp_path / "job"))
+    committed = commits(spark, "detector", (1, 40))
+    detector = ArrivalTimeDetector(spark, str(tmp_path / "job"), group_id="detector")
     with detector.start(topic, BACK_TO_BACK, committed) as job:
         job.catch_up()
     assert rows(detector.verdicts.read(), "ip", "window_start") == [("a", 100)]
-    assert (2, 42) in rows(detector.positions())
+    assert rows(detector.commits.positions()) == [(1, 40), (2, 42)]
 
     options = stand_ins.logged(tmp_path)[0][0]
     assert (options["subscribe"], options["groupidprefix"]) == ("logs", "detector")
@@ -69,7 +66,7 @@ def test_live_entries_reach_redis_in_pipelines_with_their_remaining_lifetime(spa
     renewal = ["EXPIRE", "statistics", 600]
     assert sorted(command for command in chain(*pipelines) if command != renewal) == [
         *(["SADD", "statistics", str(member)] for member in range(9)),
-        ["SET", "bot_a", "first", 100],
+        ["SET", "bot_a", "first", 100, True],
     ]
     for pipeline in pipelines:
         assert len(pipeline) <= 4
@@ -80,4 +77,5 @@ def test_every_recorded_command_reaches_the_store_once(spark, tmp_path, awkward_
     store = RedisStore(partial(stand_ins.RedisClient, str(tmp_path)), connections=3)
     recorded = deliver_registries_to_store(spark, awkward_data, store=store)
     sent = [tuple(sent[:3]) for sent in chain(*stand_ins.logged(tmp_path)) if sent[0] != "EXPIRE"]
-    assert sorted(sent) == rows(recorded, "command", "store_key", "value") != []
+    expected = recorded.replace("SETNX", "SET", "command")
+    assert sorted(sent) == rows(expected, "command", "store_key", "value") != []

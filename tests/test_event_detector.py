@@ -7,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from botsieve import Settings
 from botsieve.sinks.registry_table import RegistryLog
-from botsieve.sinks.store import OutboxStore
+from botsieve.sinks.store import OutboxStore, RedisStore
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.topics import FolderTopic
 from botsieve.streaming.event_detector import EventTimeDetector
 from botsieve.streaming.runner import UNTIL_CAUGHT_UP
+from tests.stand_ins import logged, served
 from tests.support import Feed, fail_once, log_text, message, rows, summary
 
 
@@ -60,13 +61,27 @@ def test_keys_have_their_own_lifetimes_across_runs_and_reach_the_store(spark, tm
     ]
     one_click, two_clicks = summary("a", 1, 1, 0, 1), summary("a", 2, 2, 0, 1)
     assert rows(outbox.read(spark)) == [
-        ("SET", "bot_a", one_click, 30),
-        ("SET", "bot_a", one_click, 30),
-        ("SET", "stat_a", one_click, 20),
-        ("SET", "stat_a", two_clicks, 20),
+        ("SETNX", "bot_a", one_click, 10),
+        ("SETNX", "bot_a", one_click, 20),
+        ("SETNX", "stat_a", one_click, 10),
+        ("SETNX", "stat_a", two_clicks, 10),
     ]
 
 
+@pytest.mark.parametrize("replace_live", [False, True])
+def test_the_store_gets_what_is_live_once(tmp_path, feed, run, redis, monkeypatch, replace_live):
+    feed.send(message(0, "expired", "click"), message(10, kind="click"), message(610, "open"))
+    fail_once(monkeypatch, RedisStore, "send", after=True)
+    with pytest.raises(StreamingQueryException):
+        run(store=redis, replace_live=replace_live)
+    run(store=redis, replace_live=replace_live)
+
+    own, pinned = (summary("a", 1, 1, 0, 1), 10), ("pinned by hand", None)
+    expected = {"stat_a": own, "bot_a": own if replace_live else pinned}
+    assert served(tmp_path, bot_a=pinned) == expected
+    assert sum(map(len, logged(tmp_path))) == 2
+
+
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_a_crash_between_the_outputs_changes_nothing(spark, feed, run, monkeypatch, after_writing):
     feed.send(message(1, kind="click"), message(20))
@@ -111,3 +126,14 @@ def test_the_running_chain_takes_new_files_and_resumes(spark, tmp_path):
         entries = rows(detector.registry.lookup("bot_", start + 10), "summary", "seconds_left")
         assert entries == [(summary("a", 1, 1, 0, 1), 600)]
     assert topic.read(spark).count() == 4
+
+
+def test_a_running_detector_lists_only_recent_events_and_resumes(spark, tmp_path, feed, run):
+    detector = EventTimeDetector(spark, str(tmp_path / "job"))
+    with detector.start(feed.stream) as job:
+        for time in range(5):
+            feed.send(message(time))
+            job.catch_up()
+    assert detector.intake.events.batch_ids() == [3, 4]
+    feed.send(message(20))
+    assert rows(run().windows.read(), "window_start", "event_count") == [(0, 5)]

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.topics import FolderTopic
 from botsieve.streaming.ingest import start_ingest
-from botsieve.streaming.intake import Archiver
+from botsieve.streaming.intake import Intake
 from botsieve.streaming.runner import UNTIL_CAUGHT_UP
 from tests.support import Feed, fail_once, frame, instant, message, rows
 
@@ -70,22 +70,22 @@ def test_a_restored_log_keeps_its_order_and_a_long_one_comes_in_parts(spark, tmp
     assert parts == ["1\n2\n3\n", "1000000\n1000001\n"]
 
 
-def test_the_archiver_resumes_and_sets_invalid_messages_aside(spark, tmp_path):
+def test_the_intake_resumes_and_sets_invalid_messages_aside(spark, tmp_path):
     feed = Feed(spark, tmp_path / "topic", "topic_records")
     for texts in ([message(5), "", "{broken"], [message(10**15), "{}"]):
         feed.send(*texts)
-        archiver = Archiver(spark, str(tmp_path / "job"))
-        archiver.start(feed.stream, UNTIL_CAUGHT_UP).wait()
-    archived = rows(archiver.events.read(), "msg_offset", "event_time", "unix_time")
+        intake = Intake(spark, str(tmp_path / "job"))
+        intake.start(feed.stream, UNTIL_CAUGHT_UP).wait()
+    archived = rows(intake.events.read(), "msg_offset", "event_time", "unix_time")
     assert archived == [(0, instant(5), 5), (3, None, 10**15)]
-    rejected = rows(archiver.intake.quarantine.read(), "msg_offset", "reason", "msg_value")
+    rejected = rows(intake.quarantine.read(), "msg_offset", "reason", "msg_value")
     assert rejected == [(2, "not_object", b"{broken"), (4, "missing_field", b"{}")]
 
 
 def test_a_strict_job_stops_at_an_invalid_message_and_stores_none_of_its_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path / "topic", "topic_records")
     feed.send(message(5), "{broken")
-    archiver = Archiver(spark, str(tmp_path / "job"), strict=True)
+    intake = Intake(spark, str(tmp_path / "job"), strict=True)
     with pytest.raises(StreamingQueryException, match="invalid message"):
-        archiver.start(feed.stream, UNTIL_CAUGHT_UP).wait()
-    assert rows(archiver.events.read()) == []
+        intake.start(feed.stream, UNTIL_CAUGHT_UP).wait()
+    assert rows(intake.events.read()) == []

@@ -46,6 +46,9 @@ STATEMENTS = {
     detectors.event_time_detector: detectors.DETECTED_KEYS_SQL,
     detectors.log_files_to_bot_registry: detectors.BOT_KEY_WRITES_SQL,
     detectors.event_detector_restart: detectors.DAILY_RUN_WINDOWS_SQL,
+    detectors.event_detector_latest_write: detectors.REPLACED_VALUES_SQL,
+    detectors.detect_into_shared_store: detectors.SERVED_KEYS_SQL,
+    detectors.commit_detector_offsets: detectors.COMMITTED_PROGRESS_SQL,
     streams.stream_window_stats: streams.CLOSED_WINDOW_STATS_SQL,
     streams.stream_late_events: streams.LATE_EVENTS_SQL,
     streams.stream_early_alerts: streams.EARLY_ALERTS_SQL,
@@ -92,8 +95,9 @@ STATEMENTS = {
     models.score_category_paths: models.PATH_SURPRISE_SQL,
 }
 
-# Their results are estimates or depend on the clock; other tests check what they promise.
+# SQL can't state their results, such as estimates; other tests check what they promise.
 WITHOUT_STATEMENT = {
+    messages.redrive_quarantined_messages,
     detectors.wall_clock_detector,
     reports.approx_lookalike_ips,
     reports.approx_distinct_ips,

@@ -1,6 +1,7 @@
 """The streaming jobs on events, batch by batch and with a full stop between batches."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from botsieve.streaming.alerts import EarlyAlerter
 from botsieve.streaming.gate import RegistryGate
 from botsieve.streaming.late_events import LateEventCollector
 from botsieve.streaming.repeats import RepeatFilter
-from botsieve.streaming.runner import UNTIL_CAUGHT_UP, append_to
+from botsieve.streaming.runner import UNTIL_CAUGHT_UP, for_each_batch
 from botsieve.streaming.sessions import SessionRecorder
 from botsieve.streaming.totals import TotalsKeeper
 from botsieve.streaming.windows import SlidingDetector, WindowRecorder
@@ -72,11 +73,14 @@ def test_starting_a_job_leaves_the_session_options_as_they_were(spark, folder, r
 
 
 def test_a_job_with_a_new_checkpoint_does_not_mistake_its_batches_for_replays(spark, feed, folder):
+    def append(batch, batch_id):
+        table.commit(batch_id, batch)
+
     table = BatchTable(spark, f"{folder}/events", SCHEMAS["ad_events"])
     feed.add(event(1, 1))
-    append_to(feed.stream, table, f"{folder}/first", UNTIL_CAUGHT_UP).wait()
+    for_each_batch(feed.stream, append, f"{folder}/first", UNTIL_CAUGHT_UP).wait()
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        append_to(feed.stream, table, f"{folder}/second", UNTIL_CAUGHT_UP).wait()
+        for_each_batch(feed.stream, append, f"{folder}/second", UNTIL_CAUGHT_UP).wait()
 
 
 def test_on_a_cluster_state_is_kept_in_rocksdb(spark, feed, folder, monkeypatch):
@@ -138,7 +142,27 @@ def test_repeats_are_dropped_in_any_batch_and_stragglers_are_kept(spark, folder,
     run(repeat_filter, blank, twin, new, crash=True)
     run(repeat_filter)
     run(repeat_filter, old, straggler)
-    assert rows(repeat_filter.events.read()) == [old, twin, blank, new, straggler]
+    assert rows(repeat_filter.events()) == [old, twin, blank, new, straggler]
+
+
+def test_an_old_copy_opens_only_its_own_hour(spark, folder, run):
+    repeat_filter = RepeatFilter(spark, folder)
+    stored = [event(hour, hour * 3_600) for hour in range(6)]
+    for first in (0, 2, 4):
+        run(repeat_filter, *stored[first : first + 2])
+    for file in Path(folder).glob("events/batch_id=*/hour=[1-4]*00/*.parquet"):
+        file.write_text("corrupted by the test")
+    run(repeat_filter, stored[0], event(9, 10**6))
+    assert rows(repeat_filter.table.read_batches([3]), "event_id") == [(9,)]
+
+
+def test_a_resumed_job_reads_a_file_with_an_old_modification_time(spark, feed, folder, run):
+    repeat_filter = RepeatFilter(spark, folder)
+    run(repeat_filter, event(1, 1))
+    feed.add(event(2, 2))
+    os.utime(f"{feed.path}/1.parquet", (1_000, 1_000))
+    run(repeat_filter)
+    assert rows(repeat_filter.events(), "event_id") == [(1,), (2,)]
 
 
 def test_the_gate_sends_each_event_to_exactly_one_output(spark, folder, run):

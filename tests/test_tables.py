@@ -97,3 +97,13 @@ def test_clean_and_blocked_events_go_to_separate_folders_with_all_columns(spark,
     for route, expected in {"clean": clean, "blocked": blocked}.items():
         stored = spark.read.parquet(f"{tmp_path}/out/route={route}")
         assert rows(stored, *events.columns) == expected
+
+
+def test_a_backfill_replaces_the_quarantine_of_each_file_that_it_reads(spark, tmp_path):
+    quarantine = Backfill(spark, str(tmp_path)).quarantine
+    schema = "file_name string, line_text string, msg_value string"
+    # The broken lines are made up for the test.
+    first = [(name, "{broken", "{broken") for name in ("mended", "read again", "read once")]
+    for lines in (first, [first[1], ("mended", message(1), message(1))]):
+        quarantine.replace_files(frame(spark, schema, lines))
+    assert rows(quarantine.read(), "file_name") == [("read again",), ("read once",)]
