@@ -234,7 +234,7 @@ def deliver_registries_to_store(
 STORE_COMMANDS_SQL = f"""
 WITH RECURSIVE {accepted_writes()},
 contents AS (
-    SELECT 'SET' AS command, reg_key AS store_key, summary AS value, expires_at FROM accepted
+    SELECT 'SETNX' AS command, reg_key AS store_key, summary AS value, expires_at FROM accepted
     UNION ALL SELECT 'SADD', set_name, summary, expires_at FROM ({SET_MEMBERS_SQL})
 ),
 times AS (SELECT written_at FROM key_writes UNION ALL SELECT written_at FROM set_writes)

@@ -146,7 +146,7 @@ def test_saved_models_score_addresses_and_republished_events(spark, command, tmp
 def test_loading_a_store(spark, command, tmp_path, sample_data):
     command(f"load-store {sample_data} --outbox {tmp_path}/outbox")
     sent = spark.read.parquet(f"{tmp_path}/outbox").select("command").distinct()
-    assert rows(sent) == [("SADD",), ("SET",)]
+    assert rows(sent) == [("SADD",), ("SETNX",)]
 
 
 def test_queries_take_settings_or_refuse_them(spark, command, tmp_path, sample_data):
