@@ -5,6 +5,7 @@ corpus. Here documents are dealt into blocks of a few megabytes instead. A block
 its distinct keys once; questions travel as arrays to the bucket that owns their hash, and answers
 return in the same order, so that neither carries document ids. However frequent a key is, its
 bucket gets it once per block. Blocks and buckets grow in number with the corpus, not in size.
+The arrays thereby get shorter, until past a few terabytes most hold a single key.
 """
 
 from __future__ import annotations

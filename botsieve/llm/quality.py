@@ -98,7 +98,8 @@ def fit_quality_model(
     Of more than ``max_trusted`` ids, that many are chosen by hash, which bounds their broadcast.
     The trusted distribution starts from ``prior_per_bucket`` n-grams per bucket that are spread
     like the raw ones. Few trusted documents thus move the ratios little, and none leave them at 0.
-    Repeated documents count again; repeated, null and unknown ids change nothing.
+    Repeated documents count again; repeated, null and unknown ids change nothing. A text whose
+    copies flood the corpus, none of them trusted, scores low; deduplicate such a corpus first.
 
     Text like the bulk of the corpus scores near 0, and the threshold is ``tolerance`` below that. A
     small sample fits its own documents better than others as good, so the threshold is lowered
