@@ -37,7 +37,9 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode its ids again, and give digests of both."""
     ranks = tokenizer_file(BYTE_RANKS_FILE)
     encoded = encode_documents(read_documents(spark, data_dir), ranks)
-    return decode_documents(encoded, ranks).select(
+    # Without a generator in between, Spark would encode again for each use of the ids.
+    once = encoded.select("doc_id", F.explode(F.array("token_ids")).alias("token_ids"))
+    return decode_documents(once, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(little_endian("token_ids"), 256).alias("ids_sha256"),
