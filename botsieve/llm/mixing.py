@@ -23,7 +23,8 @@ from botsieve.operators.joins import join_lookup
 from botsieve.workspace import materialize
 
 _DOCS_PER_BLOCK = 32
-_MOST_BLOCKS = 65_536
+_SHELVES = 256
+_MOST_BLOCKS = _SHELVES**2
 _BISECTIONS = 50
 # Keeps a quota that is a whole number from being rounded down to the one below.
 _ROUNDING_SLACK = 1 + 1e-14
@@ -105,7 +106,7 @@ def _quota(blocks: DataFrame, target: MixTarget) -> Column:
 
     Only the distinct sizes are collected. N tokens allow for fewer than the root of 2N of them.
     """
-    sources = blocks.select("source", "source_tokens").distinct()
+    sources = blocks.groupBy("source").agg(F.sum("size").alias("source_tokens"))
     histogram = sources.groupBy("source_tokens").count().toArrow().sort_by("source_tokens")
     sizes, n_sources = (column.to_numpy() for column in histogram.columns)
     if not sizes.size:
@@ -116,21 +117,35 @@ def _quota(blocks: DataFrame, target: MixTarget) -> Column:
 
 
 def _schedule(rows: DataFrame, target: MixTarget, seed: int) -> DataFrame:
-    """For each block and ``epoch`` within the ``quota``, the source's tokens ``before`` it."""
+    """For each block and ``epoch`` within the ``quota``, the source's tokens ``before`` it.
+
+    Shelves of blocks are permuted, and then the blocks on each, so no task orders a whole source.
+    """
+
+    def tokens_before(unit: str, *within: str) -> Column:
+        turn = F.xxhash64(F.lit(seed), "source", "epoch", unit)
+        permutation = Window.partitionBy("source", "epoch", *within).orderBy(turn, unit)
+        return F.sum("size").over(permutation) - F.col("size")
+
     blocks = materialize(
         rows.groupBy("source", "block")
         .agg(F.sum("tokens").alias("size"))
-        .withColumn("source_tokens", F.sum("size").over(Window.partitionBy("source")))
+        .withColumn("shelf", F.col("block") % _SHELVES)
     )
-    permutation = Window.partitionBy("source", "epoch").orderBy(
-        F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block"
+    shelves = (
+        blocks.groupBy("source", "shelf")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("source_tokens", F.sum("size").over(Window.partitionBy("source")))
+        .withColumn("quota", _quota(blocks, target))
+        .withColumn("epoch", F.expr("explode(sequence(0L, quota div source_tokens))"))
+        .withColumn("shelf_start", F.expr("epoch * source_tokens") + tokens_before("shelf"))
+        .drop("size")
     )
-    before = F.expr("epoch * source_tokens - size") + F.sum("size").over(permutation)
     return (
-        blocks.withColumn("quota", _quota(blocks, target))
-        .withColumn("epoch", F.expr("explode(sequence(0L, quota div source_tokens))"))
-        .select("source", "block", "epoch", "quota", before.alias("before"))
+        blocks.join(shelves, ["source", "shelf"])
+        .withColumn("before", F.col("shelf_start") + tokens_before("block", "shelf"))
         .where("before < quota")
+        .select("source", "block", "epoch", "quota", "before")
     )
 
 
