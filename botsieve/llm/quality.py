@@ -23,6 +23,12 @@ MAX_REPEAT_PERCENT = 50
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
+_COPY_WINDOW = 5
+_COPY_HASHES = 4
+_CELLS_PER_HASH = 2**15
+_CROWDED_LOADS = 8
+# Sums of whole steps are exact in any order, so the model doesn't depend on the partitioning.
+_WEIGHT_STEP = 2**-12
 _MEASURES = {
     "n_words": "bigint",
     "word_chars": "bigint",
@@ -57,6 +63,56 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _copy_cells(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The texts that have a window, and a row of cells for each MinHash of their windows.
+
+    Copies meet in all of their cells, and near copies almost always in one.
+    """
+    firsts, hashes = words.windows(_COPY_WINDOW)
+    texts = np.flatnonzero(words.counts >= _COPY_WINDOW)
+    starts = np.searchsorted(firsts, words.offsets[texts])
+    cells = np.empty((_COPY_HASHES, len(texts)), np.int64)
+    for number in range(_COPY_HASHES):
+        smallest = np.minimum.reduceat(combine(hashes, np.uint64(number)), starts)
+        cells[number] = smallest % _CELLS_PER_HASH + number * _CELLS_PER_HASH
+    return texts, cells
+
+
+def _cell_weights(docs: DataFrame) -> np.ndarray:
+    """What a text counts for in each cell: 1, unless the cell has many times the mean load.
+
+    The texts of such a cell share the weight of one that is just not crowded.
+    """
+    n_cells = _COPY_HASHES * _CELLS_PER_HASH
+
+    def count_cells(batches):
+        loads = np.zeros(n_cells, np.int64)
+        for batch in batches:
+            loads += np.bincount(_copy_cells(Words(batch["text"]))[1].ravel(), minlength=n_cells)
+        used = np.flatnonzero(loads)
+        yield pa.record_batch({"cell": used, "load": loads[used]})
+
+    counts = (
+        docs.select(F.col("text").cast("string"))
+        .mapInArrow(count_cells, "cell bigint, load bigint")
+        .groupBy("cell")
+        .sum("load")
+        .toArrow()
+    )
+    cells, loads = (column.to_numpy() for column in counts.columns)
+    allowance = _CROWDED_LOADS * (1 + loads.sum() / n_cells)
+    weights = np.ones(n_cells)
+    weights[cells] = np.ceil(np.minimum(allowance / loads, 1) / _WEIGHT_STEP) * _WEIGHT_STEP
+    return weights
+
+
+def _text_weights(words: Words, cell_weights: np.ndarray) -> np.ndarray:
+    texts, cells = _copy_cells(words)
+    weights = np.ones(len(words.counts))
+    weights[texts] = cell_weights.take(cells).min(axis=0)
+    return weights
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """For each bucket of hashed words and word pairs, ln(trusted share / raw share).
@@ -93,13 +149,16 @@ def fit_quality_model(
     max_trusted: int = 500_000,
     prior_per_bucket: float = 4.0,
 ) -> QualityModel:
-    """Count the n-grams of all documents, and of those whose ``doc_id`` is trusted, in one pass.
+    """Count the n-grams of all documents, and of those whose ``doc_id`` is trusted.
 
     Of more than ``max_trusted`` ids, that many are chosen by hash, which bounds their broadcast.
     The trusted distribution starts from ``prior_per_bucket`` n-grams per bucket that are spread
     like the raw ones. Few trusted documents thus move the ratios little, and none leave them at 0.
-    Repeated documents count again; repeated, null and unknown ids change nothing. A text whose
-    copies flood the corpus, none of them trusted, scores low; deduplicate such a corpus first.
+    Repeated, null and unknown ids change nothing.
+
+    Repeated documents count again. But thousands of copies would make their own n-grams look
+    untrusted, however good the text. So a first pass finds such crowds, exact or near, in a table
+    of fixed size, and their members count with a fraction each in both distributions.
 
     Text like the bulk of the corpus scores near 0, and the threshold is ``tolerance`` below that. A
     small sample fits its own documents better than others as good, so the threshold is lowered
@@ -107,17 +166,21 @@ def fit_quality_model(
     """
 
     def count_features(batches):
-        raw, trusted = np.zeros((2, n_buckets), np.int64)
+        raw, trusted = np.zeros((2, n_buckets))
         for batch in batches:
+            words = Words(batch["text"])
+            text_weights = _text_weights(words, cell_weights.value)
             is_trusted = batch["is_trusted"].to_numpy(zero_copy_only=False)
-            for found, offsets in _features(Words(batch["text"]), n_buckets):
-                raw += np.bincount(found, minlength=n_buckets)
-                chosen = found[np.repeat(is_trusted, np.diff(offsets))]
-                trusted += np.bincount(chosen, minlength=n_buckets)
+            for found, offsets in _features(words, n_buckets):
+                weights = np.repeat(text_weights, np.diff(offsets))
+                chosen = np.repeat(is_trusted, np.diff(offsets))
+                raw += np.bincount(found, weights, n_buckets)
+                trusted += np.bincount(found[chosen], weights[chosen], n_buckets)
         used = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": used, "raw": raw[used], "trusted": trusted[used]})
 
     prepare_workers(docs.sparkSession)
+    cell_weights = docs.sparkSession.sparkContext.broadcast(_cell_weights(docs))
     sample = (
         trusted_ids.select("doc_id", F.lit(True).alias("listed"))
         .dropna()
@@ -129,7 +192,7 @@ def fit_quality_model(
         docs.select("doc_id", F.col("text").cast("string"))
         .join(F.broadcast(sample), "doc_id", "left")
         .selectExpr("text", "listed IS NOT NULL AS is_trusted")
-        .mapInArrow(count_features, "bucket bigint, raw bigint, trusted bigint")
+        .mapInArrow(count_features, "bucket bigint, raw double, trusted double")
         .groupBy("bucket")
         .agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
         .toArrow()
