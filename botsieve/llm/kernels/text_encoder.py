@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from botsieve.llm.kernels.words import WordMemo, Words
 
 _END_OF_LATIN = 0x250
-_SENTENCE_MARKS = ".,;:!?"
+_CLOSING_MARKS = '.,;:!?)]}"#$%&*+-/=@^_~'
 
 
 class TextEncoder:
@@ -57,8 +57,11 @@ class WordEncoder(TextEncoder):
         return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
 
     @cached_property
-    def _plain_words(self) -> tuple[re.Pattern, list[str], dict[str, list[int]]]:
-        """The pattern of a plain word and its closing mark, the spellings, and the marks' ids."""
+    def _plain_words(self) -> tuple[re.Pattern, list[str]]:
+        """A pattern that parts a word and its space into stem and rest, and the letters' spellings.
+
+        A plain word is a stem of letters and any closing marks. Other words are all rest.
+        """
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         spellings = ["".join(self._prepared(chr(code))) for code in range(_END_OF_LATIN)]
         letters = "".join(
@@ -66,26 +69,25 @@ class WordEncoder(TextEncoder):
             for letter, spelling in zip(map(chr, range(_END_OF_LATIN)), spellings, strict=True)
             if letter.isalpha() and self._prepared(f"a{letter}a") == [f"a{spelling}a"]
         )
-        parted = (mark for mark in _SENTENCE_MARKS if self._prepared(f"a{mark}") == ["a", mark])
-        marks = ["", *parted]
-        pattern = f"([{letters}]+)({'|'.join(map(re.escape, marks))})"
-        if not letters or any(set(token) <= {*letters, *marks} for token in added):
+        marks = "".join(
+            mark for mark in _CLOSING_MARKS if self._prepared(f"a{mark}") == ["a", mark]
+        )
+        stem = f"[{letters}]++(?=[{re.escape(marks)}]*+ )"
+        if not letters or not marks or any(set(token) <= {*letters, *marks} for token in added):
             # An added token could lie inside a plain word, so nothing counts as one.
-            pattern = "(?!)"
-        return re.compile(pattern), spellings, {mark: self._ids(mark) for mark in marks}
+            stem = "(?!)"
+        spellings[ord(" ")] = " "
+        return re.compile(f"({stem}|)([^ ]*+) "), spellings
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        (pattern, spellings, mark_ids), tokenize = self._plain_words, self._tokenizer.model.tokenize
-        packed = []
-        for word in b" ".join(words).decode(errors="replace").split(" "):
-            if plain := pattern.fullmatch(word):
-                letters, mark = plain.groups()
-                ids = [token.id for token in tokenize(letters.translate(spellings))]
-                ids += mark_ids[mark]
-            else:
-                ids = self._ids(word)
-            packed.append(array("i", ids).tobytes())
-        return packed
+        (pattern, spellings), tokenize = self._plain_words, self._tokenizer.model.tokenize
+        parted = pattern.split(b" ".join([*words, b""]).decode(errors="replace"))
+        stems, rests = " ".join(parted[1::3]).translate(spellings).split(" "), parted[2::3]
+        tails = {rest: array("i", self._ids(rest)).tobytes() for rest in set(rests)}
+        return [
+            array("i", [token.id for token in tokenize(stem)]).tobytes() + tails[rest]
+            for stem, rest in zip(stems, rests, strict=True)
+        ]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words(texts)

@@ -1,7 +1,8 @@
 import random
+import string
 import struct
 import zlib
-from itertools import accumulate, chain
+from itertools import accumulate, chain, product
 
 import pyarrow as pa
 import pytest
@@ -30,6 +31,7 @@ def test_encoders_give_the_ids_of_the_library(kind, tokenizer_path, expected_ids
     chooser, alphabet = random.Random(0), "".join(ODD_TEXTS[2:-1]) + "abcdEFG.,;:!?" * 6
     texts = ["".join(chooser.choices(alphabet, k=chooser.randrange(40))) for _ in range(1_000)]
     texts += [*ODD_TEXTS, *(f"{c} a{c}b, {c}{c}." for c in map(chr, range(0x300)))]
+    texts += [f"Café{a}{b} it{a}{b}s {a}{b}" for a, b in product(string.punctuation, repeat=2)]
     found = kind(tokenizer_path).encode(pa.array(texts))
     assert [ids.tolist() for ids in found] == list(map(expected_ids, texts))
 
