@@ -2,8 +2,8 @@
 
 Length and content hash only route a text to a subtree; the trie decides equality, byte by byte.
 Spark's external sort hands a task its subtrees one after another, so one is in memory while the
-others may be spilled. A subtree crowded by copies is built in parts on many tasks, and only the
-parts' owners meet in a second trie.
+others may be spilled. A larger corpus has more subtrees, not larger ones. A subtree crowded by
+copies is built in parts on many tasks, and only the parts' owners meet in a second trie.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ from botsieve.operators.joins import join_lookup
 from botsieve.session import shuffle_partitions
 
 _SUBTREES_PER_TASK = 64
+_ROWS_PER_SUBTREE = 1000
 _SMALLEST_PART = 100
+_LARGEST_PART = 50_000
 _ROWS_PER_BATCH = 1000
 _VERDICTS = pa.schema(
     {
@@ -47,6 +49,15 @@ _VERDICTS = pa.schema(
 )
 
 
+def _layout(n_rows: int, tasks: int) -> tuple[int, int]:
+    """The number of subtrees, and the rows above which one is built in parts.
+
+    Tasks get even shares, and a trie stays small however few tasks there are for the corpus.
+    """
+    n_subtrees = max(tasks * _SUBTREES_PER_TASK, n_rows // _ROWS_PER_SUBTREE)
+    return n_subtrees, min(max(n_rows // (2 * tasks), _SMALLEST_PART), _LARGEST_PART)
+
+
 def _entries(docs: DataFrame, n_subtrees: int) -> DataFrame:
     """Each document's ``content`` without white space, and the ``subtree`` that this belongs to."""
 
@@ -73,7 +84,7 @@ def _entries(docs: DataFrame, n_subtrees: int) -> DataFrame:
 def _with_parts(entries: DataFrame, share: int) -> DataFrame:
     """Deal the rows of subtrees that have more than ``share`` into parts; others get no ``part``.
 
-    At most all rows divided by ``share`` subtrees can be that large, which bounds the broadcast.
+    The input partition, which a retried task gets again, also parts rows that repeat an id.
     """
     crowded = (
         entries.groupBy("subtree")
@@ -81,8 +92,8 @@ def _with_parts(entries: DataFrame, share: int) -> DataFrame:
         .where("n_parts > 1")
     )
     return (
-        entries.join(F.broadcast(crowded), "subtree", "left")
-        .withColumn("part", F.pmod(F.xxhash64("row_key"), "n_parts"))
+        join_lookup(entries, crowded, ["subtree"], "left")
+        .withColumn("part", F.pmod(F.xxhash64("row_key", F.spark_partition_id()), "n_parts"))
         .drop("n_parts")
     )
 
@@ -143,9 +154,8 @@ def _judge(entries: DataFrame, trie_key: list[str]) -> DataFrame:
 
 def _verdicts(docs: DataFrame) -> DataFrame:
     prepare_workers(docs.sparkSession)
-    tasks = shuffle_partitions(docs.sparkSession)
-    share = max(_SMALLEST_PART, docs.count() // (2 * tasks))
-    entries = _with_parts(_entries(docs, tasks * _SUBTREES_PER_TASK), share)
+    n_subtrees, share = _layout(docs.count(), shuffle_partitions(docs.sparkSession))
+    entries = _with_parts(_entries(docs, n_subtrees), share)
     local = settle(_judge(entries, ["subtree", "part"]))
     merged = _judge(local.where("kept AND part IS NOT NULL"), ["subtree"]).selectExpr(
         "text_sha256", "part", "keep_id", "group_size", "kept AS part_wins"

@@ -3,16 +3,20 @@
 Shingles are counted over the whole corpus, and each document that shares enough of them is indexed
 by its prefix signatures (see ``kernels.signatures``). Candidates are verified on their words.
 
-A group of n copies has n² similar pairs, but n links connect it. So each signature's documents are
-first compared with one pivot only. Then every remaining candidate pair that would join two groups
-is verified. Pairs within a group are never formed, and no pair that could change a group is left
+A group of n copies has n² similar pairs, but n links connect it. So of the documents with the same
+words only one is indexed, and each signature's documents are first compared with one pivot only.
+Where that leaves a crowd of groups, further pivots are drawn from it. Then every remaining
+candidate pair that would join two groups is verified, so no pair that could change a group is left
 out.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 from fractions import Fraction
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,11 @@ from botsieve.llm.runtime import settle
 from botsieve.operators.components import connected_components
 from botsieve.operators.joins import join_lookup, salted_join
 
+# Up to this many groups under a signature are cheaper to pair up than to give another pivot.
+_FEW_GROUPS = 32
+# Pivots are drawn again for as long as a turn leaves less than this share of the crowds.
+_SHRINKAGE = 0.9
+
 
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles, and the offsets of the texts."""
@@ -49,11 +58,15 @@ def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nd
     return hashes.take(distinct), np.searchsorted(distinct, offsets)
 
 
+def _words_digest(text: bytes) -> bytes:
+    return hashlib.sha256(b" ".join(text.lower().split())).digest()
+
+
 class _Signatures(FingerprintCounts):
-    """Sign each document. Only those with signatures keep their text, for the verification."""
+    """Sign each document. Only those with signatures keep their text and get its ``digest``."""
 
     result_schema = """row_key string, doc_id bigint, n_shingles bigint, signatures array<bigint>,
-        reaches array<int>, text string"""
+        reaches array<int>, text string, digest binary"""
 
     def __init__(self, width: int, scheme: PrefixScheme) -> None:
         super().__init__(exact=False)
@@ -72,6 +85,8 @@ class _Signatures(FingerprintCounts):
         ]
         counts = np.fromiter(map(len, signed), np.int64)
         signatures, reaches = np.concatenate(signed).T
+        texts = pc.if_else(pa.array(counts > 0), block["text"], None)
+        digests = [text and _words_digest(text) for text in texts.cast(pa.binary()).to_pylist()]
         return pa.table(
             {
                 "row_key": block["row_key"],
@@ -79,17 +94,36 @@ class _Signatures(FingerprintCounts):
                 "n_shingles": np.diff(offsets),
                 "signatures": pack_lists(signatures, offsets_of(counts)),
                 "reaches": pack_lists(reaches.astype(np.int32), offsets_of(counts)),
-                "text": pc.if_else(pa.array(counts > 0), block["text"], None),
+                "text": texts,
+                "digest": pa.array(digests, pa.binary()),
             }
         )
 
 
+def _fold_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One document for each sequence of words, and the links from it to its copies."""
+    originals = (
+        signed.groupBy("digest")
+        .agg(
+            F.min_by("entry", "doc_id").alias("original"),
+            F.min("doc_id").alias("low"),
+            F.expr("count(*) > 1 AS is_copied"),
+        )
+        .where("is_copied")
+        .drop("is_copied")
+    )
+    marked = join_lookup(signed, originals, ["digest"], "left").drop("digest", "row_key")
+    distinct = marked.where("original IS NULL OR original = entry").drop("original", "low")
+    links = marked.where("low < doc_id").selectExpr("low", "doc_id AS high")
+    return settle(distinct), settle(links)
+
+
 def _postings(indexed: DataFrame, *more: str) -> DataFrame:
     entries = F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach")
     return indexed.select("entry", F.col("n_shingles").cast("int").alias("size"), *more, entries)
 
 
-def _pivot_rank() -> Column:
+def _spare_rank() -> Column:
     """Highest for the document with the most to spare, which is the likeliest to match others.
 
     Ties go to the same document under every signature, so a document meets few pivots.
@@ -97,9 +131,13 @@ def _pivot_rank() -> Column:
     return F.expr("shiftleft(bigint(reach - size), 32) + pmod(xxhash64(entry), 4294967296)")
 
 
-def _pairs_with_pivots(indexed: DataFrame) -> DataFrame:
+def _random_rank(turn: int) -> Column:
+    """The larger a family is, the likelier it holds the highest."""
+    return F.xxhash64(F.lit(turn), "entry")
+
+
+def _pairs_with_pivots(indexed: DataFrame, rank: Column) -> DataFrame:
     postings = _postings(indexed)
-    rank = _pivot_rank()
     pivots = postings.groupBy("signature").agg(
         F.max_by("entry", rank).alias("other"), F.min("size").alias("smallest")
     )
@@ -107,30 +145,41 @@ def _pairs_with_pivots(indexed: DataFrame) -> DataFrame:
     return pairs.where("entry != other AND reach >= smallest")
 
 
-def _contested_postings(grouped: DataFrame) -> DataFrame:
+def _contested_postings(indexed: DataFrame, components: DataFrame, turn: int = 0) -> DataFrame:
     """The postings that could still match under a signature which spans several groups.
 
-    They are ``inside`` if they are in the pivot's group, which holds most of a long list.
+    They are ``inside`` if they are in the group of the turn's random pivot, likely the largest.
     """
-    postings = _postings(grouped, "component_id")
+    postings = _postings(_with_groups(indexed, components), "component_id")
     contested = (
         postings.groupBy("signature")
         .agg(
             F.expr("min(component_id) != max(component_id) AS is_contested"),
-            F.max_by("component_id", _pivot_rank()).alias("pivot_group"),
+            F.max_by("component_id", _random_rank(turn)).alias("pivot_group"),
             F.min("size").alias("smallest"),
             F.max("reach").alias("farthest"),
         )
         .where("is_contested")
         .drop("is_contested")
     )
-    return (
+    return settle(
         join_lookup(postings, contested, ["signature"])
         .where("reach >= smallest AND size <= farthest")
         .selectExpr(*postings.columns, "component_id = pivot_group AS inside")
     )
 
 
+def _crowded_entries(contested: DataFrame) -> DataFrame:
+    """The documents that are in one of many groups outside the pivot's, under some signature."""
+    outsiders = contested.where("NOT inside")
+    crowded = (
+        outsiders.groupBy("signature")
+        .agg(F.count_distinct("component_id").alias("n_groups"))
+        .where(F.col("n_groups") > _FEW_GROUPS)
+    )
+    return settle(join_lookup(outsiders, crowded, ["signature"]).select("entry").distinct())
+
+
 def _pairs_across_groups(postings: DataFrame) -> DataFrame:
     outsiders = postings.where("NOT inside").selectExpr(
         "signature",
@@ -175,6 +224,14 @@ def _verify(pairs: DataFrame, indexed: DataFrame, width: int, threshold: Fractio
     return settle(candidates.mapInArrow(verify, "low bigint, high bigint"))
 
 
+def _bridged(components: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The components after more links are added."""
+    if bridges.isEmpty():
+        return components
+    stars = components.where("node != root").selectExpr("root AS low", "node AS high")
+    return settle(connected_components(stars.union(bridges)))
+
+
 def _with_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
     roots = components.withColumnRenamed("node", "doc_id")
     labelled = rows.join(roots, "doc_id", "left")
@@ -222,17 +279,32 @@ class JaccardJoin:
     def _grouped(self, docs: DataFrame) -> DataFrame:
         signed = consult_corpus(keyed_texts(docs), _Signatures(self._width, self._scheme))
         signed = settle(signed.withColumn("entry", F.monotonically_increasing_id()))
-        indexed = signed.where("size(signatures) > 0 AND doc_id IS NOT NULL")
-
-        def links_among(pairs: DataFrame) -> DataFrame:
-            return _verify(pairs, indexed, self._width, self._scheme.threshold)
-
-        components = settle(connected_components(links_among(_pairs_with_pivots(indexed))))
-        contested = settle(_contested_postings(_with_groups(indexed, components)))
+        indexed, copies = _fold_copies(signed.where("digest IS NOT NULL AND doc_id IS NOT NULL"))
+        links = self._links(_pairs_with_pivots(indexed, _spare_rank()), indexed)
+        components = settle(connected_components(copies.union(links)))
+        contested = _contested_postings(indexed, components)
         if not contested.where("NOT inside").isEmpty():
-            bridges = links_among(_pairs_across_groups(contested))
-            if not bridges.isEmpty():
-                stars = components.where("node != root").selectExpr("root AS low", "node AS high")
-                components = connected_components(stars.union(bridges))
-        sizes = signed.select("doc_id", "row_key", "n_shingles")
-        return _with_groups(sizes, components)
+            thinned = self._thin_out_crowds(indexed, components, contested)
+            if thinned is not components:
+                contested = _contested_postings(indexed, thinned)
+            components = _bridged(thinned, self._links(_pairs_across_groups(contested), indexed))
+        return _with_groups(signed.select("doc_id", "row_key", "n_shingles"), components)
+
+    def _links(self, pairs: DataFrame, indexed: DataFrame) -> DataFrame:
+        return _verify(pairs, indexed, self._width, self._scheme.threshold)
+
+    def _thin_out_crowds(
+        self, indexed: DataFrame, components: DataFrame, contested: DataFrame
+    ) -> DataFrame:
+        """Connect the families whose first pivot was a stranger, before they would be paired up."""
+        size = math.inf
+        for turn in count(1):
+            entries = _crowded_entries(contested)
+            before, size = size, entries.count()
+            if not 0 < size < _SHRINKAGE * before:
+                break
+            crowds = indexed.join(entries, "entry", "left_semi")
+            links = self._links(_pairs_with_pivots(crowds, _random_rank(turn)), crowds)
+            components = _bridged(components, links)
+            contested = _contested_postings(crowds, components, turn)
+        return components

@@ -1,4 +1,6 @@
-from botsieve.llm import queries
+import pytest
+
+from botsieve.llm import exact_dedup, queries
 from botsieve.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from tests.llm.support import documents, prose, sha256
 from tests.support import frame, rows
@@ -36,6 +38,27 @@ def test_a_crowd_of_copies_that_is_built_in_parts_has_one_owner(spark):
     ]
 
 
+def test_a_crowd_that_repeats_one_id_is_built_in_parts_too(spark, monkeypatch):
+    judge, largest_tries = exact_dedup._judge, []
+
+    def measuring(entries, trie_key):
+        largest_tries.append(entries.groupBy(trie_key).count().agg({"count": "max"}).first()[0])
+        return judge(entries, trie_key)
+
+    monkeypatch.setattr(exact_dedup, "_judge", measuring)
+    crowd = spark.range(0, 900, numPartitions=9).selectExpr("7L AS doc_id", "'same' AS text")
+    found = find_exact_copies(crowd).drop("text_sha256")
+    assert rows(found) == [(7, 7, 900, False)] * 899 + [(7, 7, 900, True)]
+    assert max(largest_tries) < 900 / 2
+
+
+@pytest.mark.parametrize("tasks", [2, 200, 100_000])
+def test_tries_do_not_grow_with_the_corpus(tasks):
+    for n_rows in (10**6, 10**11):
+        n_subtrees, part_rows = exact_dedup._layout(n_rows, tasks)
+        assert n_rows / n_subtrees <= 1_000 and 2 * n_rows / n_subtrees < part_rows <= 50_000
+
+
 def test_dropping_keeps_clashing_columns_and_one_of_repeated_rows(spark):
     schema = "doc_id bigint, text string, kept string, row_key int, row int"
     data = [(1, "a", "no", 1, None), (2, "a ", None, 2, 2), *[(3, "b", "", 3, 3)] * 2]

@@ -29,14 +29,20 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert rows(found) == similarity_groups(data)
 
 
-def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
-    verify, verified = jaccard_join._verify, []
+@pytest.fixture
+def verified(monkeypatch):
+    """How many pairs each step of a join compares."""
+    verify, counts = jaccard_join._verify, []
 
     def counting(pairs, *more):
-        verified.append(pairs.select("entry", "other").distinct().count())
+        counts.append(pairs.select("entry", "other").distinct().count())
         return verify(pairs, *more)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
+    return counts
+
+
+def test_a_large_family_is_not_verified_pair_by_pair(spark, verified):
     chooser, base = random.Random(0), made_up_words(120, 1)
     family = [(number, edited(base, 1, chooser)) for number in range(600)]
     # These share four fifths of their shingles, which is too little.
@@ -46,6 +52,25 @@ def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
     assert sum(verified) < 10 * 900
 
 
+def test_a_family_whose_first_pivot_is_a_stranger_is_not_paired_up(spark, verified):
+    first, second = prose(70, 1), prose(50, 2)
+    texts = [f"{first} {n}" for n in range(200)] + [f"{second} {n}" for n in range(250)]
+    # This one has every signature of the first family and more to spare, but is like neither.
+    data = list(enumerate([*texts, f"{first} {second}"]))
+    found = JaccardJoin().groups(documents(spark, data))
+    assert rows(found, "component_id") == [(0,)] * 200 + [(200,)] * 250 + [(450,)]
+    assert sum(verified) < 10 * len(data)
+
+
+def test_copies_of_texts_that_overlap_too_little_add_no_comparisons(spark, verified):
+    core, (x, y, z) = prose(50, 1), (prose(25, seed) for seed in (2, 3, 4))
+    texts = [f"{x} {core} {y}", f"{x} {core} {z}", f"{z} {core} {y}"]
+    data = list(enumerate([*texts, *(f" {text.upper()}\n" for text in texts)] * 50))
+    found = JaccardJoin().groups(documents(spark, data))
+    assert rows(found, "doc_id", "component_id") == [(number, number % 3) for number, _ in data]
+    assert 0 < max(verified) <= len(texts) * (len(texts) - 1)
+
+
 def test_dropping_keeps_clashing_columns_and_one_of_repeated_rows(spark):
     schema = "doc_id bigint, text string, component_id string, entry int"
     data = [(1, "a b", "x", None), (1, "a b", "x", None), (2, "A  B", "y", 2)]
