@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.llm.kernels.hashing import group_hashes
+from botsieve.llm.kernels.hashing import group_hashes, group_wide_hashes
 from botsieve.llm.kernels.ragged import pack_lists, unpack_lists
 from botsieve.llm.runtime import prepare_workers
 from botsieve.session import shuffle_partitions
@@ -49,30 +49,24 @@ class CorpusLookup(ABC):
 class FingerprintCounts(CorpusLookup):
     """A lookup of how often each 64-bit fingerprint occurs in the corpus.
 
-    Unless ``exact``, only a fingerprint's lower half travels, while the upper one picks its bucket.
-    About one count in 5,000 is then too high, by the same amount for everyone who asks.
+    Only a fingerprint's lower half travels, while the upper one picks its bucket. About one count
+    in 5,000 is therefore too high, by the same amount for everyone who asks.
     """
 
+    question_types = {"key": "int", "count": "int"}
     answer_types = {"total": "int"}
 
-    def __init__(self, exact: bool) -> None:
-        self._key_type = np.int64 if exact else np.int32
-        self.question_types = {"key": "bigint" if exact else "int", "count": "int"}
-
     @abstractmethod
     def fingerprints(self, block: pa.Table) -> np.ndarray:
         """A fingerprint for each occurrence that is to be counted."""
 
     def ask(self, block: pa.Table) -> tuple[np.ndarray, pa.Table]:
         hashes, counts = np.unique(self.fingerprints(block), return_counts=True)
-        questions = {"key": hashes.astype(self._key_type), "count": counts.astype(np.int32)}
-        return hashes, pa.table(questions)
+        return hashes, pa.table({"key": hashes.astype(np.int32), "count": counts.astype(np.int32)})
 
     def answer(self, questions: pa.Table) -> pa.Table:
-        keys = questions["key"].to_numpy()
-        _, key_of = group_hashes(keys.astype(np.uint64) << (64 - 8 * keys.itemsize))
-        totals = np.bincount(key_of, questions["count"].to_numpy())
-        return pa.table({"total": totals.clip(max=2**31 - 1).astype(np.int32).take(key_of)})
+        _, key_of = group_hashes(questions["key"].to_numpy().astype(np.uint64) << 32)
+        return _summed_counts(questions, key_of)
 
     @staticmethod
     def totals(fingerprints: np.ndarray, answers: pa.Table) -> np.ndarray:
@@ -81,6 +75,35 @@ class FingerprintCounts(CorpusLookup):
         return answers["total"].to_numpy().take(question_of)
 
 
+class WideFingerprintCounts(FingerprintCounts):
+    """Exact counts of 128-bit fingerprints, given as a row of upper and a row of lower halves.
+
+    Among the trillions of windows of a large corpus, 64 bits would collide; these don't.
+    """
+
+    question_types = {"upper": "bigint", "lower": "bigint", "count": "int"}
+
+    def ask(self, block: pa.Table) -> tuple[np.ndarray, pa.Table]:
+        fingerprints = self.fingerprints(block)
+        firsts, ranks = group_wide_hashes(fingerprints)
+        upper, lower = fingerprints.view(np.int64).take(firsts, axis=1)
+        questions = {"upper": upper, "lower": lower, "count": np.bincount(ranks).astype(np.int32)}
+        return upper.view(np.uint64), pa.table(questions)
+
+    def answer(self, questions: pa.Table) -> pa.Table:
+        halves = np.stack([questions["upper"].to_numpy(), questions["lower"].to_numpy()])
+        return _summed_counts(questions, group_wide_hashes(halves.view(np.uint64))[1])
+
+    @staticmethod
+    def totals(fingerprints: np.ndarray, answers: pa.Table) -> np.ndarray:
+        return answers["total"].to_numpy().take(group_wide_hashes(fingerprints)[1])
+
+
+def _summed_counts(questions: pa.Table, key_of: np.ndarray) -> pa.Table:
+    totals = np.bincount(key_of, questions["count"].to_numpy())
+    return pa.table({"total": totals.clip(max=2**31 - 1).astype(np.int32).take(key_of)})
+
+
 def _message_schema(types: dict[str, str]) -> str:
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
     return f"block bigint, bucket bigint, {arrays}"

@@ -69,7 +69,6 @@ class _Signatures(FingerprintCounts):
         reaches array<int>, text string, digest binary"""
 
     def __init__(self, width: int, scheme: PrefixScheme) -> None:
-        super().__init__(exact=False)
         self._width, self._scheme = width, scheme
 
     def fingerprints(self, block: pa.Table) -> np.ndarray:

@@ -74,6 +74,15 @@ def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order.compress(is_new), ranks
 
 
+def group_wide_hashes(halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``group_hashes`` for 128 bits: a row of upper halves and a row of lower ones."""
+    upper, lower = halves
+    firsts, ranks = group_hashes(upper)
+    if (lower.take(firsts).take(ranks) != lower).any():
+        _, firsts, ranks = np.unique(halves, return_index=True, return_inverse=True, axis=1)
+    return firsts, ranks.ravel()
+
+
 class PairTable:
     """An open-addressing map from pairs of non-negative 32-bit integers, probed by whole arrays."""
 

@@ -56,9 +56,9 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.ends - self.starts)
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, length: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``length`` words within one text."""
-        hashes, span = self.hashes, 1
+        hashes, span = combine(self.hashes, np.uint64(seed)) if seed else self.hashes, 1
         while span < length:
             step = min(span, length - span)
             hashes, span = combine(hashes[:-step], hashes[step:]), span + step

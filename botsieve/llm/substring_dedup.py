@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.llm.exchange import FingerprintCounts, consult_corpus
+from botsieve.llm.exchange import FingerprintCounts, WideFingerprintCounts, consult_corpus
 from botsieve.llm.kernels.words import Words
 from botsieve.llm.rows import keyed_rows, keyed_texts
 from botsieve.llm.runtime import settle
@@ -42,15 +42,17 @@ class _RepeatedStretches(FingerprintCounts):
     result_schema = "row_key string, doc_id bigint, first_word bigint, n_words bigint, text string"
 
     def __init__(self, length: int, window: int) -> None:
-        super().__init__(exact=length == window)
         self._length, self._window = length, window
 
+    def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        return words.windows(self._length)
+
     def fingerprints(self, block: pa.Table) -> np.ndarray:
-        return Words(block["text"]).windows(self._length)[1]
+        return self._windows(Words(block["text"]))[1]
 
     def finish(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words(block["text"])
-        firsts, fingerprints = words.windows(self._length)
+        firsts, fingerprints = self._windows(words)
         repeated = firsts[self.totals(fingerprints, answers) > 1]
         # Adding the row keeps a run from continuing into the next text.
         places = repeated + words.text_of[repeated]
@@ -72,16 +74,23 @@ class _RepeatedStretches(FingerprintCounts):
         )
 
 
+class _RepeatedPassages(_RepeatedStretches, WideFingerprintCounts):
+    """The last level, whose counts decide what is removed."""
+
+    def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        firsts, upper = words.windows(self._length)
+        return firsts, np.stack([upper, words.windows(self._length, seed=1)[1]])
+
+
 def _spans(docs: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs a word")
     stretches = keyed_texts(docs).withColumn("first_word", F.lit(0).cast("long"))
-    for length in _levels(window):
-        found = consult_corpus(stretches, _RepeatedStretches(length, window))
-        stretches = found if length == window else settle(found)
-        if length < window and stretches.isEmpty():
-            break
-    return stretches.drop("text")
+    for length in _levels(window)[:-1]:
+        stretches = settle(consult_corpus(stretches, _RepeatedStretches(length, window)))
+        if stretches.isEmpty():
+            return stretches.drop("text")
+    return consult_corpus(stretches, _RepeatedPassages(window, window)).drop("text")
 
 
 def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -116,8 +125,8 @@ def remove_repeated_passages(
 
     A word is removed if it lies in ``window`` consecutive words that also start anywhere else, in
     the same text or another, however long. Words must be equal byte for byte; windows are compared
-    by 64-bit fingerprints. All occurrences go, so there is no tie to break, and repeated rows empty
-    each other. Texts shorter than a window stay whole, and a null text becomes empty.
+    by 128-bit fingerprints. All occurrences go, so there is no tie to break, and repeated rows
+    empty each other. Texts shorter than a window stay whole, and a null text becomes empty.
 
     A word takes the white space after it along. Without ``keep_layout``, the words that stay are
     joined by single spaces instead.

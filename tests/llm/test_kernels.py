@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from botsieve.llm.kernels.hashing import PairTable, group_hashes
+from botsieve.llm.kernels.hashing import PairTable, group_hashes, group_wide_hashes
 from botsieve.llm.kernels.lattice import PieceTrie
 from botsieve.llm.kernels.patricia import TrieNode
 from botsieve.llm.kernels.signatures import PrefixScheme
@@ -53,6 +53,15 @@ def test_grouping_hashes_equals_numpy_unique(largest):
     assert [part.tolist() for part in group_hashes(hashes)] == [firsts.tolist(), ranks.tolist()]
 
 
+@pytest.mark.parametrize(
+    "lower, firsts, ranks",
+    [([1, 9, 1, 1], [1, 0], [1, 0, 1, 1]), ([2, 9, 1, 2], [1, 2, 0], [2, 0, 1, 2])],
+)
+def test_wide_hashes_are_grouped_by_both_halves(lower, firsts, ranks):
+    halves = np.array([[2**63, 5, 2**63, 2**63], lower], np.uint64)
+    assert [part.tolist() for part in group_wide_hashes(halves)] == [firsts, ranks]
+
+
 def test_the_pair_table_finds_its_entries_and_nothing_else():
     entries = {(left, right): left * right for left in range(0, 90, 2) for right in range(90)}
     left, right = np.indices((90, 90))

@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from botsieve.llm import queries
+from botsieve.llm import queries, substring_dedup
+from botsieve.llm.kernels.words import Words
 from botsieve.llm.substring_dedup import remove_repeated_passages, repeated_spans
 from tests.llm.support import ODD_TEXTS, documents, made_up_words, prose, split_words
 from tests.support import frame, rows
@@ -34,6 +36,21 @@ def test_removals_equal_those_of_counting_all_windows(spark, window):
     assert Counter(rows(cleaned.drop("text"))) == Counter(expected_removals(data, window))
 
 
+def test_passages_whose_first_64_bits_collide_stay_apart(monkeypatch):
+    windows = Words.windows
+
+    def colliding(words, length, seed=0):
+        firsts, hashes = windows(words, length, seed)
+        return firsts, hashes * seed
+
+    monkeypatch.setattr(Words, "windows", colliding)
+    texts = ["a b c", "a b d", "a b c"]
+    block = pa.table({"row_key": texts, "doc_id": [1, 2, 3], "first_word": [0] * 3, "text": texts})
+    level = substring_dedup._RepeatedPassages(3, 3)
+    found = level.finish(block, level.answer(level.ask(block)[1]))
+    assert found["doc_id"].to_pylist() == [1, 3]
+
+
 def test_layout_and_clashing_columns_are_kept(spark, configure):
     configure("spark.botsieve.broadcastLimitBytes", "0")
     schema = "doc_id bigint, text string, spans string, n_words string"
