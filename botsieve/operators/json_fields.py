@@ -18,6 +18,8 @@ TEXT = "string"
 
 # Values that need no JSON parser: short unsigned integers, and printable ASCII without escapes.
 _PLAIN_VALUE = {INTEGER: "(?:0|[1-9][0-9]{0,17}+)", TEXT: r'"[ !#-\[\]-~]*+"'}
+# How many quotation marks such a member has, those of its name included.
+_QUOTES = {INTEGER: 2, TEXT: 4}
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -47,20 +49,23 @@ def _parse_marked(text: Column, fields: Mapping[str, str]) -> Column:
 
 def _typed_values(column: str, fields: Mapping[str, str]) -> list[str]:
     """For each field, its value: cut from plain text, or else taken from the parsed object."""
+    text, n_quotes = f"string({column})", sum(_QUOTES[kind] for kind in fields.values())
 
-    def after_quote(number: int) -> str:
-        return f"""substring_index(substring_index(string({column}), '"', {number + 1}), '"', -1)"""
+    def cut(part: str, delimiter: str, count: int) -> str:
+        return f"substring_index({part}, '{delimiter}', {count})"
 
     values, quotes = [], 0
     for name, kind in fields.items():
+        quotes += _QUOTES[kind]
         if kind == INTEGER:
-            quotes += 2
-            digits = f"substring_index(btrim({after_quote(quotes)}, ':}}'), ',', 1)"
+            after_colon = cut(cut(text, '"', quotes + 1), ":", -1)
+            digits = cut(after_colon, "," if quotes < n_quotes else "}", 1)
             values.append(f"try_cast(if(_plain, {digits}, _object._{name}) AS bigint) AS {name}")
         else:
-            quotes += 4
+            # Strings come last in a message, so they are found sooner from its end.
+            content = cut(cut(text, '"', quotes - n_quotes - 2), '"', 1)
             unmarked = f"if(startswith(_object._{name}, '_'), substr(_object._{name}, 2), NULL)"
-            values.append(f"if(_plain, {after_quote(quotes - 1)}, {unmarked}) AS {name}")
+            values.append(f"if(_plain, {content}, {unmarked}) AS {name}")
     return values
 
 
