@@ -15,6 +15,7 @@ from botsieve.operators.sequences import expand_steps
 from botsieve.operators.stats import WINDOW_KEY, count_events, in_windows
 from botsieve.operators.verdicts import mark_cells, window_verdicts
 from botsieve.settings import DEFAULTS, Settings
+from botsieve.workspace import materialize
 
 WATERMARK_CANDIDATES = (0, 10, 30, 60, 300, 600, 3600)
 
@@ -96,8 +97,6 @@ def arrival_timeline(archive: DataFrame, settings: Settings = DEFAULTS) -> DataF
     counts towards the minute in which it starts.
     """
     timed = archive.withColumn("minute_start", floor_to(arrival_seconds(), MINUTE))
-    span = timed.selectExpr("min(minute_start) AS first_minute", "max(minute_start) AS last_minute")
-    minutes = expand_steps(span, "first_minute", "last_minute", MINUTE, "minute_start")
     traffic = (
         window_verdicts(usable_events(archive), settings, arrival_seconds())
         .groupBy(floor_to("window_start", MINUTE).alias("minute_start"), "ip")
@@ -117,11 +116,13 @@ def arrival_timeline(archive: DataFrame, settings: Settings = DEFAULTS) -> DataF
     histogram = timed.groupBy("minute_start", delay.alias("delay")).agg(
         F.count_if(is_usable()).alias("frequency"), F.count_if(~is_usable()).alias("invalid")
     )
-    quality = (
+    quality = materialize(
         with_ranks(histogram, "minute_start", "delay")
         .groupBy("minute_start")
         .agg(F.sum("invalid").alias("invalid_rows"), quantile("delay", 500).alias("median_delay"))
     )
+    span = quality.selectExpr("min(minute_start) AS earliest", "max(minute_start) AS latest")
+    minutes = expand_steps(span, "earliest", "latest", MINUTE, "minute_start")
     counts = ["invalid_rows", "event_count", "ip_count", "flagged_events", "flagged_ips"]
     return (
         minutes.join(quality, "minute_start", "left")

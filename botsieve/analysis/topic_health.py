@@ -12,25 +12,36 @@ from botsieve.sources.topics import committed_positions
 _MILLISECOND_BLOCK_BITS = 18
 
 
-def _offset_gaps(records: DataFrame) -> DataFrame:
-    """Count the runs of missing offsets without sorting.
+def _totals_and_gaps(records: DataFrame) -> DataFrame:
+    """Sum up each partition, and count its runs of missing offsets without sorting.
 
     The offsets are packed into 64-bit words. Each run of present offsets has exactly one member
     whose predecessor is absent; a word's top bit is handed to the next word to decide its lowest.
     """
+    sums = [F.sum(name).alias(name) for name in ("record_count", "empty_records", "payload_bytes")]
+    ends = [F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")]
     words = records.groupBy("partition_id", F.expr("shiftright(msg_offset, 6) AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS bits")
+        F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS bits"),
+        F.struct(
+            F.count("*").alias("record_count"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.count_if(~has_message()).alias("empty_records"),
+            F.expr("coalesce(sum(octet_length(msg_value)), 0)").alias("payload_bytes"),
+        ).alias("totals"),
     )
     return (
         words.selectExpr(
             "partition_id",
-            """stack(2, word, bits, shiftleft(bits, 1), word + 1, 0L, shiftrightunsigned(bits, 63))
-               AS (word, present, preceded)""",
+            """stack(2, word, bits, shiftleft(bits, 1), totals,
+                        word + 1, 0L, shiftrightunsigned(bits, 63), NULL)
+               AS (word, present, preceded, totals)""",
         )
+        .select("*", "totals.*")
         .groupBy("partition_id", "word")
-        .agg(F.expr("bit_count(bit_or(present) & ~bit_or(preceded)) AS runs"))
+        .agg(F.expr("bit_count(bit_or(present) & ~bit_or(preceded)) AS runs"), *sums, *ends)
         .groupBy("partition_id")
-        .agg(F.expr("sum(runs) - 1 AS gap_count"))
+        .agg(F.expr("sum(runs) - 1 AS gap_count"), *sums, *ends)
     )
 
 
@@ -66,15 +77,8 @@ def _longest_pauses(records: DataFrame) -> DataFrame:
 
 def audit_partitions(records: DataFrame) -> DataFrame:
     """Per partition: its size, missing offsets, empty payloads and longest pause in delivery."""
-    totals = records.groupBy("partition_id").agg(
-        F.count("*").alias("record_count"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.count_if(~has_message()).alias("empty_records"),
-        F.expr("coalesce(sum(octet_length(msg_value)), 0) AS payload_bytes"),
-    )
     return (
-        totals.join(_offset_gaps(records), "partition_id")
+        _totals_and_gaps(records)
         .join(_longest_pauses(records), "partition_id")
         .selectExpr(
             "partition_id",

@@ -49,6 +49,12 @@ def test_a_message_is_parsed_once_and_without_python(spark, sample_data, use):
     assert plan.count("from_json(") == 1 and "Python" not in plan
 
 
+def test_the_partition_audit_scans_twice_and_reads_the_payloads_once(spark, sample_data):
+    plan = physical_plan(messages.audit_topic_partitions(spark, sample_data), "formatted")
+    scans = re.findall("ReadSchema: .*", plan)
+    assert sorted("msg_value" in scan for scan in scans) == [False, True]
+
+
 def test_a_prefix_scan_filters_at_the_source(spark, sample_data):
     plan = physical_plan(registries.registry_prefix_scan(spark, sample_data), "formatted")
     pushed = re.search("PushedFilters: .*", plan)[0]
