@@ -19,7 +19,7 @@ from botsieve.sinks.store import Store
 from botsieve.sinks.verdict_table import VerdictTable
 from botsieve.sources.topics import Topic, group_positions
 from botsieve.streaming.intake import QUARANTINE_SCHEMA
-from botsieve.streaming.runner import Job, Trigger, cached, every, for_each_batch
+from botsieve.streaming.runner import Job, Trigger, cached, every, for_each_batch, side_by_side
 
 
 class ArrivalTimeDetector:
@@ -85,7 +85,7 @@ class ArrivalTimeDetector:
         if self._store:
             sets, path = (self.statistics, self.bots), f"{self._folder}/deliveries"
             self._delivery = SetDelivery(sets, path, self._store, self._settings)
-            self._last_batch = self.bots.next_batch_id() - 1
+            self._last_batch = min(log.next_batch_id() for log in sets) - 1
         trigger = trigger or every(self._settings.batch_seconds)
         job = for_each_batch(checked, cached(self._process), f"{self._folder}/checkpoint", trigger)
         return Job(*job.queries, when_idle=self._flush) if self._store else job
@@ -114,20 +114,25 @@ class ArrivalTimeDetector:
         earliest, latest, tick = span.first()
         events = timed.where("is_event")
         self.verdicts.merge_events(batch_id, events, "arrival", earliest, tick=tick or last_tick)
-        self.quarantine.commit(batch_id, records.where("is_invalid"))
-        self._add_to_sets(batch_id)
+        summaries, bot_summaries = self._adds(batch_id)
+        side_by_side(
+            self._spark,
+            lambda: self.statistics.add(batch_id, summaries),
+            lambda: self.bots.add(batch_id, bot_summaries),
+            lambda: self.quarantine.commit(batch_id, records.where("is_invalid")),
+        )
         self._last_batch = batch_id
         if self._delivery and latest is not None:
             self._delivery.deliver(batch_id, tick if self._wall_clock else latest)
         self.commits.advance(batch_id, records)
 
-    def _add_to_sets(self, batch_id: int) -> None:
+    def _adds(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """What a batch's verdicts add to the statistics, and add to or withdraw from the bots."""
         end = F.col("window_start") + self._settings.window_seconds
         judged = self.verdicts.newest_in([batch_id])
         adds = judged.withColumns({"written_at": end, "summary": window_summary()})
-        self.statistics.add(batch_id, adds)
         flagged = adds.where("is_bot OR was_bot")
-        self.bots.add(batch_id, flagged.withColumn("summary", F.expr("if(is_bot, summary, NULL)")))
+        return adds, flagged.withColumn("summary", F.expr("if(is_bot, summary, NULL)"))
 
     def _flush(self, has_ended: bool) -> None:
         batch_id = self._last_batch

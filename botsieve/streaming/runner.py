@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +29,8 @@ _STREAM_OPTIONS = {
 }
 
 # The following apply only where the session leaves them unset.
+# A batch is cached for seconds, which doesn't repay compressing it.
+_CACHE_OPTIONS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 # On a cluster, state may outgrow the executors' heaps.
 _CLUSTER_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -113,6 +117,7 @@ def _options_for(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         defaults = _LOCAL_OPTIONS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
         if "://" not in checkpoint:
             defaults |= _LOCAL_DISK_OPTIONS
+    defaults = defaults | _CACHE_OPTIONS
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     return unset | _STREAM_OPTIONS
 
@@ -158,6 +163,17 @@ def consume_if_stored(batch: DataFrame, batch_id: int, table: BatchTable) -> Non
         batch.write.format("noop").mode("append").save()
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run a batch's independent writes at once, as jobs of the same streaming query.
+
+    All have ended before a failure is raised, so a replay never meets a write in progress.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for outcome in outcomes:
+        outcome.result()
+
+
 def cached(handle: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
     """Compute each micro-batch once for a handler that reads it several times."""
 

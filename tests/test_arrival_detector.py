@@ -151,11 +151,16 @@ def test_commits_do_not_move_a_job_that_has_its_own_position(spark, feed, detect
     assert rows(detector.verdicts.read(), "ip") == [("first",), ("second",)]
 
 
-@pytest.mark.parametrize("after_writing", [False, True])
-def test_the_position_moves_only_after_the_outputs(feed, detector, monkeypatch, after_writing):
+@pytest.mark.parametrize(
+    "output, after_writing",
+    [("bots", False), ("bots", True), ("statistics", False), ("quarantine", False)],
+)
+def test_the_position_moves_only_after_the_outputs(
+    feed, detector, monkeypatch, output, after_writing
+):
     # The broken message is made up for the test.
     feed.send(message(0), "{broken")
-    fail_once(monkeypatch, detector.bots, "upsert", after=after_writing)
+    fail_once(monkeypatch, getattr(detector, output), "commit", after=after_writing)
     with pytest.raises(StreamingQueryException):
         catch_up(detector, feed)
     assert rows(detector.commits.positions()) == []
