@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
+import shutil
 import tempfile
 import uuid
 
@@ -13,6 +15,13 @@ from botsieve.session import is_local
 _log = logging.getLogger(__name__)
 
 
+def _temporary_folder() -> str:
+    """A new folder on this machine that is removed when the process ends."""
+    path = tempfile.mkdtemp(prefix="botsieve-")
+    atexit.register(shutil.rmtree, path, ignore_errors=True)
+    return path
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may do without one."""
     context = spark.sparkContext
@@ -21,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="botsieve-")
+        root = _temporary_folder()
     if current is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
