@@ -10,6 +10,7 @@ from botsieve.functions.clock import HOUR
 from botsieve.operators.events import usable_events
 from botsieve.plans.sql_parts import COUNTS, EVENTS, IS_BOT, floored, verdicts, watermarks
 from botsieve.settings import DEFAULTS, Settings
+from botsieve.sizing import sized_for
 from botsieve.sources.replay import Replay
 from botsieve.sources.tables import read_table, stream_events, stream_table
 from botsieve.streaming.alerts import EarlyAlerter
@@ -26,7 +27,7 @@ from botsieve.workspace import new_folder
 def _replay_hourly(spark: SparkSession, data_dir: str, start: Callable[[DataFrame], Job]) -> None:
     """Feed a job the archive's usable events, one batch per hour of arrival."""
     replay = Replay(read_table(spark, data_dir, "ad_events"), HOUR, new_folder(spark, "hours"))
-    with start(usable_events(replay.stream)) as job:
+    with sized_for(spark, replay.peak_bytes()), start(usable_events(replay.stream)) as job:
         for _ in replay.releases():
             job.catch_up()
 

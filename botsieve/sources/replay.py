@@ -28,9 +28,17 @@ class Replay:
         reader = archive.sparkSession.readStream.schema(archive.schema)
         self.stream = reader.option("recursiveFileLookup", True).parquet(f"{path}/released")
 
+    def _waiting(self) -> list[int]:
+        names = (name for name in self._folder.names("waiting") if name.startswith(_PERIOD))
+        return sorted(int(name.removeprefix(_PERIOD)) for name in names)
+
+    def peak_bytes(self) -> int:
+        """The stored size of the largest period that is still to come."""
+        sizes = (self._folder.size(f"waiting/{_PERIOD}{period}") for period in self._waiting())
+        return max(sizes, default=0)
+
     def releases(self) -> Iterator[int]:
         """Release the next period at each step, and yield its start in epoch seconds."""
-        names = (name for name in self._folder.names("waiting") if name.startswith(_PERIOD))
-        for period in sorted(int(name.removeprefix(_PERIOD)) for name in names):
+        for period in self._waiting():
             self._folder.rename(f"waiting/{_PERIOD}{period}", f"released/{period}")
             yield period

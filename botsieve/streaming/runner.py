@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from botsieve.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
+from botsieve.session import SHUFFLE_PARTITIONS, is_local, session_options, shuffle_partitions
 from botsieve.sinks.batch_table import BatchTable
 
 Trigger = Mapping[str, Any]
@@ -122,23 +121,6 @@ def _options_for(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     return unset | _STREAM_OPTIONS
 
 
-@contextmanager
-def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's options when it starts, so they need to be set only briefly."""
-    with _options_lock:
-        before = {key: spark.conf.get(key, None) for key in options}
-        try:
-            for key, value in options.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
@@ -153,7 +135,9 @@ def for_each_batch(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
-    with _session_options(stream.sparkSession, _options_for(stream.sparkSession, checkpoint)):
+    spark = stream.sparkSession
+    # A query copies the session's options when it starts, so they need to be set only briefly.
+    with _options_lock, session_options(spark, _options_for(spark, checkpoint)):
         return Job(writer.start())
 
 

@@ -4,9 +4,11 @@ The watermark is the greatest event time so far minus ``watermark_seconds``. A w
 or before it is closed: it is emitted, its state is dropped, and so is any event that still comes
 for it.
 
-The state is one row of counters per address, window and category, called a *cell*. No row grows
-with the traffic, and the cells of a busy address spread over all partitions. A window's cells
-close in the same batch and are added up there. Any 64-bit time works; see ``strays``.
+The state store charges by the row, and most addresses send just an event or two per window. The
+events of open windows therefore wait in *parcels*: a few rows per window for each task that read
+them. A parcel is written once and never grows, and those of a busy window spread over all
+partitions. A window's parcels close in the same batch. There they are added up, first to a *cell*
+of counters per address and category. Any 64-bit time works; see ``strays``.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.rules import is_bot
-from botsieve.operators.stats import collect_categories, count_events, one_event, sum_counters
+from botsieve.operators.stats import WINDOW_KEY, collect_categories, one_event, sum_counters
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable
 from botsieve.sinks.console import show_batch
@@ -34,18 +36,31 @@ WINDOW_SCHEMA = f"""ip string, window_start bigint, window_end bigint, {COUNTS_S
     is_bot boolean"""
 LISTED_WINDOW_SCHEMA = f"{WINDOW_SCHEMA}, categories array<bigint>"
 
+_PARCELS_PER_TASK = 8
+_PARCEL_FIELDS = ("ip", "category_id", "click_count")
+_CLOSED_EVENTS_PER_TASK = 250_000
 
-def _ordinary_cells(events: DataFrame, settings: Settings, slide: int) -> DataFrame:
+
+def _ordinary_parcels(events: DataFrame, settings: Settings, slide: int) -> DataFrame:
     durations = (settings.window_seconds, slide, CLOCK_SHIFT % slide)
     start = clock_seconds("window.start")
+    parcel = {
+        "batch_time": F.unix_millis(F.current_timestamp()),
+        "task": F.spark_partition_id(),
+        "share": F.pmod(F.xxhash64(*events.columns), F.lit(_PARCELS_PER_TASK)),
+    }
     return (
         with_watermark(events, settings)
+        .withColumns({**parcel, **one_event()})
         .withColumn("window", F.window("clock", *(f"{seconds} seconds" for seconds in durations)))
         .where(is_ordinary(start))
-        .groupBy("window", "ip", "category_id")
-        .agg(*count_events())
+        .groupBy("window", *parcel)
+        .agg(
+            F.count("*").alias("event_count"),
+            F.collect_list(F.struct(*_PARCEL_FIELDS)).alias("events"),
+        )
         .withColumns({"window_start": start, "is_stray": F.lit(False)})
-        .drop("window")
+        .drop("window", *parcel)
     )
 
 
@@ -72,6 +87,25 @@ def _summed_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy("window_start", "closes_at", "ip", "category_id").agg(*sum_counters())
 
 
+def _closed_cells(closed: DataFrame) -> DataFrame:
+    """The cells of closed parcels, together with the stray cells among them."""
+    n_events = closed.select(F.sum("event_count")).first()[0] or 0
+    cores = closed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, n_events), n_events // _CLOSED_EVENTS_PER_TASK + 1)
+    return (
+        closed.withColumn("event", F.explode_outer("events"))
+        .select(
+            "window_start",
+            *(F.coalesce(f"event.{name}", name).alias(name) for name in _PARCEL_FIELDS),
+            F.expr("if(event IS NULL, event_count, 1) AS event_count"),
+        )
+        .repartition(tasks, *WINDOW_KEY)
+        .withColumn("view_count", F.expr("event_count - click_count"))
+        .groupBy(*WINDOW_KEY, "category_id")
+        .agg(*sum_counters())
+    )
+
+
 def _judged_windows(cells: DataFrame, settings: Settings) -> DataFrame:
     return (
         cells.groupBy("window_start", "ip")
@@ -94,11 +128,11 @@ def for_closed_windows(
     The list of ``categories`` is built only if the handler uses it.
     """
 
-    def judge(cells: DataFrame, batch_id: int, now: int | None) -> None:
-        handle(_judged_windows(cells, settings), batch_id, now)
+    def judge(closed: DataFrame, batch_id: int, now: int | None) -> None:
+        handle(_judged_windows(_closed_cells(closed), settings), batch_id, now)
 
     slide = slide_seconds or settings.window_seconds
-    ordinary = _ordinary_cells(events, settings, slide)
+    ordinary = _ordinary_parcels(events, settings, slide)
     strays = _stray_cells(events, settings.window_seconds, slide)
     return for_closed_rows(ordinary, strays, _summed_cells, judge, settings, checkpoint, trigger)
 

@@ -82,6 +82,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._locate(name))]
 
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def rename(self, source: str, target: str) -> None:
         moved = not self.exists(target) and self._files.rename(
             self._locate(source), self._locate(target)

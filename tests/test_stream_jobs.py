@@ -66,6 +66,22 @@ def test_events_are_dropped_from_the_batch_after_their_window_closes(spark, feed
     assert rows(collector.late.read()) == [(*event(2, 2), 15, 5), (*event(3, 3), 15, 5)]
 
 
+def test_the_state_of_a_window_takes_few_rows_however_many_addresses_it_has(spark, feed, folder):
+    addresses = [f"ip-{number:04}" for number in range(2_000)]
+    recorder = WindowRecorder(spark, folder)
+    for kind, category in (("click", 2), ("view", 1), ("view", 1)):
+        feed.add(*(event(number, 3, ip, kind, category) for number, ip in enumerate(addresses)))
+        job = recorder.start(feed.stream, UNTIL_CAUGHT_UP)
+        job.wait()
+        batches = job.queries[0].recentProgress
+        assert 0 < sum(batch.stateOperators[0].numRowsUpdated for batch in batches) <= 20
+    feed.add(event(0, 20))
+    recorder.start(feed.stream, UNTIL_CAUGHT_UP).wait()
+    assert rows(recorder.windows.read()) == [
+        (ip, 0, 10, 3, 1, 2, 2, False, [1, 2]) for ip in addresses
+    ]
+
+
 def test_starting_a_job_leaves_the_session_options_as_they_were(spark, folder, run):
     before = spark.conf.getAll
     run(WindowRecorder(spark, folder), event(1, 1))
