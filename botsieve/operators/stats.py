@@ -1,7 +1,7 @@
 """Statistics per address and tumbling window, from events or from partial statistics.
 
-Everything is aggregated before it is shuffled, and the window is part of the key. However many
-events one address sends, a task sees at most one row of it per window and category.
+The window is part of every key. However many events one address sends, a task holds at most one row
+of it per window and category.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.categories import as_set, set_size
 from botsieve.functions.clock import floor_to
 from botsieve.functions.messages import is_click
+from botsieve.sizing import split_by
 
 WINDOW_KEY = ["ip", "window_start"]
 COUNTERS = ["event_count", "click_count", "view_count"]
@@ -58,7 +59,7 @@ def in_windows(
 
 def count_by(events: DataFrame, *keys: str) -> DataFrame:
     """The three counters and the number of categories per group."""
-    return events.groupBy(*keys).agg(*count_events(), count_categories())
+    return split_by(events, *keys).groupBy(*keys).agg(*count_events(), count_categories())
 
 
 def window_counts(

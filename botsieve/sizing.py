@@ -8,16 +8,20 @@ from __future__ import annotations
 
 import math
 from contextlib import AbstractContextManager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.session import SHUFFLE_PARTITIONS, session_options, shuffle_partitions
+from botsieve.workspace import Folder
 
 TASK_BYTES_OPTION = "spark.botsieve.taskInputBytes"
 DEFAULT_TASK_BYTES = 8 * 1024 * 1024
 
 # As many small files as share a task under Spark's defaults.
 _FILES_PER_TASK = 32
+# An aggregation with a distinct count fills this many, one after the other, in the same task.
+_HASH_TABLES = 4
 _WRITE_BUFFER_OPTION = "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB"
 
 
@@ -25,6 +29,22 @@ def _task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BYTES_OPTION, str(DEFAULT_TASK_BYTES)))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from."""
+    return sum(Folder(rows.sparkSession, unquote(uri)).size() for uri in rows.inputFiles())
+
+
+def split_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by the keys of an aggregation, so that each task holds a bounded share.
+
+    The aggregation then needs no shuffle of its own. Rows that make no more than a task per core
+    are left as they are.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(_HASH_TABLES * stored_bytes(rows) / _task_bytes(spark))
+    return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows
+
+
 def sized_for(spark: SparkSession, batch_bytes: int) -> AbstractContextManager[None]:
     """Size the tasks of the jobs in a block for batches of up to this many stored bytes.
 
