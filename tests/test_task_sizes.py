@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import pyarrow.parquet as pq
 import pytest
 
-from botsieve.plans import reports
+from botsieve.plans import detection, reports
 from botsieve.sizing import TASK_BYTES_OPTION
 from botsieve.sources.tables import table_path
 from tests.support import arrow_table, assert_matches_sql, event, write_tables
@@ -78,3 +78,7 @@ def check_split(spark, traffic, configure):
 
 def test_quantiles_count_windows_in_bounded_tasks(check_split):
     check_split(reports.approx_rule_quantiles, reports.MEASURE_QUANTILES_SQL)
+
+
+def test_detection_counts_windows_in_bounded_tasks(check_split):
+    check_split(detection.detect_bots, detection.BOT_WINDOWS_SQL)
