@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import pyarrow.parquet as pq
 import pytest
 
-from botsieve.plans import detection, reports
+from botsieve.plans import detection, reports, tuning
 from botsieve.sizing import TASK_BYTES_OPTION
 from botsieve.sources.tables import table_path
 from tests.support import arrow_table, assert_matches_sql, event, write_tables
@@ -82,3 +82,7 @@ def test_quantiles_count_windows_in_bounded_tasks(check_split):
 
 def test_detection_counts_windows_in_bounded_tasks(check_split):
     check_split(detection.detect_bots, detection.BOT_WINDOWS_SQL)
+
+
+def test_rule_accuracy_counts_windows_in_bounded_tasks(check_split):
+    check_split(tuning.evaluate_rules_against_labels, tuning.RULE_ACCURACY_SQL)
