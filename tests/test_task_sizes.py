@@ -86,3 +86,7 @@ def test_detection_counts_windows_in_bounded_tasks(check_split):
 
 def test_rule_accuracy_counts_windows_in_bounded_tasks(check_split):
     check_split(tuning.evaluate_rules_against_labels, tuning.RULE_ACCURACY_SQL)
+
+
+def test_rule_overlap_counts_windows_in_bounded_tasks(check_split):
+    check_split(tuning.rule_overlap, tuning.RULE_COMBINATIONS_SQL)
