@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import pyarrow.parquet as pq
 import pytest
 
-from botsieve.plans import detection, reports, tuning
+from botsieve.plans import detection, models, reports, tuning
 from botsieve.sizing import TASK_BYTES_OPTION
 from botsieve.sources.tables import table_path
 from tests.support import arrow_table, assert_matches_sql, event, write_tables
@@ -90,3 +90,7 @@ def test_rule_accuracy_counts_windows_in_bounded_tasks(check_split):
 
 def test_rule_overlap_counts_windows_in_bounded_tasks(check_split):
     check_split(tuning.rule_overlap, tuning.RULE_COMBINATIONS_SQL)
+
+
+def test_anomaly_scores_count_windows_in_bounded_tasks(check_split):
+    check_split(models.score_window_anomalies, models.WINDOW_ANOMALIES_SQL)
