@@ -23,6 +23,7 @@ from botsieve.plans.sql_parts import (
 )
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.store import StorePreview
+from botsieve.sizing import sized_for, stored_bytes
 from botsieve.sources.replay import Replay
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.tables import read_table
@@ -236,9 +237,11 @@ def log_files_to_bot_registry(
 ) -> DataFrame:
     """Run the chain from log files to the bot registry and sum up the writes of each bot key."""
     folder = new_folder(spark, "chain")
-    spool = SpoolFolder.restore(read_table(spark, data_dir, "log_lines"), f"{folder}/spool")
+    log_lines = read_table(spark, data_dir, "log_lines")
     detector = EventTimeDetector(spark, folder, settings)
-    detector.start_with_ingest(spool, FolderTopic(f"{folder}/topic"), UNTIL_CAUGHT_UP).wait()
+    with sized_for(spark, stored_bytes(log_lines)):
+        spool = SpoolFolder.restore(log_lines, f"{folder}/spool")
+        detector.start_with_ingest(spool, FolderTopic(f"{folder}/topic"), UNTIL_CAUGHT_UP).wait()
     attempted = (
         detector.windows.read()
         .where("is_bot")

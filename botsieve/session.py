@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -23,8 +24,6 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def build_session(
     name: str = "botsieve", master: str | None = None, options: Mapping[str, str] | None = None
@@ -32,9 +31,9 @@ def build_session(
     """Start or join a session; without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**SESSION_OPTIONS, **(options or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
+    if is_local(spark) and spark.conf.get(LISTING_TASKS, None) is None:
         # Spark lists many files with one task each, which only pays off across machines.
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark
 
 

@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botsieve.session import SHUFFLE_PARTITIONS, session_options, shuffle_partitions
+from botsieve.session import LISTING_TASKS, SHUFFLE_PARTITIONS, session_options, shuffle_partitions
 from botsieve.workspace import Folder
 
 TASK_BYTES_OPTION = "spark.botsieve.taskInputBytes"
@@ -57,6 +57,8 @@ def sized_for(spark: SparkSession, batch_bytes: int) -> AbstractContextManager[N
         "spark.sql.files.maxPartitionBytes": task_bytes,
         "spark.sql.files.openCostInBytes": task_bytes // _FILES_PER_TASK,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        # Otherwise each listing of a folder starts a task per file.
+        LISTING_TASKS: spark.conf.get(LISTING_TASKS, str(spark.sparkContext.defaultParallelism)),
         # Each partition of the state keeps such a buffer outside the heap, by default of 64 MB.
         _WRITE_BUFFER_OPTION: spark.conf.get(_WRITE_BUFFER_OPTION, "8"),
     }

@@ -9,10 +9,11 @@ from contextlib import contextmanager
 import pyarrow.parquet as pq
 import pytest
 
-from botsieve.plans import detection, models, reports, tuning
+from botsieve.plans import detection, detectors, models, reports, tuning
+from botsieve.session import LISTING_TASKS
 from botsieve.sizing import TASK_BYTES_OPTION
 from botsieve.sources.tables import table_path
-from tests.support import arrow_table, assert_matches_sql, event, write_tables
+from tests.support import arrow_table, assert_matches_sql, event, instant, message, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,19 @@ def test_rule_overlap_counts_windows_in_bounded_tasks(check_split):
 
 def test_anomaly_scores_count_windows_in_bounded_tasks(check_split):
     check_split(models.score_window_anomalies, models.WINDOW_ANOMALIES_SQL)
+
+
+def test_the_chain_starts_no_task_per_log_file(spark, tmp_path, configure):
+    # A session on a cluster leaves the option unset. Configuring it first has it put back.
+    configure(LISTING_TASKS, "1")
+    spark.conf.unset(LISTING_TASKS)
+    n_files = 4 * spark.sparkContext.defaultParallelism + 40
+    lines = [
+        (f"web-{number}.json", 1, f"[{message(20 * number, kind='click')}]", instant(number))
+        for number in range(n_files)
+    ]
+    folder = write_tables(tmp_path / "tables", log_lines=lines)
+    with task_counts(spark) as counts:
+        written = detectors.log_files_to_bot_registry(spark, folder)
+        assert_matches_sql(written, folder, detectors.BOT_KEY_WRITES_SQL)
+    assert max(counts) < n_files
