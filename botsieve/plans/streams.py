@@ -10,14 +10,14 @@ from botsieve.functions.clock import HOUR
 from botsieve.operators.events import usable_events
 from botsieve.plans.sql_parts import COUNTS, EVENTS, IS_BOT, floored, verdicts, watermarks
 from botsieve.settings import DEFAULTS, Settings
-from botsieve.sizing import sized_for
+from botsieve.sizing import sized_for, stored_bytes
 from botsieve.sources.replay import Replay
 from botsieve.sources.tables import read_table, stream_events, stream_table
 from botsieve.streaming.alerts import EarlyAlerter
 from botsieve.streaming.gate import RegistryGate
 from botsieve.streaming.late_events import LateEventCollector
 from botsieve.streaming.repeats import RepeatFilter
-from botsieve.streaming.runner import UNTIL_CAUGHT_UP, Job
+from botsieve.streaming.runner import UNTIL_CAUGHT_UP, Job, Trigger
 from botsieve.streaming.sessions import SessionRecorder
 from botsieve.streaming.totals import TotalsKeeper
 from botsieve.streaming.windows import SlidingDetector, WindowRecorder
@@ -32,6 +32,15 @@ def _replay_hourly(spark: SparkSession, data_dir: str, start: Callable[[DataFram
             job.catch_up()
 
 
+def _run_backlog(
+    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, Trigger], Job]
+) -> None:
+    """Feed a job the archive's usable events, all in one batch."""
+    events = stream_events(spark, data_dir)
+    with sized_for(spark, stored_bytes(read_table(spark, data_dir, "ad_events"))):
+        start(events, UNTIL_CAUGHT_UP).wait()
+
+
 def stream_window_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -96,7 +105,7 @@ def stream_sliding_bots(
 ) -> DataFrame:
     """Apply the rules to windows that start every five seconds."""
     detector = SlidingDetector(spark, new_folder(spark, "sliding"), settings)
-    detector.start(stream_events(spark, data_dir), UNTIL_CAUGHT_UP).wait()
+    _run_backlog(spark, data_dir, detector.start)
     return detector.bots.read()
 
 

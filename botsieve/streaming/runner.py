@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -158,11 +158,14 @@ def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
         outcome.result()
 
 
-def cached(handle: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+def cached(
+    handle: Callable[[DataFrame, int], object],
+    level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER,
+) -> Callable[[DataFrame, int], None]:
     """Compute each micro-batch once for a handler that reads it several times."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch.persist(level)
         try:
             handle(batch, batch_id)
         finally:

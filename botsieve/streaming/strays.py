@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,4 +102,5 @@ def for_closed_rows(
         handle(closed, batch_id, now)
         waiting.commit(batch_id, still_open, latest_time=after)
 
-    return for_each_batch(rows, cached(close), checkpoint, trigger)
+    # A backlog closes all at once. In memory, its rows would crowd out the tasks that read them.
+    return for_each_batch(rows, cached(close, StorageLevel.DISK_ONLY), checkpoint, trigger)

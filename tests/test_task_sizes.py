@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import pyarrow.parquet as pq
 import pytest
 
-from botsieve.plans import detection, detectors, models, reports, tuning
+from botsieve.plans import detection, detectors, models, reports, streams, tuning
 from botsieve.session import LISTING_TASKS
 from botsieve.sizing import TASK_BYTES_OPTION
 from botsieve.sources.tables import table_path
@@ -111,3 +111,7 @@ def test_the_chain_starts_no_task_per_log_file(spark, tmp_path, configure):
         written = detectors.log_files_to_bot_registry(spark, folder)
         assert_matches_sql(written, folder, detectors.BOT_KEY_WRITES_SQL)
     assert max(counts) < n_files
+
+
+def test_sliding_windows_take_a_backlog_in_bounded_tasks(check_split):
+    check_split(streams.stream_sliding_bots, streams.SLIDING_BOTS_SQL)
