@@ -125,7 +125,7 @@ def stream_ip_sessions(
 ) -> DataFrame:
     """Compute the statistics over whole visits, which end after a minute of silence."""
     recorder = SessionRecorder(spark, new_folder(spark, "sessions"), settings)
-    recorder.start(stream_events(spark, data_dir), UNTIL_CAUGHT_UP).wait()
+    _run_backlog(spark, data_dir, recorder.start)
     return recorder.sessions.read()
 
 

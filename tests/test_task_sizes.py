@@ -115,3 +115,7 @@ def test_the_chain_starts_no_task_per_log_file(spark, tmp_path, configure):
 
 def test_sliding_windows_take_a_backlog_in_bounded_tasks(check_split):
     check_split(streams.stream_sliding_bots, streams.SLIDING_BOTS_SQL)
+
+
+def test_sessions_take_a_backlog_in_bounded_tasks(check_split):
+    check_split(streams.stream_ip_sessions, streams.CLOSED_SESSIONS_SQL)
