@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from botsieve.functions.clock import arrival_seconds, floor_to
+from botsieve.sizing import sized_for, stored_bytes
 from botsieve.workspace import Folder
 
 _PERIOD = "period="
@@ -24,7 +25,9 @@ class Replay:
         self._folder = Folder(archive.sparkSession, path)
         self._folder.make("released")
         by_period = archive.withColumn("period", floor_to(arrival_seconds(), period_seconds))
-        by_period.write.partitionBy("period").parquet(f"{path}/waiting")
+        # Each task sorts all that it reads by period.
+        with sized_for(archive.sparkSession, stored_bytes(archive)):
+            by_period.write.partitionBy("period").parquet(f"{path}/waiting")
         reader = archive.sparkSession.readStream.schema(archive.schema)
         self.stream = reader.option("recursiveFileLookup", True).parquet(f"{path}/released")
 

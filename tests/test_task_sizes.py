@@ -119,3 +119,7 @@ def test_sliding_windows_take_a_backlog_in_bounded_tasks(check_split):
 
 def test_sessions_take_a_backlog_in_bounded_tasks(check_split):
     check_split(streams.stream_ip_sessions, streams.CLOSED_SESSIONS_SQL)
+
+
+def test_lifetime_totals_replay_the_archive_in_bounded_tasks(check_split):
+    check_split(streams.stream_ip_totals_upsert, streams.LIFETIME_TOTALS_SQL)
