@@ -7,10 +7,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from botsieve.functions.clock import arrival_seconds, floor_to
+from botsieve.session import session_options
 from botsieve.sizing import sized_for, stored_bytes
 from botsieve.workspace import Folder
 
 _PERIOD = "period="
+# A task writes this many periods side by side. Only if it meets more does it sort its other rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class Replay:
@@ -22,13 +25,13 @@ class Replay:
     """
 
     def __init__(self, archive: DataFrame, period_seconds: int, path: str) -> None:
-        self._folder = Folder(archive.sparkSession, path)
+        spark = archive.sparkSession
+        self._folder = Folder(spark, path)
         self._folder.make("released")
         by_period = archive.withColumn("period", floor_to(arrival_seconds(), period_seconds))
-        # Each task sorts all that it reads by period.
-        with sized_for(archive.sparkSession, stored_bytes(archive)):
+        with sized_for(spark, stored_bytes(archive)), session_options(spark, _OPEN_FILES):
             by_period.write.partitionBy("period").parquet(f"{path}/waiting")
-        reader = archive.sparkSession.readStream.schema(archive.schema)
+        reader = spark.readStream.schema(archive.schema)
         self.stream = reader.option("recursiveFileLookup", True).parquet(f"{path}/released")
 
     def _waiting(self) -> list[int]:

@@ -123,3 +123,7 @@ def test_sessions_take_a_backlog_in_bounded_tasks(check_split):
 
 def test_lifetime_totals_replay_the_archive_in_bounded_tasks(check_split):
     check_split(streams.stream_ip_totals_upsert, streams.LIFETIME_TOTALS_SQL)
+
+
+def test_late_events_replay_the_archive_in_bounded_tasks(check_split):
+    check_split(streams.stream_late_events, streams.LATE_EVENTS_SQL)
