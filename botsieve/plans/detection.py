@@ -29,6 +29,7 @@ from botsieve.plans.sql_parts import (
 )
 from botsieve.settings import DEFAULTS, RuleLimits, Settings
 from botsieve.sinks.verdict_table import VerdictTable
+from botsieve.sizing import in_bounded_tasks
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.tables import read_events, read_table
 from botsieve.workspace import new_folder
@@ -44,7 +45,7 @@ def detect_bots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     rules = standard_rules(settings.limits)
     rules["ratio"] = rules.pop("no_views") | rules["ratio"]
     counts = stats.window_counts(read_events(spark, data_dir), settings.window_seconds)
-    return apply_rules(counts, rules).where("is_bot").drop("is_bot")
+    return in_bounded_tasks(apply_rules(counts, rules).where("is_bot").drop("is_bot"))
 
 
 BOT_WINDOWS_SQL = f"""

@@ -13,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.session import LISTING_TASKS, SHUFFLE_PARTITIONS, session_options, shuffle_partitions
-from botsieve.workspace import Folder
+from botsieve.workspace import Folder, materialize
 
 TASK_BYTES_OPTION = "spark.botsieve.taskInputBytes"
 DEFAULT_TASK_BYTES = 8 * 1024 * 1024
@@ -63,3 +63,16 @@ def sized_for(spark: SparkSession, batch_bytes: int) -> AbstractContextManager[N
         _WRITE_BUFFER_OPTION: spark.conf.get(_WRITE_BUFFER_OPTION, "8"),
     }
     return session_options(spark, {key: str(value) for key, value in options.items()})
+
+
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, in tasks sized for the files that they are read from.
+
+    A task buffers all that it reads for a wide shuffle, and Spark only cuts files into tasks when
+    the job runs. Rows that make no more than a task per core are left as they are.
+    """
+    spark, size = rows.sparkSession, stored_bytes(rows)
+    if size <= _task_bytes(spark) * spark.sparkContext.defaultParallelism:
+        return rows
+    with sized_for(spark, size):
+        return materialize(rows)

@@ -97,6 +97,31 @@ def test_anomaly_scores_count_windows_in_bounded_tasks(check_split):
     check_split(models.score_window_anomalies, models.WINDOW_ANOMALIES_SQL)
 
 
+@pytest.fixture
+def split_stages(spark, traffic, configure):
+    """Run a query, and tell for each of its stages whether the tasks follow the input's size."""
+    shares = max(spark.sparkContext.defaultParallelism, 8) + 4
+    size = os.path.getsize(table_path(traffic, "ad_events"))
+    configure(TASK_BYTES_OPTION, str(size // shares))
+    # Spark neither merges the partitions of large tables nor broadcasts them.
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def run(query, statement):
+        options = spark.conf.getAll
+        with task_counts(spark) as counts:
+            assert_matches_sql(query(spark, traffic), traffic, statement)
+        assert spark.conf.getAll == options
+        return [count >= shares for count in counts if count]
+
+    return run
+
+
+def test_detection_reads_the_archive_in_bounded_tasks(split_stages):
+    scan, count, *_ = split_stages(detection.detect_bots, detection.BOT_WINDOWS_SQL)
+    assert scan and count
+
+
 def test_the_chain_starts_no_task_per_log_file(spark, tmp_path, configure):
     # A session on a cluster leaves the option unset. Configuring it first has it put back.
     configure(LISTING_TASKS, "1")
