@@ -21,6 +21,7 @@ from botsieve.operators.stats import (
 )
 from botsieve.operators.verdicts import apply_rules, window_verdicts
 from botsieve.settings import DEFAULTS, Settings
+from botsieve.sizing import in_bounded_tasks
 from botsieve.workspace import materialize
 
 LIFETIME_CANDIDATES = (60, 300, 600, 1800, 3600)
@@ -89,7 +90,7 @@ def rule_accuracy(events: DataFrame, labels: DataFrame, settings: Settings = DEF
                    count_if(NOT by_{name} AND NOT is_bot) AS true_negatives)"""
         for name in rules
     )
-    return (
+    return in_bounded_tasks(
         accusations.join(labels.where("is_bot IS NOT NULL"), "ip")
         .selectExpr(f"array({outcomes}) AS outcomes")
         .selectExpr("inline(outcomes)")

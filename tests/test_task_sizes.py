@@ -122,6 +122,12 @@ def test_detection_reads_the_archive_in_bounded_tasks(split_stages):
     assert scan and count
 
 
+def test_rule_accuracy_reads_and_judges_addresses_in_bounded_tasks(split_stages):
+    stages = split_stages(tuning.evaluate_rules_against_labels, tuning.RULE_ACCURACY_SQL)
+    # The scan of the archive, the count of its windows and the verdicts on its addresses.
+    assert stages.count(True) == 3
+
+
 def test_the_chain_starts_no_task_per_log_file(spark, tmp_path, configure):
     # A session on a cluster leaves the option unset. Configuring it first has it put back.
     configure(LISTING_TASKS, "1")
