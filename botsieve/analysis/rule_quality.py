@@ -21,7 +21,7 @@ from botsieve.operators.stats import (
 )
 from botsieve.operators.verdicts import apply_rules, window_verdicts
 from botsieve.settings import DEFAULTS, Settings
-from botsieve.sizing import in_bounded_tasks
+from botsieve.sizing import in_bounded_tasks, sized_for, stored_bytes
 from botsieve.workspace import materialize
 
 LIFETIME_CANDIDATES = (60, 300, 600, 1800, 3600)
@@ -30,15 +30,16 @@ LIFETIME_CANDIDATES = (60, 300, 600, 1800, 3600)
 def rule_combinations(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per combination of rules that fire together: its windows, addresses and events."""
     rules = standard_rules(settings.limits)
-    combinations = materialize(
-        apply_rules(window_counts(events, settings.window_seconds), rules)
-        .groupBy(*(f"by_{name}" for name in rules))
-        .agg(
-            F.count("*").alias("window_count"),
-            F.count_distinct("ip").alias("ip_count"),
-            F.sum("event_count").alias("event_count"),
+    with sized_for(events.sparkSession, stored_bytes(events)):
+        combinations = materialize(
+            apply_rules(window_counts(events, settings.window_seconds), rules)
+            .groupBy(*(f"by_{name}" for name in rules))
+            .agg(
+                F.count("*").alias("window_count"),
+                F.count_distinct("ip").alias("ip_count"),
+                F.sum("event_count").alias("event_count"),
+            )
         )
-    )
     all_windows = combinations.select(F.sum("window_count")).scalar()
     return combinations.withColumn("window_share", F.col("window_count") / all_windows)
 

@@ -128,6 +128,11 @@ def test_rule_accuracy_reads_and_judges_addresses_in_bounded_tasks(split_stages)
     assert stages.count(True) == 3
 
 
+def test_rule_overlap_reads_and_counts_addresses_in_bounded_tasks(split_stages):
+    scan, count, addresses, *_ = split_stages(tuning.rule_overlap, tuning.RULE_COMBINATIONS_SQL)
+    assert scan and count and addresses
+
+
 def test_the_chain_starts_no_task_per_log_file(spark, tmp_path, configure):
     # A session on a cluster leaves the option unset. Configuring it first has it put back.
     configure(LISTING_TASKS, "1")
