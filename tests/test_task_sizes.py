@@ -133,6 +133,12 @@ def test_rule_overlap_reads_and_counts_addresses_in_bounded_tasks(split_stages):
     assert scan and count and addresses
 
 
+def test_anomaly_scores_read_and_join_labels_in_bounded_tasks(split_stages):
+    stages = split_stages(models.score_window_anomalies, models.WINDOW_ANOMALIES_SQL)
+    # All but the scan of the few labels and the sum of the tasks' moments.
+    assert stages.count(False) <= 2
+
+
 def test_the_chain_starts_no_task_per_log_file(spark, tmp_path, configure):
     # A session on a cluster leaves the option unset. Configuring it first has it put back.
     configure(LISTING_TASKS, "1")
