@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.clock import to_utc_date
 from botsieve.operators.joins import join_lookup
-from botsieve.operators.parsing import invalid_messages, unframe_lines, valid_events
+from botsieve.operators.parsing import (
+    checked_messages,
+    invalid_messages,
+    unframe_lines,
+    valid_events,
+)
 from botsieve.operators.verdicts import window_verdicts
 from botsieve.settings import DEFAULTS, Settings
 from botsieve.sinks.batch_table import BatchTable, PartitionTable
@@ -42,6 +48,9 @@ class Backfill:
     ``verdicts`` is partitioned by the UTC date of the window. A run replaces the dates it has
     events for, all together, and leaves the others alone. In ``quarantine``, it replaces the
     invalid lines of the files that it reads.
+
+    Each line is read and parsed once. Until both tables are written, its fields wait on the
+    executors' disks, and its text only if it is invalid.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -51,9 +60,16 @@ class Backfill:
         self._settings = settings
 
     def run(self, logs: SpoolFolder) -> None:
-        messages = unframe_lines(logs.read(self._spark))
-        self.quarantine.replace_files(messages)
+        checked = checked_messages(unframe_lines(logs.read(self._spark)))
+        messages = checked.withColumn("line_text", F.when(F.col("is_invalid"), F.col("line_text")))
+        # The count sizes its tasks by the log files, which a cached plan no longer names.
         verdicts = window_verdicts(valid_events(messages), self._settings)
-        self.verdicts.replace_partitions(
-            verdicts.withColumn("event_date", to_utc_date(F.col("window_start")))
-        )
+        messages.persist(StorageLevel.DISK_ONLY)
+        try:
+            # The verdicts go first, or the quarantine's two scans would race to fill the cache.
+            self.verdicts.replace_partitions(
+                verdicts.withColumn("event_date", to_utc_date(F.col("window_start")))
+            )
+            self.quarantine.replace_files(messages)
+        finally:
+            messages.unpersist()

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.messages import strip_array_framing
+from botsieve.operators.events import EVENT_COLUMNS
 from botsieve.operators.json_fields import INTEGER, TEXT, is_plain, read_json_fields
 
 # The fields of a message, in wire order.
 MESSAGE_FIELDS = {"unix_time": INTEGER, "category_id": INTEGER, "ip": TEXT, "type": TEXT}
 
+_MARKS = ("is_event", "is_invalid")
+
 
 def unframe_lines(lines: DataFrame) -> DataFrame:
     """Add each log line's bare message as ``msg_value``. No line is dropped or checked."""
@@ -42,13 +45,18 @@ def _is_event(fail_on_invalid: bool) -> Column:
     return F.when(has_message() & ~accepted, F.raise_error(complaint)).otherwise(accepted)
 
 
+def _is_checked(records: DataFrame) -> bool:
+    return {*EVENT_COLUMNS, *_MARKS} <= set(records.columns)
+
+
 def valid_events(records: DataFrame, *, fail_on_invalid: bool = False) -> DataFrame:
     """The events of the valid messages, with the records' other columns.
 
     Empty messages are always skipped. Invalid ones are skipped too, for ``invalid_messages`` to
     pick up, unless ``fail_on_invalid`` asks for the job to stop at the first.
     """
-    events = parse_messages(records).where(_is_event(fail_on_invalid))
+    parsed = records.drop(*_MARKS) if _is_checked(records) else parse_messages(records)
+    events = parsed.where(_is_event(fail_on_invalid))
     return events.drop("msg_value", "is_object", "reason", "bad_field")
 
 
@@ -56,7 +64,8 @@ def checked_messages(records: DataFrame, *, fail_on_invalid: bool = False) -> Da
     """All records, parsed, for jobs that want both the events and the invalid messages.
 
     These are marked ``is_event`` and ``is_invalid``; an empty message is neither. Only an invalid
-    one keeps its ``msg_value``, so that the rows are cheap to cache.
+    one keeps its ``msg_value``, so that the rows are cheap to cache. ``valid_events`` and
+    ``invalid_messages`` take these rows without parsing them again.
     """
     is_invalid = has_message() & F.isnotnull("reason")
     marks = {"is_event": _is_event(fail_on_invalid), "is_invalid": is_invalid}
@@ -66,6 +75,8 @@ def checked_messages(records: DataFrame, *, fail_on_invalid: bool = False) -> Da
 
 def invalid_messages(records: DataFrame) -> DataFrame:
     """The records whose message is neither empty nor valid, with ``reason`` and ``bad_field``."""
+    if _is_checked(records):
+        return records.where("is_invalid").drop(*EVENT_COLUMNS, *_MARKS)
     plain = is_plain(F.col("msg_value").cast("string"), MESSAGE_FIELDS)
     suspects = parse_messages(records.where(~plain & has_message()))
     return suspects.where("reason IS NOT NULL").select(*records.columns, "reason", "bad_field")

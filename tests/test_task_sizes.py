@@ -9,9 +9,11 @@ from contextlib import contextmanager
 import pyarrow.parquet as pq
 import pytest
 
+from botsieve.batch.backfill import Backfill
 from botsieve.plans import detection, detectors, models, reports, streams, tuning
 from botsieve.session import LISTING_TASKS
 from botsieve.sizing import TASK_BYTES_OPTION
+from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.tables import table_path
 from tests.support import arrow_table, assert_matches_sql, event, instant, message, write_tables
 
@@ -155,6 +157,16 @@ def test_the_chain_starts_no_task_per_log_file(spark, tmp_path, configure):
     assert max(counts) < n_files
 
 
+def test_a_backfill_counts_windows_in_bounded_tasks(spark, tmp_path, configure):
+    shares = max(spark.sparkContext.defaultParallelism, 8) + 4
+    (tmp_path / "logs").mkdir()
+    size = (tmp_path / "logs" / "web.json").write_text("\n".join(map(message, range(200))))
+    configure(TASK_BYTES_OPTION, str(size // shares))
+    with task_counts(spark) as counts:
+        Backfill(spark, str(tmp_path / "out")).run(SpoolFolder(str(tmp_path / "logs")))
+    assert max(counts) >= shares
+
+
 def test_sliding_windows_take_a_backlog_in_bounded_tasks(check_split):
     check_split(streams.stream_sliding_bots, streams.SLIDING_BOTS_SQL)
 
