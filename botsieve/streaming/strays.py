Measure each batch once in stream_window_stats

Symptom: Every micro-batch was scanned three times (for far-off clocks, for its size, and to count its windows), even when it closed no window.
Evidence: On 5,069,470 events, eight batches took 24 scans of cached rows, and the four that closed nothing still ran the whole count with its shuffle.
Fix: Take a batch's totals in a single pass, and use them to size the count or to leave it out when nothing closes. Sliding windows, sessions and the event-time detector share this code.
Effect: at 1 GB of input CPU 1409 -> 1197 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 5498 -> 3887 s, shuffle 12.49 -> 12.49 GB, spill 0.00 -> 0.00 GB, read 21.46 -> 15.28 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 80 -> 80 MB; with hot keys, at 1 GB of input CPU 890 -> 931 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.45 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -65,12 +65,16 @@ def for_closed_rows(
     settings: Settings,
     checkpoint: str,
     trigger: Trigger,
+    unpack: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> Job:
     """Run ``handle`` on what Spark's state emits in a batch and on the strays that close with it.
 
     A stray has the ``unix_time`` of its event and the watermark at which it ``closes_at``, which is
     null for never. ``merge`` adds strays up, together with rows from the state that say
     ``is_stray``.
+
+    Each row from the state stands for ``event_count`` events. ``unpack`` prepares the closed rows
+    for ``handle`` and is told how many events and strays they hold at most.
     """
     spark = from_state.sparkSession
     marked = strays.withColumn("is_stray", F.lit(True))
@@ -81,7 +85,12 @@ def for_closed_rows(
     def close(batch: DataFrame, batch_id: int) -> None:
         note = waiting.note(batch_id - 1)
         clock = _clock_before(Folder(spark, checkpoint), batch_id, settings)
-        n_new, newest = batch.where("is_stray").selectExpr("count(*)", "max(unix_time)").first()
+        # This pass computes the whole batch, which also has Spark save its state.
+        n_closed, n_new, newest = batch.selectExpr(
+            "coalesce(sum(event_count) FILTER (WHERE NOT is_stray), 0)",
+            "count_if(is_stray)",
+            "max(unix_time) FILTER (WHERE is_stray)",
+        ).first()
         before = _latest(note.get("latest_time"), clock)
         after = _latest(before, newest)
         # If strays have moved the clock, Spark closes its rows in the next batch. They go first.
@@ -99,7 +108,11 @@ def for_closed_rows(
             is_due = Watermark.at(now, settings).has_passed("closes_at")
             closed = closed.unionByName(merged.where(is_due), allowMissingColumns=True)
             still_open = merged.where(~is_due)
-        handle(closed, batch_id, now)
+            n_closed += n_new + note.get("row_count", 0)
+        if not n_closed:
+            # Told that nothing closes, Spark leaves out the handler's scans and shuffles.
+            closed = closed.limit(0)
+        handle(unpack(closed, n_closed) if unpack else closed, batch_id, now)
         waiting.commit(batch_id, still_open, latest_time=after)
 
     # A backlog closes all at once. In memory, its rows would crowd out the tasks that read them.

@@ -87,9 +87,8 @@ def _summed_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy("window_start", "closes_at", "ip", "category_id").agg(*sum_counters())
 
 
-def _closed_cells(closed: DataFrame) -> DataFrame:
+def _closed_cells(closed: DataFrame, n_events: int) -> DataFrame:
     """The cells of closed parcels, together with the stray cells among them."""
-    n_events = closed.select(F.sum("event_count")).first()[0] or 0
     cores = closed.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_events), n_events // _CLOSED_EVENTS_PER_TASK + 1)
     return (
@@ -128,13 +127,15 @@ def for_closed_windows(
     The list of ``categories`` is built only if the handler uses it.
     """
 
-    def judge(closed: DataFrame, batch_id: int, now: int | None) -> None:
-        handle(_judged_windows(_closed_cells(closed), settings), batch_id, now)
+    def judge(cells: DataFrame, batch_id: int, now: int | None) -> None:
+        handle(_judged_windows(cells, settings), batch_id, now)
 
     slide = slide_seconds or settings.window_seconds
     ordinary = _ordinary_parcels(events, settings, slide)
     strays = _stray_cells(events, settings.window_seconds, slide)
-    return for_closed_rows(ordinary, strays, _summed_cells, judge, settings, checkpoint, trigger)
+    return for_closed_rows(
+        ordinary, strays, _summed_cells, judge, settings, checkpoint, trigger, _closed_cells
+    )
 
 
 class WindowRecorder:

@@ -5,11 +5,15 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from botsieve.batch.backfill import Backfill
+from botsieve.operators.events import usable_events
 from botsieve.operators.parsing import checked_messages, invalid_messages, valid_events
 from botsieve.operators.stats import WINDOW_COUNTS
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.tables import read_table
-from tests.support import log_text, message, rows
+from botsieve.streaming.runner import UNTIL_CAUGHT_UP
+from botsieve.streaming.windows import WindowRecorder
+from tests.support import Feed, event, log_text, message, rows
+from tests.test_task_sizes import task_counts
 
 
 def test_a_backfill_reads_each_line_once(spark, tmp_path):
@@ -52,3 +56,29 @@ def test_checked_messages_are_sorted_out_like_raw_ones(spark, awkward_data):
         found, expected = pick(checked_messages(records)), pick(records)
         assert found.columns == expected.columns
         assert rows(found) == rows(expected) != []
+
+
+def test_a_batch_is_measured_once_and_counted_only_if_it_closes_a_window(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "events", "ad_events")
+    recorder = WindowRecorder(spark, str(tmp_path / "job"))
+
+    def stages_for(*events):
+        feed.add(*events)
+        with task_counts(spark) as counts:
+            recorder.start(usable_events(feed.stream), UNTIL_CAUGHT_UP).wait()
+        return sum(count > 0 for count in counts)
+
+    repeated, unusable = event(1, 1, kind="click"), [event(2, 2, ip=None), event(3, 3, kind=None)]
+    closing = stages_for(repeated, repeated, *unusable, event(4, 4, ip=""), event(5, 20))
+    closing_nothing = [stages_for(repeated, event(6, 20, category=2)), stages_for()]
+    stages_for(event(7, 40))
+
+    assert rows(recorder.windows.read(), *WINDOW_COUNTS, "categories") == [
+        ("", 0, 1, 0, 1, 1, [1]),
+        ("a", 0, 2, 2, 0, 1, [1]),
+        ("a", 20, 2, 0, 2, 2, [1, 2]),
+    ]
+    # The scan, the state, the batch's totals and an empty write.
+    assert max(closing_nothing) <= 4
+    # A batch without input follows: the state, the totals, the unpacking and the count.
+    assert closing <= 8

@@ -15,7 +15,17 @@ from botsieve.session import LISTING_TASKS
 from botsieve.sizing import TASK_BYTES_OPTION
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.tables import table_path
-from tests.support import arrow_table, assert_matches_sql, event, instant, message, write_tables
+from botsieve.streaming import windows
+from botsieve.streaming.runner import UNTIL_CAUGHT_UP
+from tests.support import (
+    Feed,
+    arrow_table,
+    assert_matches_sql,
+    event,
+    instant,
+    message,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -167,6 +177,20 @@ def test_a_backfill_counts_windows_in_bounded_tasks(spark, tmp_path, configure):
     assert max(counts) >= shares
 
 
+@pytest.mark.parametrize("start", [0, 10**15])
+def test_closed_windows_are_counted_in_bounded_tasks(spark, tmp_path, monkeypatch, start):
+    monkeypatch.setattr(windows, "_CLOSED_EVENTS_PER_TASK", 5)
+    shares = max(spark.sparkContext.defaultParallelism, 8) + 4
+    feed = Feed(spark, tmp_path / "events", "ad_events")
+    crowd = [event(number, start, f"ip-{number}", arrival=0) for number in range(5 * shares)]
+    feed.add(*crowd, event(-1, start + 20, arrival=0))
+    recorder = windows.WindowRecorder(spark, str(tmp_path / "job"))
+    with task_counts(spark) as counts:
+        recorder.start(feed.stream, UNTIL_CAUGHT_UP).wait()
+    assert recorder.windows.read().count() == len(crowd)
+    assert max(counts) >= shares
+
+
 def test_sliding_windows_take_a_backlog_in_bounded_tasks(check_split):
     check_split(streams.stream_sliding_bots, streams.SLIDING_BOTS_SQL)
 
