@@ -242,23 +242,21 @@ def log_files_to_bot_registry(
     with sized_for(spark, stored_bytes(log_lines)):
         spool = SpoolFolder.restore(log_lines, f"{folder}/spool")
         detector.start_with_ingest(spool, FolderTopic(f"{folder}/topic"), UNTIL_CAUGHT_UP).wait()
-    attempted = (
-        detector.windows.read()
-        .where("is_bot")
-        .groupBy(registry_key(BOT_PREFIX).alias("reg_key"))
-        .agg(F.count("*").alias("attempted_writes"))
-    )
-    accepted = (
-        detector.registry.read()
-        .where(F.col("reg_key").startswith(BOT_PREFIX))
+    flagged = detector.windows.read().where("is_bot")
+    attempted = flagged.select(registry_key(BOT_PREFIX).alias("reg_key"))
+    accepted = detector.registry.read().where(F.col("reg_key").startswith(BOT_PREFIX))
+    # Only the accepted writes carry a time, which tells them from the attempts.
+    return (
+        attempted.unionByName(accepted, allowMissingColumns=True)
         .groupBy("reg_key")
         .agg(
-            F.count("*").alias("accepted_writes"),
+            F.count_if(F.isnull("written_at")).alias("attempted_writes"),
+            F.count("written_at").alias("accepted_writes"),
             F.min("written_at").alias("first_written_at"),
             F.max("expires_at").alias("last_expires_at"),
         )
+        .where("accepted_writes > 0")
     )
-    return attempted.join(accepted, "reg_key")
 
 
 BOT_KEY_WRITES_SQL = f"""

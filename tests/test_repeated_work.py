@@ -8,11 +8,12 @@ from botsieve.batch.backfill import Backfill
 from botsieve.operators.events import usable_events
 from botsieve.operators.parsing import checked_messages, invalid_messages, valid_events
 from botsieve.operators.stats import WINDOW_COUNTS
+from botsieve.plans.detectors import log_files_to_bot_registry
 from botsieve.sources.spool import SpoolFolder
 from botsieve.sources.tables import read_table
 from botsieve.streaming.runner import UNTIL_CAUGHT_UP
 from botsieve.streaming.windows import WindowRecorder
-from tests.support import Feed, event, log_text, message, rows
+from tests.support import Feed, event, instant, log_text, message, physical_plan, rows, write_tables
 from tests.test_task_sizes import task_counts
 
 
@@ -82,3 +83,16 @@ def test_a_batch_is_measured_once_and_counted_only_if_it_closes_a_window(spark,
     assert max(closing_nothing) <= 4
     # A batch without input follows: the state, the totals, the unpacking and the count.
     assert closing <= 8
+
+
+def test_the_writes_of_bot_keys_are_summed_up_with_one_shuffle(spark, tmp_path):
+    # The broken lines and the absurd clock, whose window has no start, are made up for the test.
+    clicks = [(0, "a"), (0, "a"), (10, "a"), (600, "a"), (0, ""), (0, None)]
+    clicks += [(-(2**63), "a"), (-(2**63), "never written")]
+    texts = [*(message(*click, "click") for click in clicks), "", "{broken", message(700, "open")]
+    lines = [("web.json", number, text, instant(0)) for number, text in enumerate(texts)]
+    written = log_files_to_bot_registry(spark, write_tables(tmp_path / "tables", log_lines=lines))
+    plan = physical_plan(written)
+
+    assert rows(written) == [("bot_", 1, 1, 10, 610), ("bot_a", 4, 2, 10, 1_210)]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
